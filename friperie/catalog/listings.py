@@ -9,7 +9,7 @@ from friperie.catalog.items import FEED
 from friperie.catalog.taxonomy import label_categories
 from friperie.functions.numbers import is_finite, is_price
 from friperie.functions.text import or_empty
-from friperie.functions.times import day_of
+from friperie.functions.times import to_epoch
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.operators.sequences import validity_periods
@@ -99,7 +99,7 @@ def price_history(sightings: DataFrame) -> DataFrame:
     offer = ["price_amount", "price_currency"]
     priced = sightings.where(F.col("id").isNotNull() & is_finite("price_amount"))
     distinct = keep_latest(priced, ["id", "collected_at"], ["row_id"], offer)
-    hour = F.unix_date(day_of("collected_at")) * 24 + F.hour("collected_at")
+    hour = F.floor(to_epoch("collected_at") / 3_600)
     return validity_periods(distinct, "id", "collected_at", hour, offer).select(
         "id",
         F.col("version").cast("int"),

@@ -4,14 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from friperie.functions.expressions import ColumnOrName, column
-from friperie.functions.numbers import floor_div
 
 _EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 
 
 def to_epoch(time: ColumnOrName) -> Column:
     """Whole seconds since 1970, rounded down."""
-    return floor_div(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time), 1_000_000)
+    hours = F.unix_date(day_of(time)).cast("bigint") * 24 + F.hour(time)
+    return (hours * 60 + F.minute(time)) * 60 + F.second(time)
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:

@@ -28,7 +28,12 @@ def validate_pages(markets: Mapping[str, DataFrame], output: str) -> DataFrame:
     Unusable pages go to `destination=quarantine` under `output`, whole. The others are listed in
     `destination=accepted` without their payload.
     """
-    tagged = (pages.withColumn("market", F.lit(market)) for market, pages in markets.items())
+    # One market numbers its categories and the other writes their ids as text.
+    category_id = F.col("category_id").cast("string")
+    tagged = (
+        pages.withColumns({"market": F.lit(market), "category_id": category_id})
+        for market, pages in markets.items()
+    )
     unusable = F.col("verdict").isin(*UNREADABLE_VERDICTS)
     routed = judge_pages(union_by_name(*tagged)).withColumns(
         {

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from friperie.functions.expressions import constant
 from friperie.operators.joins import attach
 
 ValueLists = Mapping[str, Sequence[object]]
@@ -30,14 +29,13 @@ def apply_filter_table(rows: DataFrame, filters: DataFrame, levels: Sequence[str
     Comparing every row with every filter is avoided: a row gets one key for each pattern of open
     levels that the filters use, at most 2 ** len(levels), and those keys are joined by equality.
     """
-    pattern = sum(F.when(F.col(name).isNull(), 0).otherwise(1 << at) for at, name in enumerate(levels))
-    patterns = [found[0] for found in filters.select(pattern).distinct().collect()]
-    keys = [f"_filter_{name}" for name in levels]
+    bits = (F.col(name).isNotNull().cast("int") * (1 << at) for at, name in enumerate(levels))
+    filters = filters.withColumn("_pattern", sum(bits))
+    patterns = filters.agg(F.collect_set("_pattern")).scalar()
     masked = {
-        key: F.when(F.getbit("_pattern", F.lit(at)) == 1, F.col(name))
-        for at, (key, name) in enumerate(zip(keys, levels))
+        f"_filter_{name}": F.when(F.getbit("_pattern", F.lit(at)) == 1, F.col(name))
+        for at, name in enumerate(levels)
     }
-    keyed = rows.withColumn("_pattern", F.explode(constant(patterns, "array<int>")))
-    filters = filters.withColumnsRenamed(dict(zip(levels, keys)))
-    passed = attach(keyed.withColumns(masked), filters, keys, "inner", nulls_match=True)
-    return passed.drop("_pattern", *keys)
+    keyed = rows.withColumn("_pattern", patterns).withColumn("_pattern", F.explode("_pattern"))
+    filters, keys = filters.withColumnsRenamed(dict(zip(levels, masked))), ["_pattern", *masked]
+    return attach(keyed.withColumns(masked), filters, keys, "inner", nulls_match=True).drop(*keys)
