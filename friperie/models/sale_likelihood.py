@@ -43,8 +43,7 @@ class SaleModel:
             VectorAssembler(inputCols=[*numbers, "marks"], outputCol="features"),
             LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, family="binomial"),
         ]
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        label = F.col("later_sold").cast("double").alias("label", metadata=two_classes)
+        label = F.col("later_sold").cast("double").alias("label")
         return cls(Pipeline(stages=stages).fit(_prepared(examples).select("*", label)))
 
     @classmethod

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from friperie.session import build_session
+from friperie.sources.tables import SCHEMAS
+from tests.rough_data import RoughData
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,24 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory) -> str:
+    rough = RoughData(1)
+    rows = {name: getattr(rough, name)() for name in SCHEMAS}
+    return write_tables(tmp_path_factory.mktemp("rough"), rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "rough_dir", "empty_dir"])
+def tables(request) -> str:
+    """The sample tables, the rough ones and empty ones, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -1,5 +1,6 @@
 """Building small input tables, and comparing results whatever their row order."""
 
+import csv
 import json
 import math
 from contextlib import contextmanager
@@ -72,7 +73,8 @@ def items_payload(*ids, count: int | None = None, **fields) -> str:
 
 def evaluate(spark, expression, inputs: list, data_type: str = "string") -> list:
     """The expression's result for each input, which it reads as the column `value`."""
-    rows = spark.createDataFrame(pa.table({"value": pa.array(inputs, _ARROW_TYPES[data_type])}))
+    column = pa.array(inputs, _ARROW_TYPES[data_type])
+    rows = spark.createDataFrame(pa.table({"value": column}), f"value {data_type}")
     return [row[0] for row in rows.coalesce(1).select(expression).collect()]
 
 
@@ -82,6 +84,15 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def csv_rows(folder: str) -> list[dict]:
+    """The rows of a CSV folder in file order, read without Spark."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
