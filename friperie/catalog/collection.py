@@ -20,7 +20,7 @@ from friperie.functions.payloads import UNREADABLE_VERDICTS
 from friperie.operators.joins import attach
 from friperie.operators.paging import latest_fetches, mark_read_pages
 from friperie.operators.sequences import with_previous
-from friperie.sources.scratch import cached, run_together
+from friperie.sources.scratch import checkpoint, run_together
 from friperie.sources.stored import AppendTable, KeyedTable, new_label
 
 log = logging.getLogger(__name__)
@@ -76,8 +76,8 @@ class CatalogCollection:
             settled = self.ledger.read().where(F.col("is_read") & (F.col("page_no") == 1))
             pages_to_plan = attach(pages_to_plan, settled.select(*SCAN), SCAN, "left_anti")
         state = self.state.read() if run.mode == "delta" and self.state.exists() else None
-        with cached(inspect_pages(pages_to_plan, taxonomy)) as inspected:
-            self.ledger.append(_decide(inspected, state, run), new_label(run.mode))
+        inspected = inspect_pages(pages_to_plan, taxonomy)
+        self.ledger.append(_decide(inspected, state, run), new_label(run.mode))
         self._finish_last_entry(pages)
         return self.listings.read()
 
@@ -146,6 +146,7 @@ def _decide(inspected: DataFrame, state: DataFrame | None, run: TargetedRun) ->
     inspected = inspected.withColumn("top_id", F.get("ids", 0))
     usable, final = F.col("usable"), F.lit(False)
     if run.mode == "delta":
+        inspected = checkpoint(inspected)
         inspected = attach(inspected, _last_seen_by_scan(inspected, state), SCAN)
         final = F.array_contains("ids", F.col("last_seen"))
     else:

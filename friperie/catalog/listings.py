@@ -40,19 +40,14 @@ def priced_listings(sightings: DataFrame, columns: Sequence[str]) -> DataFrame:
 def compact_listings(sightings: DataFrame, output: str) -> DataFrame:
     """Write one current row for each listing and category, and quarantine rows without an id."""
     has_id = F.col("id").isNotNull()
-    # Repeats of one sighting collapse first, which makes the distinct count a plain one.
-    distinct = keep_latest(
-        sightings.where(has_id), [*LISTING_KEY, "collected_at"], ["row_id"], row_count=F.count("*")
-    )
-    current = keep_latest(
-        distinct,
-        LISTING_KEY,
-        ["collected_at"],
-        first_seen_at=F.min("collected_at"),
-        last_seen_at=F.max("collected_at"),
-        row_count=F.sum("row_count"),
-        sighting_count=F.count("*"),
+    with_id = sightings.where(has_id)
+    seen = with_id.groupBy(*LISTING_KEY).agg(
+        F.min("collected_at").alias("first_seen_at"),
+        F.max("collected_at").alias("last_seen_at"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("collected_at").alias("sighting_count"),
     )
+    current = keep_latest(with_id, LISTING_KEY, SIGHTING_ORDER).join(seen, list(LISTING_KEY))
     compacted, _ = run_together(
         sightings.sparkSession,
         lambda: write_and_read(current, f"{output}/listings"),
@@ -98,9 +93,8 @@ def price_history(sightings: DataFrame) -> DataFrame:
     """Each listing's prices as consecutive periods; a return to an old price is a new version."""
     offer = ["price_amount", "price_currency"]
     priced = sightings.where(F.col("id").isNotNull() & is_finite("price_amount"))
-    distinct = keep_latest(priced, ["id", "collected_at"], ["row_id"], offer)
     hour = F.floor(to_epoch("collected_at") / 3_600)
-    return validity_periods(distinct, "id", "collected_at", hour, offer).select(
+    return validity_periods(priced, "id", SIGHTING_ORDER, hour, offer).select(
         "id",
         F.col("version").cast("int"),
         *offer,

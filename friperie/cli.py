@@ -119,8 +119,7 @@ def resume_search(spark: SparkSession, args: Namespace) -> None:
     saved, pages = read_tables(spark, args.data, "search_snapshots", "search_pages")
     taxonomy = choose_taxonomy(read_table(spark, args.data, "search_taxonomy"), args.taxonomy)
     restart = SearchRestart(spark, args.output)
-    restart.resume(saved, pages, taxonomy)
-    restart.complete()
+    restart.complete(restart.resume(saved, pages, taxonomy))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:

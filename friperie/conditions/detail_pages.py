@@ -9,7 +9,7 @@ from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.search.snapshots import SEARCH_HOST, current_listings, listing_url
 from friperie.sources.csv_files import read_csv, write_csv
-from friperie.sources.scratch import checkpoint
+from friperie.sources.scratch import stage
 from friperie.sources.tables import SCHEMAS
 
 # The class of a page's fact entries, and the word that marks the entry about wear.
@@ -41,8 +41,7 @@ def latest_conditions(fetches: DataFrame) -> DataFrame:
 
 def with_conditions(listings: DataFrame, pages: DataFrame, host: str = SEARCH_HOST) -> DataFrame:
     """Add each listing's absolute `url` and the `condition` on the latest page of that address."""
-    conditions = latest_conditions(read_conditions(pages)).select("url", "condition")
-    return attach(listings.withColumn("url", listing_url(host)), conditions, ["url"])
+    return _join_conditions(listings, _stated_conditions(pages), host)
 
 
 def export_enriched(
@@ -57,7 +56,7 @@ def export_enriched(
         listings = read_csv(spark, listings_path, schema)
     else:
         listings = spark.read.schema(schema).parquet(listings_path)
-    enriched = checkpoint(with_conditions(listings, pages, host))
+    enriched = _join_conditions(listings, stage(_stated_conditions(pages), "conditions"), host)
     write_csv(enriched, output)
     return enriched
 
@@ -70,3 +69,11 @@ def asking_prices_by_condition(snapshots: DataFrame, pages: DataFrame) -> DataFr
     grid = mean_by_condition(graded, keys, {"price": (cents, cents.isNotNull().cast("int"))})
     mean = F.col("price_mean").alias("mean_price_eur")
     return grid.select(*keys, "condition", "condition_rank", "price_count", mean)
+
+
+def _stated_conditions(pages: DataFrame) -> DataFrame:
+    return latest_conditions(read_conditions(pages)).select("url", "condition")
+
+
+def _join_conditions(listings: DataFrame, conditions: DataFrame, host: str) -> DataFrame:
+    return attach(listings.withColumn("url", listing_url(host)), conditions, ["url"])

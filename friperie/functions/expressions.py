@@ -1,7 +1,7 @@
 """Building blocks for larger expressions."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sort_order(keys: Sequence[ColumnOrName], descending: bool) -> list[Column]:
+    """All keys in one direction; null is the smallest value."""
+    return [F.desc(key) if descending else F.asc(key) for key in keys]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once, however often `body` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -1,8 +1,12 @@
 """Flatten a JSON object of unknown shape to its paths and values.
 
-This is the one expression that runs Python. Spark's variant type sorts an object's keys, so it
-cannot tell which of two colliding paths came later, and it would need a pass for every level of
-nesting. The Arrow function needs one pass at any depth, and no shuffle.
+Keys extend the path. So do the indexes of a list of several objects, while a list of one object
+stands for that object. A list of strings is joined, an empty list is null, and any other list
+gives its first element as it is. Where paths collide, the later one wins. Text that is no JSON
+object has no paths.
+
+This runs in Python, over Arrow batches. Spark's variant type sorts an object's keys, so it cannot
+tell which of two colliding paths came later, and it would need a pass for every level of nesting.
 """
 
 import json
@@ -13,29 +17,45 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELDS_TYPE = "map<string,struct<kind:string,text:string>>"
 LIST_SEPARATOR = "; "
 
+_LEAVES_TYPE = "array<struct<path:string,kind:string,text:string>>"
+_to_json = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
+
 # Ship this module's functions with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def flatten_json(text: Column | str, separator: str = "_") -> Column:
-    """A map from every path of a JSON object to its value's `kind` and `text`.
+    """The flattened object as JSON text again, with its paths as keys."""
+
+    def flatten_batch(texts: pa.Array) -> pa.Array:
+        return _strings([_to_json(_flatten(text, separator)) for text in texts.to_pylist()])
 
-    Keys extend the path. So do the indexes of a list of several objects, while a list of one
-    object stands for that object. A list of strings is joined, an empty list is null, and any
-    other list gives its first element. Where paths collide, the later one wins. `kind` is 'null',
-    'string', 'boolean', 'number' or 'json'. Text that is no JSON object gives an empty map.
+    return F.arrow_udf(flatten_batch, "string")(text)
+
+
+def json_leaves(text: Column | str, separator: str = "_") -> Column:
+    """The flattened object as an array of each `path` with its value's `kind` and `text`.
+
+    `kind` is 'null', 'string', 'boolean', 'number' or 'json'.
     """
 
-    def flatten_batch(texts: pa.Array) -> pa.Array:
-        return _to_map_array([_leaves(text, separator) for text in texts.to_pylist()])
+    def describe_batch(texts: pa.Array) -> pa.Array:
+        offsets, paths, values = [0], [], []
+        for text in texts.to_pylist():
+            leaves = _flatten(text, separator)
+            paths += leaves
+            values += map(_describe, leaves.values())
+            offsets.append(len(paths))
+        parts = [paths, [kind for kind, _ in values], [text for _, text in values]]
+        described = pa.StructArray.from_arrays(list(map(_strings, parts)), ["path", "kind", "text"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), described)
 
-    return F.arrow_udf(flatten_batch, FIELDS_TYPE)(text)
+    return F.arrow_udf(describe_batch, _LEAVES_TYPE)(text)
 
 
-def _leaves(text: str | None, separator: str) -> dict[str, tuple[str, str | None]]:
+def _flatten(text: str | None, separator: str) -> dict[str, object]:
     try:
         document = json.loads(text or "")
     except ValueError:
@@ -50,7 +70,7 @@ def _leaves(text: str | None, separator: str) -> dict[str, tuple[str, str | None
             if type(inner) is dict:
                 open_objects.append((path + separator, iter(inner.items())))
                 break
-            leaves[path] = _describe(_list_value(value) if type(value) is list else value)
+            leaves[path] = _list_value(value) if type(value) is list else value
         else:
             open_objects.pop()
     return leaves
@@ -77,18 +97,7 @@ def _describe(value: object) -> tuple[str, str | None]:
         return "boolean", "true" if value else "false"
     if value is None:
         return "null", None
-    return "json", json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-
-
-def _to_map_array(documents: list[dict]) -> pa.MapArray:
-    offsets, paths, values = [0], [], []
-    for leaves in documents:
-        paths += leaves
-        values += leaves.values()
-        offsets.append(len(paths))
-    kinds, texts = [kind for kind, _ in values], [text for _, text in values]
-    described = pa.StructArray.from_arrays([_strings(kinds), _strings(texts)], ["kind", "text"])
-    return pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), _strings(paths), described)
+    return "json", _to_json(value)
 
 
 def _strings(texts: list[str | None]) -> pa.Array:

@@ -10,7 +10,7 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from friperie.functions.expressions import ColumnOrName, constant
+from friperie.functions.expressions import ColumnOrName, constant, let
 
 # How many lists may be nested inside an entry and still be read as part of it.
 MAX_LIST_DEPTH = 4
@@ -59,8 +59,13 @@ def inner_text(html: ColumnOrName) -> Column:
 
 def decode_entities(text: ColumnOrName) -> Column:
     """Replace numeric and HTML 4 named entities, once; unknown ones stay as written."""
+    # Most texts hold no entity but this one, and need not be taken apart.
     common_done = F.replace(text, F.lit("&nbsp;"), F.lit(_ENTITIES["nbsp"]))
-    pieces = F.regexp_extract_all(common_done, F.lit("&[^&]*+|[^&]++"), 0)
+    return let(common_done, lambda rest: F.when(rest.contains("&"), _decode(rest)).otherwise(rest))
+
+
+def _decode(text: Column) -> Column:
+    pieces = F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0)
     decoded = F.transform(
         pieces, lambda piece: F.when(piece.startswith("&"), _decode_start(piece)).otherwise(piece)
     )

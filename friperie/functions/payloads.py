@@ -57,11 +57,16 @@ def integer_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    named = F.when(kind.isin("boolean", "string", "array", "object"), kind)
-    return named.when(F.coalesce(kind, F.lit("void")) == "void", "null").otherwise("number")
+def variant_kind(value: ColumnOrName) -> Column:
+    """Spark's type of a variant without its details, such as 'DECIMAL'; 'VOID' for a JSON null."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+
+
+def json_type(kind: ColumnOrName) -> Column:
+    """The JSON name of a `variant_kind`: null, boolean, number, string, array or object."""
+    kind = column(kind)
+    named = F.when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
+    return named.when(kind != "VOID", "number").otherwise("null")
 
 
 def page_verdict(payload: ColumnOrName, item_count: ColumnOrName) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from friperie.functions.file_names import parse_payload_path, payload_path
 from friperie.operators.joins import attach
 from friperie.operators.reshape import evaluate_once
+from friperie.sources.scratch import stage
 from friperie.sources.stored import KeyedTable
 
 
@@ -23,13 +24,13 @@ class PayloadArchive:
         """Archive every non-null payload; on a shared path the last landed page wins."""
         path = payload_path("brand_id", "category_id", "fetched_at", "page_no")
         filed = pages.where(F.col("payload").isNotNull()).withColumn("file_path", path)
-        # Shared paths are rare, so they are settled on their own and payloads are shuffled once.
+        # Shared paths are rare, so they are settled on their own, without the payloads.
         shared = (
             filed.groupBy("file_path")
             .agg(F.max("page_id").alias("winner"), F.count("*").alias("pages"))
             .where(F.col("pages") > 1)
         )
-        kept = attach(filed, shared, ["file_path"])
+        kept = attach(filed, stage(shared, "shared-paths"), ["file_path"])
         kept = kept.where(F.col("page_id") == F.coalesce("winner", "page_id"))
         feed_folder = F.format_string("%d/%d/", "brand_id", "category_id").alias("feed_folder")
         self.table.upsert(kept.select(feed_folder, "file_path", "payload"))

@@ -24,7 +24,7 @@ from friperie.markets.compare import MARKETS, medians_by_market, stack_markets
 from friperie.operators.joins import attach
 from friperie.search import snapshots as search
 from friperie.shops.articles import current_articles
-from friperie.sources.scratch import checkpoint
+from friperie.sources.scratch import checkpoint, run_together, stage
 
 MAX_NAME_WORDS = 3
 MIN_CAPITAL_SHARE = 0.8
@@ -77,8 +77,13 @@ def assign_models(offers: DataFrame) -> DataFrame:
             }
         )
     )
-    types = offers.select(F.col("category").alias("phrase"), F.lit(True).alias("is_type")).distinct()
-    found = _best_in_title(offers, _brand_names(offers), types)
+    types = offers.select(F.col("category").alias("phrase"), F.lit(True).alias("is_type"))
+    names, types = run_together(
+        offers.sparkSession,
+        lambda: stage(_brand_names(offers), "model-names"),
+        lambda: stage(types.distinct(), "product-types"),
+    )
+    found = _best_in_title(offers, names, types)
     source = F.when(F.col("stated_name").isNotNull(), "stated")
     assigned = offers.join(found, list(_OFFER), "left").withColumns(
         {
@@ -127,20 +132,8 @@ def _brand_names(offers: DataFrame) -> DataFrame:
 
 def _best_in_title(offers: DataFrame, names: DataFrame, types: DataFrame) -> DataFrame:
     """The first product type in each title, and its longest, most often stated, first name."""
-
-    def phrases_from(_: Column, place: Column) -> Column:
-        longest = F.least(F.array_size("tokens") - place, F.lit(MAX_NAME_WORDS))
-        return F.transform(
-            F.sequence(F.lit(1), longest),
-            lambda length: F.struct(
-                place.alias("place"),
-                length.alias("length"),
-                F.array_join(F.slice("tokens", place + 1, length), " ").alias("phrase"),
-            ),
-        )
-
-    every_phrase = F.flatten(F.transform("tokens", phrases_from))
-    phrases = offers.select(*_OFFER, "brand_id", F.inline(every_phrase))
+    longest_name = names.agg(F.max(F.array_size(F.split("phrase", " ")))).first()[0] or 1
+    phrases = _title_phrases(offers, min(longest_name, MAX_NAME_WORDS))
     phrases = attach(attach(phrases, types, ["phrase"]), names, ["brand_id", "phrase"])
     is_type = F.col("is_type").isNotNull()
     is_name = F.col("stated").isNotNull() & ~is_type
@@ -153,3 +146,15 @@ def _best_in_title(offers: DataFrame, names: DataFrame, types: DataFrame) -> Dat
             F.min_by("phrase", F.when(is_type, F.col("place"))).alias("title_type"),
         )
     )
+
+
+def _title_phrases(offers: DataFrame, max_words: int) -> DataFrame:
+    """Every `phrase` of up to `max_words` consecutive title words, with `place` and `length`."""
+    place, length = F.col("place"), F.col("length")
+    lengths = F.sequence(F.lit(1), F.least(F.array_size("tokens") - place, F.lit(max_words)))
+    phrase = F.array_join(F.slice("tokens", place + 1, length), " ")
+    return (
+        offers.select(*_OFFER, "brand_id", "tokens", F.posexplode("tokens").alias("place", "word"))
+        .withColumn("length", F.explode(lengths))
+        .select(*_OFFER, "brand_id", place, length, phrase.alias("phrase"))
+    )

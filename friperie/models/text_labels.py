@@ -37,7 +37,9 @@ class TextClassifier:
         stages = [
             StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="frequencyDesc"),
             vectorizer(size, _MIN_TERM_ROWS),
-            NaiveBayes(labelCol="label_no", smoothing=_SMOOTHING, probabilityCol=""),
+            NaiveBayes(
+                labelCol="label_no", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
+            ),
         ]
         return cls(Pipeline(stages=stages).fit(examples))
 

@@ -1,15 +1,16 @@
 """Choosing one row for each key.
 
-These are aggregations rather than windows: every input task reduces its own share of a key to one
-row before anything is shuffled, so a hot key costs no more than any other.
+Every input task reduces its own share of a key to one row before anything is shuffled, so a hot
+key costs no more than any other. Spark does that for an aggregation, and also for a window of
+which only the first row is kept (a partial `WindowGroupLimit` in the plan).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from friperie.functions.expressions import ColumnOrName
+from friperie.functions.expressions import ColumnOrName, sort_order
 
 
 def keep_latest(
@@ -21,9 +22,10 @@ def keep_latest(
 ) -> DataFrame:
     """For each key, the `columns` (default: all) of the row that comes last in `order`.
 
-    `totals` are further aggregates over all the key's rows, computed in the same pass.
+    `totals` are further aggregates over all the key's rows, computed in the same pass. That pass
+    copies the chosen columns at every row, so it suits a few columns rather than a whole table.
     """
-    return _keep(F.max_by, rows, keys, order, columns, totals)
+    return _keep(rows, keys, order, columns, totals, last=True)
 
 
 def keep_first(
@@ -34,12 +36,23 @@ def keep_first(
     **totals: Column,
 ) -> DataFrame:
     """Like `keep_latest`, for the row that comes first in `order`."""
-    return _keep(F.min_by, rows, keys, order, columns, totals)
+    return _keep(rows, keys, order, columns, totals, last=False)
 
 
-def _keep(choose, rows, keys, order, columns, totals) -> DataFrame:
+def _keep(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Sequence[str] | None,
+    totals: dict[str, Column],
+    last: bool,
+) -> DataFrame:
     if columns is None:
         columns = [name for name in rows.columns if name not in keys and name not in totals]
+    if not totals:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_order(order, last)))
+        return rows.select(*keys, *columns, place.alias("_place")).where("_place = 1").drop("_place")
+    choose = F.max_by if last else F.min_by
     chosen = choose(F.struct(*columns), F.struct(*order)).alias("_chosen")
     named = [total.alias(name) for name, total in totals.items()]
     return rows.groupBy(*keys).agg(chosen, *named).select(*keys, "_chosen.*", *totals)

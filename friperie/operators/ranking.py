@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from friperie.functions.expressions import ColumnOrName, column, constant
+from friperie.functions.expressions import ColumnOrName, constant, sort_order
 from friperie.functions.numbers import floor_div
 from friperie.operators.joins import attach
 from friperie.sources.scratch import checkpoint
 
 # Up to this rank, a page is cut from each task's own top rows; deeper pages need a full ranking.
 MAX_TOP_ROWS = 10_000
+# The most candidates for a group's top rows that may meet in one task.
+MAX_TOP_CANDIDATES = 1_000_000
 _SALTS = 256
 
 
@@ -36,11 +38,6 @@ def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     return ranged.withColumn(name, rank).drop(*serials)
 
 
-def sort_order(keys: Sequence[ColumnOrName], descending: bool) -> list[Column]:
-    """All keys in one direction; null is the smallest value."""
-    return [column(key).desc() if descending else column(key).asc() for key in keys]
-
-
 def page_slice(
     rows: DataFrame,
     keys: Sequence[ColumnOrName],
@@ -67,13 +64,20 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, with their rank from 1.
 
-    For a small limit Spark keeps only each task's own top rows before the shuffle. Beyond the
-    limit up to which it does so, a salted pass thins out large groups first.
+    For a small limit Spark keeps only each task's own top rows before the shuffle. Where it does
+    not, or where there are so many tasks that a hot group would still be large, a salted pass
+    thins the groups out first.
     """
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
-        share = Window.partitionBy(*keys, salt).orderBy(*order)
-        rows = rows.withColumn(name, F.row_number().over(share)).where(F.col(name) <= limit)
+    setting = rows.sparkSession.conf.get
+    cut_early = limit <= int(setting("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not cut_early or limit * int(setting("spark.sql.shuffle.partitions")) > MAX_TOP_CANDIDATES:
+        share = Window.partitionBy(*keys, "_salt").orderBy(*order)
+        rows = (
+            rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+            .withColumn(name, F.row_number().over(share))
+            .where(F.col(name) <= limit)
+            .drop("_salt")
+        )
     group = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(name, F.row_number().over(group)).where(F.col(name) <= limit)
 

@@ -1,4 +1,4 @@
-"""Changing the shape of a table: appending, widening and flat aggregates."""
+"""Changing the shape of a table: appending by name, costly columns and flat aggregates."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from friperie.functions.numbers import nan_to_null
 
-MAX_WIDE_COLUMNS = 1_000
-OVERFLOW_COLUMN = "other_fields"
-
 _STATISTICS = {"min": F.min, "max": F.max, "mean": F.avg, "sum": F.sum, "count": F.count}
 
 
@@ -46,63 +43,3 @@ def describe_groups(
         for statistic in statistics
     ]
     return rows.groupBy(*keys).agg(*figures)
-
-
-def lengthen(rows: DataFrame, keys: Sequence[str], fields: Column) -> DataFrame:
-    """One row for each path of a `flatten_json` map, with the value in a column of its type."""
-    leaves = rows.select(*keys, F.explode(fields).alias("path", "leaf"))
-    is_number = F.col("leaf.kind") == "number"
-    return leaves.select(
-        *keys,
-        "path",
-        F.col("leaf.kind").alias("value_type"),
-        F.when(~is_number, F.col("leaf.text")).alias("text_value"),
-        F.when(is_number, F.col("leaf.text").try_cast("double")).alias("number_value"),
-    )
-
-
-def widen(rows: DataFrame, fields: str, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
-    """Replace a `flatten_json` map by one typed column for each path, in alphabetical order.
-
-    A column is bigint, double or boolean if all its values are, and text otherwise. A path whose
-    name is taken, in any letter case, gets a numeric suffix. Beyond `max_columns`, the rarest
-    paths stay together as JSON in `other_fields`. `rows` is read twice, so pass stored rows.
-    """
-    commonest = _path_types(rows, fields).orderBy(F.desc("uses"), "path").take(max_columns + 1)
-    types = {found.path: found.data_type for found in commonest[:max_columns]}
-    kept = [name for name in rows.columns if name != fields]
-    taken = {"", OVERFLOW_COLUMN, *map(str.lower, kept)}
-    columns = [
-        F.col(fields)[path]["text"].cast(data_type).alias(_claim_name(path, taken))
-        for path, data_type in sorted(types.items())
-    ]
-    if len(commonest) > max_columns:
-        rest = F.map_filter(fields, lambda path, _: ~path.isin(*types))
-        texts = F.transform_values(rest, lambda _, leaf: leaf["text"])
-        columns.append(F.to_json(texts).alias(OVERFLOW_COLUMN))
-    return rows.select(*kept, *columns)
-
-
-def _path_types(rows: DataFrame, fields: str) -> DataFrame:
-    leaves = rows.select(F.explode(fields).alias("path", "leaf"))
-    kind, text = F.col("leaf.kind"), F.col("leaf.text")
-
-    def all_values(condition: Column) -> Column:
-        return F.bool_and(F.when(kind != "null", condition))
-
-    data_type = (
-        F.when(all_values((kind == "number") & text.try_cast("bigint").isNotNull()), "bigint")
-        .when(all_values(kind == "number"), "double")
-        .when(all_values(kind == "boolean"), "boolean")
-        .otherwise("string")
-    )
-    return leaves.groupBy("path").agg(F.count("*").alias("uses"), data_type.alias("data_type"))
-
-
-def _claim_name(path: str, taken: set[str]) -> str:
-    name, copy = path, 1
-    while name.lower() in taken:
-        copy += 1
-        name = f"{path}_{copy}"
-    taken.add(name.lower())
-    return name

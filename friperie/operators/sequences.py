@@ -6,10 +6,14 @@ window that joins the blocks of a key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from friperie.operators.joins import attach
+from friperie.operators.latest import keep_latest
+from friperie.sources.scratch import stage
+
+MAX_WINDOW_ROWS = 2_000
 
 
 def with_previous(
@@ -20,7 +24,7 @@ def with_previous(
     `block` must not decrease as `order` increases.
     """
 
-    def last_before(window) -> Column:
+    def last_before(window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(earlier)
 
@@ -35,17 +39,62 @@ def with_previous(
 
 
 def validity_periods(
-    rows: DataFrame, key: str, time: str, block: Column, values: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: tuple[str, str],
+    block: Column,
+    values: Sequence[str],
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Collapse a key's consecutive rows with equal `values` into numbered periods.
 
-    `time` is unique within a key, and `block` must not decrease as it increases. The result has
-    `version` (from 1), `valid_from`, `valid_to` (null while open) and `row_count`.
+    `order` names the time, and a column whose highest value wins among rows of the same time. The
+    result has `version` (from 1), `valid_from`, `valid_to` (null while open) and `row_count`.
+
+    Ordinary keys take one shuffle. Keys counted to have more than `max_window_rows` rows are cut
+    by `block`, which must not decrease as the time increases.
     """
+    time, tie_break = order
+
+    def one_per_time(part: DataFrame) -> DataFrame:
+        return keep_latest(part, [key, time], [tie_break], values)
+
+    hot_keys = stage(rows.groupBy(key).count().where(F.col("count") > max_window_rows), "hot-keys")
+    ordinary = attach(rows, hot_keys, [key], "left_anti", nulls_match=True).repartition(key)
+    periods = _periods_in_one_window(one_per_time(ordinary), key, time, values)
+    if hot_keys.isEmpty():
+        return periods
+    hot = attach(rows, hot_keys, [key], "left_semi", nulls_match=True)
+    return periods.unionByName(_periods_by_block(one_per_time(hot), key, time, block, values))
+
+
+def _changed(values: Sequence[str], window: WindowSpec) -> Column:
     state = F.struct(*values)
+    return ~state.eqNullSafe(F.lag(state).over(window))
 
-    def changed(window) -> Column:
-        return (~state.eqNullSafe(F.lag(state).over(window))).cast("int")
+
+def _periods_in_one_window(
+    rows: DataFrame, key: str, time: str, values: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(key).orderBy(time)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows_from_here = F.count("*").over(whole_key) - F.row_number().over(in_order) + 1
+    marked = rows.withColumns({"_opens": _changed(values, in_order), "_rest": rows_from_here})
+    return marked.where("_opens").select(
+        key,
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        *values,
+        F.col(time).alias("valid_from"),
+        F.lead(time).over(in_order).alias("valid_to"),
+        (F.col("_rest") - F.lead("_rest", default=0).over(in_order)).alias("row_count"),
+    )
+
+
+def _periods_by_block(
+    rows: DataFrame, key: str, time: str, block: Column, values: Sequence[str]
+) -> DataFrame:
+    def changed(window: WindowSpec) -> Column:
+        return _changed(values, window).cast("int")
 
     in_block = Window.partitionBy(key, "_block").orderBy(time)
     runs = (

@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from friperie.functions.expressions import sort_order
 from friperie.functions.numbers import floor_div
 from friperie.operators.facets import STATISTICS, numeric_stats, value_counts
 from friperie.operators.filters import ValueLists, matches
-from friperie.operators.ranking import page_slice, sort_order, with_rank
+from friperie.operators.ranking import page_slice, with_rank
 from friperie.operators.reshape import union_by_name
 from friperie.search.requests import PAGE_SIZE
 from friperie.search.snapshots import current_listings

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.functions.times import day_of
-from friperie.operators.reshape import widen
+from friperie.operators.open_schema import widen
 from friperie.search import requests
 from friperie.search.items import flatten_listings
 from friperie.search.taxonomy import choose_taxonomy, label_requests, place_requests
 from friperie.sources.csv_files import write_csv
-from friperie.sources.scratch import checkpoint, run_together, write_and_read
+from friperie.sources.scratch import checkpoint, run_together, stage, write_and_read
 from friperie.sources.stored import KeyedTable
 
 
@@ -88,5 +88,5 @@ def category_pages(inspected: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def read_listings(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """Flatten the `chosen` pages; every item keeps its page's columns of `chosen`."""
-    payloads = pages.select("page_id", "payload")
-    return flatten_listings(payloads.join(chosen, "page_id"), chosen.columns)
+    payloads = pages.select("page_id", "payload").join(stage(chosen, "chosen-pages"), "page_id")
+    return flatten_listings(payloads, chosen.columns)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from friperie.functions.flatten import LIST_SEPARATOR, flatten_json
-from friperie.functions.payloads import json_type, parse_payload, struct_of
+from friperie.functions.payloads import json_type, parse_payload, struct_of, variant_kind
 from friperie.functions.times import day_of
 from friperie.operators.joins import attach
-from friperie.operators.reshape import evaluate_once, lengthen
+from friperie.operators.open_schema import lengthen
+from friperie.operators.reshape import evaluate_once
 from friperie.sources.scratch import checkpoint
 
 # The usual fields, which saved files keep as typed columns: each with its path and type.
@@ -42,11 +43,11 @@ def item_texts(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def flatten_long(pages: DataFrame) -> DataFrame:
     """One row for each path and value of every item."""
-    return lengthen(item_texts(pages, ["page_id"]), ["page_id", "pos"], flatten_json("item"))
+    return lengthen(item_texts(pages, ["page_id"]), ["page_id", "pos"], "item")
 
 
 def flatten_fields(pages: DataFrame) -> DataFrame:
-    """One row for each item that is an object, with all its paths and values in `fields`."""
+    """One row for each item that is an object, flattened to the JSON text `fields`."""
     objects = item_texts(pages, ["page_id"]).where(F.col("item").startswith("{"))
     return objects.select("page_id", "pos", flatten_json("item").alias("fields"))
 
@@ -54,7 +55,8 @@ def flatten_fields(pages: DataFrame) -> DataFrame:
 def flatten_listings(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row for each item, with the usual fields as columns and every field in `fields`.
 
-    The map keeps the stored schema the same when the market adds or changes a field.
+    `fields` is flat JSON text, which keeps the stored schema the same when the market adds or
+    changes a field. `widen` turns it into columns.
     """
     items = evaluate_once(item_texts(pages, keep), "usual", parse_payload("item", _LISTING_TYPE))
     pictures = F.array_compact("usual.pictures")
@@ -76,8 +78,9 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     members = objects.where(F.col("item").isNotNull()).select(
         "fetch_date", F.posexplode_outer("item").alias("pos", "field", "value")
     )
+    typed = members.withColumn("kind", variant_kind("value"))
     # An item is counted at its first member, so the same pass also gives each day's total.
-    counts = members.groupBy("fetch_date", "field", json_type(F.col("value")).alias("json_type")).agg(
+    counts = typed.groupBy("fetch_date", "field", json_type("kind").alias("json_type")).agg(
         F.count("*").alias("item_count"),
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("items_begun"),
     )

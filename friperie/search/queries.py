@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from friperie.operators.facets import numeric_stats, range_counts, value_counts
 from friperie.operators.filters import apply_filter_table
-from friperie.operators.reshape import widen
+from friperie.operators.open_schema import widen
 from friperie.search import browse, items, requests, snapshots
 from friperie.search.collection import CategoryCollection, collect_brands
 from friperie.search.resume import SearchRestart
@@ -45,10 +45,10 @@ def search_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "search_snapshots", "search_pages", "search_taxonomy"
     )
     restart = SearchRestart(spark, scratch_folder(spark, "search-restart"))
-    restart.resume(saved, pages, choose_taxonomy(taxonomies))
+    resumed = restart.resume(saved, pages, choose_taxonomy(taxonomies))
     is_new = F.col("page_id").isNotNull()
     sub_category = F.when(is_new, F.col("sub_category_label")).otherwise(F.col("sub_category"))
-    return restart.complete().select(
+    return restart.complete(resumed).select(
         F.when(is_new, "new").otherwise("saved").alias("origin"),
         F.coalesce("page_id", "row_id").alias("source_id"),
         F.coalesce("pos", F.lit(0)).alias("pos"),

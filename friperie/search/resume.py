@@ -4,25 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.operators.joins import attach, expand_over
-from friperie.operators.latest import keep_first, keep_latest
+from friperie.operators.latest import keep_first
 from friperie.operators.reshape import union_by_name
 from friperie.search import requests
 from friperie.search.collection import category_pages, read_listings
-from friperie.search.snapshots import FILE, latest_of
+from friperie.search.snapshots import FILE, file_precedence
 from friperie.search.taxonomy import LEVELS, match_requests
-from friperie.sources.scratch import checkpoint
-from friperie.sources.stored import KeyedTable
+from friperie.sources.scratch import stage
+from friperie.sources.stored import AppendTable, KeyedTable
 
 
 def resume_points(saved: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Each brand's latest file with its `resume_ord`, null if the brand must start over.
 
-    That is the first taxonomy row named like the category which the file began last. Rows that a
-    restart added have the `ord` they were collected under and count as later than the others.
+    That is the first taxonomy row named like the category which the file began last.
     """
-    order = [name for name in ("ord", "row_id") if name in saved.columns]
-    begun = saved.groupBy(*FILE, *LEVELS).agg(*(F.min(name).alias(name) for name in order))
-    last_begun = latest_of(keep_latest(begun, FILE, order, LEVELS))
+    begun = saved.groupBy(*FILE, *LEVELS).agg(F.min("row_id").alias("first_row_id"))
+    order = [*file_precedence(), F.bitwise_not("first_row_id")]
+    last_begun = keep_first(begun, ["brand_id"], order)
     places = taxonomy.groupBy(*LEVELS).agg(F.min("ord").alias("resume_ord"))
     return attach(last_begun, places, LEVELS, nulls_match=True).select(*FILE, "resume_ord")
 
@@ -35,46 +34,55 @@ def remaining_categories(saved: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 class SearchRestart:
-    """Each brand's run in progress and its completed file, in one output folder.
+    """What restarts have added to each brand's latest file, and the completed files.
 
-    Rows taken over from saved files have a `row_id`; rows collected here have `page_id` and `pos`.
+    Only new rows are saved as `progress`. They name the file that they continue, so they stop
+    counting once the brand has a later one. Saved rows have a `row_id`; new rows have `page_id`
+    and `pos`, and the `ord` of the taxonomy row that they were collected under.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        by_brand = {"keys": ["brand_id"], "cluster_by": ["brand_id"]}
-        self.progress = KeyedTable(spark, f"{output}/progress", **by_brand)
-        self.completed = KeyedTable(spark, f"{output}/completed", **by_brand)
+        by_brand = ["brand_id"]
+        self.progress = AppendTable(spark, f"{output}/progress")
+        self.completed = KeyedTable(spark, f"{output}/completed", by_brand, cluster_by=by_brand)
 
     def resume(self, saved: DataFrame, pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
-        """Add the remaining categories to each brand's latest file, and save that as progress.
+        """Collect each brand's remaining categories; return its latest file with all progress."""
+        points = stage(resume_points(saved, taxonomy), "resume-points")
+        file_name = F.concat_ws(" ", "file_kind", "snapshot_date").alias("continues")
+        starts = points.select("brand_id", file_name, "resume_ord")
 
-        Progress saved by an earlier call takes the place of a brand's files in `saved`.
-        """
         pages = pages.where(~requests.is_whole_brand())
         chosen = category_pages(requests.inspect_pages(pages), taxonomy)
-        if self.progress.exists():
-            own = self.progress.read()
-            others = attach(saved, own.select("brand_id").distinct(), ["brand_id"], "left_anti")
-            saved = union_by_name(own, others)
-            chosen = chosen.join(own.where(F.col("pos") == 0), "page_id", "left_anti")
-
-        points = checkpoint(resume_points(saved, taxonomy))
-        chosen = attach(chosen, points.select("brand_id", "resume_ord"), ["brand_id"])
+        chosen = self._beyond_progress(attach(chosen, starts, ["brand_id"]))
         remaining = match_requests(chosen, taxonomy).where(_is_remaining()).drop("resume_ord")
-        chosen = checkpoint(keep_first(remaining, ["page_id"], ["ord"]))
-
-        rows = union_by_name(attach(saved, points, FILE, "left_semi"), read_listings(pages, chosen))
-        dates = union_by_name(points, chosen).groupBy("brand_id")
-        dates = dates.agg(F.max("snapshot_date").alias("snapshot_date"))
-        one_file = attach(rows.drop("snapshot_date"), dates, ["brand_id"])
-        self.progress.upsert(one_file.withColumn("file_kind", F.lit("progress")))
-        return self.progress.read()
-
-    def complete(self) -> DataFrame:
-        """Publish the progress of every brand as its completed file."""
-        self.completed.upsert(self.progress.read().withColumn("file_kind", F.lit("full")))
+        self.progress.append(read_listings(pages, keep_first(remaining, ["page_id"], ["ord"])))
+
+        latest = starts.select("brand_id", F.col("continues").alias("latest_file"))
+        added = attach(self.progress.read(), latest, ["brand_id"])
+        added = added.where(F.col("continues").eqNullSafe(F.col("latest_file")))
+        loaded = attach(saved, points, FILE, "left_semi")
+        return union_by_name(loaded, added.drop("continues", "latest_file"))
+
+    def complete(self, resumed: DataFrame) -> DataFrame:
+        """Publish the result of `resume` as the completed file of each of its brands."""
+        self.completed.upsert(resumed.withColumn("file_kind", F.lit("full")))
         return self.completed.read()
 
+    def _beyond_progress(self, chosen: DataFrame) -> DataFrame:
+        """Move `resume_ord` past what earlier restarts collected, and leave their pages out."""
+        if not self.progress.exists():
+            return chosen
+        resumed_file = ["brand_id", "continues"]
+        done = self.progress.read().where(F.col("pos") == 0)
+        reached = done.groupBy(*resumed_file).agg(F.max("ord").alias("reached_ord"))
+        chosen = attach(chosen, done, ["page_id", "continues"], "left_anti", nulls_match=True)
+        return (
+            attach(chosen, reached, resumed_file, nulls_match=True)
+            .withColumn("resume_ord", F.greatest("resume_ord", "reached_ord"))
+            .drop("reached_ord")
+        )
+
 
 def _is_remaining() -> Column:
     return F.col("resume_ord").isNull() | (F.col("ord") > F.col("resume_ord"))

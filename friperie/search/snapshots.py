@@ -11,7 +11,7 @@ from friperie.functions.urls import absolute_link, brand_slug
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_first, keep_latest
 from friperie.search.taxonomy import LEVELS
-from friperie.sources.scratch import run_together
+from friperie.sources.scratch import run_together, stage
 from friperie.sources.stored import KeyedTable
 
 SEARCH_HOST = "https://www.search-market.example"
@@ -29,15 +29,15 @@ def listing_url(host: str = SEARCH_HOST) -> Column:
     return absolute_link(host, "link")
 
 
-def latest_of(files: DataFrame) -> DataFrame:
-    """From one row for each file, that of each brand's latest; a run in progress comes first."""
-    order = [F.col("file_kind") != "progress", -F.unix_date("snapshot_date"), "file_kind"]
-    return keep_first(files, ["brand_id"], order)
+def file_precedence() -> list[Column]:
+    """The order in which a brand's latest file is first: a run in progress, then the newest."""
+    return [F.col("file_kind") != "progress", -F.unix_date("snapshot_date"), F.col("file_kind")]
 
 
 def latest_file_rows(snapshots: DataFrame) -> DataFrame:
     """All rows of each brand's latest file."""
-    return attach(snapshots, latest_of(snapshots.select(*FILE).distinct()), FILE, "left_semi")
+    latest = keep_first(snapshots.select(*FILE).distinct(), ["brand_id"], file_precedence())
+    return attach(snapshots, stage(latest, "latest-files"), FILE, "left_semi")
 
 
 def category_combinations(snapshots: DataFrame, taxonomies: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Shop products as one row for each article that can be bought."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from friperie.functions.payloads import struct_of
 from friperie.functions.text import or_empty
 from friperie.functions.urls import article_url, product_url
 from friperie.operators.latest import keep_latest
-from friperie.shops.brands import with_shop
-from friperie.shops.pages import assemble_pages, with_envelope
+from friperie.shops.brands import resolve_brands
+from friperie.shops.pages import assemble_pages, parse_pages, with_envelope
 
 ARTICLE_PLACE = ("page_id", "product_pos", "choice_pos")
 
+# Text is read as a variant because that tells a missing field, which becomes '', from an explicit
+# null, which stays.
+_TEXT = "variant"
 # The text attributes that an article row copies from its choice under the same name.
 _ATTRIBUTES = (
     "state",
@@ -32,69 +35,67 @@ _ATTRIBUTES = (
     "description",
     "information",
 )
-# The 27 columns of an article export.
-ARTICLE_COLUMNS = (
-    "product_id",
-    "product_title",
-    "product_slug",
-    "product_url",
-    "domain",
-    "article_id",
-    "article_slug",
-    "article_title",
-    "article_url",
-    "price_eur",
-    *_ATTRIBUTES,
-    "published_at",
-    "photos_count",
-    "first_photo",
-)
-
-# The choice field behind each column, with its type. Text is read as a variant because that tells
-# a missing field, which becomes '', from an explicit null, which stays.
+# The field of a product, or of one of its choices, behind each column, with that field's type.
+_PRODUCT_FIELDS = {
+    "product_id": ("id", "bigint"),
+    "product_title": ("title", _TEXT),
+    "product_slug": ("slug", _TEXT),
+    "product_url": ("slug", _TEXT),
+}
 _CHOICE_FIELDS = {
     "article_id": ("id", "bigint"),
-    "article_slug": ("slug", "variant"),
-    "article_title": ("title", "variant"),
+    "article_slug": ("slug", _TEXT),
+    "article_title": ("title", _TEXT),
     "article_url": ("@id", "string"),
     "price_eur": ("price", "bigint"),
-    **{name: (name, "variant") for name in _ATTRIBUTES},
-    "published_at": ("publishedAt", "variant"),
+    **{name: (name, _TEXT) for name in _ATTRIBUTES},
+    "published_at": ("publishedAt", _TEXT),
     "photos_count": ("photos", "array<string>"),
     "first_photo": ("photos", "array<string>"),
 }
+# The columns that are computed from their field rather than copied.
+_COMPUTED = {
+    "product_url": lambda slug: product_url("domain", slug),
+    "article_url": lambda path: or_empty(article_url("domain", path)),
+    "price_eur": lambda cents: to_euros(F.coalesce(cents, F.lit(0))),
+    "photos_count": lambda photos: F.coalesce(F.array_size(photos), F.lit(0)),
+    "first_photo": lambda photos: F.get(photos, 0),
+}
+# The 27 columns of an article export.
+ARTICLE_COLUMNS = (*_PRODUCT_FIELDS, "domain", *_CHOICE_FIELDS)
 
 
 def extract_articles(
-    pages: DataFrame,
-    brands: DataFrame,
-    columns: Sequence[str] = ARTICLE_COLUMNS,
-    assembled: DataFrame | None = None,
+    pages: DataFrame, brands: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS
 ) -> DataFrame:
-    """The articles on the pages that each run of a brand with a shop has read, repeats kept.
+    """The articles on the pages that each run of a brand with a shop has read, repeats kept."""
+    products = parse_products(pages, columns)
+    return list_articles(products, resolve_brands(assemble_pages(products), brands), columns)
+
+
+def parse_products(pages: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
+    """Parse every page once, keeping only the fields behind the article `columns`."""
+    choices = f"array<{struct_of(_types(_CHOICE_FIELDS, columns))}>"
+    return parse_pages(pages, struct_of(_types(_PRODUCT_FIELDS, columns) | {"choices": choices}))
 
-    Only the fields behind `columns` are parsed. Pass `assembled` to reuse `assemble_pages(pages)`.
+
+def list_articles(
+    products: DataFrame, assembled: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS
+) -> DataFrame:
+    """The articles of the parsed pages that are read by the run of a brand with a shop.
+
+    `assembled` is the result of `assemble_pages` with its brands resolved.
     """
-    assembled = assemble_pages(pages) if assembled is None else assembled
-    chosen = with_shop(assembled.where("is_read").select("page_id", "brand_name"), brands)
-    wanted = {name: _CHOICE_FIELDS[name] for name in columns if name in _CHOICE_FIELDS}
-    choice = struct_of({"id": "bigint", **dict(wanted.values())})
-    product = f"id:bigint,title:variant,slug:variant,choices:array<{choice}>"
-    read = with_envelope(pages.join(chosen.drop("brand_name"), "page_id"), product)
-
-    run = ["run_id", "brand_id"]
-    products = read.select(
-        "page_id", *run, "domain", F.posexplode("documents").alias("product_pos", "product")
-    )
-    products = products.withColumns(
-        {
-            "product_id": F.col("product.id"),
-            "product_title": _text("product.title"),
-            "product_slug": _text("product.slug"),
-        }
+    chosen = assembled.where(F.col("is_read") & F.col("shop_domain").isNotNull())
+    chosen = chosen.select("page_id", "brand_id", F.col("shop_domain").alias("domain"))
+    return (
+        products.join(chosen, "page_id")
+        .select("*", F.posexplode("documents").alias("product_pos", "product"))
+        .withColumns(_values("product", _PRODUCT_FIELDS, columns))
+        .select("*", F.posexplode("product.choices").alias("choice_pos", "choice"))
+        .withColumns(_values("choice", _CHOICE_FIELDS, columns))
+        .select(*ARTICLE_PLACE, "run_id", "brand_id", *columns)
     )
-    choices = products.select("*", F.posexplode("product.choices").alias("choice_pos", "choice"))
-    return choices.select(*ARTICLE_PLACE, *run, *(_article_column(name) for name in columns))
 
 
 def current_articles(pages: DataFrame, brands: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -106,40 +107,34 @@ def current_articles(pages: DataFrame, brands: DataFrame, columns: Sequence[str]
 
 def product_addresses(pages: DataFrame, brands: DataFrame) -> DataFrame:
     """The address of every product on every good page, and those of its articles."""
-    product = "id:bigint,slug:string,choices:array<struct<`@id`:string>>"
-    products = with_envelope(with_shop(pages, brands), product).select(
-        "page_id", "brand_id", "domain", F.posexplode("documents").alias("product_pos", "product")
-    )
-    urls = F.transform("product.choices", lambda choice: article_url("domain", choice["@id"]))
-    return products.select(
+    product = "struct<id:bigint,slug:string,choices:array<struct<`@id`:string>>>"
+    parsed = with_envelope(pages, product).select("page_id", "brand_name", "documents")
+    of_shops = resolve_brands(parsed, brands).where(F.col("shop_domain").isNotNull())
+    urls = F.transform("product.choices", lambda choice: article_url("shop_domain", choice["@id"]))
+    return of_shops.select("*", F.posexplode("documents").alias("product_pos", "product")).select(
         "page_id",
         "product_pos",
         "brand_id",
         F.col("product.id").alias("product_id"),
-        product_url("domain", "product.slug").alias("product_url"),
+        product_url("shop_domain", "product.slug").alias("product_url"),
         F.coalesce(F.array_compact(urls), F.array()).alias("article_urls"),
     )
 
 
-def _article_column(name: str) -> Column:
-    if name == "product_url":
-        value = product_url("domain", "product_slug")
-    elif name == "article_id":
-        value = F.col("choice.id")
-    elif name == "article_url":
-        value = or_empty(article_url("domain", "choice.`@id`"))
-    elif name == "price_eur":
-        value = to_euros(F.coalesce("choice.price", F.lit(0)))
-    elif name == "photos_count":
-        value = F.coalesce(F.array_size("choice.photos"), F.lit(0))
-    elif name == "first_photo":
-        value = F.get("choice.photos", 0)
-    elif name in _CHOICE_FIELDS:
-        value = _text(f"choice.{_CHOICE_FIELDS[name][0]}")
-    else:
-        value = F.col(name)
-    return value.alias(name)
-
-
-def _text(variant: str) -> Column:
-    return F.when(F.col(variant).isNull(), "").otherwise(F.col(variant).cast("string"))
+def _types(fields: Mapping[str, tuple[str, str]], columns: Sequence[str]) -> dict[str, str]:
+    """The fields to parse. The id is always among them, as a struct may not be empty."""
+    return {"id": "bigint"} | dict(fields[name] for name in columns if name in fields)
+
+
+def _values(
+    owner: str, fields: Mapping[str, tuple[str, str]], columns: Sequence[str]
+) -> dict[str, Column]:
+    values = {}
+    for name, (field, data_type) in fields.items():
+        if name not in columns:
+            continue
+        value = F.col(f"{owner}.`{field}`")
+        if data_type == _TEXT:
+            value = F.when(value.isNull(), "").otherwise(value.cast("string"))
+        values[name] = _COMPUTED[name](value) if name in _COMPUTED else value
+    return values

@@ -32,12 +32,6 @@ def resolve_brands(rows: DataFrame, brands: DataFrame, strict: bool = False) ->
     )
 
 
-def with_shop(rows: DataFrame, brands: DataFrame) -> DataFrame:
-    """The rows whose `brand_name` has a shop, with its `brand_id` and `domain`."""
-    shops = resolve_brands(rows, brands).where(F.col("shop_domain").isNotNull())
-    return shops.select(*rows.columns, "brand_id", F.col("shop_domain").alias("domain"))
-
-
 def _some_names(rows: DataFrame) -> str:
     first = rows.select("brand_name").distinct().orderBy("brand_name").take(_NAMES_IN_ERROR + 1)
     names = [repr(row.brand_name) for row in first[:_NAMES_IN_ERROR]]

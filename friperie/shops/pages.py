@@ -7,17 +7,20 @@ from friperie.functions.expressions import let
 from friperie.functions.payloads import parse_payload
 from friperie.operators.paging import latest_fetches, mark_read_pages
 from friperie.operators.reshape import evaluate_once
+from friperie.sources.scratch import checkpoint
 
 RUN = ("run_id", "brand_name")
 
+_ID_ONLY = "struct<id:bigint>"
 
-def with_envelope(pages: DataFrame, document_fields: str = "id:bigint") -> DataFrame:
-    """Add `shape`, `documents` (parsed to `document_fields`) and `total` to every page.
+
+def with_envelope(pages: DataFrame, document: str = _ID_ONLY) -> DataFrame:
+    """Add `shape`, `documents` (each of the type `document`) and `total` to every page.
 
     A response is `{"results": [...], "total": n}`, `{"hits": [...], "estimatedTotalHits": n}`, a
-    bare 'list' of documents or one bare 'object'. Anything else has shape 'failed' and no documents.
+    bare 'list' of documents or one bare 'object'. Anything else has 'failed' and no documents.
     """
-    documents = f"array<struct<{document_fields}>>"
+    documents = f"array<{document}>"
     wrapper = f"results:{documents},total:bigint,hits:{documents},estimatedTotalHits:bigint"
 
     def envelope(shape: str, found: Column, total: Column | None = None) -> Column:
@@ -28,7 +31,7 @@ def with_envelope(pages: DataFrame, document_fields: str = "id:bigint") -> DataF
         def has(key: str) -> Column:
             return body[key].isNotNull() | F.array_contains(F.json_object_keys("payload"), key)
 
-        itself = F.array(parse_payload("payload", f"struct<{document_fields}>"))
+        itself = F.array(parse_payload("payload", document))
         return (
             F.when(body.isNull(), None)
             .when(has("results"), envelope("results", body["results"], body["total"]))
@@ -51,13 +54,19 @@ def with_envelope(pages: DataFrame, document_fields: str = "id:bigint") -> DataF
     )
 
 
-def assemble_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, document: str = _ID_ONLY) -> DataFrame:
+    """Parse each payload, once for all later steps, and keep its `documents` in its place."""
+    parsed = with_envelope(pages, document)
+    return checkpoint(parsed.select(*RUN, "page_no", "page_id", "page_limit", "documents"))
+
+
+def assemble_pages(parsed: DataFrame) -> DataFrame:
     """One light row for the last fetch of each page, with `doc_count`, `is_short` and `is_read`.
 
     A run reads from page 0, and stops before a page that failed or after one that is short.
     """
     doc_count = F.array_size("documents")
-    light = with_envelope(pages).select(
+    light = parsed.select(
         *RUN,
         "page_no",
         "page_id",

@@ -28,7 +28,8 @@ def shop_envelope_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shop runs are complete, partial or failed."""
-    return pages.run_outcomes(pages.assemble_pages(read_table(spark, data_dir, "shop_pages")))
+    parsed = pages.parse_pages(read_table(spark, data_dir, "shop_pages"))
+    return pages.run_outcomes(pages.assemble_pages(parsed))
 
 
 def shop_product_urls(spark: SparkSession, data_dir: str) -> DataFrame:

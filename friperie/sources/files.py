@@ -1,6 +1,9 @@
 """Small file-system calls that work on every scheme Spark can read (file, hdfs, s3a, ...)."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +24,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a single file rather than a folder."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at `path`; None if that is a folder or a pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -47,10 +50,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application exits."""
-    file_system, location = _locate(spark, path)
+def session_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Create a folder with a random name in `parent`; it is removed when the application exits."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
     if file_system.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a folder with a random name in `parent`, and remove that folder after use."""
+    folder = session_folder(spark, parent, purpose)
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

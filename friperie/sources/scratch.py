@@ -1,7 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="friperie-")
     if context.getCheckpointDir() is None:
@@ -32,9 +31,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files.make_session_folder(spark, folder)
-    return folder
+    return files.session_folder(spark, shared_root(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,9 +41,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch Parquet table, of which readers load only what they use."""
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    return write_and_read(rows, path)
+    """Compute `rows` once into a scratch Parquet table.
+
+    Unlike with a checkpoint, readers load only the columns they use, and Spark learns the table's
+    real size. A staged lookup that is below the session's broadcast threshold therefore spares the
+    other side of a join its shuffle, and a larger one is joined by shuffle as usual.
+    """
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `stage`, but removed after use, so that the batches of a stream do not pile up."""
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, shared_root(spark), purpose) as folder:
+        yield write_and_read(rows, f"{folder}/rows")
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -55,16 +64,6 @@ def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several writes; lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that small writes overlap with large ones."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from friperie.operators.joins import attach
 from friperie.sources import files
+from friperie.sources.scratch import staged
 
 _WRITE = "stored_write"
 _FOLDER = re.compile(rf"(.*/{_WRITE}=([0-9]+)\.([\w-]+)\.[\w-]+)/_SUCCESS")
@@ -149,12 +150,16 @@ class KeyedTable(AppendTable):
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
-        """Upsert what `combine` makes of `rows` together with the stored rows of their keys."""
-        if self.exists():
-            touched = rows.select(*self.keys).distinct()
+        """Upsert what `combine` makes of `rows` together with the stored rows of their keys.
+
+        The keys are staged first, so a small batch filters the table without shuffling it.
+        """
+        if not self.exists():
+            self.upsert(combine(rows), label)
+            return
+        with staged(rows.select(*self.keys).distinct(), "keys") as touched:
             stored = attach(self.read(), touched, self.keys, "left_semi", nulls_match=True)
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-        self.upsert(combine(rows), label)
+            self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, superseding all earlier writes."""

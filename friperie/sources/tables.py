@@ -46,6 +46,11 @@ SCHEMAS = {
     "response_logs": "file_path string, log_text string",
 }
 
+# Tables of whole responses. They compress so well that one file split is seconds of parsing.
+_RESPONSE_TABLES = ("catalog_pages", "search_pages", "shop_pages", "detail_pages")
+_SPLIT_BYTES = 4 << 20
+_MIN_TASK_BYTES = 128 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
@@ -53,8 +58,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema.
+
+    A response table that is one small file, which Spark would parse on a few cores, is dealt out
+    to more of them. Large files and folders are read as they lie.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name in _RESPONSE_TABLES and (size := files.file_size(spark, path)):
+        tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+        if tasks > 2 * (size // _SPLIT_BYTES + 1):
+            return rows.repartition(tasks)
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -67,7 +82,7 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream that also picks up files arriving later."""
     path = table_path(data_dir, name)
-    if files.is_file(spark, path):
+    if files.file_size(spark, path) is not None:
         # The file source accepts a folder or a pattern, but not the plain name of a file.
         path = files.glob_escape(path[:-1]) + f"[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -11,7 +11,7 @@ from friperie.catalog.state import state_table
 from friperie.functions.numbers import to_cents
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
-from friperie.sources.scratch import run_together, stage
+from friperie.sources.scratch import run_together, stage, staged
 from friperie.sources.stored import AppendTable, KeyedTable
 from friperie.streaming.job import StreamJob
 
@@ -31,7 +31,10 @@ class CatalogIngest(StreamJob):
 
     def apply(self, pages: DataFrame, taxonomy: DataFrame, label: str) -> None:
         """Store one batch; its payloads are parsed once for all three tables."""
-        screened = stage(screen_items(pages, taxonomy), "items")
+        with staged(screen_items(pages, taxonomy), "items") as screened:
+            self._store(screened, label)
+
+    def _store(self, screened: DataFrame, label: str) -> None:
         items = accepted_items(screened)
         sightings = items.withColumnRenamed("fetched_at", "last_seen_at").withColumns(
             {"first_seen_at": F.col("last_seen_at"), "page_count": F.lit(None).cast("bigint")}
@@ -53,13 +56,12 @@ class CatalogIngest(StreamJob):
 def _merge_sightings(rows: DataFrame) -> DataFrame:
     """A stored row brings its `page_count` along; new items have none and count by their page."""
     new_pages = F.count_distinct(F.when(F.col("page_count").isNull(), F.col("page_id")))
-    return keep_latest(
-        rows,
-        LISTING_KEY,
-        ["last_seen_at", "page_id", "pos"],
-        first_seen_at=F.min("first_seen_at"),
-        page_count=new_pages + F.coalesce(F.sum("page_count"), F.lit(0)),
+    seen = rows.groupBy(*LISTING_KEY).agg(
+        F.min("first_seen_at").alias("first_seen_at"),
+        (new_pages + F.coalesce(F.sum("page_count"), F.lit(0))).alias("page_count"),
     )
+    latest = keep_latest(rows, LISTING_KEY, ["last_seen_at", "page_id", "pos"])
+    return latest.drop("first_seen_at", "page_count").join(seen, list(LISTING_KEY))
 
 
 def _newest_tops(rows: DataFrame) -> DataFrame:

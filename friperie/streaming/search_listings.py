@@ -9,10 +9,12 @@ from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.operators.reshape import union_by_name
 from friperie.search.snapshots import SIGHTING_ORDER, current_listings, listing_url
-from friperie.sources.scratch import cached
+from friperie.sources.scratch import staged
 from friperie.sources.stored import KeyedTable
 from friperie.streaming.job import StreamJob
 
+_PAGE_COLUMNS = ("fetched_at", "condition")
+
 
 class SoldListings(StreamJob):
     """Record when each listing is first seen sold, and what it last asked before.
@@ -80,20 +82,17 @@ class ConditionEnrichment(StreamJob):
         pages = read_conditions(detail_pages).drop("entry_count")
         return self._start_batches(union_by_name(listings, pages), self.apply)
 
-    def apply(self, arrivals: DataFrame, label: str) -> None:
-        """Store one batch, in which rows without an `id` are pages."""
-        page_columns = ["fetched_at", "condition"]
-        with cached(arrivals):
-            pages = arrivals.where(F.col("id").isNull()).select("url", *page_columns)
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Store one batch, in which rows without an `id` are pages; its HTML is read once."""
+        with staged(batch, "arrivals") as arrivals:
+            pages = arrivals.where(F.col("id").isNull()).select("url", *_PAGE_COLUMNS)
             self.conditions.merge(pages, latest_conditions, label)
             touched = arrivals.where(F.col("id").isNotNull())
             if self.listings.exists():
                 addresses = self.conditions.read_write(label).select("url")
                 repaged = attach(self.listings.read(), addresses, ["url"], "left_semi")
                 touched = repaged.unionByName(touched)
+            self.listings.merge(touched, self._enrich, label)
 
-            def enrich(rows: DataFrame) -> DataFrame:
-                current = current_listings(rows.drop(*page_columns))
-                return attach(current, self.conditions.read(), ["url"])
-
-            self.listings.merge(touched, enrich, label)
+    def _enrich(self, rows: DataFrame) -> DataFrame:
+        return attach(current_listings(rows.drop(*_PAGE_COLUMNS)), self.conditions.read(), ["url"])

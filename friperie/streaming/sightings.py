@@ -1,5 +1,9 @@
 """Jobs that follow collected catalogue rows as they are appended."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +33,7 @@ class DailySightings(StreamJob):
             "category_id",
             "price_amount",
         )
+        rows = _thin_out(rows, ["brand_id", "id", "seen_date"])
         # A watermark needs a time with a zone, and evicts only keys that this time is part of.
         midnight = F.timestamp_seconds(F.unix_date("seen_date").cast("bigint") * _SECONDS_PER_DAY)
         rows = rows.withColumn("day", midnight)
@@ -42,6 +47,22 @@ class DailySightings(StreamJob):
         return self.spark.read.parquet(f"{self.output}/sightings")
 
 
+def _thin_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    A stream's `dropDuplicates` shuffles every row, so all copies of a hot key would meet in one
+    task. After this step that task gets one row from each batch.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("at", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("at", "min")])
+            yield batch.take(firsts["at_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)
+
+
 class DailyPrices(StreamJob):
     """Keep a price summary for each category and day of collection.
 

@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from friperie.duckdb_sql import load_sql, statement_files
@@ -9,6 +11,24 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = available_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases side by side; one by one they would leave most cores idle."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+            for name, folder in ((case["name"], case["folder"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_files().keys()))
-def test_query_equals_its_sql(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables).toArrow(), run_sql(tables, load_sql(name)))
+@pytest.mark.parametrize("folder", ["data_dir", "rough_dir", "empty_dir"])
+def test_query_equals_its_sql(request, results, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), load_sql(name))
+    assert_same_rows(results[name, folder].result(), expected)

@@ -4,8 +4,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from friperie.functions.flatten import flatten_json
-from friperie.operators.reshape import widen
+from friperie.functions.flatten import flatten_json, json_leaves
+from friperie.operators.open_schema import widen
 from friperie.search import queries
 from friperie.search.items import flatten_fields
 from tests.support import evaluate, sql_rows, table, values
@@ -68,7 +68,15 @@ def test_rules(spark):
         "no json": {},
         None: {},
     }
-    assert evaluate(spark, flatten_json("value"), list(cases)) == list(cases.values())
+    described = evaluate(spark, json_leaves("value"), list(cases))
+    found = [{path: (kind, text) for path, kind, text in leaves} for leaves in described]
+    assert found == list(cases.values())
+
+
+def test_flat_json_keeps_types_and_unflattened_elements(spark):
+    nested = '{"a": {"é": 1, "c": [{"d": 2.5}]}, "e": [[1], 2], "f": [], "g": {}, "h": "1"}'
+    flat = '{"a_é":1,"a_c_d":2.5,"e":[1],"f":null,"h":"1"}'
+    assert evaluate(spark, flatten_json("value"), [nested, "[1]", None]) == [flat, "{}", "{}"]
 
 
 def test_long_form_equals_brute_force(spark, data_dir):

@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from friperie.functions.expressions import sort_order
 from friperie.operators import ranking
 from friperie.operators.components import connected_components
 from friperie.operators.effects import fit_effects
 from friperie.operators.filters import matches
 from friperie.operators.joins import attach, expand_over, join_with_suffixes
+from friperie.operators.latest import keep_first, keep_latest
 from friperie.operators.medians import exact_median
 from friperie.operators.paging import mark_read_pages
 from friperie.operators.sequences import validity_periods, with_previous
@@ -43,6 +45,15 @@ def test_attach_lets_adaptive_execution_split_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("keep, expected", [(keep_latest, "last"), (keep_first, "untimed")])
+def test_the_kept_row_is_the_same_with_and_without_totals(spark, keep, expected):
+    seen = [(None, 2, 0, "tied"), (None, None, 9, "untimed"), (None, 2, 1, "last"), (1, 0, 0, None)]
+    rows = spark.createDataFrame(seen, "key int, at int, serial int, value string")
+    arguments = rows, ["key"], ["at", "serial"], ["value"]
+    assert values(keep(*arguments)) == [(None, expected), (1, None)]
+    assert values(keep(*arguments, n=F.count("*"))) == [(None, expected, 3), (1, None, 1)]
+
+
 def test_join_with_suffixes_matches_null_keys_only_on_request(spark):
     left = spark.createDataFrame([(1, "a"), (None, "b")], "id int, state string")
     right = spark.createDataFrame([(1, "A"), (1, "B"), (None, "C")], "id int, state string")
@@ -68,7 +79,7 @@ def test_ranks_and_pages_follow_one_order_across_partitions(spark, dice, monkeyp
     ranked = [(rank, at) for rank, (_, at) in enumerate(sorted(scores, reverse=True), start=1)]
     rows, keys = spark.createDataFrame(scores, "score int, id int"), ["score", "id"]
     with settings(spark, MANY_PARTITIONS):
-        numbered = ranking.with_rank(rows, ranking.sort_order(keys, descending=True), "sort_rank")
+        numbered = ranking.with_rank(rows, sort_order(keys, descending=True), "sort_rank")
         assert values(numbered, "sort_rank", "id") == ranked
         assert values(ranking.page_slice(rows, keys, 40, 20), "sort_rank", "id") == ranked[40:60]
         monkeypatch.setattr(ranking, "MAX_TOP_ROWS", 10)
@@ -131,8 +142,8 @@ def test_previous_value_crosses_blocks_without_values(spark, dice):
     assert values(found, "key", "at", "previous") == expected
 
 
-@pytest.mark.parametrize("block_size", [1, 4, 1_000])
-def test_validity_periods_do_not_depend_on_blocks(spark, dice, block_size):
+@pytest.mark.parametrize("block_size, max_window_rows", [(1, 0), (4, 0), (1_000, 0), (4, 100)])
+def test_validity_periods_do_not_depend_on_blocks(spark, dice, block_size, max_window_rows):
     rows = [(key, at, dice.choice([None, 1, 1, 2])) for key in range(5) for at in range(key * 20)]
     expected = []
     for key, own in groupby(rows, lambda row: row[0]):
@@ -140,9 +151,12 @@ def test_validity_periods_do_not_depend_on_blocks(spark, dice, block_size):
         ends = [run[0][1] for run in runs[1:]] + [None]
         for version, (run, end) in enumerate(zip(runs, ends), start=1):
             expected.append((key, version, run[0][2], run[0][1], end, len(run)))
-    frame = spark.createDataFrame(rows, "key int, at int, price int")
+    overruled = [(key, at, 99, 0) for key, at, _ in rows]
+    seen = [(*row, 1) for row in rows] + overruled
+    frame = spark.createDataFrame(seen, "key int, at int, price int, serial int")
     block = F.floor(F.col("at") / block_size)
-    assert values(validity_periods(frame, "key", "at", block, ["price"])) == expected
+    periods = validity_periods(frame, "key", ("at", "serial"), block, ["price"], max_window_rows)
+    assert values(periods) == expected
 
 
 def test_components_of_long_chains_and_a_large_star(spark, dice):

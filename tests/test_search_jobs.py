@@ -82,13 +82,19 @@ def test_a_second_restart_continues_from_the_first(spark, output, taxonomies):
     saved = table(spark, "search_snapshots", saved_rows)
     landed = [category_page(0, 10), category_page(1, 11), category_page(0, 20, brand_id=2)]
     taxonomy = choose_taxonomy(taxonomies)
-    progress = SearchRestart(spark, output).resume(saved, table(spark, "search_pages", landed), taxonomy)
-    assert values(progress, "id") == [1, 2, 11, 20]
+
+    def resume(files):
+        restart = SearchRestart(spark, output)
+        resumed = restart.resume(files, table(spark, "search_pages", landed), taxonomy)
+        return values(restart.complete(resumed), "id")
+
+    assert resume(saved) == [1, 2, 11, 20]
 
     landed += [category_page(1, 12, run_id=2), category_page(2, 13, run_id=2)]
-    restart = SearchRestart(spark, output)
-    restart.resume(saved, table(spark, "search_pages", landed), taxonomy)
-    assert values(restart.complete(), "id") == [1, 2, 11, 13, 20]
+    assert resume(saved) == [1, 2, 11, 13, 20]
+
+    later_file = saved_rows[0] | {"id": 3, "category": "Sacs", "snapshot_date": date(2025, 4, 1)}
+    assert resume(table(spark, "search_snapshots", [*saved_rows, later_file])) == [2, 3, 13, 20]
 
 
 def test_publishing_again_changes_nothing(spark, output):
