@@ -21,12 +21,9 @@ QUANTILE_ACCURACY = 1_000
 def weekly_trend(sightings: DataFrame) -> DataFrame:
     """Each category's weekly median price, against the week before and a four-week mean."""
     week = ["category_id", "week_start"]
-    priced = sightings.where(F.col("id").isNotNull() & has_euro_price())
-    priced = priced.withColumn("week_start", week_start("collected_at"))
-    listings = keep_latest(priced, [*week, "id"], SIGHTING_ORDER, ["price_amount"])
     days = Window.partitionBy("category_id").orderBy(F.unix_date("week_start"))
     median = F.col("median")
-    return exact_median(listings, week, "price_amount").select(
+    return exact_median(_weekly_prices(sightings), week, "price_amount").select(
         *week,
         F.col("value_count").alias("listing_count"),
         median.alias("median_price"),
@@ -35,6 +32,38 @@ def weekly_trend(sightings: DataFrame) -> DataFrame:
     )
 
 
+def matched_price_index(sightings: DataFrame) -> DataFrame:
+    """A chained index of how sellers reprice, from listings seen in two weeks in a row.
+
+    `week_ratio` is the geometric mean of their new price over their old one, and `price_index` the
+    product of a category's ratios so far. Which listings come and go has no effect on either.
+    """
+    days = F.unix_date("week_start")
+    week_before = Window.partitionBy("category_id", "id").orderBy(days).rangeBetween(-7, -7)
+    price, earlier = F.col("price_amount"), F.col("earlier_price")
+    so_far = Window.partitionBy("category_id").orderBy("week_start")
+    return (
+        _weekly_prices(sightings)
+        .withColumn("earlier_price", F.max(price).over(week_before))
+        .where(earlier.isNotNull())
+        .groupBy("category_id", "week_start")
+        .agg(
+            F.count("*").alias("matched_count"),
+            F.count_if(price < earlier).alias("reduced_count"),
+            F.exp(F.avg(F.log(price) - F.log(earlier))).alias("week_ratio"),
+        )
+        .withColumn("price_index", F.product("week_ratio").over(so_far))
+    )
+
+
+def _weekly_prices(sightings: DataFrame) -> DataFrame:
+    """The last `price_amount` in euros of each listing in each category and week."""
+    priced = sightings.where(F.col("id").isNotNull() & has_euro_price())
+    priced = priced.withColumn("week_start", week_start("collected_at"))
+    key = ["category_id", "week_start", "id"]
+    return keep_latest(priced, key, SIGHTING_ORDER, ["price_amount"])
+
+
 def underpriced(sightings: DataFrame, share: float = 0.5, min_peers: int = 5) -> DataFrame:
     """Listings that ask less than `share` of the median price of their brand and category."""
     listings = priced_listings(sightings, [*FEED, "title"])

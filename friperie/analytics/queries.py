@@ -7,50 +7,112 @@ from friperie.sources.tables import read_table
 
 
 def weekly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly median asking price of every catalogue category, and how it moves."""
+    """The weekly median asking price of every catalogue category, and how it moves.
+
+    Weeks start on Monday, and a listing counts once a week at its last price in euros. `week_ratio`
+    compares with the week right before, and `four_week_price` averages the medians of the last four
+    calendar weeks.
+    """
     return prices.weekly_trend(read_table(spark, data_dir, "catalog_listings"))
 
 
 def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue listings at less than half the usual price of their brand and category."""
+    """Catalogue listings at less than half the usual price of their brand and category.
+
+    These are bargains, typing errors or fakes. The usual price is the exact median of the current
+    listings priced in euros, of which there must be at least five.
+    """
     return prices.underpriced(read_table(spark, data_dir, "catalog_listings"))
 
 
 def adjusted_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed prices by brand, category and week beside what the three effects explain."""
+    """Observed prices by brand, category and week beside what the three effects explain.
+
+    Log prices are fitted by least squares as a brand effect plus a category effect plus a week
+    effect. `fitted_price` is thus free of the week's mix of listings, while `observed_price` is
+    their geometric mean.
+    """
     return prices.adjusted_levels(read_table(spark, data_dir, "catalog_listings"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A pricing guide: low, median and high prices by catalogue category and status."""
+    """A pricing guide: low, median and high prices by catalogue category and status.
+
+    The 10th, 50th and 90th percentile of the current prices in euros. Each is a real asking price
+    whose rank is off by at most a thousandth of the group.
+    """
     return prices.price_guide(read_table(spark, data_dir, "catalog_listings"))
 
 
 def taxonomy_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search listings, sellers and prices with subtotals at every level of the hierarchy."""
+    """Search listings, sellers and prices with subtotals at every level of the hierarchy.
+
+    `depth` runs from 0, the grand total, to 4, and tells a subtotal from a level that is null in
+    the data. Sellers are counted exactly, once in each row.
+    """
     return prices.hierarchy_rollup(read_table(spark, data_dir, "search_snapshots"))
 
 
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each brand's catalogue supply depends on a few sellers."""
+    """How far each brand's catalogue supply depends on a few sellers.
+
+    One row for each brand, over its current listings with a known seller: the largest seller and
+    their share, the sum of all squared shares (the Herfindahl index), and the share of business
+    sellers.
+    """
     return supply.seller_shares(read_table(spark, data_dir, "catalog_listings"))
 
 
 def approx_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct catalogue listings and sellers by category and month."""
+    """Estimated distinct catalogue listings and sellers by category and month.
+
+    `level` tells the rows by category and month from those by category, by month and in total. Row
+    counts are exact; distinct counts are HyperLogLog estimates, good to about one percent.
+    """
     return supply.market_size(read_table(spark, data_dir, "catalog_listings"))
 
 
 def approx_frequent_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that dominate the titles of each catalogue category."""
+    """The words that dominate the titles of each catalogue category.
+
+    A word counts once in a title. Every word with at least 2% of a category's `word_total` is
+    listed, with an estimate of its count from a frequent-items sketch.
+    """
     return supply.frequent_title_words(read_table(spark, data_dir, "catalog_listings"))
 
 
 def relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue listings grouped by the item that they put up again."""
+    """Catalogue listings grouped by the item that they put up again.
+
+    Sellers relist to get back to the top, which inflates supply. Listings are linked by a shared
+    photo, or by the same seller, brand and title, through chains of any length. One row for each
+    listing, with its group's lowest id and size.
+    """
     return supply.relistings(read_table(spark, data_dir, "catalog_listings"))
 
 
 def sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of search listings that sold, and how fast, by brand and parent category."""
+    """The share of search listings that sold, and how fast, by brand and parent category.
+
+    A listing has sold on the date of the first snapshot that shows it sold. Days to sale count from
+    its creation, and their median is exact.
+    """
     return sales.sell_through_rates(read_table(spark, data_dir, "search_snapshots"))
+
+
+def time_to_sale_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of search listings that is still unsold at each age, by parent category.
+
+    A median over sold listings ignores those that never sell. This Kaplan-Meier curve counts every
+    listing for as long as it was watched. One row for each age in days at which something sold.
+    """
+    return sales.survival_curves(read_table(spark, data_dir, "search_snapshots"))
+
+
+def repricing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the prices of the same catalogue listings move from week to week, by category.
+
+    One row for each category and week that shares listings with the week before: how many, how many
+    of them were reduced, their mean price ratio, and the chained index of those ratios.
+    """
+    return prices.matched_price_index(read_table(spark, data_dir, "catalog_listings"))

@@ -1,6 +1,6 @@
 """What sells on the search market, and how fast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from friperie.functions.times import day_of
@@ -12,15 +12,9 @@ from friperie.sources.scratch import checkpoint
 
 
 def sell_through_rates(snapshots: DataFrame) -> DataFrame:
-    """By brand and parent category, the share of listings seen sold and their median days on sale."""
+    """By brand and parent category, the share of listings seen sold and the median days to it."""
     group = ["brand_id", "parent_cat"]
-    listings = keep_latest(
-        snapshots.where(F.col("id").isNotNull()),
-        ["id"],
-        SIGHTING_ORDER,
-        [*group, "created_at"],
-        sold_on=F.min(F.when(F.col("sold"), F.col("snapshot_date"))),
-    )
+    listings = _lifetimes(snapshots, group)
     days = F.datediff("sold_on", day_of("created_at")).alias("days")
     listings = checkpoint(listings.select(*group, "sold_on", days))
     rates = listings.groupBy(*group).agg(
@@ -31,3 +25,47 @@ def sell_through_rates(snapshots: DataFrame) -> DataFrame:
     speeds = exact_median(listings.where(F.col("days") >= 0), group, "days")
     speeds = speeds.select(*group, F.col("median").alias("median_days_to_sale"))
     return attach(rates, speeds, group, nulls_match=True)
+
+
+def survival_curves(snapshots: DataFrame) -> DataFrame:
+    """By parent category, the share of listings still unsold at each age (Kaplan-Meier).
+
+    A listing is watched from its first snapshot until it is seen sold or is last seen. It counts
+    only for those ages, so neither old listings that turn up late nor young ones that have not
+    sold yet distort the curve. There is a row for each age in days at which something sold.
+    """
+    created = day_of("created_at")
+    first_age = F.datediff("first_seen_on", created)
+    last_age = F.datediff(F.coalesce("sold_on", "last_seen_on"), created)
+
+    def event(age: Column, change: int, sold: Column) -> Column:
+        return F.struct(age.alias("age_days"), F.lit(change).alias("change"), sold.alias("sold"))
+
+    entry = event(first_age, 1, F.lit(False))
+    departure = event(last_age, -1, F.col("sold_on").isNotNull())
+    by_age = Window.partitionBy("parent_cat").orderBy("age_days")
+    watched = F.sum("change").over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+    unsold = F.product(1 - F.col("sold_count") / F.col("watched_count")).over(by_age)
+    return (
+        _lifetimes(snapshots, ["parent_cat"])
+        .where((first_age >= 0) & (last_age > first_age))
+        .select("parent_cat", F.inline(F.array(entry, departure)))
+        .groupBy("parent_cat", "age_days")
+        .agg(F.sum("change").alias("change"), F.count_if("sold").alias("sold_count"))
+        .select("parent_cat", "age_days", watched.alias("watched_count"), "sold_count")
+        .where(F.col("sold_count") > 0)
+        .withColumn("unsold_share", unsold)
+    )
+
+
+def _lifetimes(snapshots: DataFrame, columns: list[str]) -> DataFrame:
+    """Each listing's current `columns`, and when it was created, seen and first seen sold."""
+    return keep_latest(
+        snapshots.where(F.col("id").isNotNull()),
+        ["id"],
+        SIGHTING_ORDER,
+        [*columns, "created_at"],
+        first_seen_on=F.min("snapshot_date"),
+        last_seen_on=F.max("snapshot_date"),
+        sold_on=F.min(F.when(F.col("sold"), F.col("snapshot_date"))),
+    )

@@ -67,7 +67,7 @@ def market_size(sightings: DataFrame) -> DataFrame:
 
 
 def frequent_title_words(sightings: DataFrame, min_share: float = 0.02) -> DataFrame:
-    """The words that make up at least `min_share` of a category's title words, from one sketch each.
+    """The words that make up at least `min_share` of a category's title words, from a sketch.
 
     The sketch never underestimates, so no such word is missed; one just short of it may appear.
     """

@@ -19,15 +19,13 @@ from friperie.functions.ids import invalid_id_tokens, parse_id_list
 from friperie.functions.payloads import UNREADABLE_VERDICTS
 from friperie.operators.joins import attach
 from friperie.operators.paging import latest_fetches, mark_read_pages
-from friperie.operators.sequences import with_previous
+from friperie.operators.sequences import id_block, with_previous
 from friperie.sources.scratch import checkpoint, run_together
 from friperie.sources.stored import AppendTable, KeyedTable, new_label
 
 log = logging.getLogger(__name__)
 
 MODES = ("delta", "full")
-# A feed's scans are chained in blocks of 2 ** 16 run ids.
-_RUN_BLOCK_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -132,8 +130,8 @@ def _selected(pages: DataFrame, run: TargetedRun) -> DataFrame:
         pages = pages.where(F.col("brand_id").isin(*run.brands))
     if run.categories.strip().lower() != ALL:
         typed = F.lit(run.categories)
-        argument = pages.sparkSession.range(1).select(parse_id_list(typed), invalid_id_tokens(typed))
-        ids, skipped = argument.first()
+        parsed = [parse_id_list(typed), invalid_id_tokens(typed)]
+        ids, skipped = pages.sparkSession.range(1).select(*parsed).first()
         if skipped:
             log.warning("skipping invalid category tokens: %s", ", ".join(skipped))
         if not ids:
@@ -162,8 +160,7 @@ def _last_seen_by_scan(inspected: DataFrame, state: DataFrame | None) -> DataFra
     stopped, and all scans of a feed can be decided at once.
     """
     tops = inspected.where(F.col("usable") & (F.col("page_no") == 1)).select(*SCAN, "top_id")
-    block = F.shiftright("run_id", _RUN_BLOCK_BITS)
-    scans = with_previous(tops, FEED, "run_id", block, "top_id", "last_seen")
+    scans = with_previous(tops, FEED, ["run_id"], id_block("run_id"), "top_id", "last_seen")
     if state is not None:
         saved = F.coalesce("last_seen", "last_seen_item_id")
         scans = attach(scans, state, FEED).withColumn("last_seen", saved)

@@ -59,7 +59,7 @@ NUMBER_COLUMNS = tuple(name for name, (_, kind) in ITEM_FIELDS.items() if kind =
 
 
 def parse_items(columns: Sequence[str] = ITEM_COLUMNS) -> Column:
-    """The items of `payload`, with only the fields behind `columns`; null without an items array."""
+    """The items of `payload`, with only the fields behind `columns`; null without a list."""
     fields = (ITEM_FIELDS[name] for name in columns)
     item = struct_of({path: "string" if kind == NUMBER else kind for path, kind in fields})
     return parse_payload("payload", f"struct<items:array<{item}>>")["items"]

@@ -9,7 +9,7 @@ from friperie.catalog.items import FEED
 from friperie.catalog.taxonomy import label_categories
 from friperie.functions.numbers import is_finite, is_price
 from friperie.functions.text import or_empty
-from friperie.functions.times import to_epoch
+from friperie.functions.times import hour_number
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.operators.sequences import validity_periods
@@ -64,7 +64,8 @@ def with_broken_rules(sightings: DataFrame, taxonomy: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    price, fee, total = map(F.col, ["price_amount", "service_fee_amount", "total_item_price_amount"])
+    amounts = ["price_amount", "service_fee_amount", "total_item_price_amount"]
+    price, fee, total = map(F.col, amounts)
     all_finite = is_finite(price) & is_finite(fee) & is_finite(total)
     broken = {
         "no_id": F.col("id").isNull(),
@@ -93,7 +94,7 @@ def price_history(sightings: DataFrame) -> DataFrame:
     """Each listing's prices as consecutive periods; a return to an old price is a new version."""
     offer = ["price_amount", "price_currency"]
     priced = sightings.where(F.col("id").isNotNull() & is_finite("price_amount"))
-    hour = F.floor(to_epoch("collected_at") / 3_600)
+    hour = hour_number("collected_at")
     return validity_periods(priced, "id", SIGHTING_ORDER, hour, offer).select(
         "id",
         F.col("version").cast("int"),

@@ -30,7 +30,13 @@ SAVED_SEARCHES = {
 
 
 def catalog_delta_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect every targeted scan up to its feed's last-seen listing, advancing the state."""
+    """Collect every targeted scan up to its feed's last-seen listing, advancing the state.
+
+    A scan is one run's pages of a brand and category. Up to ten pages are read in order, until one
+    is absent, unreadable or empty, or until the page that shows the last-seen id has been taken.
+    The scan's top listing is then the last-seen id for the feed's next scan. One row for each item
+    read. All item fields, the new state and a quarantine of bad pages are stored.
+    """
     pages, names, saved = read_tables(
         spark, data_dir, "catalog_pages", "catalog_taxonomy", "feed_state"
     )
@@ -41,7 +47,13 @@ def catalog_delta_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect up to ten pages of every category that a run asked for, whatever was seen before."""
+    """Collect up to ten pages of every category that a run asked for, whatever was seen before.
+
+    This refreshes the prices of older listings, which a delta run never reaches. A scan ends before
+    its first absent, unreadable or empty page. One row for each item read. All item fields, a
+    quarantine of bad pages and the invalid category tokens are stored; the last-seen state is not
+    touched.
+    """
     pages, names = read_tables(spark, data_dir, "catalog_pages", "catalog_taxonomy")
     collection = CatalogCollection(spark, scratch_folder(spark, "catalog-full"))
     collected = collection.collect_pages(pages, names, TargetedRun(ALL, ALL, mode="full"))
@@ -49,7 +61,12 @@ def catalog_full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend each brand's saved listings by the rest of its interrupted taxonomy walk."""
+    """Extend each brand's saved listings by the rest of its interrupted taxonomy walk.
+
+    The walk goes on at the category of the brand's last saved row, which is collected again because
+    it may be incomplete. The result is the extended checkpoint: rows of `origin` 'saved' are
+    identified by their row id, and 'new' ones by their page and position. Nothing is deduplicated.
+    """
     saved, pages, names = read_tables(
         spark, data_dir, "catalog_listings", "catalog_pages", "catalog_taxonomy"
     )
@@ -67,7 +84,13 @@ def catalog_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the items of all landed pages into the saved listings."""
+    """Upsert the items of all landed pages into the saved listings.
+
+    One current row for each brand, category and listing id, read back from the stored table. An
+    item of a page outranks any saved row, and otherwise the later sighting wins, so the merge can
+    be repeated at will. Unreadable pages, unknown categories and rows without an id go to a
+    quarantine.
+    """
     pages, names, saved = read_tables(
         spark, data_dir, "catalog_pages", "catalog_taxonomy", "catalog_listings"
     )
@@ -77,24 +100,41 @@ def catalog_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item of every readable page as the 34 typed listing columns."""
+    """Every item of every readable page as the 34 typed listing columns.
+
+    One row for each page and 0-based `pos`, repeats included. Nested fields are named parent_child.
+    Amounts, counts and sizes become doubles whether they came as numbers or as decimal text; a
+    missing or malformed value is null and costs nothing else of its item.
+    """
     return items.flatten_items(read_table(spark, data_dir, "catalog_pages"), ["page_id"])
 
 
 def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values of each numeric item field convert, are missing or are lost, by brand."""
+    """How many values of each numeric item field convert, are missing or are lost, by brand.
+
+    Flattening turns text such as '1,000' into null without a sound. This report makes that loss
+    visible, with eight rows for each brand and the range of the values that did convert.
+    """
     return items.audit_numbers(read_table(spark, data_dir, "catalog_pages"))
 
 
 def category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category name of every saved row, and whether its category is known at all."""
+    """The category name of every saved row, and whether its category is known at all.
+
+    Where the taxonomy lists an id more than once its first row gives the name, so no listing is
+    multiplied. `label_categories` also has a strict mode that fails on an unknown id.
+    """
     saved, names = read_tables(spark, data_dir, "catalog_listings", "catalog_taxonomy")
     labelled = taxonomy.label_categories(saved, names)
     return labelled.select("row_id", "id", "category_id", "category_name", "known")
 
 
 def category_argument_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category ids that each run's argument stands for; skipped tokens are written aside."""
+    """The category ids that each run's argument stands for; skipped tokens are written aside.
+
+    A comma list gives its ids in the order typed, with '221.0' read as 221. The word 'all' gives
+    every id of the taxonomy, ascending. One row for each run, argument and 0-based `pos`.
+    """
     pages, names = read_tables(spark, data_dir, "catalog_pages", "catalog_taxonomy")
     output = scratch_folder(spark, "category-arguments")
     write_csv(taxonomy.invalid_tokens(pages), f"{output}/invalid_tokens")
@@ -102,12 +142,21 @@ def category_argument_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category in which each brand's collection stopped."""
+    """The category in which each brand's collection stopped.
+
+    One row for each brand, from the row that was appended last. The brand's rows in that category,
+    divided by the page size, tell roughly how many pages were done before the stop.
+    """
     return last_positions(*read_tables(spark, data_dir, "catalog_listings", "catalog_taxonomy"))
 
 
 def feed_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's last-seen listing after the newest first pages are applied to the saved state."""
+    """Each feed's last-seen listing after the newest first pages are applied to the saved state.
+
+    The top item on page 1 of a feed's latest targeted run becomes its last-seen id. `action` says
+    whether the feed was 'inserted', 'updated', or 'kept' for lack of such a page. The stored state
+    changes in one step or not at all.
+    """
     saved, pages = read_tables(spark, data_dir, "feed_state", "catalog_pages")
     stored = state.state_table(spark, scratch_folder(spark, "feed-state"))
     stored.upsert(saved)
@@ -115,23 +164,42 @@ def feed_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_delta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly the items that each scan lists before its feed's saved last-seen listing."""
+    """Exactly the items that each scan lists before its feed's saved last-seen listing.
+
+    Where a delta collection keeps whole pages, this cuts at the row, and skips bad pages instead of
+    stopping at them. A scan that never shows the last-seen id gives all its items with `reached`
+    false, which warns that listings may have been missed.
+    """
     return state.unseen_items(*read_tables(spark, data_dir, "catalog_pages", "feed_state"))
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories processed, and the pages and items collected, by each run."""
-    return reports.summarize_runs(*read_tables(spark, data_dir, "catalog_pages", "catalog_taxonomy"))
+    """The categories processed, and the pages and items collected, by each run.
+
+    One row for each run and brand. Only the last fetch of a page counts, and only if it lists
+    items. A gap between `items_collected` and `distinct_items` shows listings that moved between
+    pages during the run.
+    """
+    pages, names = read_tables(spark, data_dir, "catalog_pages", "catalog_taxonomy")
+    return reports.summarize_runs(pages, names)
 
 
 def category_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether, and how much, each brand has collected for every taxonomy row."""
+    """Whether, and how much, each brand has collected for every taxonomy row.
+
+    One row for each brand with saved listings and each row of the taxonomy, so that categories
+    which gave nothing stand out with a count of 0.
+    """
     saved, names = read_tables(spark, data_dir, "catalog_listings", "catalog_taxonomy")
     return reports.category_outcomes(saved, names)
 
 
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum, maximum, mean and count of price, favourites and views, by feed and currency."""
+    """Minimum, maximum, mean and count of price, favourites and views, by feed and currency.
+
+    Each listing counts once, as last seen, and only if it has a currency. The columns are named
+    `{field}_{statistic}`; null and NaN values are left out of all four statistics.
+    """
     keys, measures = [*FEED, "price_currency"], ["price_amount", "favourite_count", "view_count"]
     saved = read_table(spark, data_dir, "catalog_listings")
     current = listings.current_listings(saved, keys + measures).dropna(subset=["price_currency"])
@@ -139,26 +207,42 @@ def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current listings that match each of `SAVED_SEARCHES`."""
+    """The current listings that match each of `SAVED_SEARCHES`.
+
+    A search combines text that the title must contain, in any letter case, with lists of allowed
+    values. One row for each search and listing. `browse.run_searches` takes searches of your own.
+    """
     saved, names = read_tables(spark, data_dir, "catalog_listings", "catalog_taxonomy")
     shown = ["brand_id", "title", "size_title", "status", "price_amount"]
     return browse.run_searches(saved, names, SAVED_SEARCHES, shown)
 
 
 def relevance_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second page of all current listings, most relevant first."""
+    """The second page of all current listings, most relevant first.
+
+    Listings without a score come last, and ties go to the newer listing. `browse.listing_page`
+    takes any page number, page size and order.
+    """
     saved = read_table(spark, data_dir, "catalog_listings")
     return browse.listing_page(saved, ["brand_id", "title", "search_score"], page_no=2)
 
 
 def newest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest ten pages of listings of every brand and category."""
+    """The newest ten pages of listings of every brand and category.
+
+    This is what a run could still reach of each feed. Every listing appears once in a feed, as last
+    seen, with its rank and page counted from 1; a higher id is newer.
+    """
     saved = read_table(spark, data_dir, "catalog_listings")
     return browse.newest_listings(saved, ["title", "price_amount"])
 
 
 def comparable_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each listing, the query string that searches its feed for offers with its title."""
+    """For each listing, the query string that searches its feed for offers with its title.
+
+    One row for each listing as last seen. The title is percent-encoded as it is, so decoding gives
+    it back exactly.
+    """
     saved = read_table(spark, data_dir, "catalog_listings")
     current = listings.current_listings(saved, [*FEED, "collected_at", "title"])
     query = browse.catalog_query(F.col("collected_at"), F.col("title"))
@@ -166,7 +250,11 @@ def comparable_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved rows after they have been written as a CSV checkpoint and loaded again."""
+    """The saved rows after they have been written as a CSV checkpoint and loaded again.
+
+    CSV is how listings are handed to spreadsheets and scripts. Quotes, line breaks, outer spaces,
+    long ids and microseconds all survive; only empty text comes back as null.
+    """
     saved = read_table(spark, data_dir, "catalog_listings")
     path = write_csv(saved, f"{scratch_folder(spark, 'csv-checkpoint')}/listings")
     offer = ["title", "price_amount", "price_currency", "is_visible", "view_count"]
@@ -176,7 +264,12 @@ def checkpoint_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row for each listing and category, with when and how often it was seen."""
+    """One current row for each listing and category, with when and how often it was seen.
+
+    Checkpoints only grow, and repeat a listing whenever it is collected again. The latest sighting
+    wins, even over a row that was appended after it. The compacted table is written with all its
+    columns, and rows without an id go to a quarantine.
+    """
     saved = read_table(spark, data_dir, "catalog_listings")
     compacted = listings.compact_listings(saved, scratch_folder(spark, "compaction"))
     seen = ["first_seen_at", "last_seen_at", "row_count", "sighting_count"]
@@ -184,7 +277,12 @@ def listing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarantined row with each quality rule that it breaks."""
+    """Each quarantined row with each quality rule that it breaks.
+
+    The rules are 'no_id', 'no_title', 'bad_price', 'total_mismatch' (the total is not price plus
+    fee), 'unknown_category' and 'repeat' (the same sighting was appended before). Clean and failing
+    rows are written apart, and every row is in exactly one of the two.
+    """
     saved, names = read_tables(spark, data_dir, "catalog_listings", "catalog_taxonomy")
     judged = listings.audit_listings(saved, names, f"{scratch_folder(spark, 'audit')}/listings")
     quarantined = judged.where(F.col("verdict") == "quarantine")
@@ -192,6 +290,21 @@ def listing_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's price history as validity periods."""
+    """Every listing's price history as validity periods.
+
+    A new `version` begins whenever the amount or the currency differs from the sighting before.
+    Periods follow each other without gaps, and the last one has no `valid_to`. The history is
+    written as a table.
+    """
     history = listings.price_history(read_table(spark, data_dir, "catalog_listings"))
     return write_and_read(history, f"{scratch_folder(spark, 'price-history')}/history")
+
+
+def catalog_scan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each catalogue scan can be read, and what ends it.
+
+    One row for each run, brand and category. An outcome of 'unreadable', or any stranded items
+    behind a missing page, marks a scan in which fetching one page again would bring in more
+    listings.
+    """
+    return reports.scan_outcomes(read_table(spark, data_dir, "catalog_pages"))

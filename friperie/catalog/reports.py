@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friperie.catalog.items import FEED, PAGE_SIZE, SCAN, parse_items
+from friperie.catalog.items import FEED, MAX_PAGES, PAGE_SIZE, SCAN, parse_items
 from friperie.functions.numbers import floor_div
 from friperie.operators.joins import expand_over
-from friperie.operators.paging import latest_fetches
+from friperie.operators.paging import latest_fetches, mark_read_pages
 
 
 def summarize_runs(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -29,6 +29,32 @@ def summarize_runs(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return totals.join(items.groupBy(*run).agg(F.count_distinct("id").alias("distinct_items")), run)
 
 
+def scan_outcomes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """How far each scan can be read from its first page, and what ends it.
+
+    The `outcome` is 'page_limit', or else tells of the next page: 'exhausted' if it is empty,
+    'unreadable', or 'not_fetched'. `items_stranded` have landed, but lie behind that page.
+    """
+    item_count = F.array_size(parse_items(["id"])).alias("item_count")
+    latest = latest_fetches(pages.select(*SCAN, "page_no", "page_id", item_count), SCAN)
+    is_read, item_count = F.col("is_read"), F.col("item_count")
+    marked = mark_read_pages(latest, SCAN, item_count > 0, F.lit(False), 1, max_pages)
+
+    pages_read, unread = F.count_if(is_read), F.when(~is_read, F.col("page_no"))
+    outcome = (
+        F.when(pages_read == max_pages, "page_limit")
+        .when(~F.min(unread).eqNullSafe(pages_read + 1), "not_fetched")
+        .when(F.min_by(item_count, unread) == 0, "exhausted")
+        .otherwise("unreadable")
+    )
+    return marked.groupBy(*SCAN).agg(
+        outcome.alias("outcome"),
+        pages_read.alias("pages_read"),
+        F.coalesce(F.sum(F.when(is_read, item_count)), F.lit(0)).alias("items_read"),
+        F.coalesce(F.sum(F.when(~is_read, item_count)), F.lit(0)).alias("items_stranded"),
+    )
+
+
 def category_outcomes(listings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """How much each brand has for every taxonomy row, including the rows with nothing."""
     counts = listings.groupBy(*FEED).agg(F.count("*").alias("item_count"))

@@ -1,9 +1,11 @@
 """Run a job on the tables of a data folder and keep its results in an output folder."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +16,11 @@ from friperie.catalog.listings import audit_listings, compact_listings
 from friperie.catalog.resume import TaxonomyWalk
 from friperie.catalog.taxonomy import ALL
 from friperie.conditions.detail_pages import export_enriched
+from friperie.landing import imports
 from friperie.landing.archive import PayloadArchive
 from friperie.landing.validation import validate_pages
-from friperie.models.asking_price import learn_prices
-from friperie.models.sale_likelihood import learn_sales
-from friperie.models.text_labels import learn_categories, learn_conditions
+from friperie.logs.responses import read_log_files
+from friperie.models import asking_price, sale_likelihood, text_labels
 from friperie.reports import available_queries
 from friperie.search import browse
 from friperie.search.collection import CategoryCollection, collect_brands
@@ -35,12 +37,30 @@ from friperie.streaming.error_episodes import ErrorEpisodes
 from friperie.streaming.search_listings import ConditionEnrichment, SoldListings
 from friperie.streaming.sightings import DailyPrices, DailySightings
 
-# Each model's training job with the tables it reads.
-MODELS = {
-    "price": (learn_prices, ["catalog_listings"]),
-    "sale": (learn_sales, ["search_snapshots"]),
-    "category": (learn_categories, ["catalog_listings", "search_snapshots"]),
-    "condition": (learn_conditions, ["search_snapshots", "detail_pages"]),
+# The job that reads each table from a collector's own files.
+IMPORTS = {
+    "catalog_pages": imports.import_catalog_pages,
+    "catalog_listings": imports.import_catalog_checkpoints,
+    "feed_state": imports.import_feed_state,
+    "search_snapshots": imports.import_search_files,
+    "response_logs": read_log_files,
+    **{
+        table: partial(imports.import_csv_table, table=table)
+        for table in ("brands", "catalog_taxonomy", "search_taxonomy", "article_prices")
+    },
+}
+# Each model's training job, and its scoring job, with the tables that they read.
+TRAINERS = {
+    "price": (asking_price.learn_prices, ["catalog_listings"]),
+    "sale": (sale_likelihood.learn_sales, ["search_snapshots"]),
+    "category": (text_labels.learn_categories, ["catalog_listings", "search_snapshots"]),
+    "condition": (text_labels.learn_conditions, ["search_snapshots", "detail_pages"]),
+}
+SCORERS = {
+    "price": (asking_price.score_prices, ["catalog_listings"]),
+    "sale": (sale_likelihood.score_sales, ["search_snapshots"]),
+    "category": (text_labels.score_categories, ["search_snapshots"]),
+    "condition": (text_labels.score_conditions, ["search_snapshots"]),
 }
 # Each streaming job with the tables it follows and those it reads as they are.
 STREAMS = {
@@ -54,6 +74,17 @@ STREAMS = {
 }
 
 
+def import_files(spark: SparkSession, args: Namespace) -> None:
+    """Turn a collector's own files, given as data, into a table of the output data folder."""
+    options = {}
+    if args.table == "search_snapshots":
+        options["brands"] = read_table(spark, args.output, "brands")
+    elif args.table == "catalog_pages":
+        options["targeted"] = not args.walk
+    rows = IMPORTS[args.table](spark, args.data, **options)
+    rows.write.parquet(table_path(args.output, args.table))
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check landed catalogue and search responses, and quarantine the unusable ones."""
     catalog, search_pages = read_tables(spark, args.data, "catalog_pages", "search_pages")
@@ -162,17 +193,26 @@ def export_shop_prices(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, and save it with its held-out score and its predictions."""
-    learn, tables = MODELS[args.model]
+    learn, tables = TRAINERS[args.model]
     predictions = learn(*read_tables(spark, args.data, *tables), args.output)
     predictions.write.parquet(f"{args.output}/predictions")
 
 
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Write the predictions of a saved model for the current listings."""
+    predict, tables = SCORERS[args.model]
+    predict(*read_tables(spark, args.data, *tables), args.model_dir).write.parquet(args.output)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job; with the same output it continues where it stopped."""
     job, followed, static = STREAMS[args.job]
-    streams = [stream_table(spark, args.data, name) for name in followed]
-    query = job(spark, args.output, args.every).start(*streams, *read_tables(spark, args.data, *static))
-    query.awaitTermination()
+    if args.lateness and job is not DailySightings:
+        raise ValueError("only the 'sightings' job takes a lateness limit")
+    options = {"lateness": args.lateness} if args.lateness else {}
+    inputs = [stream_table(spark, args.data, name) for name in followed]
+    inputs += read_tables(spark, args.data, *static)
+    job(spark, args.output, args.every).start(*inputs, **options).awaitTermination()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +224,14 @@ def report(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def describe(name: str | None) -> str:
+    """What a ready-made query returns; without a name, one line about each of them."""
+    texts = {known: inspect.getdoc(query) for known, query in available_queries().items()}
+    if name:
+        return texts[name]
+    return "\n".join(f"{known:30}{text.splitlines()[0]}" for known, text in texts.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command for each job."""
     parser = argparse.ArgumentParser(prog="friperie", description=__doc__)
@@ -197,6 +245,10 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options.add_argument
 
+    option = command(import_files)
+    option("table", choices=IMPORTS)
+    option("--walk", action="store_true", help="catalogue pages are from walks, not targeted runs")
+
     command(validate)
     command(archive)
 
@@ -247,21 +299,33 @@ def build_parser() -> argparse.ArgumentParser:
     command(export_shop_prices)
 
     option = command(train)
-    option("model", choices=MODELS)
+    option("model", choices=TRAINERS)
+
+    option = command(score)
+    option("model", choices=SCORERS)
+    option("--model-dir", required=True, help="the output of the training run")
 
     option = command(stream)
     option("job", choices=STREAMS)
     option("--every", help="keep running at this interval, such as '5 minutes'")
+    option("--lateness", help="forget sightings that are this much older, such as '3 days'")
 
     option = command(report)
-    option("name", choices=available_queries(), metavar="NAME", help="one of: %(choices)s")
+    option("name", choices=available_queries(), metavar="NAME", help="see the describe command")
     option("--csv", action="store_true", help="write CSV instead of Parquet")
+
+    options = commands.add_parser("describe", help=describe.__doc__, description=describe.__doc__)
+    options.add_argument("name", nargs="?", choices=available_queries(), metavar="NAME")
+    options.set_defaults(run=describe)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Parse a command line and run its job."""
     args = build_parser().parse_args(arguments)
+    if args.run is describe:
+        print(describe(args.name))
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("friperie").setLevel(logging.INFO)
     args.run(spark or build_session(), args)

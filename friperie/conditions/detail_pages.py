@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.conditions.scale import mean_by_condition, to_condition
-from friperie.functions.markup import inner_text, list_entries
+from friperie.functions.markup import inner_text, list_entries, may_show
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.search.snapshots import SEARCH_HOST, current_listings, listing_url
@@ -24,7 +24,8 @@ def read_conditions(pages: DataFrame) -> DataFrame:
     """
     fetched_at = F.when(F.col("html").isNotNull(), F.col("fetched_at")).alias("fetched_at")
     listed = pages.select("url", fetched_at, list_entries("html", ENTRY_CLASS).alias("entries"))
-    texts = F.transform("entries", lambda entry: F.lower(inner_text(entry)))
+    candidates = F.filter("entries", lambda entry: may_show(entry, CONDITION_WORD[0]))
+    texts = F.transform(candidates, lambda entry: F.lower(inner_text(entry)))
     statement = F.get(F.filter(texts, lambda text: text.contains(CONDITION_WORD)), 0)
     return listed.select(
         "url",

@@ -8,13 +8,23 @@ from friperie.sources.tables import read_table, read_tables, table_path
 
 
 def page_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The condition that the latest page of each listing address states."""
+    """The condition that the latest page of each listing address states.
+
+    The first fact entry that speaks of 'état' is put on the four-step scale by the keywords in
+    `scale.CONDITION_RULES`, or is 'unmapped'. One row for each address. A failed fetch never
+    displaces an earlier page.
+    """
     pages = read_table(spark, data_dir, "detail_pages")
     return detail_pages.latest_conditions(detail_pages.read_conditions(pages))
 
 
 def condition_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved search row with its absolute link and the condition on its detail page."""
+    """Every saved search row with its absolute link and the condition on its detail page.
+
+    Category searches do not deliver the condition, so it is read from the listing's own page,
+    matched by address. It is null without a page or a statement. All listing columns are written as
+    CSV with the two new ones.
+    """
     saved = table_path(data_dir, "search_snapshots")
     pages = read_table(spark, data_dir, "detail_pages")
     output = f"{scratch_folder(spark, 'conditions')}/listings"
@@ -23,6 +33,10 @@ def condition_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_price_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean asking price of search listings by brand, category and condition."""
+    """The mean asking price of search listings by brand, category and condition.
+
+    Every brand and category gets four rows, best condition first, so that the table lines up with
+    the shops' prices. Listings of unknown condition count in none of them.
+    """
     saved, pages = read_tables(spark, data_dir, "search_snapshots", "detail_pages")
     return detail_pages.asking_prices_by_condition(saved, pages)

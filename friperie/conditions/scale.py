@@ -37,12 +37,14 @@ def mean_by_condition(
     """
 
     def cell(rank: int, condition: str) -> Column:
+        inside = F.col("condition") == condition
         sums = [
-            F.sum(F.when(F.col("condition") == condition, value).otherwise(0)).alias(f"{name}_{part}")
+            F.sum(F.when(inside, value).otherwise(0)).alias(f"{name}_{part}")
             for name, values in totals.items()
             for part, value in zip(("sum", "count"), values)
         ]
-        return F.struct(F.lit(condition).alias("condition"), F.lit(rank).alias("condition_rank"), *sums)
+        step = [F.lit(condition).alias("condition"), F.lit(rank).alias("condition_rank")]
+        return F.struct(*step, *sums)
 
     cells = F.array(*(cell(rank, condition) for rank, condition in enumerate(CONDITIONS, start=1)))
     grid = rows.groupBy(*keys).agg(cells.alias("cells")).select(*keys, F.inline("cells"))

@@ -12,6 +12,14 @@ _LOG_NAME = r"(?s)\A(.+)_([0-9]{3})_([0-9]{1,10})\.log\z"
 _PAYLOAD_PATH = r"(?:\A|/)(-?[0-9]+)/(-?[0-9]+)/([0-9]{8}_[0-9]{6})_p(-?[0-9]+)\.json\z"
 # {brand}_{pages collected}.csv
 _CHECKPOINT_NAME = r"(?:\A|/)([0-9]+)_([0-9]+)\.csv\z"
+# {brand}_{category}.json
+_STATE_NAME = r"(?:\A|/)([0-9]+)_([0-9]+)\.json\z"
+# {brand slug}/{yyyy-MM-dd}.csv, then {brand slug}_full[_{tag}].csv, then {brand slug}.csv
+_SEARCH_PATHS = {
+    "dated": r"([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z",
+    "full": r"([^/]+)_full(?:_[a-z]+)?\.csv\z",
+    "progress": r"([^/]+)\.csv\z",
+}
 
 
 def folder_of(path: ColumnOrName) -> Column:
@@ -60,5 +68,30 @@ def parse_checkpoint_name(path: ColumnOrName) -> Column:
     return F.when(column(path).rlike(_CHECKPOINT_NAME), details)
 
 
+def parse_state_name(path: ColumnOrName) -> Column:
+    """A struct of a state file's `brand_id` and `category_id`; null for other files."""
+    brand, category = _groups(path, _STATE_NAME, 2)
+    details = F.struct(
+        brand.try_cast("bigint").alias("brand_id"),
+        category.try_cast("bigint").alias("category_id"),
+    )
+    return F.when(column(path).rlike(_STATE_NAME), details)
+
+
+def parse_search_path(path: ColumnOrName) -> Column:
+    """A struct of a search file's `brand_slug`, `file_kind` and, if it is dated, `snapshot_date`.
+
+    {slug}/{date}.csv is 'dated', {slug}_full.csv is 'full' and {slug}.csv is in 'progress'.
+    """
+    day = F.regexp_extract(path, _SEARCH_PATHS["dated"], 2).try_cast("date").alias("snapshot_date")
+
+    def as_kind(kind: str, pattern: str) -> Column:
+        slug = F.regexp_extract(path, pattern, 1).alias("brand_slug")
+        details = F.struct(slug, F.lit(kind).alias("file_kind"), day)
+        return F.when(column(path).rlike(pattern), details)
+
+    return F.coalesce(*(as_kind(kind, pattern) for kind, pattern in _SEARCH_PATHS.items()))
+
+
 def _groups(text: ColumnOrName, pattern: str, count: int) -> list[Column]:
     return [F.regexp_extract(text, pattern, group) for group in range(1, count + 1)]

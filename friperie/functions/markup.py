@@ -10,7 +10,7 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from friperie.functions.expressions import ColumnOrName, constant, let
+from friperie.functions.expressions import ColumnOrName, column, constant, let
 
 # How many lists may be nested inside an entry and still be read as part of it.
 MAX_LIST_DEPTH = 4
@@ -52,6 +52,11 @@ def _entry_content() -> str:
     return rf"(?i:[^<]++|<(?!/?(?:li|[ou]l)[\s/>])|{nested_list})*+"
 
 
+def may_show(html: ColumnOrName, letter: str) -> Column:
+    """False if a fragment's text cannot hold a letter in either case; cheaper than `inner_text`."""
+    return column(html).rlike(f"[{letter.lower()}{letter.upper()}]|&(?!nbsp;)")
+
+
 def inner_text(html: ColumnOrName) -> Column:
     """A fragment of HTML with its tags removed and its entities decoded."""
     return decode_entities(F.regexp_replace(html, _TAG, ""))

@@ -10,8 +10,7 @@ _EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 
 def to_epoch(time: ColumnOrName) -> Column:
     """Whole seconds since 1970, rounded down."""
-    hours = F.unix_date(day_of(time)).cast("bigint") * 24 + F.hour(time)
-    return (hours * 60 + F.minute(time)) * 60 + F.second(time)
+    return (hour_number(time) * 60 + F.minute(time)) * 60 + F.second(time)
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:
@@ -40,3 +39,8 @@ def day_of(time: ColumnOrName) -> Column:
 def week_start(time: ColumnOrName) -> Column:
     """The Monday on or before the date of a time."""
     return F.trunc(day_of(time), "week")
+
+
+def hour_number(time: ColumnOrName) -> Column:
+    """Whole hours since 1970, rounded down."""
+    return F.unix_date(day_of(time)).cast("bigint") * 24 + F.hour(time)

@@ -1,5 +1,6 @@
 """Addresses, brand slugs and query strings."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -43,7 +44,10 @@ def encode_value(value: Column) -> Column:
 
 def query_string(parameters: Mapping[str, Column | str | int]) -> Column:
     """Encoded name=value pairs joined by '&', in order. Values are columns or constants."""
-    pairs = (
-        F.concat(F.lit(f"{name}="), encode_value(F.lit(value))) for name, value in parameters.items()
-    )
-    return F.concat_ws("&", *pairs)
+    values = {name: encode_value(F.lit(value)) for name, value in parameters.items()}
+    return F.concat_ws("&", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
+
+def query_parameter(url: ColumnOrName, name: str) -> Column:
+    """The first value of a parameter in an address, still encoded; '' if it has none."""
+    return F.regexp_extract(url, rf"[?&]{re.escape(name)}=([^&#]*)", 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from friperie.functions.file_names import parse_payload_path, payload_path
 from friperie.operators.joins import attach
 from friperie.operators.reshape import evaluate_once
+from friperie.sources.loose_files import read_files
 from friperie.sources.scratch import stage
 from friperie.sources.stored import KeyedTable
 
@@ -36,7 +37,7 @@ class PayloadArchive:
         self.table.upsert(kept.select(feed_folder, "file_path", "payload"))
 
     def read(self, brand_id: int | None = None, category_id: int | None = None) -> DataFrame:
-        """The archived responses, of one brand or category if given, with the details of the path."""
+        """The archived responses with the details of their path; of one brand or feed if given."""
         stored = self.table.read()
         if brand_id is not None:
             stored = stored.where(F.col("feed_folder").startswith(f"{brand_id}/"))
@@ -47,10 +48,8 @@ class PayloadArchive:
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """Scan loose response files, as a collector leaves them, into the columns of the archive."""
-    reader = spark.read.format("binaryFile")
-    loose = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.json").select(
-        F.substring_index("path", "/", -3).alias("file_path"),
-        F.col("content").cast("string").alias("payload"),
+    loose = read_files(spark, folder, "*.json").select(
+        F.substring_index("source_file", "/", -3).alias("file_path"), F.col("text").alias("payload")
     )
     return _with_request_details(loose)
 

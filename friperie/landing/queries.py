@@ -10,7 +10,13 @@ from friperie.sources.tables import read_table, read_tables
 
 
 def raw_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw catalogue responses and list what the archive holds, with checksums."""
+    """Archive the raw catalogue responses and list what the archive holds, with checksums.
+
+    Raw responses are kept so that any later job can be rerun from them. Each non-null payload is
+    filed by brand, category, second and page number; if two share all four, the one landed last
+    stays. There is one row for each archived path, with the request's details read back from that
+    path.
+    """
     archive = PayloadArchive(spark, scratch_folder(spark, "payload-archive"))
     archive.add(read_table(spark, data_dir, "catalog_pages"))
     measures = {
@@ -21,7 +27,13 @@ def raw_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every landed catalogue and search response."""
+    """The verdict on every landed catalogue and search response.
+
+    One row for each fetch. It is 'ok' with items, 'empty' with an empty list of them, 'no_items' if
+    it is JSON of another shape, 'corrupt' if it is not JSON to its end, and 'missing' without any
+    text. The last three are written whole to a quarantine, so that they can be looked at and
+    fetched again.
+    """
     catalog, search = read_tables(spark, data_dir, "catalog_pages", "search_pages")
     output = f"{scratch_folder(spark, 'validation')}/pages"
     judged = validate_pages({"catalog": catalog, "search": search}, output)

@@ -2,20 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from friperie.logs import responses
-from friperie.sources.tables import read_table
+from friperie.logs import failures, responses
+from friperie.sources.tables import read_table, read_tables
 
 
 def response_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every response log as a typed record."""
+    """Every response log as a typed record.
+
+    Prefix, status and time come from the file's name, and files named otherwise are skipped. A
+    `complete` log also gives its note, address, method and the 4,000 characters of body that the
+    log format provides for.
+    """
     return responses.parse_logs(read_table(spark, data_dir, "response_logs"))
 
 
 def client_platform_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged responses by prefix, status and client platform."""
+    """Logged responses by prefix, status and client platform.
+
+    The platform is read from the request's user agent by `responses.PLATFORM_RULES`, and is
+    'unknown' without one.
+    """
     return responses.platform_counts(read_table(spark, data_dir, "response_logs"))
 
 
 def endpoint_list_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 500 distinct, well-formed entries of the logged host lists."""
+    """The first 500 distinct, well-formed entries of the logged host lists.
+
+    Entries are host:port lines, ranked by the file and line of their first appearance. Comments,
+    blank lines, entries with credentials and leading schemes are removed.
+    """
     return responses.listed_endpoints(read_table(spark, data_dir, "response_logs"))
+
+
+def failed_request_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged failure of a catalogue request, and when its page was next fetched readably.
+
+    One row for each error log whose address names a brand, a category and a page. A null
+    `recovered_at` marks a gap that is still open.
+    """
+    return failures.recoveries(*read_tables(spark, data_dir, "response_logs", "catalog_pages"))
+
+
+def rate_limit_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses that rate limits asked of each collector every day, and how many it cut short.
+
+    It shows whether collectors honour Retry-After. One row for each log folder and day with a
+    rate-limited response.
+    """
+    return failures.requested_pauses(read_table(spark, data_dir, "response_logs"))

@@ -4,6 +4,7 @@ A log is a note, five labelled lines, an empty line and the response body.
 """
 
 import operator
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,10 @@ from friperie.functions.text import classify, strip_space
 from friperie.operators.latest import keep_first
 from friperie.operators.ranking import page_slice
 from friperie.operators.reshape import evaluate_once
+from friperie.sources.loose_files import read_files
+
+FIRST_ERROR_STATUS = 400
+RATE_LIMITED_STATUS = 429
 
 # The labels of lines 2 to 6, and how much of a body a record keeps.
 LINE_LABELS = ("URL: ", "METHOD: ", "REQ_HEADERS: ", "RESP_HEADERS: ", "STATUS: ")
@@ -38,8 +43,7 @@ _BLANK_LINE, _BODY = len(LINE_LABELS) + 1, len(LINE_LABELS) + 2
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path` and `log_text` of every non-empty file below a folder."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return texts.select("_metadata.file_path", F.col("value").alias("log_text"))
+    return read_files(spark, folder).select("source_file", "text").toDF("file_path", "log_text")
 
 
 def named_logs(files: DataFrame) -> DataFrame:
@@ -48,15 +52,32 @@ def named_logs(files: DataFrame) -> DataFrame:
     return named.where(F.col("_name").isNotNull()).select(*files.columns, "_name.*")
 
 
+def split_logs(files: DataFrame) -> DataFrame:
+    """The `named_logs` with their `lines`, the last of which is the whole body."""
+    return named_logs(files).withColumn("lines", F.split("log_text", "\n", _BODY + 1))
+
+
+def labelled_line(label: str) -> Column:
+    """What follows the label on the one of `lines` where it belongs; null if that line lacks it."""
+    line = F.get("lines", LINE_LABELS.index(label) + 1)
+    return F.when(line.startswith(label), F.substr(line, F.lit(len(label) + 1)))
+
+
+def header_value(label: str, header: str) -> Column:
+    """The first value of a header on a labelled line, lower-cased; null without one."""
+    pattern = rf"'{re.escape(header.lower())}'\s*:\s*'([^']*)'"
+    return F.get(F.regexp_extract_all(F.lower(labelled_line(label)), F.lit(pattern), 1), 0)
+
+
 def parse_logs(files: DataFrame) -> DataFrame:
     """One record for each log; one that is not `complete` has only the details of its name."""
-    logs = named_logs(files).withColumn("lines", _lines())
-    labelled = (_labelled_line(label).isNotNull() for label in LINE_LABELS)
+    logs = split_logs(files)
+    labelled = (labelled_line(label).isNotNull() for label in LINE_LABELS)
     has_body = F.get("lines", _BODY).isNotNull() & (F.get("lines", _BLANK_LINE) == "")
     content = {
         "note": F.get("lines", 0),
-        "url": _labelled_line("URL: "),
-        "method": _labelled_line("METHOD: "),
+        "url": labelled_line("URL: "),
+        "method": labelled_line("METHOD: "),
         "body": F.substring(F.get("lines", _BODY), 1, MAX_BODY_CHARACTERS),
     }
     return logs.withColumn("complete", reduce(operator.and_, labelled, has_body)).select(
@@ -71,12 +92,10 @@ def parse_logs(files: DataFrame) -> DataFrame:
 
 def platform_counts(files: DataFrame) -> DataFrame:
     """The number of logs for each prefix, status and platform of the requesting client."""
-    headers = F.lower(_labelled_line("REQ_HEADERS: "))
-    agent = F.get(F.regexp_extract_all(headers, F.lit(r"'user-agent'\s*:\s*'([^']*)'"), 1), 0)
+    agent = header_value("REQ_HEADERS: ", "user-agent")
     platform = F.coalesce(classify(agent, PLATFORM_RULES, DEFAULT_PLATFORM), F.lit("unknown"))
     return (
-        named_logs(files)
-        .withColumn("lines", _lines())
+        split_logs(files)
         .withColumn("platform", platform)
         .withColumn("is_mobile", F.col("platform").isin(*MOBILE_PLATFORMS))
         .groupBy("prefix", "status", "platform", "is_mobile")
@@ -103,13 +122,3 @@ def listed_endpoints(files: DataFrame, limit: int = MAX_ENDPOINTS) -> DataFrame:
     firsts = keep_first(entries, ["endpoint"], place, place)
     ranked = page_slice(firsts, place, 0, limit, descending=False, name="list_rank")
     return ranked.select(F.col("list_rank").cast("int"), "endpoint", "file_path")
-
-
-def _lines() -> Column:
-    return F.split("log_text", "\n", _BODY + 1)
-
-
-def _labelled_line(label: str) -> Column:
-    """What follows the label on the line where it belongs; null if that line lacks it."""
-    line = F.get("lines", LINE_LABELS.index(label) + 1)
-    return F.when(line.startswith(label), F.substr(line, F.lit(len(label) + 1)))

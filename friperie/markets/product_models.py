@@ -38,7 +38,7 @@ _CAPITALIZED = r"\A\p{Lu}[\p{Ll}\p{M}]{2,}\z"
 def titled_offers(
     sightings: DataFrame, snapshots: DataFrame, shop_pages: DataFrame, brands: DataFrame
 ) -> DataFrame:
-    """The current offers of all markets: `title`, `price` in euros, `stated_name` and `category`."""
+    """All markets' current offers: `title`, `price` in euros, `stated_name` and `category`."""
     columns = ["brand_id", "title", "price_amount", "price_currency"]
     from_catalog = catalog.current_listings(sightings, columns).select(
         F.col("id").alias("listing_id"),
@@ -125,7 +125,7 @@ def _brand_names(offers: DataFrame) -> DataFrame:
     is_proper = (capitals >= MIN_CAPITAL_USES) & (capitals / F.sum("count") >= MIN_CAPITAL_SHARE)
     proper = inner_words.groupBy("phrase").agg(is_proper.alias("is_proper")).where("is_proper")
     written = attach(inner_words.where(F.col("capitals") > 0), proper, ["phrase"], "left_semi")
-    stated = offers.select("brand_id", F.col("stated_name").alias("phrase"), F.lit(1).alias("stated"))
+    stated = offers.select("brand_id", "stated_name", F.lit(1)).toDF("brand_id", "phrase", "stated")
     names = stated.unionByName(written.select("brand_id", "phrase", F.lit(0).alias("stated")))
     return names.groupBy("brand_id", "phrase").agg(F.sum("stated").alias("stated"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from friperie.markets import compare, product_models
+from friperie.markets import compare, product_models, valuation
 from friperie.sources.scratch import scratch_folder, write_and_read
 from friperie.sources.tables import read_tables
 
@@ -11,30 +11,63 @@ _SHOPS = ("shop_pages", "brands")
 
 
 def market_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings of all three markets in one table."""
+    """The listings of all three markets in one table.
+
+    Every saved row and exported article is kept, under common column names and with its `market`.
+    What a market does not provide is null. The combined table is written.
+    """
     combined = compare.combine_listings(*read_tables(spark, data_dir, *_LISTINGS, *_SHOPS))
     return write_and_read(combined, f"{scratch_folder(spark, 'markets')}/listings")
 
 
 def cross_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's median price in the three markets, condition by condition."""
+    """Each brand's median price in the three markets, condition by condition.
+
+    The catalogue's status, the search market's detail pages and the shops' states are all put on
+    the four-step scale. One row for each brand and condition, with every market's count and exact
+    median of current offers in euros.
+    """
     tables = read_tables(spark, data_dir, *_LISTINGS, "detail_pages", *_SHOPS)
     return compare.medians_by_market(compare.graded_offers(*tables), ["brand_id", "condition"])
 
 
 def cross_market_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely cross-postings: search listings with a near-equal catalogue title of their brand."""
+    """Likely cross-postings: search listings with a near-equal catalogue title of their brand.
+
+    Titles are near-equal if they share at least three quarters of all their distinct words. Every
+    search listing that has such a partner gets one row, with the exact `similarity`.
+    """
     sightings, snapshots = read_tables(spark, data_dir, *_LISTINGS)
     return compare.match_titles(snapshots, sightings)
 
 
 def product_model_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product model that each current offer of the three markets belongs to."""
+    """The product model that each current offer of the three markets belongs to.
+
+    A model is a brand's named design of one product type; `friperie.markets.product_models` tells
+    how names are learnt. One row for each market and listing, also written as a table.
+    """
     offers = product_models.titled_offers(*read_tables(spark, data_dir, *_LISTINGS, *_SHOPS))
     path = f"{scratch_folder(spark, 'product-models')}/offers"
     return write_and_read(product_models.assign_models(offers), path)
 
 
 def product_model_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue of product models, with each market's median price for every model."""
+    """The catalogue of product models, with each market's median price for every model.
+
+    One row for each brand, model name and product type. Offers without a recognisable name form an
+    unnamed model of their brand and type, so every offer is counted once. Which offer belongs to
+    which model is written beside it.
+    """
     return product_models.model_catalogue(product_model_offers(spark, data_dir))
+
+
+def shop_article_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop article's price beside the median of comparable catalogue listings.
+
+    It shows the premium that a brand's own shop asks over private sellers. Comparables share brand,
+    category and condition if there are five of those; otherwise `basis` names the looser match that
+    was used.
+    """
+    tables = read_tables(spark, data_dir, *_SHOPS, "catalog_listings", "catalog_taxonomy")
+    return valuation.value_articles(*tables)

@@ -1,4 +1,4 @@
 """Models learnt from the listings with Spark MLlib.
 
-Each can be saved, loaded again to score new rows, and judged on held-out listings beside a baseline.
+Each is judged on held-out listings beside a baseline, and can be loaded again to score new rows.
 """

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from friperie.catalog.listings import current_listings, has_euro_price
 from friperie.models.features import attribute_terms, bag, text_words, vectorizer
-from friperie.models.holdout import Evaluation, is_held_out
+from friperie.models.holdout import Evaluation, can_learn, is_held_out
 from friperie.operators.joins import attach
 from friperie.sources.scratch import checkpoint, run_together
 
 INPUTS = ("brand_id", "category_id", "status", "size_title", "title")
+# What is suggested when there is no priced listing to learn from: a log price of zero.
+UNINFORMED_PRICE = 1.0
 
 _MIN_TERM_ROWS = 10
 _RIDGE = 0.02
@@ -37,14 +39,11 @@ class PriceModel:
     @classmethod
     def train(cls, examples: DataFrame) -> "PriceModel":
         """Learn `actual_price` from rows with `brand_id` and the `terms` of `with_terms`."""
-        size = examples.count()
-        if not size:
-            raise ValueError("there are no priced listings to learn from")
         regression = LinearRegression(
             labelCol="log_price", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, solver="l-bfgs"
         )
         examples = examples.withColumn("log_price", F.log("actual_price"))
-        pipeline = Pipeline(stages=[vectorizer(size, _MIN_TERM_ROWS), regression]).fit(examples)
+        pipeline = Pipeline(stages=[vectorizer(examples, _MIN_TERM_ROWS), regression]).fit(examples)
         level = F.sum(F.col("log_price") - F.col("prediction")) / (F.count("*") + _BRAND_PRIOR_ROWS)
         levels = pipeline.transform(examples).groupBy("brand_id").agg(level.alias("brand_level"))
         return cls(pipeline, checkpoint(levels))
@@ -82,9 +81,12 @@ def learn_prices(sightings: DataFrame, model_dir: str) -> DataFrame:
     """Train and save the price model, and suggest a price for every current listing."""
     listings = with_terms(current_listings(sightings, [*INPUTS, "price_amount", "price_currency"]))
     actual = F.when(has_euro_price(), F.col("price_amount")).alias("actual_price")
-    rows = checkpoint(listings.select("id", is_held_out().alias("is_test"), actual, "brand_id", "terms"))
+    held_out = is_held_out().alias("is_test")
+    rows = checkpoint(listings.select("id", held_out, actual, "brand_id", "terms"))
     is_test, priced = F.col("is_test"), F.col("actual_price").isNotNull()
     examples = rows.where(~is_test & priced)
+    if not can_learn(examples, model_dir):
+        return rows.drop("brand_id", "terms").withColumn("predicted_price", F.lit(UNINFORMED_PRICE))
     model = PriceModel.train(examples)
     model.save(model_dir)
 
@@ -98,3 +100,10 @@ def learn_prices(sightings: DataFrame, model_dir: str) -> DataFrame:
     )
     Evaluation("rmse of log price", *figures.first()).save(rows.sparkSession, model_dir)
     return predictions
+
+
+def score_prices(sightings: DataFrame, model_dir: str) -> DataFrame:
+    """Suggest a price for every current listing with the model saved in `model_dir`."""
+    model = PriceModel.load(sightings.sparkSession, model_dir)
+    listings = with_terms(current_listings(sightings, INPUTS))
+    return model.predict(listings).select("id", "predicted_price")

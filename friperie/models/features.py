@@ -1,7 +1,7 @@
 """Listings as bags of terms, the input of every model here."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friperie.functions.expressions import ColumnOrName, let
@@ -40,12 +40,21 @@ def bag(*terms: Column) -> Column:
     return F.concat(F.array(F.lit(_CONSTANT_TERM)), *terms)
 
 
-def vectorizer(training_rows: int, min_rows: int, output: str = "features") -> CountVectorizer:
-    """Mark which of the commonest terms a row has; terms in fewer than `min_rows` are noise."""
-    return CountVectorizer(
-        inputCol="terms",
-        outputCol=output,
-        vocabSize=MAX_TERMS,
-        minDF=min(min_rows, training_rows),
-        binary=True,
+def vectorizer(
+    examples: DataFrame, min_rows: int, output: str = "features"
+) -> CountVectorizerModel:
+    """Mark which of the commonest terms a row has; terms in fewer than `min_rows` are noise.
+
+    Ties at the end of the vocabulary go by spelling, so equal examples give an equal model.
+    """
+    term = F.explode(F.array_distinct("terms")).alias("term")
+    commonest = (
+        examples.select(term)
+        .groupBy("term")
+        .count()
+        .where((F.col("count") >= min_rows) | (F.col("term") == _CONSTANT_TERM))
+        .orderBy(F.desc("count"), "term")
+        .take(MAX_TERMS)
     )
+    vocabulary = [row.term for row in commonest]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", output, binary=True)

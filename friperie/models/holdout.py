@@ -4,7 +4,7 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.sources import files
@@ -19,6 +19,13 @@ def is_held_out() -> Column:
     return F.col("id") % HOLD_OUT_EVERY == 0
 
 
+def can_learn(examples: DataFrame, model_dir: str) -> bool:
+    """Whether there is any training row; warns if there is none."""
+    if empty := examples.isEmpty():
+        log.warning("nothing to learn from: no model is saved in %s", model_dir)
+    return not empty
+
+
 @dataclass(frozen=True)
 class Evaluation:
     """A model's score on held-out rows beside that of a model which ignores its inputs."""

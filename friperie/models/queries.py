@@ -1,4 +1,4 @@
-"""Train each model on a whole data folder and score every listing. Models go to a scratch folder."""
+"""Train each model on a whole data folder and score every listing; models are saved as scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,24 +10,44 @@ from friperie.sources.tables import read_table, read_tables
 
 
 def resale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested price for every catalogue listing."""
+    """A suggested price for every catalogue listing.
+
+    A ridge regression learns log prices from category, status, size and title, and a level for each
+    brand is added. Listings whose id is divisible by five are held out (`is_test`). The model is
+    saved with its error on them, beside that of always guessing the mean.
+    """
     sightings = read_table(spark, data_dir, "catalog_listings")
     return learn_prices(sightings, scratch_folder(spark, "price-model"))
 
 
 def sale_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each search listing is later seen sold."""
+    """The probability that each search listing is later seen sold.
+
+    A logistic regression sees only a listing's first row: likes, price, shipping and category.
+    Listings whose id is divisible by five are held out (`is_test`). The model is saved with its
+    area under the ROC curve on them.
+    """
     snapshots = read_table(spark, data_dir, "search_snapshots")
     return learn_sales(snapshots, scratch_folder(spark, "sale-model"))
 
 
 def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A flat category for the listings of both markets, predicted from their titles."""
+    """A flat category for the listings of both markets, predicted from their titles.
+
+    Naive Bayes learns from catalogue titles, which lets search listings be reported under the same
+    taxonomy. Catalogue ids divisible by five are held out (`is_test`). The model is saved with its
+    accuracy on them, beside that of the commonest category.
+    """
     sightings, snapshots = read_tables(spark, data_dir, "catalog_listings", "search_snapshots")
     return learn_categories(sightings, snapshots, scratch_folder(spark, "category-model"))
 
 
 def condition_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A condition for every search listing, predicted from its description."""
+    """A condition for every search listing, predicted from its description.
+
+    Naive Bayes learns from the listings whose detail page states one, to fill it in for the rest.
+    Ids divisible by five are held out (`is_test`). The model is saved with its accuracy on them,
+    beside that of the commonest condition.
+    """
     snapshots, pages = read_tables(spark, data_dir, "search_snapshots", "detail_pages")
     return learn_conditions(snapshots, pages, scratch_folder(spark, "condition-model"))

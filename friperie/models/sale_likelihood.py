@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friperie.models.features import attribute_terms, bag, vectorizer
-from friperie.models.holdout import Evaluation, is_held_out
+from friperie.models.holdout import Evaluation, can_learn, is_held_out
 from friperie.operators.latest import keep_first
 from friperie.search.snapshots import SIGHTING_ORDER
 from friperie.sources.scratch import checkpoint
@@ -34,17 +34,14 @@ class SaleModel:
     @classmethod
     def train(cls, examples: DataFrame) -> "SaleModel":
         """Learn `later_sold` from `INPUTS`."""
-        size = examples.count()
-        if not size:
-            raise ValueError("there are no unsold first sightings to learn from")
+        examples = _prepared(examples).withColumn("label", F.col("later_sold").cast("double"))
         numbers = [f"{name}_{part}" for name in _AMOUNTS for part in ("log", "missing")]
         stages = [
-            vectorizer(size, _MIN_TERM_ROWS, output="marks"),
+            vectorizer(examples, _MIN_TERM_ROWS, output="marks"),
             VectorAssembler(inputCols=[*numbers, "marks"], outputCol="features"),
             LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, family="binomial"),
         ]
-        label = F.col("later_sold").cast("double").alias("label")
-        return cls(Pipeline(stages=stages).fit(_prepared(examples).select("*", label)))
+        return cls(Pipeline(stages=stages).fit(examples))
 
     @classmethod
     def load(cls, model_dir: str) -> "SaleModel":
@@ -71,13 +68,23 @@ def learn_sales(snapshots: DataFrame, model_dir: str) -> DataFrame:
         later_sold=F.count_if("sold") > 0,
     )
     rows = checkpoint(first_seen.where(~F.col("sold")).withColumn("is_test", is_held_out()))
-    model = SaleModel.train(rows.where(~F.col("is_test")))
+    examples, known = rows.where(~F.col("is_test")), ["id", "is_test", "later_sold"]
+    if not can_learn(examples, model_dir):
+        return rows.select(*known, F.lit(0.5).alias("sale_probability"))
+    model = SaleModel.train(examples)
     model.save(model_dir)
-    predictions = model.predict(rows).select("id", "is_test", "later_sold", "sale_probability")
+    predictions = model.predict(rows).select(*known, "sale_probability")
     _evaluate(predictions.where("is_test")).save(rows.sparkSession, model_dir)
     return predictions
 
 
+def score_sales(snapshots: DataFrame, model_dir: str) -> DataFrame:
+    """Score the listings that were unsold when first seen with the model saved in `model_dir`."""
+    with_id = snapshots.where(F.col("id").isNotNull())
+    unsold = keep_first(with_id, ["id"], SIGHTING_ORDER, ["sold", *INPUTS]).where(~F.col("sold"))
+    return SaleModel.load(model_dir).predict(unsold).select("id", "sale_probability")
+
+
 def _prepared(rows: DataFrame) -> DataFrame:
     columns = {"terms": bag(attribute_terms(*_ATTRIBUTES))}
     for name in _AMOUNTS:

@@ -13,7 +13,7 @@ from friperie.conditions.detail_pages import with_conditions
 from friperie.conditions.scale import UNMAPPED
 from friperie.functions.expressions import constant
 from friperie.models.features import bag, text_words, vectorizer, words_and_pairs
-from friperie.models.holdout import Evaluation, is_held_out
+from friperie.models.holdout import Evaluation, can_learn, is_held_out
 from friperie.operators.reshape import union_by_name
 from friperie.search import snapshots as search
 from friperie.sources.scratch import checkpoint
@@ -29,14 +29,11 @@ class TextClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "TextClassifier | None":
-        """Learn the text column `label` from `terms`; None if there is nothing to learn from."""
-        size = examples.count()
-        if not size:
-            return None
+    def train(cls, examples: DataFrame) -> "TextClassifier":
+        """Learn the text column `label` from `terms`."""
         stages = [
             StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="frequencyDesc"),
-            vectorizer(size, _MIN_TERM_ROWS),
+            vectorizer(examples, _MIN_TERM_ROWS),
             NaiveBayes(
                 labelCol="label_no", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
             ),
@@ -111,12 +108,28 @@ def learn_conditions(snapshots: DataFrame, detail_pages: DataFrame, model_dir: s
     return _learn_and_predict(rows, model_dir).withColumnsRenamed(names)
 
 
+def score_categories(snapshots: DataFrame, model_dir: str) -> DataFrame:
+    """Give each current search listing a flat category with the model saved in `model_dir`."""
+    listings = search.current_listings(snapshots, ["name"]).withColumn("terms", title_terms("name"))
+    category_id = F.col("predicted").cast("bigint").alias("predicted_category_id")
+    return TextClassifier.load(model_dir).predict(listings).select("id", category_id)
+
+
+def score_conditions(snapshots: DataFrame, model_dir: str) -> DataFrame:
+    """Give each current search listing a condition with the model saved in `model_dir`."""
+    listings = search.current_listings(snapshots, ["name", "description"])
+    listings = listings.withColumn("terms", description_terms("description", "name"))
+    condition = F.col("predicted").alias("predicted_condition")
+    return TextClassifier.load(model_dir).predict(listings).select("id", condition)
+
+
 def _learn_and_predict(rows: DataFrame, model_dir: str) -> DataFrame:
     rows = checkpoint(rows)
     is_test, label = F.col("is_test"), F.col("label")
-    classifier = TextClassifier.train(rows.where(~is_test & label.isNotNull()))
-    if classifier is None:
+    examples = rows.where(~is_test & label.isNotNull())
+    if not can_learn(examples, model_dir):
         return rows.drop("terms").withColumn("predicted", F.lit(None).cast("string"))
+    classifier = TextClassifier.train(examples)
     classifier.save(model_dir)
     predictions = classifier.predict(rows).drop("terms")
     figures = predictions.where(is_test & label.isNotNull()).agg(

@@ -102,7 +102,8 @@ def _absorbed_share(size: int, factor_count: int):
         share = np.zeros((size, size + 1))
         for batch in batches:
             group = batch["profile"].value_parent_indices().to_numpy()
-            level, weight, total = (part.to_numpy() for part in batch["profile"].flatten().flatten())
+            entries = batch["profile"].flatten()
+            level, weight, total = (part.to_numpy() for part in entries.flatten())
             profile = np.zeros((len(batch), size + 1))
             profile[group, level] = weight
             profile[:, size] = np.bincount(group, total, len(batch)) / factor_count

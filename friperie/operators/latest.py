@@ -51,7 +51,7 @@ def _keep(
         columns = [name for name in rows.columns if name not in keys and name not in totals]
     if not totals:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_order(order, last)))
-        return rows.select(*keys, *columns, place.alias("_place")).where("_place = 1").drop("_place")
+        return rows.withColumn("_place", place).where("_place = 1").select(*keys, *columns)
     choose = F.max_by if last else F.min_by
     chosen = choose(F.struct(*columns), F.struct(*order)).alias("_chosen")
     named = [total.alias(name) for name, total in totals.items()]

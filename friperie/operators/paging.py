@@ -39,7 +39,8 @@ def mark_read_pages(
         pages = attach(pages, lengths, scan, nulls_match=True)
         is_read = (place >= 0) & (place < F.col("_length"))
         return pages.withColumn("is_read", is_read).drop("_length")
-    earlier = Window.partitionBy(*scan).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*scan).orderBy("page_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     is_read = usable & (F.count(F.when(usable & ~final, True)).over(earlier) == place)
     return pages.where(place.between(0, max_pages - 1)).withColumn("is_read", is_read)
 

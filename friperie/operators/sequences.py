@@ -9,35 +9,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from friperie.functions.expressions import ColumnOrName, sort_order
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.sources.scratch import stage
 
 MAX_WINDOW_ROWS = 2_000
+_ID_BLOCK_BITS = 16
+
+
+def id_block(serial_id: ColumnOrName) -> Column:
+    """A `block` for rows in the order of a serial id: 65,536 consecutive ids each."""
+    return F.shiftright(serial_id, _ID_BLOCK_BITS)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    block: Column,
+    value: str,
+    name: str,
+    descending: bool = False,
 ) -> DataFrame:
     """Add as `name` the last non-null `value` among the key's earlier rows.
 
     `block` must not decrease as `order` increases.
     """
 
-    def last_before(window: WindowSpec) -> Column:
+    def last_before(partition: Sequence[str], by: Sequence[ColumnOrName]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*sort_order(by, descending))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(earlier)
 
-    rows = rows.withColumn("_block", block)
-    block_keys = [*keys, "_block"]
-    closing = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
+    rows, block_keys = rows.withColumn("_block", block), [*keys, "_block"]
+    last_by = F.min_by if descending else F.max_by
+    closing = last_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
     blocks = rows.groupBy(*block_keys).agg(closing.alias(value))
-    carried = last_before(Window.partitionBy(*keys).orderBy("_block")).alias("_carried")
-    rows = rows.withColumn(name, last_before(Window.partitionBy(*block_keys).orderBy(order)))
-    rows = attach(rows, blocks.select(*block_keys, carried), block_keys, nulls_match=True)
+    carried = blocks.select(*block_keys, last_before(keys, ["_block"]).alias("_carried"))
+    rows = rows.withColumn(name, last_before(block_keys, order))
+    rows = attach(rows, carried, block_keys, nulls_match=True)
     return rows.withColumn(name, F.coalesce(name, "_carried")).drop("_block", "_carried")
 
 
+def with_next(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    block: Column,
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Like `with_previous`, for the first non-null `value` among the key's later rows."""
+    return with_previous(rows, keys, order, block, value, name, descending=True)
+
+
 def validity_periods(
     rows: DataFrame,
     key: str,

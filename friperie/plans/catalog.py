@@ -14,7 +14,8 @@ def plan_walk(
 ) -> DataFrame:
     """The pages to ask for in every feed: enough for its known listings, and at least one."""
     known = listings.groupBy(*FEED).agg(F.count_distinct("id").alias("known_items"))
-    feeds = expand_over(brands.select("brand_id"), categories(taxonomy).select("category_id", "ord"))
+    walk = categories(taxonomy).select("category_id", "ord")
+    feeds = expand_over(brands.select("brand_id"), walk)
     needed = F.greatest(ceil_div("known_items", PAGE_SIZE), F.lit(1))
     page_numbers = F.sequence(F.lit(1), F.least(needed, F.lit(max_pages)).cast("int"))
     item_offset = ((F.col("page_no") - 1) * PAGE_SIZE).alias("item_offset")

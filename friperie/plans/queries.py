@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from friperie.operators.ranking import balanced_buckets
 from friperie.plans.catalog import plan_walk
-from friperie.plans.search import plan_pages, plan_splits
+from friperie.plans.search import plan_detail_pages, plan_pages, plan_splits, with_request_bodies
 from friperie.search import requests
 from friperie.search.resume import remaining_categories
 from friperie.search.snapshots import FILE, current_listings, listing_url
@@ -16,36 +16,81 @@ DETAIL_PAGE_FETCHERS = 3
 
 
 def catalog_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages of the next catalogue walk, for every brand and category."""
-    return plan_walk(*read_tables(spark, data_dir, "brands", "catalog_taxonomy", "catalog_listings"))
+    """The pages of the next catalogue walk, for every brand and category.
+
+    A feed gets as many pages as its known listings fill, between one and ten. One row for each
+    page, with its offset and the category's place in the walk.
+    """
+    tables = read_tables(spark, data_dir, "brands", "catalog_taxonomy", "catalog_listings")
+    return plan_walk(*tables)
 
 
 def search_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that each search request needs, by the count on its first page."""
+    """The pages that each search request needs, by the count on its first page.
+
+    A category request gets up to 19 pages. A whole-brand request gets up to 15, and only its first
+    if it would need more. One row for each page, with its offset.
+    """
     return plan_pages(read_table(spark, data_dir, "search_pages"))
 
 
 def search_pending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned search pages that a restart has still to fetch."""
+    """The planned search pages that a restart has still to fetch.
+
+    A page is 'absent' if it never landed and 'failed' if its last fetch is unusable. Until page 0
+    is good, it is the only page planned.
+    """
     pages = read_table(spark, data_dir, "search_pages")
     return requests.pending_pages(requests.inspect_pages(pages))
 
 
 def search_remaining_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The taxonomy rows that follow each brand's last collected search category."""
+    """The taxonomy rows that follow each brand's last collected search category.
+
+    That category is the one which the brand's latest file began last. If the taxonomy does not know
+    it, `resume_ord` is null and all rows remain.
+    """
     saved, taxonomies = read_tables(spark, data_dir, "search_snapshots", "search_taxonomy")
     return remaining_categories(saved, choose_taxonomy(taxonomies))
 
 
 def category_split_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far to split each brand to fit a whole-brand run, and to fit single pages."""
+    """How far to split each brand to fit a whole-brand run, and to fit single pages.
+
+    The market cuts long result lists short. For each `max_items`, a brand is split down the
+    hierarchy only where it holds more listings than that, so every listing lies in exactly one
+    request. One that is `too_large` has no level left to split by.
+    """
     saved = read_table(spark, data_dir, "search_snapshots")
     limits = [requests.MAX_BRAND_PAGES * requests.PAGE_SIZE, requests.PAGE_SIZE]
     return plan_splits(current_listings(saved, ["brand_id", *LEVELS]), limits)
 
 
 def link_work_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved file's links, in order, as one work list for each fetcher of detail pages."""
+    """Each saved file's links, in order, as one work list for each fetcher of detail pages.
+
+    The three lists of a file are consecutive and differ by at most one link, with the longer ones
+    first. One row for each saved row that has a link.
+    """
     linked = read_table(spark, data_dir, "search_snapshots").where(F.col("link").isNotNull())
     links = linked.select("row_id", *FILE, listing_url().alias("url"))
     return balanced_buckets(links, FILE, ["row_id"], DETAIL_PAGE_FETCHERS)
+
+
+def search_retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON request body for every search page that is still absent or failed.
+
+    A collector can work the rows off as they are: each body has the page's offset, the sort order,
+    and filters for the brand and those taxonomy levels that the request names.
+    """
+    pending = search_pending_pages(spark, data_dir).select(*requests.REQUEST, "page_no")
+    return with_request_bodies(pending, read_table(spark, data_dir, "brands"))
+
+
+def detail_page_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses of unsold search listings whose detail page is still missing.
+
+    Without that page a listing has no condition. One row for each address, with the day on which it
+    was last seen and the number of failed `attempts`, to tell what is worth fetching first.
+    """
+    return plan_detail_pages(*read_tables(spark, data_dir, "search_snapshots", "detail_pages"))

@@ -1,15 +1,27 @@
-"""Sizing search requests, and splitting those that the market would cut short."""
+"""What to ask the search market next: pages, request bodies, splits and detail pages."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from friperie.functions.ids import normalize_id
 from friperie.operators.joins import attach
 from friperie.search import requests
+from friperie.search.snapshots import current_listings, listing_url
 from friperie.search.taxonomy import LEVELS
 from friperie.sources.scratch import checkpoint
 
+# The search market's filter names, each with the column that holds its value.
+REQUEST_FILTERS = {
+    "brand.id": "brand_id",
+    "catalogLinksWithoutLanguage": "catalog_link",
+    "universe.id": "universe_id",
+    "categoryLvl0.id": "parent_cat_id",
+    "categoryLvl1.id": "category_key",
+    "categoryLvl2.id": "sub_category_id",
+}
+
 
 def plan_pages(pages: DataFrame) -> DataFrame:
     """The pages, with their offsets, of every request whose page 0 announces a count."""
@@ -30,6 +42,42 @@ def plan_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_request_bodies(planned: DataFrame, brands: DataFrame) -> DataFrame:
+    """Add the JSON `body` that asks for each planned page, given its request and `page_no`.
+
+    A null taxonomy level is left out, which makes it no constraint. A whole brand is asked for by
+    relevance and a category by recency.
+    """
+
+    def as_filter(name: str, source: str) -> Column:
+        return F.when(F.col(source).isNotNull(), F.array(F.col(source).cast("string"))).alias(name)
+
+    size = F.lit(requests.PAGE_SIZE)
+    pagination = F.struct((F.col("page_no") * size).alias("offset"), size.alias("limit"))
+    filters = F.struct(*(as_filter(name, source) for name, source in REQUEST_FILTERS.items()))
+    order = F.when(requests.is_whole_brand(), "relevance").otherwise("recency")
+    body = F.struct(pagination.alias("pagination"), order.alias("sortBy"), filters.alias("filters"))
+    return (
+        attach(planned, brands.select("brand_id", "catalog_link"), ["brand_id"])
+        .withColumn("category_key", normalize_id("category_id"))
+        .select(*planned.columns, F.to_json(body, {"ignoreNullFields": "true"}).alias("body"))
+    )
+
+
+def plan_detail_pages(snapshots: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """The addresses of unsold listings that have no page yet, with the failed `attempts` so far."""
+    listings = current_listings(snapshots, ["link", "sold", "snapshot_date"])
+    on_offer = listings.where(F.col("link").isNotNull() & ~F.col("sold").eqNullSafe(True))
+    wanted = on_offer.groupBy(listing_url().alias("url")).agg(
+        F.count("*").alias("listing_count"), F.max("snapshot_date").alias("last_seen_date")
+    )
+    tried = detail_pages.groupBy("url").agg(
+        F.count_distinct("fetched_at").alias("attempts"), F.count("html").alias("pages")
+    )
+    progress = wanted.join(tried, "url", "left").fillna({"attempts": 0, "pages": 0})
+    return progress.where(F.col("pages") == 0).drop("pages")
+
+
 def plan_splits(listings: DataFrame, limits: Sequence[int]) -> DataFrame:
     """For each limit, the coarsest requests that hold at most `max_items` of a brand's listings.
 

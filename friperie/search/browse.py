@@ -51,7 +51,7 @@ class SearchResult:
     stats: DataFrame
 
     def as_sections(self) -> DataFrame:
-        """The whole answer as one table of `section`, `field`, `label`, `amount` and item fields."""
+        """The answer as one table of `section`, `field`, `label`, `amount` and the item fields."""
 
         def line(section: str, name: Column | str, label: Column | str, amount: str) -> Column:
             return F.struct(

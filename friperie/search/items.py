@@ -31,7 +31,8 @@ LISTING_FIELDS = {
 }
 _LISTING_TYPE = struct_of(
     dict(LISTING_FIELDS.values())
-    | {"colors.all": "array<struct<name:string>>", "pictures": "array<string>", "createdAt": "string"}
+    | {"colors.all": "array<struct<name:string>>", "pictures": "array<string>"}
+    | {"createdAt": "string"}
 )
 
 
@@ -60,12 +61,13 @@ def flatten_listings(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     items = evaluate_once(item_texts(pages, keep), "usual", parse_payload("item", _LISTING_TYPE))
     pictures = F.array_compact("usual.pictures")
+    joined_pictures = F.array_join(pictures, LIST_SEPARATOR)
     return items.select(
         *keep,
         "pos",
         *(F.col(f"usual.{path}").alias(name) for name, (path, _) in LISTING_FIELDS.items()),
         F.get("usual.colors.all", 0)["name"].alias("color"),
-        F.when(F.array_size(pictures) > 0, F.array_join(pictures, LIST_SEPARATOR)).alias("pictures"),
+        F.when(F.array_size(pictures) > 0, joined_pictures).alias("pictures"),
         F.col("usual.createdAt").try_cast("timestamp_ntz").alias("created_at"),
         flatten_json("item").alias("fields"),
     )

@@ -22,7 +22,13 @@ _ITEM = ("page_id", "pos", "run_id", "brand_id")
 
 
 def search_brand_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the whole-brand requests, flagging brands that are too large for one."""
+    """Collect the whole-brand requests, flagging brands that are too large for one.
+
+    The count on page 0 sizes a request at 60 listings a page. From 16 pages on the brand
+    `needs_split` by category, and only page 0 is taken. One row for each item of the good pages.
+    Each brand's items are also written as CSV with a column for every field, beside a report of the
+    failed pages.
+    """
     pages = read_table(spark, data_dir, "search_pages")
     collected = collect_brands(pages, scratch_folder(spark, "search-brands"))
     listing = ["id", "name", "link", "price_cents", "seller_id", "condition_label", "pictures"]
@@ -30,7 +36,13 @@ def search_brand_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_category_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the category requests into a snapshot for each brand and date."""
+    """Collect the category requests into a snapshot for each brand and date.
+
+    A request takes the good pages that its announced count calls for, 19 at most, and is dated by
+    its page 0. One row for each item, with the names of its category and sub-category. The stored
+    snapshots hold every item field and the taxonomy keys; a rerun replaces only its own snapshots.
+    Failed pages are reported beside them.
+    """
     pages, taxonomies = read_tables(spark, data_dir, "search_pages", "search_taxonomy")
     collection = CategoryCollection(spark, scratch_folder(spark, "search-categories"))
     labels = ["parent_category", F.col("sub_category_label").alias("sub_category")]
@@ -40,7 +52,13 @@ def search_category_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete each brand's latest file with the categories that follow its last one."""
+    """Complete each brand's latest file with the categories that follow its last one.
+
+    A brand starts over if it has no file or the taxonomy does not know the file's last category.
+    Rows of `origin` 'saved' are identified by their row id, and 'new' ones by their page and
+    position. New rows are saved as progress for the next restart, and the completed files are
+    written and returned.
+    """
     saved, pages, taxonomies = read_tables(
         spark, data_dir, "search_snapshots", "search_pages", "search_taxonomy"
     )
@@ -61,28 +79,50 @@ def search_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_flatten_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path and value of every search item."""
+    """Every path and value of every search item.
+
+    One row for each page, item and path, such as 'price_cents' or 'colors_all_0_name'. This form
+    needs no schema, so fields that the market adds show up at once. The rules for lists and
+    collisions are those of `friperie.functions.flatten`.
+    """
     return items.flatten_long(read_table(spark, data_dir, "search_pages"))
 
 
 def search_flatten_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All search items as one table, with a typed column for every path that any of them has."""
+    """All search items as one table, with a typed column for every path that any of them has.
+
+    One row for each page and item. Columns and their types are found in the data, and an item that
+    lacks a path has null there. The table is written as Parquet.
+    """
     fields = checkpoint(items.flatten_fields(read_table(spark, data_dir, "search_pages")))
     return write_and_read(widen(fields, "fields"), f"{scratch_folder(spark, 'search-wide')}/items")
 
 
 def search_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that the search market delivered each day."""
+    """The fields and JSON types that the search market delivered each day.
+
+    One row for each day, top-level field and type, with the share of that day's items that had it
+    and the day on which it first came. It gives early warning of changes that would break a later
+    job.
+    """
     return items.schema_drift(read_table(spark, data_dir, "search_pages"))
 
 
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each request announced against what was collected."""
+    """What each request announced against what was collected.
+
+    One row for each request. `coverage` is its distinct listings over the announced count, and
+    `beyond_limit` the listings that lie past the last page which the market serves.
+    """
     return requests.coverage(requests.inspect_pages(read_table(spark, data_dir, "search_pages")))
 
 
 def hierarchy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalized category id of every search page, with its category names."""
+    """The normalized category id of every search page, with its category names.
+
+    Ids are compared up to their first '.', because spreadsheets turn 221 into '221.0'. Each name
+    comes from the first row of the full taxonomy with that id, and is null if there is none.
+    """
     pages, taxonomies = read_tables(spark, data_dir, "search_pages", "search_taxonomy")
     labelled = label_requests(pages, choose_taxonomy(taxonomies))
     sub_category = F.col("sub_category_label").alias("sub_category")
@@ -90,13 +130,21 @@ def hierarchy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each brand's most recent file, preferring a run in progress."""
+    """The rows of each brand's most recent file, preferring a run in progress.
+
+    This is what a restart loads. Every brand has exactly one file in the result, with its rows as
+    they were saved.
+    """
     latest = snapshots.latest_file_rows(read_table(spark, data_dir, "search_snapshots"))
     return latest.select("row_id", *snapshots.FILE, "id", "name", "price_cents", "sold")
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot store after the weekly files, and then the single exports, are published."""
+    """The snapshot store after the weekly files, and then the single exports, are published.
+
+    A snapshot is a brand slug and a date. Publishing one again replaces it whole and leaves all
+    others alone. Rows of brands without a slug go to a quarantine.
+    """
     saved, brands = read_tables(spark, data_dir, "search_snapshots", "brands")
     store = snapshots.SnapshotStore(spark, scratch_folder(spark, "snapshot-store"))
     for kind in ("dated", "full"):
@@ -106,24 +154,41 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_category_combos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category paths saved for each brand, flagging those that no taxonomy knows."""
+    """The category paths saved for each brand, flagging those that no taxonomy knows.
+
+    One row for each brand and combination of the four level names, nulls included. An unknown path
+    usually means a renamed category, which makes a restart begin from the top.
+    """
     saved, taxonomies = read_tables(spark, data_dir, "search_snapshots", "search_taxonomy")
     return snapshots.category_combinations(saved, taxonomies)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed between each brand's consecutive dated snapshots."""
+    """What changed between each brand's consecutive dated snapshots.
+
+    One row for each listing that was 'added', 'removed', 'sold' or 'repriced' since the brand's
+    previous date, with its price on both sides. Unchanged listings and a brand's first snapshot
+    give no rows.
+    """
     return snapshots.changes(read_table(spark, data_dir, "search_snapshots"))
 
 
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest unsold women's clothes and bags, with facets, price statistics and total."""
+    """The newest unsold women's clothes and bags, with facets, price statistics and total.
+
+    The whole answer is one table: `section` 'item' holds the first page, while 'facet', 'stat' and
+    'total' describe all matches. `browse.search` takes any filters, facets, order, page and fields.
+    """
     saved = read_table(spark, data_dir, "search_snapshots")
     return browse.search(saved, WOMENS_CLOTHES_AND_BAGS).as_sections()
 
 
 def hierarchy_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current listings that fall under each taxonomy row."""
+    """The current listings that fall under each taxonomy row.
+
+    A row constrains only the levels that it names, so a listing usually falls under several. One
+    row for each taxonomy row and listing.
+    """
     filters = read_table(spark, data_dir, "search_taxonomy").select("ord", "taxonomy", *LEVELS)
     listings = _current(spark, data_dir, "brand_id", "price_cents", *LEVELS)
     passed = apply_filter_table(listings, filters, LEVELS)
@@ -131,13 +196,21 @@ def hierarchy_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's current listings for every value of every facet field."""
+    """Each brand's current listings for every value of every facet field.
+
+    One row for each brand, field and non-null value, written as text. These are the counts that a
+    search page shows beside its filters.
+    """
     listings = _current(spark, data_dir, "brand_id", *browse.FACET_FIELDS)
     return value_counts(listings, browse.FACET_FIELDS, ["brand_id"])
 
 
 def facet_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price statistics of each brand's current listings, in cents."""
+    """The price statistics of each brand's current listings, in cents.
+
+    One row for each brand, sold listings included. Listings without a price count only in
+    `listing_count`.
+    """
     listings = _current(spark, data_dir, "brand_id", "price_cents")
     names = {name: f"{name}_cents" for name in ("min", "max", "sum", "avg")}
     stats = numeric_stats(listings, "price_cents", ["brand_id"])
@@ -145,14 +218,22 @@ def facet_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's current listings in every price range."""
+    """Each brand's current listings in every price range.
+
+    Six rows for each brand, empty ranges included. A range holds its start but not its end, and the
+    last one is open.
+    """
     listings = _current(spark, data_dir, "brand_id", "price_cents")
     ranges = range_counts(listings, "price_cents", browse.PRICE_RANGE_STARTS, ["brand_id"])
     return ranges.withColumnsRenamed({"start": "from_cents", "end": "to_cents"})
 
 
 def recency_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All current listings, written newest first and cut into numbered pages."""
+    """All current listings, written newest first and cut into numbered pages.
+
+    `sort_rank` runs from 1 across all brands and pages of 60 are numbered from 0. Listings without
+    a creation time come last.
+    """
     listings = snapshots.current_listings(read_table(spark, data_dir, "search_snapshots"))
     path = f"{scratch_folder(spark, 'recency-export')}/listings"
     exported = write_and_read(browse.sort_into_pages(listings), path)

@@ -10,6 +10,7 @@ from friperie.functions.text import or_empty
 from friperie.functions.urls import absolute_link, brand_slug
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_first, keep_latest
+from friperie.operators.versions import compare_versions
 from friperie.search.taxonomy import LEVELS
 from friperie.sources.scratch import run_together, stage
 from friperie.sources.stored import KeyedTable
@@ -50,53 +51,26 @@ def category_combinations(snapshots: DataFrame, taxonomies: DataFrame) -> DataFr
 
 
 def changes(snapshots: DataFrame) -> DataFrame:
-    """The listings added, removed, sold or repriced between a brand's consecutive dated files.
-
-    Every row is sent to two comparisons, as the present of its own date and as the past of the
-    next, so one aggregation finds all changes without joining the listings to themselves.
-    """
+    """The listings added, removed, sold or repriced between a brand's consecutive dated files."""
     dated = snapshots.where((F.col("file_kind") == "dated") & F.col("id").isNotNull())
-    by_date = Window.partitionBy("brand_id").orderBy("snapshot_date")
-    calendar = (
-        dated.select("brand_id", "snapshot_date")
-        .distinct()
-        .withColumn("earlier", F.lag("snapshot_date").over(by_date))
-        .withColumn("later", F.lead("snapshot_date").over(by_date))
-    )
-
-    def comparison(start: str, end: str) -> Column:
-        return F.struct(F.col(start).alias("previous_date"), F.col(end).alias("end_date"))
-
-    def state_on(day: str) -> Column:
-        row_id = F.when(F.col("snapshot_date") == F.col(day), F.col("row_id"))
-        return F.struct(
-            F.max(row_id).isNotNull().alias("listed"),
-            F.max_by("sold", row_id).eqNullSafe(True).alias("sold"),
-            F.max_by("price_cents", row_id).alias("cents"),
-        )
-
-    both = F.array(comparison("earlier", "snapshot_date"), comparison("snapshot_date", "later"))
-    compared = (
-        attach(dated, calendar, ["brand_id", "snapshot_date"], "inner")
-        .select("*", F.inline(both))
-        .dropna(subset=["previous_date", "end_date"])
-        .groupBy("brand_id", "end_date", "id", "previous_date")
-        .agg(state_on("previous_date").alias("old"), state_on("end_date").alias("new"))
-    )
+    earlier = F.lag("snapshot_date").over(Window.partitionBy("brand_id").orderBy("snapshot_date"))
+    steps = dated.select("brand_id", "snapshot_date").distinct().withColumn("previous", earlier)
+    offer = ["sold", "price_cents"]
+    compared = compare_versions(dated, steps, "snapshot_date", "id", F.col("row_id"), offer)
     change = (
         F.when(~F.col("old.listed"), "added")
         .when(~F.col("new.listed"), "removed")
-        .when(F.col("new.sold") & ~F.col("old.sold"), "sold")
-        .when(F.col("old.cents") != F.col("new.cents"), "repriced")
+        .when(F.col("new.sold") & ~F.col("old.sold").eqNullSafe(True), "sold")
+        .when(F.col("old.price_cents") != F.col("new.price_cents"), "repriced")
     )
     return compared.where(change.isNotNull()).select(
         "brand_id",
-        F.col("end_date").alias("snapshot_date"),
+        "snapshot_date",
         "id",
-        "previous_date",
+        F.col("previous").alias("previous_date"),
         change.alias("change"),
-        F.col("old.cents").alias("old_cents"),
-        F.col("new.cents").alias("new_cents"),
+        F.col("old.price_cents").alias("old_cents"),
+        F.col("new.price_cents").alias("new_cents"),
     )
 
 

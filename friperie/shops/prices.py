@@ -1,6 +1,6 @@
 """Price reports over shop articles and the shops' price list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friperie.conditions.scale import mean_by_condition
@@ -14,7 +14,7 @@ SUMMARY_KEY = ("run_id", "brand_id", "sub_category")
 
 
 def price_summary(articles: DataFrame) -> DataFrame:
-    """The lowest, highest and mean price and the number of articles of each export's sub-category."""
+    """The lowest, highest and mean price, and the articles, of each export's sub-categories."""
     return (
         articles.where(F.col("sub_category").isNotNull())
         .groupBy(*SUMMARY_KEY)
@@ -43,22 +43,39 @@ def in_euros(pairs: DataFrame) -> DataFrame:
 
 
 def condition_prices(articles: DataFrame, prices: DataFrame) -> DataFrame:
-    """The mean and count of each price for every brand, article type and condition.
+    """The mean and count of each price for every brand, article type and condition."""
+    keys = ["brand_id", "type"]
+    graded = articles.where(F.col("type") != "").withColumn("condition", F.lower("state"))
+    matched = _with_summed_prices(graded, prices, [*keys, "condition"])
+    return mean_by_condition(matched, keys, {name: _pair_totals(name) for name in PRICES})
 
-    The figures are those of all pairs of an article and a price record. Both sides are summed up
-    by article first, so an id that is repeated on both never produces its pairs.
+
+def collection_prices(articles: DataFrame, prices: DataFrame) -> DataFrame:
+    """The mean and count of each price for every collection of a brand."""
+    keys, figures = ["brand_id", "collection"], []
+    for name in PRICES:
+        cents, count = map(F.sum, _pair_totals(name))
+        figures += [mean_euros(cents, count).alias(f"{name}_mean"), count.alias(f"{name}_count")]
+    matched = _with_summed_prices(articles.where(F.col("collection") != ""), prices, keys)
+    return matched.groupBy(*keys).agg(*figures)
+
+
+def _with_summed_prices(articles: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
+    """Stand-ins for all pairs of an article and a price record, to be read by `_pair_totals`.
+
+    Both sides are summed up by article first, so an id that is repeated on both never produces
+    its pairs.
     """
-    typed = articles.where(F.col("type") != "")
-    sightings = typed.groupBy("article_id", "brand_id", "type", F.lower("state").alias("condition"))
+    sightings = articles.groupBy("article_id", *keys).agg(F.count("*").alias("repeats"))
     sums = [F.sum(name).alias(f"{name}_sum") for name in PRICES]
     counts = [F.count(name).alias(f"{name}_count") for name in PRICES]
     records = prices.groupBy(F.col("id").alias("article_id")).agg(*sums, *counts)
-    matched = attach(sightings.count(), records, ["article_id"], "inner")
-    repeats = F.col("count")
-    totals = {
-        name: (F.col(f"{name}_sum") * repeats, F.col(f"{name}_count") * repeats) for name in PRICES
-    }
-    return mean_by_condition(matched, ["brand_id", "type"], totals)
+    return attach(sightings, records, ["article_id"], "inner")
+
+
+def _pair_totals(price: str) -> tuple[Column, Column]:
+    """The sum of a price in cents, and the number of its values, over the pairs of one row."""
+    return F.col(f"{price}_sum") * F.col("repeats"), F.col(f"{price}_count") * F.col("repeats")
 
 
 def match_audit(articles: DataFrame, prices: DataFrame) -> DataFrame:

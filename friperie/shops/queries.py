@@ -3,20 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friperie.shops import articles, export, pages, prices
+from friperie.shops import articles, export, pages, prices, stock
 from friperie.shops.brands import resolve_brands
 from friperie.sources.scratch import scratch_folder
 from friperie.sources.tables import read_table, read_tables
 
 
 def brand_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand behind the name that each shop run was started with."""
+    """The brand behind the name that each shop run was started with.
+
+    Names match in any letter case. The `outcome` is 'ok', 'no_shop' or 'unknown'; a known brand
+    comes with its id, shop domain and the slug forms used in file names and links. `resolve_brands`
+    also has a strict mode that fails on an unknown name.
+    """
     landed, brands = read_tables(spark, data_dir, "shop_pages", "brands")
     return resolve_brands(landed.select(*pages.RUN).distinct(), brands)
 
 
 def shop_envelope_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape, the documents and the total of every response."""
+    """The shape, the documents and the total of every response.
+
+    The shop index answers with 'results', 'hits', a bare 'list' or one bare 'object'. One row for
+    each fetch; an error status or any other payload is 'failed'.
+    """
     return pages.with_envelope(read_table(spark, data_dir, "shop_pages")).select(
         "page_id",
         "shape",
@@ -27,37 +36,64 @@ def shop_envelope_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which shop runs are complete, partial or failed."""
+    """Which shop runs are complete, partial or failed.
+
+    A run is read from page 0 and is 'complete' once a page comes back short. If a page is absent or
+    bad before that, it is 'partial', or 'failed' when no product had been read. One row for each
+    run and typed brand name.
+    """
     parsed = pages.parse_pages(read_table(spark, data_dir, "shop_pages"))
     return pages.run_outcomes(pages.assemble_pages(parsed))
 
 
 def shop_product_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address of each product and those of its articles."""
+    """The address of each product and those of its articles.
+
+    One row for each product on each good page of a brand with a shop, also if it has no articles.
+    Articles without a path are left out of the list.
+    """
     return articles.product_addresses(*read_tables(spark, data_dir, "shop_pages", "brands"))
 
 
 def shop_article_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article table of every shop, exported with its price summary."""
+    """The article table of every shop, exported with its price summary.
+
+    A product lists its articles as choices. There is one row of 27 columns for each choice on the
+    pages that a run has read, after the columns that say where it came from. Missing text is '' and
+    a missing price is 0. Articles, price summary and problem runs are written as CSV.
+    """
     landed, brands = read_tables(spark, data_dir, "shop_pages", "brands")
     return export.export_articles(landed, brands, _prefix(spark)).rows
 
 
 def shop_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest, highest and mean article price of each export's sub-categories."""
+    """The lowest, highest and mean article price of each export's sub-categories.
+
+    One row for each run, brand and sub-category, also written as CSV in that order. The mean is
+    rounded to a cent, halves to even, and `product_count` counts articles.
+    """
     priced = _articles(spark, data_dir, "sub_category", "price_eur")
     return export.export_price_summary(priced, _prefix(spark)).rows
 
 
 def price_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean resale, original and offer prices by brand, article type and condition."""
+    """Mean resale, original and offer prices by brand, article type and condition.
+
+    This shows what each step of wear costs. Articles are paired with their price records, and every
+    brand and type gets four rows, best condition first, even where a cell is empty. Means are in
+    euros, rounded to a cent. The pairs and the summary are written as CSV.
+    """
     graded = _articles(spark, data_dir, "article_id", "type", "state")
     records = read_table(spark, data_dir, "article_prices")
     return export.export_condition_prices(graded, records, _prefix(spark)).rows
 
 
 def article_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of an article and one of its price records, in euros."""
+    """Every pair of an article and one of its price records, in euros.
+
+    Rows without a partner are dropped and repeats multiply. `state_x` is the article's condition in
+    lower case and `state_y` the grade in the price list.
+    """
     graded = _articles(spark, data_dir, "article_id", "type", "state")
     pairs = prices.join_prices(graded, read_table(spark, data_dir, "article_prices"))
     article = ["run_id", "brand_id", "article_id", "type"]
@@ -65,17 +101,45 @@ def article_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the exported articles and the price list agree, id by id."""
+    """How the exported articles and the price list agree, id by id.
+
+    It explains what the price reports leave out or count twice. The `outcome` is 'matched',
+    'no_price', 'no_article', 'conflict' for records that disagree, or 'repeated'.
+    """
     records = read_table(spark, data_dir, "article_prices")
     return prices.match_audit(_articles(spark, data_dir, "article_id"), records)
 
 
 def value_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of their new price articles keep, and the shop's margin, by brand and type."""
+    """How much of their new price articles keep, and the shop's margin, by brand and type.
+
+    Each article counts as last seen, with each of its distinct price records. `retention` is resale
+    over original price, and `margin` the part of the resale price that is not paid to the former
+    owner; both are ratios of sums.
+    """
     landed, brands, records = read_tables(spark, data_dir, "shop_pages", "brands", "article_prices")
     return prices.retention(articles.current_articles(landed, brands, ["type"]), records)
 
 
+def price_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean resale, original and offer prices of each brand's collections.
+
+    It shows which seasons hold their value. One row for each brand and named collection, over all
+    pairs of an article and a price record; means are in euros, rounded to a cent.
+    """
+    filed = _articles(spark, data_dir, "article_id", "collection")
+    return prices.collection_prices(filed, read_table(spark, data_dir, "article_prices"))
+
+
+def shop_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that came, went or changed price between a shop's complete runs.
+
+    Shops do not report sales, so an article that is 'gone' is the nearest sign of one. One row for
+    each brand, run and changed article; runs that broke off are skipped.
+    """
+    return stock.stock_changes(*read_tables(spark, data_dir, "shop_pages", "brands"))
+
+
 def _articles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return articles.extract_articles(*read_tables(spark, data_dir, "shop_pages", "brands"), columns)
 

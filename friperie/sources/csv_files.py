@@ -1,6 +1,7 @@
 """CSV exports and checkpoints that survive a write and a read without changing a value."""
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from friperie.operators.reshape import quoted, union_by_name
+from friperie.sources.files import glob_escape
+from friperie.sources.loose_files import source_columns
+
+MAX_HEADER_VARIANTS = 1_000
 
 _DIALECT = {
     "header": True,
@@ -16,7 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-MAX_HEADER_VARIANTS = 64
+_SOURCE_SCHEMA = "source_file string, saved_at timestamp_ntz"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
@@ -29,7 +34,10 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n"
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType | str,
+    with_source: bool = False,
 ) -> DataFrame:
     """Read CSV files by column name with a declared schema.
 
@@ -37,43 +45,51 @@ def read_csv(
     they were loaded and saved, so the files of one folder may differ. Each file is read by its own
     header: undeclared columns are dropped, and declared ones that it lacks are null. Empty text
     reads as null, and a value that does not fit its type fails the read instead of vanishing.
+
+    A file is read by one task and in order. `with_source` adds its `source_columns` to each row.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    groups = _files_by_header(spark, path)
-    if not groups:
-        return spark.createDataFrame([], declared)
-    return union_by_name(
-        *(_read_alike(spark, paths, header, declared, line_end) for header, paths in groups.items())
-    )
+    groups = _files_by_header(spark, paths) if paths else {}
+    parts = [_read_alike(spark, alike, header, declared) for header, alike in groups.items()]
+    if not parts:
+        with_files = StructType([*declared, *StructType.fromDDL(_SOURCE_SCHEMA)])
+        parts = [spark.createDataFrame([], with_files)]
+    rows = union_by_name(*parts)
+    return rows if with_source else rows.select(*map(quoted, declared.names))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Group the files by their first line. Names are listed only if the headers differ."""
-    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("at"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    variants = headers.select("header").distinct().take(MAX_HEADER_VARIANTS + 1)
+def _files_by_header(spark: SparkSession, paths: str | list[str]) -> dict[str, str | list[str]]:
+    """Group the files by their first line. Their names are listed only if the headers differ."""
+    lines = spark.read.text(paths, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select("_metadata", "value", F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("_metadata").agg(F.min_by(F.xxhash64("value"), "at").alias("header"))
+    headers = headers.select("header", *source_columns()).drop("saved_at")
+    variants = headers.groupBy("header").agg(F.min("source_file")).take(MAX_HEADER_VARIANTS + 1)
     if len(variants) > MAX_HEADER_VARIANTS:
-        raise ValueError(f"the files in {path} do not look like one table with a header")
-    if len(variants) == 1:
-        return {variants[0].header: [path]}
-    groups = {}
-    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    for header, file_path in headers.select("header", decoded).toLocalIterator():
-        groups.setdefault(header, []).append(file_path)
+        raise ValueError(f"over {MAX_HEADER_VARIANTS} different headers; read fewer files at once")
+    texts = {
+        header: spark.read.text(glob_escape(example), lineSep="\n").first().value
+        for header, example in variants
+    }
+    if len(texts) <= 1:
+        return dict.fromkeys(texts.values(), paths)
+    groups = defaultdict(list)
+    for header, path in headers.toLocalIterator():
+        groups[texts[header]].append(glob_escape(path))
     return groups
 
 
 def _read_alike(
-    spark: SparkSession, paths: list[str], header: str, declared: StructType, line_end: str
+    spark: SparkSession, paths: str | list[str], header: str, declared: StructType
 ) -> DataFrame:
     names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
     fields = [
         declared[name] if name in declared.names else StructField(f"_unnamed_{at}", StringType())
         for at, name in enumerate(names)
     ]
+    line_end = "\r\n" if header.endswith("\r") else "\n"
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, mode="FAILFAST")
     rows = reader.schema(StructType(fields)).csv(paths)
     absent = [field for field in declared if field.name not in rows.columns]
     rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    return rows.select(*map(quoted, declared.names))
+    return rows.select(*map(quoted, declared.names), *source_columns())

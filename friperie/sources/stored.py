@@ -94,9 +94,10 @@ class AppendTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.cluster_by:
             return rows
-        layout = [*self.partition_by, *self.cluster_by]
-        # Unlike a repartition, a rebalance splits a hot value over as many tasks as it needs.
-        return rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
+        # Unlike a repartition, a rebalance splits a hot value over as many tasks as it needs. With
+        # folders it goes by those alone, or every task would write a small file into each of them.
+        balanced = rows.hint("rebalance", *(self.partition_by or self.cluster_by))
+        return balanced.sortWithinPartitions(*self.partition_by, *self.cluster_by)
 
     def _schema(self, writes: Sequence[Write]) -> StructType:
         text = files.read_text(self.spark, f"{writes[-1].folder}/_schema.json")

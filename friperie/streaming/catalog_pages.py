@@ -69,7 +69,7 @@ def _newest_tops(rows: DataFrame) -> DataFrame:
 
 
 class PriceDropAlerts(StreamJob):
-    """Record each item of an incoming page that shows a known listing well below its saved price."""
+    """Record each incoming item that shows a known listing well below its saved price."""
 
     def start(self, pages: DataFrame, saved: DataFrame, min_percent: int = 10) -> StreamingQuery:
         """Compare a stream of pages with the `saved` sightings as they are at the start."""

@@ -7,13 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from friperie.functions.file_names import folder_of
 from friperie.functions.numbers import floor_div
 from friperie.functions.times import to_epoch
-from friperie.logs.responses import named_logs
+from friperie.logs.responses import FIRST_ERROR_STATUS, RATE_LIMITED_STATUS, named_logs
 from friperie.sources.stored import KeyedTable
 from friperie.streaming.job import StreamJob
 
 MAX_GAP_SECONDS = 300
-_FIRST_ERROR_STATUS = 400
-_RATE_LIMITED_STATUS = 429
 
 
 class ErrorEpisodes(StreamJob):
@@ -35,12 +33,12 @@ class ErrorEpisodes(StreamJob):
 def single_errors(log_files: DataFrame) -> DataFrame:
     """Each error log as an episode of its own."""
     logs = named_logs(log_files.select("file_path"))
-    errors = logs.where(F.col("status") >= _FIRST_ERROR_STATUS).select(
+    errors = logs.where(F.col("status") >= FIRST_ERROR_STATUS).select(
         folder_of("file_path").alias("folder"),
         F.col("logged_at").alias("started_at"),
         F.col("logged_at").alias("ended_at"),
         F.lit(1).cast("bigint").alias("log_count"),
-        (F.col("status") == _RATE_LIMITED_STATUS).cast("bigint").alias("rate_limited_count"),
+        (F.col("status") == RATE_LIMITED_STATUS).cast("bigint").alias("rate_limited_count"),
     )
     return errors.where(F.col("folder").isNotNull())
 

@@ -12,7 +12,12 @@ from friperie.streaming.sightings import DailyPrices, DailySightings
 
 
 def stream_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue listings after all landed pages have streamed in."""
+    """The current catalogue listings after all landed pages have streamed in.
+
+    One row for each brand, category and listing, from its latest fetch, with when it was first seen
+    and on how many pages. Each batch also advances the feeds' last-seen ids and quarantines what it
+    cannot use.
+    """
     job = CatalogIngest(spark, scratch_folder(spark, "stream-ingest"))
     pages = stream_table(spark, data_dir, "catalog_pages")
     job.start(pages, read_table(spark, data_dir, "catalog_taxonomy")).awaitTermination()
@@ -22,7 +27,11 @@ def stream_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each incoming item at least ten percent below its listing's saved price."""
+    """An alert for each incoming item at least ten percent below its listing's saved price.
+
+    Both prices must be in euros and are compared in cents. One row for each page and item, appended
+    exactly once.
+    """
     job = PriceDropAlerts(spark, scratch_folder(spark, "stream-price-drops"))
     pages = stream_table(spark, data_dir, "catalog_pages")
     job.start(pages, read_table(spark, data_dir, "catalog_listings")).awaitTermination()
@@ -30,28 +39,44 @@ def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_listing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sighting for each listing and day."""
+    """One sighting for each listing and day.
+
+    The first row to arrive of a brand, listing and day is appended, and later ones are suppressed.
+    This run remembers every key; `DailySightings.start` also takes a lateness limit.
+    """
     job = DailySightings(spark, scratch_folder(spark, "stream-sightings"))
     job.start(stream_table(spark, data_dir, "catalog_listings")).awaitTermination()
     return job.read()
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily price summary of every catalogue category."""
+    """The daily price summary of every catalogue category.
+
+    Count, lowest, highest and mean of all rows priced in euros, by the day on which they were
+    collected. A late row corrects its day in the stored summary.
+    """
     job = DailyPrices(spark, scratch_folder(spark, "stream-daily-prices"))
     job.start(stream_table(spark, data_dir, "catalog_listings")).awaitTermination()
     return job.summary.read()
 
 
 def stream_sold_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each search listing was first seen sold, with its last asking price."""
+    """When each search listing was first seen sold, with its last asking price.
+
+    One row for each sold listing. `last_open_date` and `last_open_cents` come from its last unsold
+    sighting on an earlier day, and are null if it was never seen on offer.
+    """
     job = SoldListings(spark, scratch_folder(spark, "stream-sales"))
     job.start(stream_table(spark, data_dir, "search_snapshots")).awaitTermination()
     return job.sales.read()
 
 
 def stream_condition_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current search listing with its condition, after both inputs have streamed in."""
+    """Each current search listing with its condition, after both inputs have streamed in.
+
+    A listing is stored at once, without a condition if its page has not come. The page fills it in
+    whenever it arrives, and a newer page corrects it.
+    """
     job = ConditionEnrichment(spark, scratch_folder(spark, "stream-conditions"))
     snapshots = stream_table(spark, data_dir, "search_snapshots")
     job.start(snapshots, stream_table(spark, data_dir, "detail_pages")).awaitTermination()
@@ -59,7 +84,11 @@ def stream_condition_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_error_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collector's episodes of error responses."""
+    """Each collector's episodes of error responses.
+
+    Logs of one folder with a status from 400 up belong to the same episode while they lie at most
+    five minutes apart. Data collected during an episode is likely to have gaps.
+    """
     job = ErrorEpisodes(spark, scratch_folder(spark, "stream-episodes"))
     job.start(stream_table(spark, data_dir, "response_logs")).awaitTermination()
     return job.episodes.read()

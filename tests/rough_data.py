@@ -51,7 +51,8 @@ PATHS = [
     (None, 2, "Vêtements", None, "Robes", "300", None, 1501),
 ]
 LEVEL_COLUMNS = (
-    "universe universe_id parent_cat parent_cat_id category category_id sub_category sub_category_id"
+    "universe universe_id parent_cat parent_cat_id "
+    "category category_id sub_category sub_category_id"
 ).split()
 
 
@@ -88,14 +89,17 @@ class RoughData(random.Random):
 
     def brands(self):
         return [
-            dict(brand_id=1, brand_name="été & co", catalog_link="/ete-co/", shop_domain="a.example"),
+            dict(
+                brand_id=1, brand_name="été & co", catalog_link="/ete-co/", shop_domain="a.example"
+            ),
             dict(brand_id=2, brand_name="deux", catalog_link="/ete-/co", shop_domain="b.example"),
             dict(brand_id=3, brand_name="trois", catalog_link="//"),
             dict(brand_id=9, brand_name="neuf"),
         ]
 
     def catalog_taxonomy(self):
-        rows = [(30, None), (10, "Sac seau"), (None, "Divers"), (20, "Robe"), (30, "Jupe"), (50, "")]
+        rows = [(30, None), (10, "Sac seau"), (None, "Divers"), (20, "Robe")]
+        rows += [(30, "Jupe"), (50, "")]
         return [dict(category_id=category, category_name=name) for category, name in rows]
 
     def catalog_item(self) -> dict:
@@ -116,7 +120,8 @@ class RoughData(random.Random):
         arguments = [None, None, " ALL ", "all", "10, 20.7,x,,10", "+30.,-.5,1e1,40," + "9" * 20]
         pages = []
         for run_id, argument in enumerate(arguments * 2):
-            for brand_id, category_id in {(self.randint(1, 4), self.pick(10, 20, 30, 40)) for _ in "abcde"}:
+            feeds = {(self.randint(1, 4), self.pick(10, 20, 30, 40)) for _ in range(5)}
+            for brand_id, category_id in feeds:
                 for page_no in self.page_numbers(1):
                     items = [self.catalog_item() for _ in range(self.pick(0, 1, 2, 2, 3, 3, 4))]
                     page = dict(run_id=run_id, brand_id=brand_id, category_id=category_id)
@@ -190,13 +195,16 @@ class RoughData(random.Random):
                     pages.append(request | landed | {"payload": self.payload(self.with_gaps(body))})
         return self.shuffled(pages)
 
+    def file_kind(self) -> str:
+        return "progress" if self.random() < 0.005 else self.pick("dated", "dated", "full")
+
     def search_snapshots(self):
         names = [path[::2] for path in PATHS] + [(None,) * 4, ("Femme", "Sacs", "Retirés", "")]
         return [
             dict(
                 zip(LEVEL_COLUMNS[::2], self.choice(names)),
                 brand_id=self.pick(1, 1, 1, 1, 2, 3, 4),
-                file_kind="progress" if self.random() < 0.005 else self.pick("dated", "dated", "full"),
+                file_kind=self.file_kind(),
                 snapshot_date=date(2025, 3, self.pick(1, 8, 9, 22, 29)),
                 id=self.some_id(self.pick(20, 400)),
                 name=self.choice(TITLES),
@@ -232,7 +240,7 @@ class RoughData(random.Random):
         pages = [
             dict(url=f"{SEARCH_HOST}/{number}.html", fetched_at=time, html=html)
             for number, time in fetches
-            for html in [self.pick(None, "", self.detail_page(), self.detail_page(), self.detail_page())]
+            for html in [self.pick(None, "", *(self.detail_page() for _ in range(3)))]
         ]
         return pages + pages[:10]
 
@@ -245,12 +253,14 @@ class RoughData(random.Random):
                 "price": self.pick(0, 1, 2, 1_005, 2_675),
                 "state": self.choice(STATES),
                 "type": self.pick("", "Robe", "robe"),
-                "sub_category": self.pick("", "robe longue", "sac"),
+                "sub_category": self.pick("", "robe longue", "sac", "sac seau", "ROBE"),
+                "collection": self.pick("", "Saison 1", "saison 1"),
                 "photos": self.pick([], ["/a.jpg", "/b.jpg"], [None]),
             }
 
         choices = [self.with_gaps(choice()) for _ in range(self.randrange(4))]
-        return self.with_gaps({"id": self.some_id(9), "title": "Robe", "slug": "robe", "choices": choices})
+        product = {"id": self.some_id(9), "title": "Robe", "slug": "robe", "choices": choices}
+        return self.with_gaps(product)
 
     def shop_pages(self):
         pages = []
@@ -280,12 +290,18 @@ class RoughData(random.Random):
         return records + records[:8]
 
     def log_text(self) -> str:
-        agent = self.pick("", "x (Linux; Android)", "X (iPad; Mac OS X)", "Macintosh", "LINUX", "bot")
-        headers = self.pick("{}", f"{{'User-Agent': '{agent}'}}", f"{{'a': 'b', 'user-agent': '{agent}'}}")
-        hosts = ["a.example:80", " http://B.example:1\r", "# c:1", "u@d:1", "e:1:2", "", "x://y://z"]
+        mobile = ["x (Linux; Android)", "X (iPad; Mac OS X)"]
+        agent = self.pick("", *mobile, "Macintosh", "LINUX", "bot")
+        headers = self.pick({}, {"User-Agent": agent}, {"a": "b", "user-agent": agent})
+        hosts = ["a.example:80", " http://B.example:1\r", "# c:1", "u@d:1"]
+        hosts += ["e:1:2", "", "x://y://z"]
         listed = self.sample(hosts, 4) + [f"n{self.randrange(900)}:80" for _ in range(40)]
         body = self.pick("", "STATUS: 1\n\nURL: x", "é👗" * 2_500, *["\n".join(listed)] * 3)
-        head = f"URL: /a\nMETHOD: GET\nREQ_HEADERS: {headers}\nRESP_HEADERS: {{}}\nSTATUS: 200"
+        feed = f"catalog_ids={self.pick(10, 20, '')}&brand_ids={self.pick(1, 2, 7, '1,2')}"
+        url = self.pick("/a", *(f"/a?per_page=96&page={page}&{feed}" for page in (1, 2, 3)))
+        answer = self.pick({}, *({"Retry-After": wait} for wait in ("100", "900", "demain")))
+        request = f"URL: {url}\nMETHOD: GET\nREQ_HEADERS: {headers}"
+        head = f"{request}\nRESP_HEADERS: {answer}\nSTATUS: 200"
         text = f"{self.pick('', 'note')}\n{head}\n\n{body}"
         return text[: self.randrange(120)] if self.random() < 0.25 else text
 
@@ -293,6 +309,8 @@ class RoughData(random.Random):
         def path() -> str:
             folder, prefix = self.pick("", "a/", "a/b_1/"), self.pick("", "api_x_500", "host_list")
             status, second = self.pick(200, 399, 400, 429, 42), self.randrange(150) * 100
-            return f"{folder}{prefix}_{status}_{1_743_296_000 + second}.{self.pick(*['log'] * 9, 'txt')}"
+            extension = self.pick(*["log"] * 9, "txt")
+            return f"{folder}{prefix}_{status}_{1_743_296_000 + second}.{extension}"
 
-        return [dict(file_path=name, log_text=self.log_text()) for name in sorted({path() for _ in range(300)})]
+        paths = sorted({path() for _ in range(300)})
+        return [dict(file_path=name, log_text=self.log_text()) for name in paths]

@@ -18,7 +18,8 @@ def results(request, spark):
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (name, folder): pool.submit(run, name, request.getfixturevalue(folder))

@@ -85,7 +85,8 @@ def test_market_size_is_within_three_percent(spark, tables):
         groups["month", None, month].append(row)
         groups["total", None, None].append(row)
     found = values(queries.approx_market_size(spark, tables))
-    assert Counter(row[:4] for row in found) == {(*key, len(rows)): 1 for key, rows in groups.items()}
+    sizes = [(*key, len(rows)) for key, rows in groups.items()]
+    assert Counter(row[:4] for row in found) == Counter(sizes)
     for row in found:
         for estimate, name in zip(row[4:], ["id", "user_id"]):
             distinct = len({sighting[name] for sighting in groups[row[:3]]} - {None})
@@ -108,7 +109,8 @@ def test_quantiles_are_prices_near_their_place(spark, tables):
 
 
 def assert_frequent_words(found: list[tuple], listings: list[dict]) -> None:
-    counts = Counter((row["category_id"], word) for row in listings for word in {*words(row["title"])})
+    used = [(row["category_id"], word) for row in listings for word in {*words(row["title"])}]
+    counts = Counter(used)
     totals = Counter(category for category, _ in counts.elements())
     frequent = {key for key, count in counts.items() if count * 50 >= totals[key[0]]}
     assert frequent <= {row[:2] for row in found}
@@ -125,7 +127,8 @@ def test_frequent_words(spark, tables):
 
 def test_frequent_words_among_more_words_than_a_sketch_holds(spark):
     key = F.col("id")
-    title = F.format_string("rare%d commun%d moyen%d autre%d seul%d", key, key % 10, key % 14, key, key)
+    pattern = "rare%d commun%d moyen%d autre%d seul%d"
+    title = F.format_string(pattern, key, key % 10, key % 14, key, key)
     columns = {"row_id": key, "collected_at": key, "category_id": F.lit(1), "title": title}
     listings = spark.range(20_000).withColumns(columns)
     found = values(supply.frequent_title_words(listings))

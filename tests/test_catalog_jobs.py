@@ -48,13 +48,15 @@ def collection_with_state(spark, output) -> CatalogCollection:
 
 def test_delta_runs_stop_at_the_last_seen_listing_and_skip_settled_scans(spark, output, taxonomy):
     collection = collection_with_state(spark, output)
-    listings = collection.collect_pages(table(spark, "catalog_pages", FIRST_RUN), taxonomy, EVERYTHING)
+    first_run = table(spark, "catalog_pages", FIRST_RUN)
+    listings = collection.collect_pages(first_run, taxonomy, EVERYTHING)
     assert values(listings, "id") == [3, 4, 5, 6]
     assert {*ITEM_COLUMNS, "category_id", "category_name"} <= set(listings.columns)
     assert values(collection.state.read(), "last_seen_item_id") == [6]
 
     both_runs = table(spark, "catalog_pages", FIRST_RUN + SECOND_RUN)
-    assert values(collection.collect_pages(both_runs, taxonomy, EVERYTHING), "id") == [3, 4, 5, 6, 6, 8]
+    listings = collection.collect_pages(both_runs, taxonomy, EVERYTHING)
+    assert values(listings, "id") == [3, 4, 5, 6, 6, 8]
     assert values(collection.state.read(), "last_seen_item_id") == [8]
     set_aside = [("corrupt", "<html>"), ("unknown_category", items_payload(7))]
     assert values(collection.quarantine.read(), "reason", "payload") == set_aside
@@ -72,7 +74,8 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, output, taxonomy, stopp
 
     restarted = collection_with_state(spark, output)
     both_runs = table(spark, "catalog_pages", FIRST_RUN + SECOND_RUN)
-    assert values(restarted.collect_pages(both_runs, taxonomy, EVERYTHING), "id") == [3, 4, 5, 6, 6, 8]
+    listings = restarted.collect_pages(both_runs, taxonomy, EVERYTHING)
+    assert values(listings, "id") == [3, 4, 5, 6, 6, 8]
     assert values(restarted.state.read(), "last_seen_item_id") == [8]
 
 
@@ -127,7 +130,8 @@ def test_a_walk_can_start_at_a_given_category(spark, output, taxonomy):
 def test_merging_is_repeatable_and_pages_beat_saved_rows(spark, output, taxonomy):
     landed = [{"payload": items_payload(1, None, title="new")}, *FIRST_RUN[3:]]
     pages = table(spark, "catalog_pages", landed)
-    saved = table(spark, "catalog_listings", [{"id": key, "title": "saved"} for key in (1, 2, None)])
+    saved_rows = [{"id": key, "title": "saved"} for key in (1, 2, None)]
+    saved = table(spark, "catalog_listings", saved_rows)
     ingest = ListingIngest(spark, output)
     ingest.merge(pages, taxonomy)
     assert values(ingest.merge(pages, taxonomy, saved), "id", "title") == [(1, "new"), (2, "saved")]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from friperie.cli import main
+from friperie.reports import available_queries
 from tests.support import csv_rows
 
 COMMANDS = [
@@ -22,7 +23,6 @@ COMMANDS = [
     "enrich-conditions",
     "export-shops",
     "export-shop-prices",
-    "train category",
     "stream errors",
     "report facet_counts --csv",
 ]
@@ -48,3 +48,18 @@ def test_search_command_filters_on_typed_columns(spark, data_root, output):
 def test_a_targeted_run_without_categories_is_refused(spark, data_root, output):
     with pytest.raises(SystemExit):
         run(spark, data_root, "collect-catalog --brands 101", output)
+
+
+def test_a_trained_model_scores_in_a_later_command(spark, data_root, output):
+    run(spark, data_root, "train category", f"{output}/model")
+    run(spark, data_root, f"score category --model-dir {output}/model", f"{output}/scores")
+    assert any(Path(output, "model", "predictions").glob("part-*"))
+    assert any(Path(output, "scores").glob("part-*"))
+
+
+def test_every_query_is_described(capsys):
+    main(["describe"])
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(available_queries())
+    main(["describe", "price_by_condition"])
+    assert "four rows" in capsys.readouterr().out

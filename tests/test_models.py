@@ -36,9 +36,11 @@ def test_price_model(spark, data_dir, output):
     again = asking_price.learn_prices(changed, f"{output}-again")
     expected = pytest.approx(dict(values(predictions, "id", "predicted_price")))
     assert dict(values(again, "id", "predicted_price")) == expected
+    assert dict(values(asking_price.score_prices(sightings, output))) == expected
 
     unseen = asking_price.with_terms(table(spark, "catalog_listings", [{"brand_id": -1}]))
-    (price,) = values(asking_price.PriceModel.load(spark, output).predict(unseen), "predicted_price")
+    model = asking_price.PriceModel.load(spark, output)
+    (price,) = values(model.predict(unseen), "predicted_price")
     assert 0 < price < math.inf
 
 
@@ -57,16 +59,19 @@ def test_sale_model(spark, data_dir, output):
     again = sale_likelihood.learn_sales(snapshots.unionByName(later_sales), f"{output}-again")
     expected = pytest.approx(dict(values(predictions, "id", "sale_probability")))
     assert dict(values(again, "id", "sale_probability")) == expected
+    assert dict(values(sale_likelihood.score_sales(snapshots, output))) == expected
 
     unseen = table(spark, "search_snapshots", [{"category": "Inconnue", "likes": -3}])
-    (probability,) = values(sale_likelihood.SaleModel.load(output).predict(unseen), "sale_probability")
+    model = sale_likelihood.SaleModel.load(output)
+    (probability,) = values(model.predict(unseen), "sale_probability")
     assert 0 <= probability <= 1
 
 
 def test_category_model(spark, data_dir, output):
     sightings, snapshots = read_tables(spark, data_dir, "catalog_listings", "search_snapshots")
     predictions = text_labels.learn_categories(sightings, snapshots, output)
-    score = accuracy(values(predictions.where("is_test"), "known_category_id", "predicted_category_id"))
+    held_out = predictions.where("is_test")
+    score = accuracy(values(held_out, "known_category_id", "predicted_category_id"))
     assert score >= 0.65
     assert Evaluation.load(spark, output).score == pytest.approx(score)
 
@@ -74,10 +79,13 @@ def test_category_model(spark, data_dir, output):
     again = text_labels.learn_categories(changed, snapshots, f"{output}-again")
     answer = ["market", "id", "predicted_category_id"]
     assert values(again, *answer) == values(predictions, *answer)
+    of_search = values(predictions.where("market = 'search'"), "id", "predicted_category_id")
+    assert values(text_labels.score_categories(snapshots, output)) == of_search
 
     titles = spark.createDataFrame([(None,), ("SAC SEAU",), ("sac seau",)], "title string")
     rows = titles.withColumn("terms", text_labels.title_terms("title"))
-    scored = dict(values(text_labels.TextClassifier.load(output).predict(rows), "title", "predicted"))
+    classifier = text_labels.TextClassifier.load(output)
+    scored = dict(values(classifier.predict(rows), "title", "predicted"))
     assert scored["SAC SEAU"] == scored["sac seau"]
     assert scored[None] is not None
 
@@ -92,6 +100,8 @@ def test_condition_model(spark, data_dir, output):
     assert accuracy(pairs) >= baseline + 0.2
     assert Evaluation.load(spark, output).baseline == pytest.approx(baseline)
     assert set(values(predictions, "predicted_condition")) <= set(seen)
+    scored = text_labels.score_conditions(snapshots, output)
+    assert values(scored) == values(predictions, "id", "predicted_condition")
 
 
 def test_models_learn_from_a_single_bare_row(spark, output):
@@ -110,3 +120,11 @@ def test_no_label_is_predicted_without_training_rows(spark, output):
     snapshots = table(spark, "search_snapshots", [{"id": 1}])
     predictions = text_labels.learn_conditions(snapshots, table(spark, "detail_pages", []), output)
     assert values(predictions) == [(1, False, None, None)]
+
+
+def test_without_training_rows_predictions_are_uninformed(spark, output, caplog):
+    sightings = table(spark, "catalog_listings", [{"id": 1}])
+    snapshots = table(spark, "search_snapshots", [{"id": 5, "sold": False}])
+    assert values(asking_price.learn_prices(sightings, output)) == [(1, False, None, 1.0)]
+    assert values(sale_likelihood.learn_sales(snapshots, output)) == [(5, True, False, 0.5)]
+    assert caplog.text.count("no model is saved") == 2

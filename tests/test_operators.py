@@ -18,7 +18,7 @@ from friperie.operators.joins import attach, expand_over, join_with_suffixes
 from friperie.operators.latest import keep_first, keep_latest
 from friperie.operators.medians import exact_median
 from friperie.operators.paging import mark_read_pages
-from friperie.operators.sequences import validity_periods, with_previous
+from friperie.operators.sequences import validity_periods, with_next, with_previous
 from friperie.operators.similarity import find_similar
 from tests.support import settings, values
 
@@ -115,7 +115,9 @@ def test_scans_stop_at_gaps_failures_and_final_pages(spark, max_pages):
     pages = spark.createDataFrame(landed, "scan string, page_no int, kind string")
     kind = F.col("kind")
     marked = mark_read_pages(pages, ["scan"], kind != "x", kind == "f", 1, max_pages)
-    expected = [(scan, no) for scan, no, kind in landed if kind != "x" and set(scan[: no - 1]) <= {"u"}]
+    expected = [
+        (scan, no) for scan, no, kind in landed if kind != "x" and set(scan[: no - 1]) <= {"u"}
+    ]
     assert values(marked.where("is_read"), "scan", "page_no") == sorted(expected)
 
 
@@ -131,15 +133,18 @@ def test_exact_median(spark, dice, max_distinct):
     assert {key: (count, median) for key, count, median in values(found)} == expected
 
 
-def test_previous_value_crosses_blocks_without_values(spark, dice):
+def test_previous_and_next_values_cross_blocks_without_values(spark, dice):
     rows = [(key, at, dice.choice([None, None, None, at])) for key in range(4) for at in range(40)]
-    expected = [
-        (key, at, max((v for k, a, v in rows if k == key and a < at and v is not None), default=None))
-        for key, at, _ in rows
-    ]
+    expected = []
+    for key, at, _ in rows:
+        filled = [value for own, _, value in rows if own == key and value is not None]
+        before = max((value for value in filled if value < at), default=None)
+        after = min((value for value in filled if value > at), default=None)
+        expected.append((key, at, before, after))
     frame = spark.createDataFrame(rows, "key int, at int, value int")
-    found = with_previous(frame, ["key"], "at", F.floor(F.col("at") / 3), "value", "previous")
-    assert values(found, "key", "at", "previous") == expected
+    along = ["key"], ["at"], F.floor(F.col("at") / 3), "value"
+    found = with_next(with_previous(frame, *along, "previous"), *along, "next")
+    assert values(found, "key", "at", "previous", "next") == expected
 
 
 @pytest.mark.parametrize("block_size, max_window_rows", [(1, 0), (4, 0), (1_000, 0), (4, 100)])
@@ -165,7 +170,8 @@ def test_components_of_long_chains_and_a_large_star(spark, dice):
     edges = [*zip(ascending, ascending[1:]), *zip(shuffled, shuffled[1:])]
     edges += [(node, star[-1]) for node in star]
     members = defaultdict(list)
-    for node, component in values(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    graph = spark.createDataFrame(edges, "a long, b long")
+    for node, component in values(connected_components(graph)):
         members[component].append(node)
     assert sorted(members.values()) == [ascending, sorted(shuffled), star]
 
@@ -208,4 +214,5 @@ def test_effects_equal_dense_least_squares(spark, dice, max_direct_levels):
 
     frame = spark.createDataFrame(cells, "a int, b int, c int, weight long, mean double")
     found = values(fit_effects(frame, "a", ["b", "c"], max_direct_levels), "a", "b", "c", "fitted")
-    assert {row[:3]: row[3] for row in found} == pytest.approx(dict(zip(levels, expected)), abs=1e-8)
+    fitted = {row[:3]: row[3] for row in found}
+    assert fitted == pytest.approx(dict(zip(levels, expected)), abs=1e-8)

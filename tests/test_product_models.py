@@ -51,8 +51,10 @@ def test_hidden_model_names_are_recovered_from_titles(spark, data_dir):
     names = ["catalog_listings", "search_snapshots", "shop_pages", "brands"]
     offers = titled_offers(*read_tables(spark, data_dir, *names))
     held_out = F.col("listing_id") % 3 == 0
-    assigned = assign_models(offers.withColumn("stated_name", F.when(~held_out, F.col("stated_name"))))
-    truth = offers.where(held_out).select("market", "listing_id", fold("stated_name").alias("truth"))
+    hidden = offers.withColumn("stated_name", F.when(~held_out, F.col("stated_name")))
+    assigned = assign_models(hidden)
+    stated_name = fold("stated_name").alias("truth")
+    truth = offers.where(held_out).select("market", "listing_id", stated_name)
     answers = assigned.join(truth.dropna(), ["market", "listing_id"])
     pairs = values(answers, "model_name", "truth")
     correct = sum(found == stated for found, stated in pairs)

@@ -114,7 +114,13 @@ def test_search_request_chooses_filters_order_page_and_fields(spark):
         for key in range(6)
     ]
     request = SearchRequest(
-        {"country": ["FR"], "color": []}, "ROBE", ["country"], "price_low_to_high", 1, 2, ["country"]
+        filters={"country": ["FR"], "color": []},
+        text="ROBE",
+        facets=["country"],
+        order="price_low_to_high",
+        page_no=1,
+        page_size=2,
+        fields=["country"],
     )
     result = search(table(spark, "search_snapshots", rows), request)
     assert values(result.items) == [(3, 3, "FR"), (4, 4, "FR")]

@@ -37,7 +37,8 @@ def test_export_writes_articles_summary_and_problems(pages, brands, output):
     articles = csv_rows(paths["all_products"])
     assert len(articles) == 5
     assert tuple(articles[0])[-27:] == ARTICLE_COLUMNS
-    means = [(row["sub_category"], row["avg_price_eur"]) for row in csv_rows(paths["price_summary"])]
+    summary = csv_rows(paths["price_summary"])
+    means = [(row["sub_category"], row["avg_price_eur"]) for row in summary]
     assert means == [("", "1.01"), ("robe", "1.0"), ("", "0.0")]
     problems = {row["run_id"]: row["problem"] for row in csv_rows(paths["problem_runs"])}
     assert problems == {"2": "failed", "3": "unknown", "4": "partial"}

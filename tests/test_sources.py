@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -12,9 +13,9 @@ from friperie.landing.archive import PayloadArchive, read_payload_files
 from friperie.landing.validation import validate_pages
 from friperie.logs.responses import parse_logs, read_log_files
 from friperie.sources.csv_files import read_csv, write_csv
-from friperie.sources.scratch import scratch_folder, shared_root
+from friperie.sources.scratch import scratch_folder, shared_root, staged
 from friperie.sources.stored import AppendTable, KeyedTable
-from tests.support import NOON, items_payload, table, values
+from tests.support import NOON, items_payload, settings, table, values
 
 
 def pairs(spark, *rows):
@@ -75,10 +76,25 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert all(folder.startswith(shared_root(spark)) for folder in folders)
 
 
+def test_a_staged_batch_is_removed_after_use(spark):
+    with staged(spark.range(3), "batch") as rows:
+        parts = [Path(urlparse(name).path) for name in rows.inputFiles()]
+        assert values(rows, "id") == [0, 1, 2]
+    assert parts and not any(part.exists() for part in parts)
+
+
+def test_a_partitioned_write_makes_one_file_for_each_small_folder(spark, output):
+    rows = spark.range(0, 1_000, 1, 8).withColumn("day", F.col("id") % 3)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        AppendTable(spark, output, partition_by=["day"], cluster_by=["id"]).append(rows)
+    assert len(list(Path(output).rglob("part-*"))) == 3
+
+
 def test_csv_round_trip_is_exact(spark, output):
     texts = [" a ", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#x", "\n", "null", None]
     time = datetime(2025, 3, 30, 2, 30, 0, 1)
-    rows = [(text, 2**63 - 1 - at, 0.1 + 0.2, time) for at, text in enumerate([*texts, "👗" * 50_000])]
+    texts.append("👗" * 50_000)
+    rows = [(text, 2**63 - 1 - at, 0.1 + 0.2, time) for at, text in enumerate(texts)]
     saved = spark.createDataFrame(rows, "title string, id long, price double, at timestamp_ntz")
     assert values(read_csv(spark, write_csv(saved, output), saved.schema)) == values(saved)
 
@@ -91,6 +107,12 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert values(loaded) == [(1, "a", None), (2, "a", None), (3, "c", None)]
 
 
+def test_a_spreadsheet_export_with_a_byte_order_mark_and_crlf_is_read(spark, tmp_path):
+    (tmp_path / "rows [1].csv").write_bytes('id,title\r\n1,"a\r\nb"\r\n2,é\r\n'.encode("utf-8-sig"))
+    loaded = read_csv(spark, str(tmp_path), "id long, title string")
+    assert values(loaded) == [(1, "a\r\nb"), (2, "é")]
+
+
 def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id\nseven\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
@@ -104,7 +126,8 @@ def test_archiving_twice_changes_nothing(spark, output):
     archive.add(pages)
     archive.add(pages)
     assert values(archive.read(), "payload") == ["", "é\r\n"]
-    assert values(archive.read(1, 10)) == [("1/10/20250303_120000_p1.json", 1, 10, 1, NOON, "é\r\n")]
+    path = "1/10/20250303_120000_p1.json"
+    assert values(archive.read(1, 10)) == [(path, 1, 10, 1, NOON, "é\r\n")]
 
 
 def test_loose_payload_files_are_scanned_with_their_request(spark, tmp_path):
@@ -127,7 +150,7 @@ def test_loose_log_files_are_parsed(spark, tmp_path):
 def test_unusable_payloads_are_quarantined_whole(spark, output):
     # A response cut off on purpose.
     cut_off = items_payload(*range(100))[:-1]
-    landed = [{"payload": payload} for payload in (items_payload(1), items_payload(), cut_off, "{}")]
+    landed = [{"payload": text} for text in (items_payload(1), items_payload(), cut_off, "{}")]
     validate_pages({"catalog": table(spark, "catalog_pages", landed)}, output)
     quarantine = spark.read.parquet(output).where(F.col("destination") == "quarantine")
     assert values(quarantine, "verdict", "payload") == [("corrupt", cut_off), ("no_items", "{}")]
