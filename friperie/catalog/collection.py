@@ -3,6 +3,7 @@
 A run first decides from item ids alone which pages count, and records that in a ledger. Listings,
 quarantine and state are then derived from the ledger entry under its label. A restart finishes the
 last entry before it looks at new scans, so a stop at any point neither loses nor repeats a row.
+A page that lands late continues its scan where an earlier run had to leave it.
 """
 
 import logging
@@ -13,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.catalog.items import FEED, MAX_PAGES, SCAN, flatten_items, with_items
-from friperie.catalog.state import newest_tops, state_table
+from friperie.catalog.state import of_latest_run, proposed_state, state_table
 from friperie.catalog.taxonomy import ALL, asks_for, invalid_tokens, label_categories
 from friperie.functions.ids import invalid_id_tokens, parse_id_list
 from friperie.functions.payloads import UNREADABLE_VERDICTS
 from friperie.operators.joins import attach
 from friperie.operators.paging import latest_fetches, mark_read_pages
 from friperie.operators.sequences import id_block, with_previous
-from friperie.sources.scratch import checkpoint, run_together
+from friperie.sources.scratch import checkpoint, run_together, stage
 from friperie.sources.stored import AppendTable, KeyedTable, new_label
 
 log = logging.getLogger(__name__)
@@ -64,18 +65,18 @@ class CatalogCollection:
         self.state = state_table(spark, f"{output}/state")
 
     def collect_pages(self, pages: DataFrame, taxonomy: DataFrame, run: TargetedRun) -> DataFrame:
-        """Collect the scans of `pages` that no earlier run has read; return all stored listings.
-
-        A scan is settled once any of its pages has been read, so pass only runs that have landed.
-        """
-        pages_to_plan = _selected(pages, run)
+        """Collect what no earlier run has read of `pages`; return all stored listings."""
+        selected = _selected(pages, run)
         if self.ledger.exists():
             self._finish_last_entry(pages)
-            settled = self.ledger.read().where(F.col("is_read") & (F.col("page_no") == 1))
-            pages_to_plan = attach(pages_to_plan, settled.select(*SCAN), SCAN, "left_anti")
+            due = stage(_scans_to_continue(selected, self.ledger.read(), run.mode), "scans")
+            unread = attach(selected, due, SCAN, "inner").where("page_no > pages_done")
+        else:
+            no_id = F.lit(None).cast("bigint")
+            unread = selected.withColumns({"pages_done": F.lit(0), "last_seen": no_id})
         state = self.state.read() if run.mode == "delta" and self.state.exists() else None
-        inspected = inspect_pages(pages_to_plan, taxonomy)
-        self.ledger.append(_decide(inspected, state, run), new_label(run.mode))
+        entry = _decide(inspect_pages(unread, taxonomy), state, run)
+        self.ledger.append(entry, new_label(run.mode))
         self._finish_last_entry(pages)
         return self.listings.read()
 
@@ -90,7 +91,7 @@ class CatalogCollection:
         )
         if label.startswith("delta"):
             first_pages = entry.where(F.col("is_read") & (F.col("page_no") == 1))
-            self.state.upsert(newest_tops(first_pages), label)
+            self.state.merge(proposed_state(first_pages), of_latest_run, label)
 
 
 def screen_pages(pages: DataFrame, taxonomy: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -140,28 +141,51 @@ def _selected(pages: DataFrame, run: TargetedRun) -> DataFrame:
     return pages
 
 
+def _scans_to_continue(pages: DataFrame, ledger: DataFrame, mode: str) -> DataFrame:
+    """The open scans with a fetch that no run of this mode has seen. No payload is read for this.
+
+    Each has the number of `pages_done`, and the `last_seen` id at which it was to stop.
+    """
+    same_mode = F.col("mode") == mode
+    fetches = pages.groupBy(*SCAN, "page_no").agg(F.max("page_id").alias("page_id"))
+    changed = fetches.join(ledger.where(same_mode), "page_id", "left_anti").select(*SCAN).distinct()
+    progress = (
+        ledger.where("is_read")
+        .groupBy(*SCAN)
+        .agg(
+            F.max("page_no").alias("pages_done"),
+            F.max("last_seen").alias("last_seen"),
+            F.bool_or(same_mode & F.col("is_final")).alias("is_closed"),
+        )
+    )
+    scans = changed.join(progress, list(SCAN), "left").fillna({"pages_done": 0, "is_closed": False})
+    return scans.where(~F.col("is_closed")).drop("is_closed")
+
+
 def _decide(inspected: DataFrame, state: DataFrame | None, run: TargetedRun) -> DataFrame:
-    inspected = inspected.withColumn("top_id", F.get("ids", 0))
+    """The ledger entry: which of the pages `is_read`, and which `is_final` for its scan."""
+    pages = inspected.withColumns({"top_id": F.get("ids", 0), "mode": F.lit(run.mode)})
     usable, final = F.col("usable"), F.lit(False)
     if run.mode == "delta":
-        inspected = checkpoint(inspected)
-        inspected = attach(inspected, _last_seen_by_scan(inspected, state), SCAN)
+        pages = checkpoint(pages)
+        pages = attach(pages, _stop_ids(pages, state), SCAN)
+        pages = pages.withColumn("last_seen", F.coalesce("last_seen", "stop_id")).drop("stop_id")
         final = F.array_contains("ids", F.col("last_seen"))
     else:
         usable &= (F.col("page_no") > 1) | asks_for("cats_arg", F.col("category_id"))
-    decided = mark_read_pages(inspected, SCAN, usable, final, first_page=1, max_pages=run.max_pages)
-    return decided.drop("ids", "last_seen")
+    pages, next_page = pages.withColumn("is_final", final).drop("ids"), F.col("pages_done") + 1
+    return mark_read_pages(pages, SCAN, usable, F.col("is_final"), next_page, run.max_pages)
 
 
-def _last_seen_by_scan(inspected: DataFrame, state: DataFrame | None) -> DataFrame:
-    """The id at which each scan stops: the top of the feed's previous scan, else the saved one.
+def _stop_ids(inspected: DataFrame, state: DataFrame | None) -> DataFrame:
+    """The `stop_id` of each new scan: the top of the feed's previous scan, else the saved one.
 
     A usable first page is always read, so a scan's top does not depend on where earlier scans
     stopped, and all scans of a feed can be decided at once.
     """
     tops = inspected.where(F.col("usable") & (F.col("page_no") == 1)).select(*SCAN, "top_id")
-    scans = with_previous(tops, FEED, ["run_id"], id_block("run_id"), "top_id", "last_seen")
+    scans = with_previous(tops, FEED, ["run_id"], id_block("run_id"), "top_id", "stop_id")
     if state is not None:
-        saved = F.coalesce("last_seen", "last_seen_item_id")
-        scans = attach(scans, state, FEED).withColumn("last_seen", saved)
-    return scans.select(*SCAN, "last_seen")
+        saved = F.coalesce("stop_id", "last_seen_item_id")
+        scans = attach(scans, state.drop("run_id"), FEED).withColumn("stop_id", saved)
+    return scans.select(*SCAN, "stop_id")

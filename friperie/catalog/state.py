@@ -15,11 +15,16 @@ def state_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, FEED)
 
 
-def newest_tops(first_pages: DataFrame) -> DataFrame:
-    """State rows from the first pages of scans: each feed's `top_id` in its latest run with one."""
+def proposed_state(first_pages: DataFrame) -> DataFrame:
+    """A state row, with its `run_id`, from each first page that has a `top_id`."""
     tops = first_pages.where(F.col("top_id").isNotNull())
-    newest = keep_latest(tops, FEED, ["run_id"], ["top_id", "fetched_at"])
-    return newest.toDF(*FEED, "last_seen_item_id", "updated_at")
+    names = {"top_id": "last_seen_item_id", "fetched_at": "updated_at"}
+    return tops.select(*FEED, *names, "run_id").withColumnsRenamed(names)
+
+
+def of_latest_run(state_rows: DataFrame) -> DataFrame:
+    """Each feed's row from its latest run, so that a run which lands late never turns it back."""
+    return keep_latest(state_rows, FEED, ["run_id"])
 
 
 def update_state(state: KeyedTable, pages: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def update_state(state: KeyedTable, pages: DataFrame) -> DataFrame:
     first_pages = pages.where((F.col("page_no") == 1) & F.col("cats_arg").isNotNull())
     top_id = F.get(parse_items(["id"]), 0)["id"].alias("top_id")
     first_pages = first_pages.select(*SCAN, "page_no", "page_id", "fetched_at", top_id)
-    proposals = newest_tops(latest_fetches(first_pages, SCAN))
+    proposals = of_latest_run(proposed_state(latest_fetches(first_pages, SCAN)))
     before = state.read() if state.exists() else proposals.limit(0)
     state.upsert(proposals)
 
@@ -38,7 +43,7 @@ def update_state(state: KeyedTable, pages: DataFrame) -> DataFrame:
     known = before.select(*FEED, F.lit("updated").alias("action"))
     changed = written.join(known, list(FEED), "left").fillna({"action": "inserted"})
     kept = before.join(written, list(FEED), "left_anti").withColumn("action", F.lit("kept"))
-    return changed.unionByName(kept)
+    return changed.drop("run_id").unionByName(kept.drop("run_id"))
 
 
 def unseen_items(pages: DataFrame, state: DataFrame) -> DataFrame:

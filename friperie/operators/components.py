@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friperie.operators.joins import attach
-from friperie.sources.scratch import checkpoint
+from friperie.sources.scratch import checkpoint, stage
 
 
 def star_edges(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -24,9 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     between the clusters that result. Hashed priorities shrink any graph by a constant share, so a
     chain of n nodes takes O(log n) passes, each over fewer edges than the last.
     """
-    edges = checkpoint(edges)
+    # Edges are staged because a checkpoint keeps its size estimate. The joins would cube that in
+    # every pass, until planning took longer than the work.
+    edges = stage(edges, "edges")
     passes = [checkpoint(_leaders(edges, 0))]
-    while not (edges := checkpoint(_contract(edges, passes[-1]))).isEmpty():
+    while not (edges := stage(_contract(edges, passes[-1]), "edges")).isEmpty():
         passes.append(checkpoint(_leaders(edges, len(passes))))
     labels = passes.pop()
     for leaders in reversed(passes):

@@ -24,7 +24,7 @@ def mark_read_pages(
     scan: Sequence[str],
     usable: Column,
     final: Column,
-    first_page: int,
+    first_page: Column | int,
     max_pages: int | None = None,
 ) -> DataFrame:
     """Add `is_read` to a table with at most one row for each scan and `page_no`.

@@ -1,5 +1,7 @@
 """Search runs: from landed pages to each brand's flattened listings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from friperie.functions.times import day_of
 from friperie.operators.open_schema import widen
 from friperie.search import requests
 from friperie.search.items import flatten_listings
-from friperie.search.taxonomy import choose_taxonomy, label_requests, place_requests
+from friperie.search.taxonomy import LEVELS, choose_taxonomy, label_requests, place_requests
 from friperie.sources.csv_files import write_csv
 from friperie.sources.scratch import checkpoint, run_together, stage, write_and_read
 from friperie.sources.stored import KeyedTable
@@ -42,7 +44,7 @@ def collect_brands(pages: DataFrame, output: str) -> DataFrame:
 
 
 class CategoryCollection:
-    """The snapshots of taxonomy-driven runs and their failed pages, in one output folder."""
+    """The snapshots of taxonomy-driven runs, and the last one's failed pages, in one folder."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -77,6 +79,12 @@ class CategoryCollection:
         )
         return table.read()
 
+    def load(self, brand_id: int, day: date | None = None) -> DataFrame:
+        """A brand's snapshot of a day, or its single file, with a column for every item field."""
+        rows = self.dated.read().where(F.col("snapshot_date") == day) if day else self.single.read()
+        rows = rows.where(F.col("brand_id") == brand_id)
+        return widen(rows.select("page_id", "pos", *LEVELS, "parent_category", "fields"), "fields")
+
 
 def category_pages(inspected: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """The pages that category requests collect, labelled and with their `snapshot_date`."""

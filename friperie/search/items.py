@@ -31,7 +31,7 @@ LISTING_FIELDS = {
 }
 _LISTING_TYPE = struct_of(
     dict(LISTING_FIELDS.values())
-    | {"colors.all": "array<struct<name:string>>", "pictures": "array<string>"}
+    | {"colors.all": "array<struct<name:string>>", "pictures": "array<variant>"}
     | {"createdAt": "string"}
 )
 
@@ -60,8 +60,8 @@ def flatten_listings(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     changes a field. `widen` turns it into columns.
     """
     items = evaluate_once(item_texts(pages, keep), "usual", parse_payload("item", _LISTING_TYPE))
-    pictures = F.array_compact("usual.pictures")
-    joined_pictures = F.array_join(pictures, LIST_SEPARATOR)
+    pictures = F.filter("usual.pictures", lambda picture: variant_kind(picture) == "STRING")
+    joined_pictures = F.array_join(pictures.cast("array<string>"), LIST_SEPARATOR)
     return items.select(
         *keep,
         "pos",

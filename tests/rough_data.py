@@ -176,7 +176,7 @@ class RoughData(random.Random):
                 "price": self.pick({"cents": self.randrange(9_000)}, {}, "gratuit"),
                 "seller": {"id": self.some_id(5)},
                 "condition": {"label": self.choice(STATES)},
-                "pictures": self.pick([], ["/a.jpg"], ["/a.jpg", "/b.jpg"]),
+                "pictures": self.pick([], [7], ["/a.jpg"], ["/a.jpg", None, [1], "/b.jpg"]),
                 "réf. atelier": self.pick(1, 2.5, "x", [1], {}, False),
             }
         )

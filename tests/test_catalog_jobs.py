@@ -62,6 +62,31 @@ def test_delta_runs_stop_at_the_last_seen_listing_and_skip_settled_scans(spark,
     assert values(collection.quarantine.read(), "reason", "payload") == set_aside
 
 
+def collect_in_steps(spark, collection, taxonomy, *deliveries: list[dict]) -> list[list[int]]:
+    """The stored ids after each run, every run seeing all that has landed so far."""
+    landed, stored = [], []
+    for delivery in deliveries:
+        landed += delivery
+        pages = table(spark, "catalog_pages", landed)
+        stored.append(values(collection.collect_pages(pages, taxonomy, EVERYTHING), "id"))
+    return stored
+
+
+def test_a_late_page_continues_its_scan_up_to_the_same_listing(spark, output, taxonomy):
+    broken_off = [page(9), page(page_no=2, payload="{"), page(4, page_no=3), page(2, page_no=4)]
+    retried, beyond_the_end = [page(7, page_no=2), page(10, 9)], [page(3, page_no=4)]
+    collection = collection_with_state(spark, output)
+    stored = collect_in_steps(spark, collection, taxonomy, broken_off, retried, beyond_the_end)
+    assert stored == [[9], [4, 7, 9], [4, 7, 9]]
+
+
+def test_a_late_run_does_not_turn_the_state_back(spark, output, taxonomy):
+    collection = collection_with_state(spark, output)
+    stored = collect_in_steps(spark, collection, taxonomy, [page(8, run_id=2)], [page(6)])
+    assert stored == [[8], [6, 8]]
+    assert values(collection.state.read(), "last_seen_item_id") == [8]
+
+
 @pytest.mark.parametrize("stopped_table", ["ledger", "listings", "state"])
 def test_a_restart_neither_loses_nor_repeats_rows(spark, output, taxonomy, stopped_table):
     def stop(*_):

@@ -164,6 +164,11 @@ def test_validity_periods_do_not_depend_on_blocks(spark, dice, block_size, max_w
     assert values(periods) == expected
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(30_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert values(connected_components(chain).groupBy("component").count(), "count") == [30_001]
+
+
 def test_components_of_long_chains_and_a_large_star(spark, dice):
     ascending, shuffled = list(range(600)), dice.sample(range(1_000, 1_300), 300)
     star = list(range(2_000, 4_000))

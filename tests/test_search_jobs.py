@@ -62,6 +62,7 @@ def test_a_rerun_replaces_only_its_own_snapshots(spark, output, taxonomies):
     expected = [(2, "Femme", "Robes", "0"), (3, "Femme", "Sacs", "1"), (4, "Femme", "Jupes", "2")]
     assert values(stored, "id", "universe", "category", "category_id") == expected
     assert values(collection.failed_pages.read(), "run_id", "page_no") == [(3, 1)]
+    assert values(collection.load(1, NOON.date()), "category", "id") == [("Jupes", 4)]
 
 
 def test_macro_taxonomy_and_single_output(spark, output, taxonomies):

@@ -14,7 +14,16 @@ from friperie.streaming.error_episodes import ErrorEpisodes
 from friperie.streaming.queries import stream_listing_dedupe
 from friperie.streaming.search_listings import ConditionEnrichment, SoldListings
 from friperie.streaming.sightings import DailyPrices, DailySightings
-from tests.support import NOON, arrow_table, assert_same_rows, items_payload, run_sql, table, values
+from tests.support import (
+    NOON,
+    arrow_table,
+    assert_same_rows,
+    items_payload,
+    run_sql,
+    settings,
+    table,
+    values,
+)
 
 DELIVERIES = 3
 
@@ -34,6 +43,13 @@ class Landing:
         return stream_table(self.spark, self.folder, name, files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every shuffle partition is a state store that each of the many batches has to commit."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def landing(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path / "landing")
