@@ -13,6 +13,7 @@ from friperie.operators.latest import keep_latest
 from friperie.operators.medians import exact_median
 from friperie.search.snapshots import current_listings
 from friperie.search.taxonomy import LEVELS
+from friperie.sources.scratch import checkpoint
 
 # A quantile is off by at most one place in this many.
 QUANTILE_ACCURACY = 1_000
@@ -66,8 +67,8 @@ def _weekly_prices(sightings: DataFrame) -> DataFrame:
 
 def underpriced(sightings: DataFrame, share: float = 0.5, min_peers: int = 5) -> DataFrame:
     """Listings that ask less than `share` of the median price of their brand and category."""
-    listings = priced_listings(sightings, [*FEED, "title"])
-    listings = listings.select("id", *FEED, "title", to_cents("price_amount").alias("price_cents"))
+    shown, cents = [*FEED, "title"], to_cents("price_amount").alias("price_cents")
+    listings = checkpoint(priced_listings(sightings, shown).select("id", *shown, cents))
     peers = exact_median(listings, FEED, "price_cents").toDF(*FEED, "peer_count", "median_cents")
     compared = attach(listings, peers.where(F.col("peer_count") >= min_peers), FEED, "inner")
     return compared.where(F.col("price_cents") < F.col("median_cents") * share)

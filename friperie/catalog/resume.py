@@ -12,7 +12,7 @@ from friperie.functions.numbers import floor_div
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.operators.paging import mark_read_pages
-from friperie.sources.scratch import checkpoint, run_together
+from friperie.sources.scratch import run_together, stage
 from friperie.sources.stored import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ class TaxonomyWalk:
         if saved is not None:
             held = saved.where(F.col("page_id").isNotNull() & (F.col("pos") == 0))
             decided = decided.join(held.select("page_id"), "page_id", "left_anti")
-        decided = checkpoint(decided.withColumn("item_count", F.array_size("ids")).drop("ids"))
+        decided = stage(decided.withColumn("item_count", F.array_size("ids")).drop("ids"), "walk")
 
         new = read_listings(walked, decided).withColumnRenamed("fetched_at", "collected_at")
         if saved is not None:

@@ -5,223 +5,20 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from friperie.catalog.collection import MODES, CatalogCollection, TargetedRun
-from friperie.catalog.ingest import ListingIngest
+from friperie import commands
+from friperie.catalog.collection import MODES
 from friperie.catalog.items import MAX_PAGES
-from friperie.catalog.listings import audit_listings, compact_listings
-from friperie.catalog.resume import TaxonomyWalk
 from friperie.catalog.taxonomy import ALL
-from friperie.conditions.detail_pages import export_enriched
-from friperie.landing import imports
-from friperie.landing.archive import PayloadArchive
-from friperie.landing.validation import validate_pages
-from friperie.logs.responses import read_log_files
-from friperie.models import asking_price, sale_likelihood, text_labels
 from friperie.reports import available_queries
 from friperie.search import browse
-from friperie.search.collection import CategoryCollection, collect_brands
-from friperie.search.resume import SearchRestart
-from friperie.search.snapshots import SEARCH_HOST, SnapshotStore
-from friperie.search.taxonomy import TAXONOMIES, choose_taxonomy
+from friperie.search.snapshots import SEARCH_HOST
+from friperie.search.taxonomy import TAXONOMIES
 from friperie.session import build_session
-from friperie.shops.articles import extract_articles
-from friperie.shops.export import export_articles, export_condition_prices
-from friperie.sources.csv_files import write_csv
-from friperie.sources.tables import read_table, read_tables, stream_table, table_path
-from friperie.streaming.catalog_pages import CatalogIngest, PriceDropAlerts
-from friperie.streaming.error_episodes import ErrorEpisodes
-from friperie.streaming.search_listings import ConditionEnrichment, SoldListings
-from friperie.streaming.sightings import DailyPrices, DailySightings
 
-# The job that reads each table from a collector's own files.
-IMPORTS = {
-    "catalog_pages": imports.import_catalog_pages,
-    "catalog_listings": imports.import_catalog_checkpoints,
-    "feed_state": imports.import_feed_state,
-    "search_snapshots": imports.import_search_files,
-    "response_logs": read_log_files,
-    **{
-        table: partial(imports.import_csv_table, table=table)
-        for table in ("brands", "catalog_taxonomy", "search_taxonomy", "article_prices")
-    },
-}
-# Each model's training job, and its scoring job, with the tables that they read.
-TRAINERS = {
-    "price": (asking_price.learn_prices, ["catalog_listings"]),
-    "sale": (sale_likelihood.learn_sales, ["search_snapshots"]),
-    "category": (text_labels.learn_categories, ["catalog_listings", "search_snapshots"]),
-    "condition": (text_labels.learn_conditions, ["search_snapshots", "detail_pages"]),
-}
-SCORERS = {
-    "price": (asking_price.score_prices, ["catalog_listings"]),
-    "sale": (sale_likelihood.score_sales, ["search_snapshots"]),
-    "category": (text_labels.score_categories, ["search_snapshots"]),
-    "condition": (text_labels.score_conditions, ["search_snapshots"]),
-}
-# Each streaming job with the tables it follows and those it reads as they are.
-STREAMS = {
-    "ingest": (CatalogIngest, ["catalog_pages"], ["catalog_taxonomy"]),
-    "price-drops": (PriceDropAlerts, ["catalog_pages"], ["catalog_listings"]),
-    "sightings": (DailySightings, ["catalog_listings"], []),
-    "daily-prices": (DailyPrices, ["catalog_listings"], []),
-    "sales": (SoldListings, ["search_snapshots"], []),
-    "conditions": (ConditionEnrichment, ["search_snapshots", "detail_pages"], []),
-    "errors": (ErrorEpisodes, ["response_logs"], []),
-}
-
-
-def import_files(spark: SparkSession, args: Namespace) -> None:
-    """Turn a collector's own files, given as data, into a table of the output data folder."""
-    options = {}
-    if args.table == "search_snapshots":
-        options["brands"] = read_table(spark, args.output, "brands")
-    elif args.table == "catalog_pages":
-        options["targeted"] = not args.walk
-    rows = IMPORTS[args.table](spark, args.data, **options)
-    rows.write.parquet(table_path(args.output, args.table))
-
-
-def validate(spark: SparkSession, args: Namespace) -> None:
-    """Check landed catalogue and search responses, and quarantine the unusable ones."""
-    catalog, search_pages = read_tables(spark, args.data, "catalog_pages", "search_pages")
-    validate_pages({"catalog": catalog, "search": search_pages}, args.output)
-
-
-def archive(spark: SparkSession, args: Namespace) -> None:
-    """Add the raw catalogue responses to an archive."""
-    PayloadArchive(spark, args.output).add(read_table(spark, args.data, "catalog_pages"))
-
-
-def collect_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Collect targeted catalogue runs, in delta or full mode."""
-    run = TargetedRun(args.brands, args.categories, args.pages, args.mode)
-    collection = CatalogCollection(spark, args.output)
-    if args.import_state:
-        collection.state.upsert(read_table(spark, args.data, "feed_state"), "imported")
-    pages, taxonomy = read_tables(spark, args.data, "catalog_pages", "catalog_taxonomy")
-    collection.collect_pages(pages, taxonomy, run)
-
-
-def resume_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Continue each brand's walk over the flat taxonomy."""
-    pages, taxonomy = read_tables(spark, args.data, "catalog_pages", "catalog_taxonomy")
-    walk = TaxonomyWalk(spark, args.output)
-    if args.import_saved:
-        walk.import_saved(read_table(spark, args.data, "catalog_listings"), taxonomy)
-    walk.resume(pages, taxonomy, args.start_category)
-
-
-def merge_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Upsert all landed catalogue pages into the table of current listings."""
-    pages, taxonomy = read_tables(spark, args.data, "catalog_pages", "catalog_taxonomy")
-    saved = read_table(spark, args.data, "catalog_listings") if args.import_saved else None
-    ListingIngest(spark, args.output).merge(pages, taxonomy, saved)
-
-
-def compact_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Compact the saved catalogue rows to one for each listing and category."""
-    compact_listings(read_table(spark, args.data, "catalog_listings"), args.output)
-
-
-def audit_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Split the saved catalogue rows into clean ones and a quarantine."""
-    saved, taxonomy = read_tables(spark, args.data, "catalog_listings", "catalog_taxonomy")
-    audit_listings(saved, taxonomy, args.output)
-
-
-def collect_search_brands(spark: SparkSession, args: Namespace) -> None:
-    """Collect whole-brand search requests into a CSV folder for each brand."""
-    collect_brands(read_table(spark, args.data, "search_pages"), args.output)
-
-
-def collect_search_categories(spark: SparkSession, args: Namespace) -> None:
-    """Collect taxonomy-driven search requests into snapshots."""
-    pages, taxonomies = read_tables(spark, args.data, "search_pages", "search_taxonomy")
-    collection = CategoryCollection(spark, args.output)
-    collection.collect_pages(pages, taxonomies, args.taxonomy, dated=not args.single)
-
-
-def resume_search(spark: SparkSession, args: Namespace) -> None:
-    """Continue each brand's search run after its last saved category."""
-    saved, pages = read_tables(spark, args.data, "search_snapshots", "search_pages")
-    taxonomy = choose_taxonomy(read_table(spark, args.data, "search_taxonomy"), args.taxonomy)
-    restart = SearchRestart(spark, args.output)
-    restart.complete(restart.resume(saved, pages, taxonomy))
-
-
-def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the saved search files of one kind as snapshots by brand and date."""
-    saved, brands = read_tables(spark, args.data, "search_snapshots", "brands")
-    SnapshotStore(spark, args.output).publish(saved.where(saved.file_kind == args.kind), brands)
-
-
-def search(spark: SparkSession, args: Namespace) -> None:
-    """Answer one search request with its items, facets and statistics, as CSV."""
-    filters = {}
-    for name, value in args.where:
-        filters.setdefault(name, []).append(value)
-    request = browse.SearchRequest(
-        filters, args.text, args.facets, args.order, args.page, args.page_size, args.fields
-    )
-    result = browse.search(read_table(spark, args.data, "search_snapshots"), request)
-    write_csv(result.as_sections(), args.output)
-
-
-def enrich_conditions(spark: SparkSession, args: Namespace) -> None:
-    """Write saved search listings with their absolute link and stated condition, as CSV."""
-    listings = args.listings or table_path(args.data, "search_snapshots")
-    pages = read_table(spark, args.data, "detail_pages")
-    export_enriched(spark, listings, pages, args.output, args.host)
-
-
-def export_shops(spark: SparkSession, args: Namespace) -> None:
-    """Export shop articles and their price summary; the output is a prefix for their folders."""
-    pages, brands = read_tables(spark, args.data, "shop_pages", "brands")
-    export_articles(pages, brands, args.output, args.brand)
-
-
-def export_shop_prices(spark: SparkSession, args: Namespace) -> None:
-    """Export shop prices by type and condition; the output is a prefix for their folders."""
-    pages, brands, prices = read_tables(spark, args.data, "shop_pages", "brands", "article_prices")
-    articles = extract_articles(pages, brands, ["article_id", "type", "state"])
-    export_condition_prices(articles, prices, args.output)
-
-
-def train(spark: SparkSession, args: Namespace) -> None:
-    """Train a model, and save it with its held-out score and its predictions."""
-    learn, tables = TRAINERS[args.model]
-    predictions = learn(*read_tables(spark, args.data, *tables), args.output)
-    predictions.write.parquet(f"{args.output}/predictions")
-
-
-def score(spark: SparkSession, args: Namespace) -> None:
-    """Write the predictions of a saved model for the current listings."""
-    predict, tables = SCORERS[args.model]
-    predict(*read_tables(spark, args.data, *tables), args.model_dir).write.parquet(args.output)
-
-
-def stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job; with the same output it continues where it stopped."""
-    job, followed, static = STREAMS[args.job]
-    if args.lateness and job is not DailySightings:
-        raise ValueError("only the 'sightings' job takes a lateness limit")
-    options = {"lateness": args.lateness} if args.lateness else {}
-    inputs = [stream_table(spark, args.data, name) for name in followed]
-    inputs += read_tables(spark, args.data, *static)
-    job(spark, args.output, args.every).start(*inputs, **options).awaitTermination()
-
-
-def report(spark: SparkSession, args: Namespace) -> None:
-    """Write the result of a ready-made query."""
-    result = available_queries()[args.name](spark, args.data)
-    if args.csv:
-        write_csv(result, args.output)
-    else:
-        result.write.parquet(args.output)
+_ID_LIST = "comma-separated ids, or 'all'"
 
 
 def describe(name: str | None) -> str:
@@ -235,52 +32,54 @@ def describe(name: str | None) -> str:
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command for each job."""
     parser = argparse.ArgumentParser(prog="friperie", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[SparkSession, Namespace], None]) -> Callable:
+    def command(run: Callable[[SparkSession, Namespace], None], by_brand: bool = False) -> Callable:
         name = run.__name__.replace("_", "-")
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.add_argument("--data", required=True, help="folder of the input tables")
         options.add_argument("--output", required=True, help="where the results go")
+        if by_brand:
+            options.add_argument("--brands", type=_brand_ids, default=ALL, help=_ID_LIST)
         options.set_defaults(run=run)
         return options.add_argument
 
-    option = command(import_files)
-    option("table", choices=IMPORTS)
+    option = command(commands.import_files)
+    option("table", choices=commands.IMPORTS)
     option("--walk", action="store_true", help="catalogue pages are from walks, not targeted runs")
 
-    command(validate)
-    command(archive)
+    command(commands.validate)
+    command(commands.archive)
 
-    option = command(collect_catalog)
-    option("--brands", required=True, type=_brand_ids, help="comma-separated ids, or 'all'")
-    option("--categories", required=True, help="comma-separated ids, or 'all'")
+    option = command(commands.collect_catalog)
+    option("--brands", required=True, type=_brand_ids, help=_ID_LIST)
+    option("--categories", required=True, help=_ID_LIST)
     option("--pages", type=int, default=MAX_PAGES, help="most pages to read of one feed")
     option("--mode", choices=MODES, default="delta")
     option("--import-state", action="store_true", help="start from the feed_state table")
 
-    option = command(resume_catalog)
+    option = command(commands.resume_catalog, by_brand=True)
     option("--start-category", type=int, help="default: each brand's last saved category")
     option("--import-saved", action="store_true", help="start from the catalog_listings table")
 
-    option = command(merge_catalog)
+    option = command(commands.merge_catalog)
     option("--import-saved", action="store_true", help="also merge the catalog_listings table")
 
-    command(compact_catalog)
-    command(audit_catalog)
-    command(collect_search_brands)
+    command(commands.compact_catalog)
+    command(commands.audit_catalog)
+    command(commands.collect_search_brands, by_brand=True)
 
-    option = command(collect_search_categories)
+    option = command(commands.collect_search_categories, by_brand=True)
     option("--taxonomy", choices=TAXONOMIES, default="full")
     option("--single", action="store_true", help="keep one file for each brand, not one a date")
 
-    option = command(resume_search)
+    option = command(commands.resume_search, by_brand=True)
     option("--taxonomy", choices=TAXONOMIES, default="full")
 
-    option = command(publish)
+    option = command(commands.publish, by_brand=True)
     option("--kind", choices=("dated", "full"), default="dated")
 
-    option, usual = command(search), browse.SearchRequest()
+    option, usual = command(commands.search), browse.SearchRequest()
     option("--where", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
     option("--text", default="", help="text that the name must contain")
     option("--facets", nargs="*", default=usual.facets)
@@ -289,32 +88,33 @@ def build_parser() -> argparse.ArgumentParser:
     option("--page", type=int, default=usual.page_no, help="counted from 0")
     option("--page-size", type=int, default=usual.page_size)
 
-    option = command(enrich_conditions)
+    option = command(commands.enrich_conditions)
     option("--listings", help="Parquet or .csv location; default: the search_snapshots table")
     option("--host", default=SEARCH_HOST, help="what the listings' links are relative to")
 
-    option = command(export_shops)
+    option = command(commands.export_shops)
     option("--brand", action="append", default=[], help="a brand's name; default: all brands")
 
-    command(export_shop_prices)
+    option = command(commands.export_shop_prices)
+    option("--articles", help="the CSV articles of an earlier export; default: the shop pages")
 
-    option = command(train)
-    option("model", choices=TRAINERS)
+    option = command(commands.train)
+    option("model", choices=commands.TRAINERS)
 
-    option = command(score)
-    option("model", choices=SCORERS)
+    option = command(commands.score)
+    option("model", choices=commands.SCORERS)
     option("--model-dir", required=True, help="the output of the training run")
 
-    option = command(stream)
-    option("job", choices=STREAMS)
+    option = command(commands.stream)
+    option("job", choices=commands.STREAMS)
     option("--every", help="keep running at this interval, such as '5 minutes'")
     option("--lateness", help="forget sightings that are this much older, such as '3 days'")
 
-    option = command(report)
+    option = command(commands.report)
     option("name", choices=available_queries(), metavar="NAME", help="see the describe command")
     option("--csv", action="store_true", help="write CSV instead of Parquet")
 
-    options = commands.add_parser("describe", help=describe.__doc__, description=describe.__doc__)
+    options = choices.add_parser("describe", help=describe.__doc__, description=describe.__doc__)
     options.add_argument("name", nargs="?", choices=available_queries(), metavar="NAME")
     options.set_defaults(run=describe)
     return parser

@@ -10,7 +10,6 @@ from friperie.operators.latest import keep_latest
 from friperie.search.snapshots import SEARCH_HOST, current_listings, listing_url
 from friperie.sources.csv_files import read_csv, write_csv
 from friperie.sources.scratch import stage
-from friperie.sources.tables import SCHEMAS
 
 # The class of a page's fact entries, and the word that marks the entry about wear.
 ENTRY_CLASS = "product-description-list_descriptionList__listItem__lTdIL"
@@ -50,13 +49,11 @@ def export_enriched(
 ) -> DataFrame:
     """Write the listings saved at `listings_path` as CSV, with `url` and `condition` added.
 
-    A path that ends in '.csv' is read as CSV, any other as Parquet.
+    A path that ends in '.csv' is read as CSV, any other as Parquet. The listings need a `link`,
+    and all their columns are kept.
     """
-    schema = SCHEMAS["search_snapshots"]
-    if listings_path.rstrip("/").endswith(".csv"):
-        listings = read_csv(spark, listings_path, schema)
-    else:
-        listings = spark.read.schema(schema).parquet(listings_path)
+    is_csv = listings_path.rstrip("/").endswith(".csv")
+    listings = read_csv(spark, listings_path) if is_csv else spark.read.parquet(listings_path)
     enriched = _join_conditions(listings, stage(_stated_conditions(pages), "conditions"), host)
     write_csv(enriched, output)
     return enriched

@@ -1,7 +1,7 @@
 """List entries and their text out of HTML, with built-in expressions only.
 
-All repetition in the patterns is possessive, so that a page of any length is matched without
-backtracking and without deep recursion.
+A page is read once from its start, piece by piece: text, a comment, a script or a tag. Repetition
+over pieces is possessive, so a page of any length needs neither backtracking nor deep recursion.
 """
 
 import re
@@ -15,10 +15,13 @@ from friperie.functions.expressions import ColumnOrName, column, constant, let
 # How many lists may be nested inside an entry and still be read as part of it.
 MAX_LIST_DEPTH = 4
 
+_TEXT = "[^<]++"
+# An unfinished tag, comment or script runs to the end of the page, as it does in a browser.
+_TAG = r"""</?[a-zA-Z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
+_HIDDEN = r"<(?s:!--.*?(?:-->|\z)|(?i:{}))".format(
+    "|".join(rf"{name}[\s/>].*?(?:</{name}\s*+>|\z)" for name in ("script", "style"))
+)
 _ATTRIBUTE = r"""[^\s/>][^\s/=>]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_TAG_END = rf"(?:[\s/]*+{_ATTRIBUTE})*+[\s/]*+>"
-_TAG = rf"</?[a-zA-Z][^\s/>]*+{_TAG_END}"
-_COMMENT_OR_SCRIPT = r"(?s)<(?:!--.*?(?:-->|\z)|(?i:(script|style)[\s/>].*?(?:</\1\s*+>|\z)))"
 
 _ENTITIES = {name: chr(point) for name, point in name2codepoint.items()} | {"apos": "'"}
 # Browsers accept the oldest entity names without their ';'.
@@ -29,27 +32,33 @@ _ENTITY = rf"\A&(#[0-9]++|#[xX]\p{{XDigit}}++|\p{{Alnum}}++(?=;)|{_BARE_NAMES});
 def list_entries(html: ColumnOrName, class_token: str) -> Column:
     """The inner HTML of every `li` element that has the whole class token, in page order.
 
-    Markup inside comments, scripts and styles is not an element.
+    Markup inside comments, scripts, styles and attribute values is not an element.
     """
     token = re.escape(class_token)
-    quoted = "|".join(rf"{q}(?:[^{q}]*\s)?{token}(?:\s[^{q}]*+)?{q}" for q in "\"'")
+    quoted = "|".join(rf"{q}(?:[^{q}]*\s)??{token}[\s{q}]" for q in "\"'")
     class_name = r"(?i:class)\s*+="
-    start_tag = (
+    entry_start = (
         rf"<[lL][iI](?=[\s/])(?:[\s/]*+(?!{class_name}){_ATTRIBUTE})*+[\s/]*+"
-        rf"{class_name}\s*+(?:{quoted}|{token}(?=[\s>])){_TAG_END}"
+        rf"{class_name}\s*+(?:{quoted}|{token}[\s>])"
     )
-    visible = F.regexp_replace(html, _COMMENT_OR_SCRIPT, "")
     # The content is captured in a look-ahead, so entries nested in an entry are found as well.
-    return F.regexp_extract_all(visible, F.lit(f"{start_tag}(?=({_entry_content()}))"), 1)
+    next_entry = rf"\G(?:{_piece(unless=entry_start)})*+{_TAG}(?=({_entry_content()}))"
+    return F.regexp_extract_all(html, F.lit(next_entry), 1)
+
+
+def _piece(unless: str) -> str:
+    """One piece of a page, but not a tag that begins like `unless`."""
+    return f"{_TEXT}|{_HIDDEN}|(?!{unless})(?:{_TAG}|<)"
 
 
 def _entry_content() -> str:
     """Everything up to an entry's end tag, the next entry or the end of the enclosing list."""
-    nested_list = "(?!)"
+    list_name, nested_list = r"(?i:[ou]l)[\s/>]", "(?!)"
     for _ in range(MAX_LIST_DEPTH):
-        inside = rf"(?:[^<]++|{nested_list}|<(?!/?[ou]l[\s>]))*+"
-        nested_list = rf"<[ou]l[\s>]{inside}</[ou]l\s*+>"
-    return rf"(?i:[^<]++|<(?!/?(?:li|[ou]l)[\s/>])|{nested_list})*+"
+        inside = f"(?:{_piece(unless=f'</?{list_name}')}|{nested_list})*+"
+        nested_list = f"(?=<{list_name}){_TAG}{inside}(?=</){_TAG}"
+    boundary = r"</?(?i:li|[ou]l)[\s/>]"
+    return f"(?:{_piece(unless=boundary)}|{nested_list})*+"
 
 
 def may_show(html: ColumnOrName, letter: str) -> Column:
@@ -58,8 +67,8 @@ def may_show(html: ColumnOrName, letter: str) -> Column:
 
 
 def inner_text(html: ColumnOrName) -> Column:
-    """A fragment of HTML with its tags removed and its entities decoded."""
-    return decode_entities(F.regexp_replace(html, _TAG, ""))
+    """A fragment of HTML without its tags, comments and scripts, and with entities decoded."""
+    return decode_entities(F.regexp_replace(html, f"(?=<)(?:{_HIDDEN}|{_TAG})", ""))
 
 
 def decode_entities(text: ColumnOrName) -> Column:

@@ -4,14 +4,14 @@ A model is a brand's named design of one product type, such as its dress 'Aurore
 market states a model name, and not always, so names are learnt from the data and then found in
 titles:
 
-1. A brand's names are those that its search listings state, and the words that its titles write
-   with a capital in mid-sentence, provided that titles of all brands nearly always do so.
+1. A phrase is a name if search listings of the offer's brand state it, or if it is a proper name:
+   a word that titles nearly always write with a capital, and mostly not as their first word.
 2. Product types are the first words of the categories that sellers and shops file offers under.
 3. An offer takes its stated name, else the best known name in its title, and the first product
    type in its title, else that of its category. Offers without a name form an unnamed model of
    their brand and type, so the catalogue covers every offer.
 
-Everything is joined by brand and word; offers are never compared with each other.
+Everything is joined by word and brand; offers are never compared with each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +22,10 @@ from friperie.functions.numbers import is_price, to_euros
 from friperie.functions.text import fold, letter_runs
 from friperie.markets.compare import MARKETS, medians_by_market, stack_markets
 from friperie.operators.joins import attach
+from friperie.operators.reshape import union_by_name
 from friperie.search import snapshots as search
 from friperie.shops.articles import current_articles
-from friperie.sources.scratch import checkpoint, run_together, stage
+from friperie.sources.scratch import checkpoint, stage
 
 MAX_NAME_WORDS = 3
 MIN_CAPITAL_SHARE = 0.8
@@ -77,13 +78,7 @@ def assign_models(offers: DataFrame) -> DataFrame:
             }
         )
     )
-    types = offers.select(F.col("category").alias("phrase"), F.lit(True).alias("is_type"))
-    names, types = run_together(
-        offers.sparkSession,
-        lambda: stage(_brand_names(offers), "model-names"),
-        lambda: stage(types.distinct(), "product-types"),
-    )
-    found = _best_in_title(offers, names, types)
+    found = _best_in_title(offers, stage(_lexicon(offers), "lexicon"))
     source = F.when(F.col("stated_name").isNotNull(), "stated")
     assigned = offers.join(found, list(_OFFER), "left").withColumns(
         {
@@ -109,42 +104,48 @@ def _tokens(text: str) -> Column:
     return letter_runs(fold(text))
 
 
-def _brand_names(offers: DataFrame) -> DataFrame:
-    """Each `phrase` that names a model of a brand, with how often it was `stated`."""
+def _lexicon(offers: DataFrame) -> DataFrame:
+    """Each `phrase` that `is_type`, that `is_proper`, or that some listing states as its name."""
+    types = offers.select(F.col("category").alias("phrase"), F.lit(True).alias("is_type"))
+    stated = offers.select(F.col("stated_name").alias("phrase"))
+    flags = [(F.count(flag) > 0).alias(flag) for flag in ("is_type", "is_proper")]
+    entries = union_by_name(types, stated, _proper_names(offers))
+    return entries.dropna(subset=["phrase"]).groupBy("phrase").agg(*flags)
+
+
+def _proper_names(offers: DataFrame) -> DataFrame:
     # Titles in capitals, in title case or without any capital say nothing about single words.
     sentences = offers.where(F.col("title").rlike(r"(?s)\A\P{L}*+\p{Lu}.*\s\p{Ll}"))
-    inner_words = (
-        sentences.select("brand_id", F.posexplode(letter_runs("title")).alias("place", "written"))
-        .where(F.col("place") > 0)
-        .groupBy("brand_id", "written")
+    spellings = (
+        sentences.select(F.posexplode(letter_runs("title")).alias("place", "written"))
+        .groupBy("written", (F.col("place") > 0).alias("is_inner"))
         .count()
-        .withColumn("phrase", fold("written"))
-        .withColumn("capitals", F.when(F.col("written").rlike(_CAPITALIZED), F.col("count")))
     )
-    capitals = F.sum("capitals")
-    is_proper = (capitals >= MIN_CAPITAL_USES) & (capitals / F.sum("count") >= MIN_CAPITAL_SHARE)
-    proper = inner_words.groupBy("phrase").agg(is_proper.alias("is_proper")).where("is_proper")
-    written = attach(inner_words.where(F.col("capitals") > 0), proper, ["phrase"], "left_semi")
-    stated = offers.select("brand_id", "stated_name", F.lit(1)).toDF("brand_id", "phrase", "stated")
-    names = stated.unionByName(written.select("brand_id", "phrase", F.lit(0).alias("stated")))
-    return names.groupBy("brand_id", "phrase").agg(F.sum("stated").alias("stated"))
 
+    def uses(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-def _best_in_title(offers: DataFrame, names: DataFrame, types: DataFrame) -> DataFrame:
+    is_inner = F.col("is_inner")
+    capitals = uses(is_inner & F.col("written").rlike(_CAPITALIZED))
+    usually_capital = capitals >= uses(is_inner) * MIN_CAPITAL_SHARE
+    is_proper = usually_capital & (capitals >= MIN_CAPITAL_USES) & (capitals > uses(~is_inner))
+    words = spellings.groupBy(fold("written").alias("phrase")).agg(is_proper.alias("is_proper"))
+    return words.where("is_proper")
+
+
+def _best_in_title(offers: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The first product type in each title, and its longest, most often stated, first name."""
-    longest_name = names.agg(F.max(F.array_size(F.split("phrase", " ")))).first()[0] or 1
-    phrases = _title_phrases(offers, min(longest_name, MAX_NAME_WORDS))
-    phrases = attach(attach(phrases, types, ["phrase"]), names, ["brand_id", "phrase"])
-    is_type = F.col("is_type").isNotNull()
-    is_name = F.col("stated").isNotNull() & ~is_type
-    merit = F.struct("length", "stated", -F.col("place"))
-    return (
-        phrases.where(is_type | is_name)
-        .groupBy(*_OFFER)
-        .agg(
-            F.max_by("phrase", F.when(is_name, merit)).alias("title_name"),
-            F.min_by("phrase", F.when(is_type, F.col("place"))).alias("title_type"),
-        )
+    longest = lexicon.agg(F.max(F.array_size(F.split("phrase", " ")))).first()[0] or 1
+    phrases = _title_phrases(offers, min(longest, MAX_NAME_WORDS))
+    stated = offers.groupBy("brand_id", F.col("stated_name").alias("phrase"))
+    stated = stated.agg(F.count("*").alias("times_stated"))
+    known = attach(attach(phrases, lexicon, ["phrase"], "inner"), stated, ["brand_id", "phrase"])
+    is_type = F.col("is_type")
+    is_name = (F.col("is_proper") | F.col("times_stated").isNotNull()) & ~is_type
+    merit = F.struct("length", "times_stated", -F.col("place"))
+    return known.groupBy(*_OFFER).agg(
+        F.max_by("phrase", F.when(is_name, merit)).alias("title_name"),
+        F.min_by("phrase", F.when(is_type, F.col("place"))).alias("title_type"),
     )
 
 

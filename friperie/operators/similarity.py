@@ -33,8 +33,8 @@ def find_similar(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     pairs = _pairs_by_subset(left.where(is_short), right.where(is_short), threshold)
     if not left.unionByName(right).where(~is_short).isEmpty():
         near_long = F.col("size") / (short_size + 1) >= threshold
-        long_pairs = _pairs_by_rare_word(left.where(near_long), right.where(near_long), threshold)
-        pairs = pairs.unionByName(long_pairs)
+        left, right = left.where(near_long), right.where(near_long)
+        pairs = pairs.unionByName(_pairs_by_rare_word(left, right, threshold, short_size))
     return keep_first(pairs, ["id", "block"], [-F.col("similarity"), "partner_id"])
 
 
@@ -74,8 +74,10 @@ def _subsets(sets: DataFrame, threshold: float) -> DataFrame:
     return sets.select("id", "block", "size", subset.alias("subset"), shared.alias("shared"))
 
 
-def _pairs_by_rare_word(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Match long sets by prefix filtering: partners must share one of their rarest words.
+def _pairs_by_rare_word(
+    left: DataFrame, right: DataFrame, threshold: float, short_size: int
+) -> DataFrame:
+    """Find pairs with a long set by prefix filtering: they must share one of their rarest words.
 
     Each left set first tries one holder of each of those words, which settles crowds of near
     copies in linear time. Only distinct sets that are still unmatched try the other holders.
@@ -96,6 +98,7 @@ def _pairs_by_rare_word(left: DataFrame, right: DataFrame, threshold: float) ->
     # so a shelf of them that cannot qualify is skipped as a whole.
     shelf = ["block", "word", "partner_size", "others"]
     tried = attach(probes, keep_first(holders, shelf, ["partner_id"]), ["block", "word"], "inner")
+    tried = tried.where(F.greatest("size", "partner_size") > short_size)
     tried = checkpoint(tried.where(_similarity(F.least("rest", "others")) >= threshold))
     found = verified(tried)
     unmatched = tried.drop("partner_id", "partner_words").join(found, "id", "left_anti")

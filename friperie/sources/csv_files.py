@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
-    schema: StructType | str,
+    schema: StructType | str | None = None,
     with_source: bool = False,
 ) -> DataFrame:
     """Read CSV files by column name with a declared schema.
@@ -46,10 +46,12 @@ def read_csv(
     header: undeclared columns are dropped, and declared ones that it lacks are null. Empty text
     reads as null, and a value that does not fit its type fails the read instead of vanishing.
 
-    A file is read by one task and in order. `with_source` adds its `source_columns` to each row.
+    Without a schema, every named column is kept as text. A file is read by one task and in order;
+    `with_source` adds its `source_columns` to each row.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     groups = _files_by_header(spark, paths) if paths else {}
+    schema = schema or _text_schema(groups)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     parts = [_read_alike(spark, alike, header, declared) for header, alike in groups.items()]
     if not parts:
         with_files = StructType([*declared, *StructType.fromDDL(_SOURCE_SCHEMA)])
@@ -79,13 +81,25 @@ def _files_by_header(spark: SparkSession, paths: str | list[str]) -> dict[str, s
     return groups
 
 
+def _column_names(header: str) -> list[str]:
+    return next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
+
+
+def _text_schema(headers: Iterable[str]) -> StructType:
+    names = dict.fromkeys(name for header in sorted(headers) for name in _column_names(header))
+    return StructType([StructField(name, StringType()) for name in names if not _is_index(name)])
+
+
+def _is_index(name: str) -> bool:
+    return not name or name.startswith("Unnamed: ")
+
+
 def _read_alike(
     spark: SparkSession, paths: str | list[str], header: str, declared: StructType
 ) -> DataFrame:
-    names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
     fields = [
         declared[name] if name in declared.names else StructField(f"_unnamed_{at}", StringType())
-        for at, name in enumerate(names)
+        for at, name in enumerate(_column_names(header))
     ]
     line_end = "\r\n" if header.endswith("\r") else "\n"
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, mode="FAILFAST")

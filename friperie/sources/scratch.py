@@ -61,7 +61,7 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to a new Parquet folder and return what it holds."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.glob_escape(path))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -108,7 +108,8 @@ class AppendTable:
             raise FileNotFoundError(f"no finished write in {self.path}")
         schema = StructType([*self._schema(writes), StructField(_WRITE, StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(write.folder for write in writes)).select(*schema.names)
+        folders = [files.glob_escape(write.folder) for write in writes]
+        return reader.parquet(*folders).select(*schema.names)
 
 
 class KeyedTable(AppendTable):

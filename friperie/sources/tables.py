@@ -58,18 +58,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    A response table that is one small file, which Spark would parse on a few cores, is dealt out
-    to more of them. Large files and folders are read as they lie.
-    """
+    """Read an input table with its declared schema."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name in _RESPONSE_TABLES and (size := files.file_size(spark, path)):
-        tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-        if tasks > 2 * (size // _SPLIT_BYTES + 1):
-            return rows.repartition(tasks)
-    return rows
+    return _dealt_out(rows, path) if name in _RESPONSE_TABLES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -82,8 +74,20 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream that also picks up files arriving later."""
     path = table_path(data_dir, name)
-    if files.file_size(spark, path) is not None:
-        # The file source accepts a folder or a pattern, but not the plain name of a file.
-        path = files.glob_escape(path[:-1]) + f"[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # The file source accepts a folder or a pattern, but not the plain name of a file.
+    is_file = files.file_size(spark, path) is not None
+    source = files.glob_escape(path[:-1]) + f"[{path[-1]}]" if is_file else path
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(source)
+    return _dealt_out(rows, path) if name in _RESPONSE_TABLES else rows
+
+
+def _dealt_out(responses: DataFrame, path: str) -> DataFrame:
+    """Share a lone small file among the cores that Spark's file splits would leave idle.
+
+    Large files and folders are read as they lie.
+    """
+    size = files.file_size(responses.sparkSession, path) or 0
+    tasks = min(responses.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    splits = size // _SPLIT_BYTES + 1
+    return responses.repartition(tasks) if tasks >= 2 * splits else responses

@@ -16,13 +16,10 @@ COMMANDS = [
     "merge-catalog --import-saved",
     "compact-catalog",
     "audit-catalog",
-    "collect-search-brands",
     "collect-search-categories --taxonomy macro --single",
     "resume-search",
     "publish --kind dated",
     "enrich-conditions",
-    "export-shops",
-    "export-shop-prices",
     "stream errors",
     "report facet_counts --csv",
 ]
@@ -63,3 +60,16 @@ def test_every_query_is_described(capsys):
     assert listed == list(available_queries())
     main(["describe", "price_by_condition"])
     assert "four rows" in capsys.readouterr().out
+
+
+def test_only_the_named_brands_are_collected(spark, data_root, output):
+    run(spark, data_root, "collect-search-brands --brands 101", output)
+    assert [folder.name for folder in Path(output, "csv").glob("*=*")] == ["requested_brand=101"]
+
+
+def test_prices_from_an_earlier_export_equal_those_from_the_pages(spark, data_root, output):
+    run(spark, data_root, "export-shops", output)
+    run(spark, data_root, f"export-shop-prices --articles {output}_all_products", f"{output}_a")
+    run(spark, data_root, "export-shop-prices", f"{output}_b")
+    from_export, from_pages = (csv_rows(f"{output}_{name}_price_by_condition") for name in "ab")
+    assert from_export == from_pages != []

@@ -78,7 +78,7 @@ def test_a_staged_lookup_is_joined_by_its_real_size(spark, data_dir, plan, thres
 
 def test_only_a_lone_file_of_responses_is_dealt_out(spark, data_root, tmp_path, plan):
     data_dir = str(data_root / "sf0.1")
-    has_idle_cores = spark.sparkContext.defaultParallelism > 2
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
     assert shuffles(plan(read_table(spark, data_dir, "shop_pages"))) == has_idle_cores
 
     pages = pq.read_table(table_path(data_dir, "shop_pages"))

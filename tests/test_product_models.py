@@ -23,6 +23,7 @@ def test_spellings_of_one_model_meet_across_markets(spark):
         ("catalog", 7, 2, "Sac Orion noir", 20.0, None, None),
         ("catalog", 8, 2, "Sac Orion en daim", 30.0, None, None),
         ("catalog", 9, 2, None, 5.0, None, None),
+        ("catalog", 10, 3, "SAC ORION", 40.0, None, None),
     ]
     assigned = assign_models(spark.createDataFrame(offers, OFFER))
     figures = ["model_id", "offer_count", "catalog_median", "search_median", "shop_count"]
@@ -32,9 +33,16 @@ def test_spellings_of_one_model_meet_across_markets(spark):
         ("2//", 1, 5.0, None, 0),
         ("2//robe", 1, 10.0, None, 0),
         ("2/orion/sac", 2, 25.0, None, 0),
+        ("3/orion/sac", 1, 40.0, None, 0),
     ]
 
 
+def test_a_word_that_usually_opens_a_title_is_no_name(spark):
+    titles = ["Jolie Pièce bleue", "Belle Pièce noire", "Pièce rare", "Pièce unique"]
+    offers = [("catalog", key, 1, title, None, None, None) for key, title in enumerate(titles)]
+    assert values(assign_models(spark.createDataFrame(offers, OFFER)), "model_name") == [None] * 4
+
+
 def test_every_offer_is_in_exactly_one_model(spark, tables):
     sources = [
         ("catalog", "current_catalog_listings", "id"),

@@ -139,7 +139,7 @@ def test_sorted_export_is_written_in_rank_order(spark, data_dir, output):
 
 def test_enrichment_reads_a_saved_csv_and_writes_all_its_columns(spark, tmp_path, output):
     saved = tmp_path / "brand.csv"
-    saved.write_text(",id,link,name\n0,1,/a,Robe\n1,2,/b,Sac\n")
+    saved.write_text(",Unnamed: 0,id,link,name,ref. x\n0,0,1.0,/a,Robe,7\n1,1,2,/b,Sac,\n")
     page = {"url": "https://host.example/a", "html": f'<li class="{ENTRY_CLASS}">État bon</li>'}
     pages = table(spark, "detail_pages", [page])
     export_enriched(spark, str(saved), pages, output, "https://host.example")
@@ -147,3 +147,4 @@ def test_enrichment_reads_a_saved_csv_and_writes_all_its_columns(spark, tmp_path
         ("Robe", "https://host.example/a", "bon état"),
         ("Sac", "https://host.example/b", ""),
     ]
+    assert list(csv_rows(output)[0]) == ["id", "link", "name", "ref. x", "url", "condition"]

@@ -40,7 +40,7 @@ def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, output):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_only(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path / "été 100%"), ["key"], partition_by=["value"])
+    stored = KeyedTable(spark, str(tmp_path / "été [100%]"), ["key"], partition_by=["value"])
     stored.upsert(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")))
     stored.upsert(pairs(spark))
     stored.upsert(pairs(spark, (1, "e"), (None, "f")))
