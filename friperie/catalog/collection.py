@@ -27,6 +27,7 @@ from friperie.sources.stored import AppendTable, KeyedTable, new_label
 log = logging.getLogger(__name__)
 
 MODES = ("delta", "full")
+UNKNOWN_CATEGORY = "unknown_category"
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,7 @@ class CatalogCollection:
         """Collect what no earlier run has read of `pages`; return all stored listings."""
         selected = _selected(pages, run)
         if self.ledger.exists():
+            self._require_unfinished_pages(pages)
             self._finish_last_entry(pages)
             due = stage(_scans_to_continue(selected, self.ledger.read(), run.mode), "scans")
             unread = attach(selected, due, SCAN, "inner").where("page_no > pages_done")
@@ -80,6 +82,13 @@ class CatalogCollection:
         self._finish_last_entry(pages)
         return self.listings.read()
 
+    def _require_unfinished_pages(self, pages: DataFrame) -> None:
+        label = self.ledger.writes()[-1].label
+        if not self.listings.has_write(label):
+            needed = self.ledger.read_write(label).where("is_read")
+            if missing := needed.join(pages, "page_id", "left_anti").count():
+                raise ValueError(f"the input lacks {missing} pages that a stopped run has to read")
+
     def _finish_last_entry(self, pages: DataFrame) -> None:
         label = self.ledger.writes()[-1].label
         entry = self.ledger.read_write(label)
@@ -98,7 +107,7 @@ def screen_pages(pages: DataFrame, taxonomy: DataFrame, columns: Sequence[str])
     """Parse and label pages. One that must be set aside gets a `reason` and keeps its payload."""
     pages = with_items(label_categories(pages, taxonomy), columns)
     unreadable = F.when(F.col("verdict").isin(*UNREADABLE_VERDICTS), F.col("verdict"))
-    pages = pages.withColumn("reason", unreadable.when(~F.col("known"), "unknown_category"))
+    pages = pages.withColumn("reason", unreadable.when(~F.col("known"), UNKNOWN_CATEGORY))
     return pages.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
@@ -142,13 +151,15 @@ def _selected(pages: DataFrame, run: TargetedRun) -> DataFrame:
 
 
 def _scans_to_continue(pages: DataFrame, ledger: DataFrame, mode: str) -> DataFrame:
-    """The open scans with a fetch that no run of this mode has seen. No payload is read for this.
+    """The open scans with a fetch that no run of this mode has judged, found without payloads.
 
-    Each has the number of `pages_done`, and the `last_seen` id at which it was to stop.
+    Each has the number of `pages_done`, and the `last_seen` id at which it was to stop. Pages of
+    unknown categories are judged again, as the taxonomy may have been extended since.
     """
     same_mode = F.col("mode") == mode
     fetches = pages.groupBy(*SCAN, "page_no").agg(F.max("page_id").alias("page_id"))
-    changed = fetches.join(ledger.where(same_mode), "page_id", "left_anti").select(*SCAN).distinct()
+    judged = ledger.where(same_mode & ~F.col("reason").eqNullSafe(UNKNOWN_CATEGORY))
+    changed = fetches.join(judged, "page_id", "left_anti").select(*SCAN).distinct()
     progress = (
         ledger.where("is_read")
         .groupBy(*SCAN)

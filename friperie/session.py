@@ -16,12 +16,17 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch of 4,096 whole responses, the default, can take gigabytes in every task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Let every batch of a stream, and every later job, reuse the code compiled for the first.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A response that repeats a key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep checkpoints small, and let Spark remove each one when it is no longer used.
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was written doubles the time that a wide plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -68,6 +68,10 @@ class AppendTable:
         """Whether any write has finished."""
         return bool(self.writes())
 
+    def has_write(self, label: str | None) -> bool:
+        """Whether a write with this label has finished."""
+        return any(write.label == label for write in self.writes())
+
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not change the result."""
         return self._scan(self.writes()).drop(_WRITE)
@@ -158,10 +162,10 @@ class KeyedTable(AppendTable):
         """
         if not self.exists():
             self.upsert(combine(rows), label)
-            return
-        with staged(rows.select(*self.keys).distinct(), "keys") as touched:
-            stored = attach(self.read(), touched, self.keys, "left_semi", nulls_match=True)
-            self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
+        elif not self.has_write(label):
+            with staged(rows.select(*self.keys).distinct(), "keys") as touched:
+                stored = attach(self.read(), touched, self.keys, "left_semi", nulls_match=True)
+                self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, superseding all earlier writes."""

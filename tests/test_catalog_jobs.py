@@ -14,7 +14,7 @@ from friperie.catalog.resume import TaxonomyWalk
 from friperie.catalog.state import state_table, update_state
 from friperie.catalog.taxonomy import label_categories
 from friperie.sources.tables import read_tables
-from tests.support import items_payload, table, values
+from tests.support import items_payload, sql_rows, table, values
 
 EVERYTHING = TargetedRun("all", "all")
 
@@ -87,11 +87,25 @@ def test_a_late_run_does_not_turn_the_state_back(spark, output, taxonomy):
     assert values(collection.state.read(), "last_seen_item_id") == [8]
 
 
+@pytest.mark.parametrize("mode", ["delta", "full"])
+def test_collecting_page_by_page_equals_collecting_at_once(spark, rough_dir, output, mode):
+    names = ["catalog_pages", "catalog_taxonomy", "feed_state"]
+    pages, categories, saved = read_tables(spark, rough_dir, *names)
+    collection, run = CatalogCollection(spark, output), TargetedRun("all", "all", mode=mode)
+    collection.state.upsert(saved)
+    for landed in ("page_no in (1, 3) and run_id < 6", "page_no != 4", "true"):
+        listings = collection.collect_pages(pages.where(landed), categories, run)
+    at_once = sql_rows(rough_dir, f"catalog_{mode}_collection")
+    expected = sorted((row["page_id"], row["pos"]) for row in at_once)
+    assert values(listings, "page_id", "pos") == expected
+
+
+def stop(*_):
+    raise InterruptedError
+
+
 @pytest.mark.parametrize("stopped_table", ["ledger", "listings", "state"])
 def test_a_restart_neither_loses_nor_repeats_rows(spark, output, taxonomy, stopped_table):
-    def stop(*_):
-        raise InterruptedError
-
     stopped = collection_with_state(spark, output)
     getattr(stopped, stopped_table).append = stop
     with pytest.raises(InterruptedError):
@@ -104,6 +118,23 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, output, taxonomy, stopp
     assert values(restarted.state.read(), "last_seen_item_id") == [8]
 
 
+def test_a_restart_without_the_stopped_runs_pages_is_refused(spark, output, taxonomy):
+    stopped = collection_with_state(spark, output)
+    stopped.listings.append = stop
+    with pytest.raises(InterruptedError):
+        stopped.collect_pages(table(spark, "catalog_pages", FIRST_RUN), taxonomy, EVERYTHING)
+    only_new = table(spark, "catalog_pages", [page(8, run_id=2, page_id=50)])
+    with pytest.raises(ValueError, match="lacks 2 pages"):
+        CatalogCollection(spark, output).collect_pages(only_new, taxonomy, EVERYTHING)
+
+
+def test_a_category_is_collected_once_the_taxonomy_knows_it(spark, output, taxonomy):
+    collection = CatalogCollection(spark, output)
+    incomplete = taxonomy.where("category_id != 10")
+    assert collect_in_steps(spark, collection, incomplete, [page(1)]) == [[]]
+    assert collect_in_steps(spark, collection, taxonomy, [page(1)]) == [[1]]
+
+
 def test_full_mode_keeps_to_its_target_and_leaves_the_state(spark, output, taxonomy, caplog):
     others = [page(50, brand_id=2), page(51, category_id=30), page(52, run_id=3, cats_arg="20,x")]
     pages = table(spark, "catalog_pages", FIRST_RUN + others + [page(53, page_no=4)])
