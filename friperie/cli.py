@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.stream)
     option("job", choices=commands.STREAMS)
     option("--every", help="keep running at this interval, such as '5 minutes'")
+    option("--responses", help="follow this folder of raw catalogue responses, not the table")
     option("--lateness", help="forget sightings that are this much older, such as '3 days'")
 
     option = command(commands.report)

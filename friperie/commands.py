@@ -12,7 +12,7 @@ from friperie.catalog.resume import TaxonomyWalk
 from friperie.catalog.taxonomy import ALL
 from friperie.conditions.detail_pages import export_enriched
 from friperie.landing import imports
-from friperie.landing.archive import PayloadArchive
+from friperie.landing.archive import PayloadArchive, stream_payload_files
 from friperie.landing.validation import validate_pages
 from friperie.logs.responses import read_log_files
 from friperie.models import asking_price, sale_likelihood, text_labels
@@ -212,7 +212,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if args.lateness and job is not DailySightings:
         raise ValueError("only the 'sightings' job takes a lateness limit")
     options = {"lateness": args.lateness} if args.lateness else {}
-    inputs = [stream_table(spark, args.data, name) for name in followed]
+    if not args.responses:
+        inputs = [stream_table(spark, args.data, name) for name in followed]
+    elif followed == ["catalog_pages"]:
+        inputs = [stream_payload_files(spark, args.responses)]
+    else:
+        raise ValueError(f"the {args.job!r} job does not read catalogue responses")
     inputs += read_tables(spark, args.data, *static)
     job(spark, args.output, args.every).start(*inputs, **options).awaitTermination()
 

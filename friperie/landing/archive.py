@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from friperie.functions.file_names import parse_payload_path, payload_path
 from friperie.operators.joins import attach
 from friperie.operators.reshape import evaluate_once
-from friperie.sources.loose_files import read_files
+from friperie.sources.loose_files import read_files, stream_files
 from friperie.sources.scratch import stage
 from friperie.sources.stored import KeyedTable
 
@@ -48,10 +48,18 @@ class PayloadArchive:
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """Scan loose response files, as a collector leaves them, into the columns of the archive."""
-    loose = read_files(spark, folder, "*.json").select(
-        F.substring_index("source_file", "/", -3).alias("file_path"), F.col("text").alias("payload")
-    )
-    return _with_request_details(loose)
+    return _as_responses(read_files(spark, folder, "*.json"))
+
+
+def stream_payload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow loose response files as a stream of pages, whose `page_id` is a hash of their path."""
+    responses = _as_responses(stream_files(spark, folder, "*.json"))
+    return responses.withColumn("page_id", F.xxhash64("file_path"))
+
+
+def _as_responses(loose: DataFrame) -> DataFrame:
+    path = F.substring_index("source_file", "/", -3).alias("file_path")
+    return _with_request_details(loose.select(path, F.col("text").alias("payload")))
 
 
 def _with_request_details(files: DataFrame) -> DataFrame:

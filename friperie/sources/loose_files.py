@@ -1,10 +1,13 @@
 """Folders of many small files, each of which becomes one row."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from friperie.functions.times import from_epoch
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def source_columns() -> list[Column]:
     """The `source_file` that a scanned row comes from, and when that file was `saved_at`."""
@@ -19,6 +22,16 @@ def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> Dat
 
     Files are opened only if `text` is used.
     """
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return _whole_files(spark.read, folder, name_pattern)
+
+
+def stream_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+    """Like `read_files`, as a stream. A file must be complete when it appears under its name."""
+    return _whole_files(spark.readStream.schema(_BINARY_FILE), folder, name_pattern)
+
+
+def _whole_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
+) -> DataFrame:
+    files = reader.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(*source_columns(), F.col("content").cast("string").alias("text"))

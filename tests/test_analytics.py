@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from friperie.analytics import queries, supply
+from friperie.analytics import queries, sales, supply
 from friperie.markets.queries import cross_market_matches
-from tests.support import run_sql, sql_rows, values
+from tests.support import NOON, run_sql, sql_rows, table, values
 
 
 def words(text: str | None) -> list[str]:
@@ -133,3 +133,15 @@ def test_frequent_words_among_more_words_than_a_sketch_holds(spark):
     listings = spark.range(20_000).withColumns(columns)
     found = values(supply.frequent_title_words(listings))
     assert_frequent_words(found, listings.toArrow().to_pylist())
+
+
+def test_a_listing_counts_only_at_the_ages_at_which_it_was_watched(spark):
+    # For each listing, its ages in days when seen; the last one is negative if it was sold then.
+    seen = {1: [0, -7], 2: [0, 7], 3: [0, 7, -14], 4: [0, 21], 5: [10, 21], 6: [-7]}
+    rows = [
+        dict(id=key, created_at=NOON, snapshot_date=NOON.date() + timedelta(abs(age)), sold=age < 0)
+        for key, ages in seen.items()
+        for age in ages
+    ]
+    curve = sales.survival_curves(table(spark, "search_snapshots", rows))
+    assert values(curve) == [(None, 7, 4, 1, 0.75), (None, 14, 3, 1, pytest.approx(0.5))]

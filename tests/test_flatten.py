@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from friperie.functions.flatten import flatten_json, json_leaves
@@ -79,13 +80,13 @@ def test_flat_json_keeps_types_and_unflattened_elements(spark):
     assert evaluate(spark, flatten_json("value"), [nested, "[1]", None]) == [flat, "{}", "{}"]
 
 
-def test_long_form_equals_brute_force(spark, data_dir):
+def test_long_form_equals_brute_force(spark, tables):
     expected = {
         (row["page_id"], row["pos"], path, *leaf)
-        for row in sql_rows(data_dir, "search_items")
+        for row in sql_rows(tables, "search_items")
         for path, leaf in leaves_by_rewriting(json.loads(row["item"])).items()
     }
-    actual = values(queries.search_flatten_long(spark, data_dir))
+    actual = values(queries.search_flatten_long(spark, tables))
     assert len(actual) == len(expected)
     assert set(actual) == expected
 
@@ -105,6 +106,16 @@ def test_wide_form_holds_every_value_of_the_long_form(spark, data_dir):
     assert actual == expected
 
 
+@pytest.mark.parametrize("tables", ["rough_dir", "empty_dir"], indirect=True)
+def test_wide_form_has_every_item_and_path(spark, tables):
+    items = sql_rows(tables, "search_items")
+    paths = {path for row in items for path in leaves_by_rewriting(json.loads(row["item"]))}
+    wide_form = queries.search_flatten_wide(spark, tables)
+    assert wide_form.columns == ["page_id", "pos", *sorted(paths)]
+    places = sorted((row["page_id"], row["pos"]) for row in items)
+    assert values(wide_form, "page_id", "pos") == places
+
+
 def test_wide_columns_take_the_narrowest_common_type(spark):
     items = [{"id": 2**53 + 1, "n": 1, "b": True, "m": 1, "z": None}, {"n": 0.5, "m": "x"}, 7]
     rows = wide(spark, items).drop("page_id", "pos")

@@ -11,6 +11,7 @@ import pytest
 from friperie.catalog.queries import catalog_delta_collection
 from friperie.cli import main
 from friperie.sources.tables import read_table
+from friperie.streaming.catalog_pages import CatalogIngest
 from tests.support import NOON, items_payload, values
 
 
@@ -60,6 +61,19 @@ def test_imported_files_feed_a_delta_run(spark, imported, output):
     assert values(catalog_delta_collection(spark, output), "id") == [3, 4, 5, 6, 6, 8]
 
 
+def test_loose_responses_are_streamed_once_each(spark, imported, tmp_path, output):
+    imported("catalog_taxonomy", {"taxonomy.csv": as_csv(category_id=[10])})
+    raw, live = tmp_path / "raw", str(tmp_path / "live")
+    (raw / "7" / "10").mkdir(parents=True)
+    for stamp, ids in [("20250303_120000", [2, 1]), ("20250304_120000", [3, 2])]:
+        (raw / "7" / "10" / f"{stamp}_p1.json").write_text(items_payload(*ids))
+        folders = ["--responses", str(raw), "--data", output, "--output", live]
+        main(["stream", "ingest", *folders], spark)
+    job = CatalogIngest(spark, live)
+    assert values(job.listings.read(), "id", "page_count") == [(1, 1), (2, 2), (3, 1)]
+    assert values(job.state.read(), "brand_id", "last_seen_item_id") == [(7, 3)]
+
+
 def test_pages_of_a_walk_have_no_category_argument(imported):
     pages = imported("catalog_pages", {"7/10/20250303_120000_p2.json": "{}"}, "--walk")
     assert values(pages, "page_no", "fetched_at", "cats_arg") == [(2, NOON, None)]

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from friperie.models import asking_price, sale_likelihood, text_labels
+from friperie.conditions.scale import CONDITIONS
+from friperie.models import asking_price, queries, sale_likelihood, text_labels
 from friperie.models.holdout import Evaluation, is_held_out
 from friperie.sources.tables import read_table, read_tables
-from tests.support import table, values
+from tests.support import sql_rows, table, values
 
 
 def for_test_rows(rows, name: str, value):
@@ -104,6 +105,26 @@ def test_condition_model(spark, data_dir, output):
     assert values(scored) == values(predictions, "id", "predicted_condition")
 
 
+def test_every_rough_listing_gets_a_usable_prediction(spark, rough_dir):
+    catalog_ids, search_ids = (
+        sorted(row["id"] for row in sql_rows(rough_dir, f"current_{market}_listings"))
+        for market in ("catalog", "search")
+    )
+    prices = values(queries.resale_price_model(spark, rough_dir), "id", "predicted_price")
+    assert [key for key, price in prices if 0 < price < math.inf] == catalog_ids
+
+    conditions = queries.condition_from_description(spark, rough_dir)
+    on_scale = conditions.where(F.col("predicted_condition").isin(*CONDITIONS))
+    assert values(on_scale, "id") == search_ids
+
+    categories = queries.category_from_title(spark, rough_dir)
+    known = categories.where("predicted_category_id in (10, 20, 30, 40)")
+    assert values(known, "id") == sorted(catalog_ids + search_ids)
+
+    probabilities = values(queries.sale_likelihood_model(spark, rough_dir), "sale_probability")
+    assert probabilities and all(0 <= probability <= 1 for probability in probabilities)
+
+
 def test_models_learn_from_a_single_bare_row(spark, output):
     priced = {"id": 1, "price_amount": 20.0, "price_currency": "EUR"}
     sightings = table(spark, "catalog_listings", [priced, {"id": 5}])
