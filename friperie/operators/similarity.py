@@ -13,6 +13,7 @@ from friperie.sources.scratch import checkpoint
 
 _MAX_DROPPED_WORDS = 2
 _MAX_SHORT_SIZE = 16
+_AS_PARTNER = {name: f"partner_{name}" for name in ("id", "size", "words", "rest")}
 
 
 def find_similar(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -82,26 +83,28 @@ def _pairs_by_rare_word(
     Each left set first tries one holder of each of those words, which settles crowds of near
     copies in linear time. Only distinct sets that are still unmatched try the other holders.
     """
-    distinct_left, distinct_right = _distinct_sets(left), _distinct_sets(right)
+    distinct_left, distinct_right = (checkpoint(_distinct_sets(sets)) for sets in (left, right))
     uses = distinct_right.select("block", F.explode("words").alias("word"))
     uses = uses.groupBy("block", "word").agg(F.count("*").alias("uses"))
-    probes = checkpoint(_rarest_words(distinct_left, uses, threshold))
-    holders = checkpoint(_rarest_words(distinct_right, uses, threshold)).withColumnsRenamed(
-        {"id": "partner_id", "size": "partner_size", "words": "partner_words", "rest": "others"}
-    )
+    probes = _rarest_words(distinct_left, uses, threshold)
+    holders = _rarest_words(distinct_right, uses, threshold).withColumnsRenamed(_AS_PARTNER)
+    holders = checkpoint(holders)
+    partners = distinct_right.drop("block").withColumnsRenamed(_AS_PARTNER)
 
     def verified(candidates: DataFrame) -> DataFrame:
+        # Words are fetched once for each pair, however many rare words have suggested it.
+        pairs = attach(candidates.select("id", "partner_id").distinct(), distinct_left, ["id"])
         shared = F.array_size(F.array_intersect("words", "partner_words"))
-        return _qualifying(candidates, shared, threshold)
+        return _qualifying(attach(pairs, partners, ["partner_id"]), shared, threshold)
 
     # Holders alike in size and in the word's place share a bound on their overlap with a probe,
     # so a shelf of them that cannot qualify is skipped as a whole.
-    shelf = ["block", "word", "partner_size", "others"]
+    shelf = ["block", "word", "partner_size", "partner_rest"]
     tried = attach(probes, keep_first(holders, shelf, ["partner_id"]), ["block", "word"], "inner")
     tried = tried.where(F.greatest("size", "partner_size") > short_size)
-    tried = checkpoint(tried.where(_similarity(F.least("rest", "others")) >= threshold))
-    found = verified(tried)
-    unmatched = tried.drop("partner_id", "partner_words").join(found, "id", "left_anti")
+    tried = checkpoint(tried.where(_similarity(F.least("rest", "partner_rest")) >= threshold))
+    found = checkpoint(verified(tried))
+    unmatched = tried.drop("partner_id").join(found, "id", "left_anti")
     found = found.unionByName(verified(attach(unmatched, holders, shelf, "inner")))
     best = keep_first(found, ["id"], [-F.col("similarity"), "partner_id"])
     by_words = distinct_left.join(best.drop("block"), "id").drop("id", "size")
@@ -120,7 +123,7 @@ def _rarest_words(sets: DataFrame, uses: DataFrame, threshold: float) -> DataFra
         attach(members, uses, ["block", "word"])
         .groupBy("id", "block", "size")
         .agg(by_rarity.alias("words"))
-        .select("*", F.posexplode("words").alias("place", "word"))
+        .select("id", "block", "size", F.posexplode("words").alias("place", "word"))
         .withColumn("rest", F.col("size") - F.col("place"))
         .where(F.col("rest") / F.col("size") >= threshold)
         .drop("place")

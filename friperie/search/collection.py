@@ -14,6 +14,9 @@ from friperie.sources.csv_files import write_csv
 from friperie.sources.scratch import checkpoint, run_together, stage, write_and_read
 from friperie.sources.stored import KeyedTable
 
+# Items have a brand_id of their own, so a brand's CSV folder is named after the brand asked for.
+_ASKED_BRAND = "requested_brand"
+
 
 def collect_brands(pages: DataFrame, output: str) -> DataFrame:
     """Collect the whole-brand requests into a new `output` folder and return their listings.
@@ -36,10 +39,11 @@ def collect_brands(pages: DataFrame, output: str) -> DataFrame:
         lambda: write_and_read(read_listings(pages, chosen), f"{output}/listings"),
         lambda: write_csv(requests.pending_pages(inspected), f"{output}/failed_pages"),
     )
-    # Items have a brand_id of their own, so the folders are named after the brand asked for.
-    asked = F.col("brand_id").alias("requested_brand")
-    wide = widen(listings.select(asked, "page_id", "pos", "fields"), "fields")
-    write_csv(wide.hint("rebalance", "requested_brand"), f"{output}/csv", ["requested_brand"])
+    place = [_ASKED_BRAND, "page_id", "pos"]
+    flat = listings.withColumnRenamed("brand_id", _ASKED_BRAND).select(*place, "fields")
+    wide = widen(flat, "fields")
+    by_brand = wide.hint("rebalance", _ASKED_BRAND).sortWithinPartitions(*place)
+    write_csv(by_brand, f"{output}/csv", [_ASKED_BRAND])
     return listings
 
 

@@ -22,7 +22,8 @@ from friperie.sources.scratch import staged
 
 _WRITE = "stored_write"
 _FOLDER = re.compile(rf"(.*/{_WRITE}=([0-9]+)\.([\w-]+)\.[\w-]+)/_SUCCESS")
-_WHOLE_TABLE = "whole_table"
+# The label of a write that takes the place of all writes from that number on.
+_REPLACES = re.compile(r"replaces_from_([0-9]+)-")
 
 
 def new_label(kind: str = "rows") -> str:
@@ -113,15 +114,16 @@ class AppendTable:
         schema = StructType([*self._schema(writes), StructField(_WRITE, StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         folders = [files.glob_escape(write.folder) for write in writes]
-        return reader.parquet(*folders).select(*schema.names)
+        number = F.substring_index(_WRITE, ".", 1).cast("bigint")
+        return reader.parquet(*folders).select(*schema.names).withColumn(_WRITE, number)
 
 
 class KeyedTable(AppendTable):
     """A table in which a write replaces all earlier rows of the keys that it holds.
 
     A key may stand for one row, like a listing, or for many, like a snapshot. An upsert writes
-    only the rows given to it. After `max_writes` writes the table is compacted, so that readers
-    never have many of them to reconcile.
+    only the rows given to it. Whenever there are `max_writes` writes, the newest are folded into
+    one, so that readers never have many of them to reconcile.
     """
 
     def __init__(
@@ -137,20 +139,15 @@ class KeyedTable(AppendTable):
         self.keys = keys
         self.max_writes = max_writes
 
-    def read(self) -> DataFrame:
-        """The newest rows of every key."""
-        writes = self._live_writes()
-        rows = self._scan(writes)
-        if len(writes) > 1:
-            updates = self._scan(writes[1:]).groupBy(*self.keys).agg(F.max(_WRITE).alias("_newest"))
-            rows = attach(rows, updates, self.keys, nulls_match=True)
-            rows = rows.where(F.col(_WRITE) == F.coalesce("_newest", _WRITE))
-        return rows.drop(_WRITE, "_newest")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The newest rows of every key, or of `only` the keys in that table."""
+        return self._newest_rows(self._live_writes(), only)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Store `rows` in place of the stored rows with the same keys."""
-        if len(self._live_writes()) >= self.max_writes:
-            self.compact()
+        writes = self._live_writes()
+        if len(writes) >= self.max_writes:
+            self._fold(self._worth_folding(writes))
         self.append(rows, label)
 
     def merge(
@@ -164,16 +161,16 @@ class KeyedTable(AppendTable):
             self.upsert(combine(rows), label)
         elif not self.has_write(label):
             with staged(rows.select(*self.keys).distinct(), "keys") as touched:
-                stored = attach(self.read(), touched, self.keys, "left_semi", nulls_match=True)
-                self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
+                both = self.read(touched).unionByName(rows, allowMissingColumns=True)
+                self.upsert(combine(both), label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, superseding all earlier writes."""
-        self.append(rows, new_label(_WHOLE_TABLE))
+        self.append(rows, new_label("replaces_from_0"))
 
     def compact(self) -> None:
         """Rewrite the current rows as one write."""
-        self.replace(self.read())
+        self._fold(self._live_writes())
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention policy to remove."""
@@ -181,9 +178,36 @@ class KeyedTable(AppendTable):
         return [write.folder for write in self.writes() if write not in live]
 
     def _live_writes(self) -> list[Write]:
-        writes = self.writes()
-        whole = [at for at, write in enumerate(writes) if write.label.startswith(_WHOLE_TABLE)]
-        return writes[max(whole, default=0) :]
+        live = []
+        for write in self.writes():
+            if replaces := _REPLACES.match(write.label):
+                live = [older for older in live if older.number < int(replaces[1])]
+            live.append(write)
+        return live
+
+    def _newest_rows(self, writes: Sequence[Write], only: DataFrame | None = None) -> DataFrame:
+        def scan(some: Sequence[Write]) -> DataFrame:
+            if only is None:
+                return self._scan(some)
+            return attach(self._scan(some), only, self.keys, "left_semi", nulls_match=True)
+
+        rows = scan(writes)
+        if len(writes) > 1:
+            updates = scan(writes[1:]).groupBy(*self.keys).agg(F.max(_WRITE).alias("_newest"))
+            rows = attach(rows, updates, self.keys, nulls_match=True)
+            rows = rows.where(F.col(_WRITE) == F.coalesce("_newest", _WRITE))
+        return rows.drop(_WRITE, "_newest")
+
+    def _worth_folding(self, writes: list[Write]) -> list[Write]:
+        """Leave out old writes that outweigh all later ones, so the bulk is seldom rewritten."""
+        sizes = [files.folder_size(self.spark, write.folder) for write in writes]
+        first = 0
+        while first < len(writes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        return writes[first:]
+
+    def _fold(self, writes: Sequence[Write]) -> None:
+        self.append(self._newest_rows(writes), new_label(f"replaces_from_{writes[0].number}"))
 
 
 def _extended(stored: StructType, incoming: StructType) -> StructType:

@@ -87,12 +87,15 @@ class ConditionEnrichment(StreamJob):
         with staged(batch, "arrivals") as arrivals:
             pages = arrivals.where(F.col("id").isNull()).select("url", *_PAGE_COLUMNS)
             self.conditions.merge(pages, latest_conditions, label)
-            touched = arrivals.where(F.col("id").isNotNull())
+            touched = current_listings(arrivals)
             if self.listings.exists():
-                addresses = self.conditions.read_write(label).select("url")
-                repaged = attach(self.listings.read(), addresses, ["url"], "left_semi")
-                touched = repaged.unionByName(touched)
-            self.listings.merge(touched, self._enrich, label)
+                repaged = self.conditions.read_write(label).select("url")
+                stale = attach(self.listings.read(), repaged, ["url"], "left_semi")
+                touched = touched.unionByName(stale)
+            conditions = self.conditions.read(only=arrivals.select("url").distinct())
+            enriched = attach(touched.drop(*_PAGE_COLUMNS), conditions, ["url"])
+            self.listings.merge(enriched, _latest_with_latest_page, label)
 
-    def _enrich(self, rows: DataFrame) -> DataFrame:
-        return attach(current_listings(rows.drop(*_PAGE_COLUMNS)), self.conditions.read(), ["url"])
+
+def _latest_with_latest_page(rows: DataFrame) -> DataFrame:
+    return keep_latest(rows, ["id"], [*SIGHTING_ORDER, "fetched_at"])

@@ -207,6 +207,15 @@ def test_every_row_with_a_similar_partner_gets_one(spark, dice, threshold):
     assert all(qualifying[row[:3]] == row[3] for row in found)
 
 
+def test_texts_of_very_many_words_are_compared_whole(spark):
+    def text(key: int, first: int):
+        numbers = F.sequence(F.lit(first), F.lit(first + 39_999)).cast("array<string>")
+        return spark.range(key, key + 1).withColumns({"block": F.lit(0), "words": numbers})
+
+    found = find_similar(text(1, 0), text(2, 6_000).union(text(3, 4_000)), 0.75)
+    assert values(found, "id", "partner_id", "similarity") == [(1, 3, 36_000 / 44_000)]
+
+
 @pytest.mark.parametrize("max_direct_levels", [100, 1])
 def test_effects_equal_dense_least_squares(spark, dice, max_direct_levels):
     connected = [cell for cell in product(range(8), range(3), range(3)) if dice.random() < 0.9]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from friperie.landing.archive import PayloadArchive, read_payload_files
 from friperie.landing.validation import validate_pages
 from friperie.logs.responses import parse_logs, read_log_files
+from friperie.operators.latest import keep_latest
 from friperie.sources.csv_files import read_csv, write_csv
 from friperie.sources.scratch import scratch_folder, shared_root, staged
 from friperie.sources.stored import AppendTable, KeyedTable
@@ -55,6 +56,21 @@ def test_compaction_keeps_rows_and_labels(spark, output):
     assert len(stored.writes()) - len(stored.superseded_folders()) <= 3
 
 
+def test_small_updates_are_folded_without_rewriting_the_bulk(spark, output):
+    stored = KeyedTable(spark, output, ["key"], max_writes=3)
+    stored.upsert(spark.range(50_000).selectExpr("int(id) as key", "md5(string(id)) as value"))
+    for number in range(5):
+        stored.merge(pairs(spark, (number % 2, str(number))).coalesce(1), shortest_then_highest)
+    assert values(stored.read().where("key < 2")) == [(0, "4"), (1, "3")]
+    assert stored.read().count() == 50_000
+    superseded = stored.superseded_folders()
+    assert superseded and stored.writes()[0].folder not in superseded
+
+
+def shortest_then_highest(rows):
+    return keep_latest(rows, ["key"], [-F.length("value"), "value"])
+
+
 def test_columns_may_be_added_but_not_retyped(spark, output):
     stored = AppendTable(spark, output)
     stored.append(pairs(spark, (1, "a")))
