@@ -59,7 +59,7 @@ def listing_page(
     if order not in SORT_ORDERS:
         raise ValueError(f"unknown order {order!r}; choose from {', '.join(SORT_ORDERS)}")
     key, direction = SORT_ORDERS[order]
-    listings = current_listings(sightings, sorted({"row_id", key, *columns} - {"id"}))
+    listings = current_listings(sightings, sorted({key, *columns} - {"id"}))
     keys = [nan_to_null(key) * direction, "id"]
     page = page_slice(listings, keys, (page_no - 1) * page_size, page_size)
     return page.select("sort_rank", "id", *columns)

@@ -17,6 +17,9 @@ from friperie.sources.stored import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
+# Collected rows follow imported ones, whose `page_id` is null.
+_APPEND_ORDER = ("page_id", "row_id")
+
 
 def last_positions(listings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Where each brand's collection stopped, and about how many pages of that category it has."""
@@ -74,10 +77,7 @@ class TaxonomyWalk:
             decided = decided.join(held.select("page_id"), "page_id", "left_anti")
         decided = stage(decided.withColumn("item_count", F.array_size("ids")).drop("ids"), "walk")
 
-        new = read_listings(walked, decided).withColumnRenamed("fetched_at", "collected_at")
-        if saved is not None:
-            shared = [field for field in saved.schema if field.name in new.columns]
-            new = new.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in shared})
+        new = _as_checkpoint_rows(read_listings(walked, decided), saved)
         run_together(
             self.spark,
             lambda: self.listings.append(new),
@@ -99,8 +99,8 @@ def _from_start(
             raise ValueError(f"unknown start category {start_category}")
         pages = pages.withColumn("ord", F.lit(start.ord))
     elif saved is not None:
-        feeds = saved.groupBy(*FEED).agg(*_last_appended(saved))
-        last = keep_latest(feeds, ["brand_id"], feeds.columns[len(FEED) :], ["category_id"])
+        feeds = saved.groupBy(*FEED).agg(*(F.max(name).alias(name) for name in _APPEND_ORDER))
+        last = keep_latest(feeds, ["brand_id"], _APPEND_ORDER, ["category_id"])
         starts = attach(last, places, ["category_id"], "inner").select("brand_id", "ord")
         pages = attach(pages, starts, ["brand_id"])
     else:
@@ -110,9 +110,14 @@ def _from_start(
     return pages.where(~passed).drop("ord", "last_ord")
 
 
-def _last_appended(saved: DataFrame) -> list:
-    """Collected rows follow imported ones, whose `page_id` is null."""
-    return [F.max(name).alias(name) for name in ("page_id", "row_id") if name in saved.columns]
+def _as_checkpoint_rows(items: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """Collected items under the checkpoint's names, and in the types that it already has."""
+    rows = items.withColumnRenamed("fetched_at", "collected_at")
+    rows = rows.withColumn("row_id", F.lit(None).cast("bigint"))
+    if saved is None:
+        return rows
+    types = {name: data_type for name, data_type in saved.dtypes if name in rows.columns}
+    return rows.withColumns({name: F.col(name).try_cast(types[name]) for name in types})
 
 
 def _walk_report(decided: DataFrame) -> DataFrame:

@@ -127,8 +127,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if args.run is describe:
         print(describe(args.name))
         return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("friperie").setLevel(logging.INFO)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     args.run(spark or build_session(), args)
 
 

@@ -1,5 +1,6 @@
 """The job behind each command: it reads tables from `args.data` and writes to `args.output`."""
 
+import logging
 from argparse import Namespace
 from functools import partial
 
@@ -31,6 +32,8 @@ from friperie.streaming.error_episodes import ErrorEpisodes
 from friperie.streaming.search_listings import ConditionEnrichment, SoldListings
 from friperie.streaming.sightings import DailyPrices, DailySightings
 
+log = logging.getLogger(__name__)
+
 # The job that reads each table from a collector's own files.
 IMPORTS = {
     "catalog_pages": imports.import_catalog_pages,
@@ -82,7 +85,7 @@ def import_files(spark: SparkSession, args: Namespace) -> None:
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check landed catalogue and search responses, and quarantine the unusable ones."""
     catalog, search_pages = read_tables(spark, args.data, "catalog_pages", "search_pages")
-    validate_pages({"catalog": catalog, "search": search_pages}, args.output)
+    _log_verdicts(validate_pages({"catalog": catalog, "search": search_pages}, args.output))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +128,7 @@ def compact_catalog(spark: SparkSession, args: Namespace) -> None:
 def audit_catalog(spark: SparkSession, args: Namespace) -> None:
     """Split the saved catalogue rows into clean ones and a quarantine."""
     saved, taxonomy = read_tables(spark, args.data, "catalog_listings", "catalog_taxonomy")
-    audit_listings(saved, taxonomy, args.output)
+    _log_verdicts(audit_listings(saved, taxonomy, args.output))
 
 
 def collect_search_brands(spark: SparkSession, args: Namespace) -> None:
@@ -234,3 +237,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def _of_brands(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     rows = read_table(spark, args.data, table)
     return rows if args.brands == ALL else rows.where(rows.brand_id.isin(*args.brands))
+
+
+def _log_verdicts(judged: DataFrame) -> None:
+    for verdict, count in sorted(judged.groupBy("verdict").count().collect()):
+        log.info("%s: %d rows", verdict, count)

@@ -13,6 +13,9 @@ from friperie.search.taxonomy import LEVELS, match_requests
 from friperie.sources.scratch import stage
 from friperie.sources.stored import AppendTable, KeyedTable
 
+# `continues` names the file that a restart adds to; it is null for a brand without one.
+_RESUMED_FILE = ("brand_id", "continues")
+
 
 def resume_points(saved: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Each brand's latest file with its `resume_ord`, null if the brand must start over.
@@ -58,11 +61,10 @@ class SearchRestart:
         remaining = match_requests(chosen, taxonomy).where(_is_remaining()).drop("resume_ord")
         self.progress.append(read_listings(pages, keep_first(remaining, ["page_id"], ["ord"])))
 
-        latest = starts.select("brand_id", F.col("continues").alias("latest_file"))
-        added = attach(self.progress.read(), latest, ["brand_id"])
-        added = added.where(F.col("continues").eqNullSafe(F.col("latest_file")))
-        loaded = attach(saved, points, FILE, "left_semi")
-        return union_by_name(loaded, added.drop("continues", "latest_file"))
+        without_file = pages.select("brand_id").distinct().join(starts, "brand_id", "left_anti")
+        resumed = union_by_name(starts, without_file)
+        added = attach(self.progress.read(), resumed, _RESUMED_FILE, "left_semi", nulls_match=True)
+        return union_by_name(attach(saved, points, FILE, "left_semi"), added.drop("continues"))
 
     def complete(self, resumed: DataFrame) -> DataFrame:
         """Publish the result of `resume` as the completed file of each of its brands."""
@@ -73,12 +75,11 @@ class SearchRestart:
         """Move `resume_ord` past what earlier restarts collected, and leave their pages out."""
         if not self.progress.exists():
             return chosen
-        resumed_file = ["brand_id", "continues"]
         done = self.progress.read().where(F.col("pos") == 0)
-        reached = done.groupBy(*resumed_file).agg(F.max("ord").alias("reached_ord"))
+        reached = done.groupBy(*_RESUMED_FILE).agg(F.max("ord").alias("reached_ord"))
         chosen = attach(chosen, done, ["page_id", "continues"], "left_anti", nulls_match=True)
         return (
-            attach(chosen, reached, resumed_file, nulls_match=True)
+            attach(chosen, reached, _RESUMED_FILE, nulls_match=True)
             .withColumn("resume_ord", F.greatest("resume_ord", "reached_ord"))
             .drop("reached_ord")
         )

@@ -7,6 +7,7 @@ replays harmless. A table has one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -20,6 +21,8 @@ from friperie.operators.joins import attach
 from friperie.sources import files
 from friperie.sources.scratch import staged
 
+log = logging.getLogger(__name__)
+
 _WRITE = "stored_write"
 _FOLDER = re.compile(rf"(.*/{_WRITE}=([0-9]+)\.([\w-]+)\.[\w-]+)/_SUCCESS")
 # The label of a write that takes the place of all writes from that number on.
@@ -95,6 +98,8 @@ class AppendTable:
         files.write_text(self.spark, f"{folder}/_schema.json", schema.json())
         writer = self._laid_out(rows).write.mode("append").partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: wrote %d rows (%s)", self.path, self.read_write(label).count(), label)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.cluster_by:

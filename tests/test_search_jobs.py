@@ -98,6 +98,15 @@ def test_a_second_restart_continues_from_the_first(spark, output, taxonomies):
     assert resume(table(spark, "search_snapshots", [*saved_rows, later_file])) == [2, 3, 13, 20]
 
 
+def test_a_restart_leaves_other_brands_alone(spark, output, taxonomies):
+    restart, nothing_saved = SearchRestart(spark, output), table(spark, "search_snapshots", [])
+    for brand_id in (1, 2):
+        landed = category_page(0, 7, brand_id=brand_id, page_id=brand_id)
+        pages = table(spark, "search_pages", [landed])
+        resumed = restart.resume(nothing_saved, pages, choose_taxonomy(taxonomies))
+        assert values(resumed, "brand_id") == [brand_id]
+
+
 def test_publishing_again_changes_nothing(spark, output):
     brands = table(spark, "brands", [{"brand_id": 1, "catalog_link": "/une-marque/"}])
     rows = [{"id": 1}, {"id": 1}, {"id": 2, "snapshot_date": date(2025, 1, 1)}, {"brand_id": 9}]
