@@ -1,6 +1,6 @@
 """What a shop's articles would ask on the catalogue market, where private sellers set the price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friperie.catalog.items import FEED
@@ -23,7 +23,7 @@ BASES = {
 }
 
 _TRAITS = ("brand_id", "category", "condition")
-_GROUP = ("basis_rank", "basis", *(f"same_{trait}" for trait in _TRAITS))
+_GROUP = ("basis_rank", *(f"same_{trait}" for trait in _TRAITS))
 
 
 def value_articles(
@@ -43,7 +43,9 @@ def value_articles(
     listings = listings.withColumns(
         {"category": F.lower("category_name"), "condition": to_condition("status")}
     )
-    medians = exact_median(_in_groups(listings).dropna(subset=["basis"]), _GROUP, "price_amount")
+    is_comparable = F.col("condition").isin(*CONDITIONS) | ~_basis_uses("condition")
+    comparables = _in_groups(listings.where(F.col("category_name") != "")).where(is_comparable)
+    medians = exact_median(comparables, _GROUP, "price_amount")
     medians = medians.where(F.col("value_count") >= min_comparables)
 
     articles = current_articles(shop_pages, brands, ["sub_category", "state", "price_eur"])
@@ -64,18 +66,12 @@ def value_articles(
 
 
 def _in_groups(offers: DataFrame) -> DataFrame:
-    """One copy of an offer for each basis whose traits it has, or one with a null `basis`."""
-    has_trait = {
-        "brand_id": F.col("brand_id").isNotNull(),
-        "category": F.col("category") != "",
-        "condition": F.col("condition").isin(*CONDITIONS),
-    }
-    groups = []
-    for rank, (basis, shared) in enumerate(BASES.items()):
-        applies = F.lit(True)
-        for trait in shared:
-            applies &= has_trait[trait]
-        masked = (F.when(F.lit(trait in shared), F.col(trait)) for trait in _TRAITS)
-        parts = zip([F.lit(rank), F.lit(basis), *masked], _GROUP)
-        groups.append(F.when(applies, F.struct(*(part.alias(name) for part, name in parts))))
-    return offers.select("*", F.inline_outer(F.array_compact(F.array(*groups))))
+    """A copy of each offer for every basis, with the traits that its comparables must share."""
+    copies = offers.select("*", F.posexplode(F.lit(list(BASES))).alias("basis_rank", "basis"))
+    shared = {f"same_{trait}": F.when(_basis_uses(trait), F.col(trait)) for trait in _TRAITS}
+    return copies.withColumns(shared)
+
+
+def _basis_uses(trait: str) -> Column:
+    ranks = [rank for rank, traits in enumerate(BASES.values()) if trait in traits]
+    return F.col("basis_rank").isin(ranks)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from friperie.catalog.listings import current_listings, has_euro_price
 from friperie.models.features import attribute_terms, bag, text_words, vectorizer
-from friperie.models.holdout import Evaluation, can_learn, is_held_out
+from friperie.models.holdout import Evaluation, can_learn, is_held_out, save_with_score
 from friperie.operators.joins import attach
 from friperie.sources.scratch import checkpoint, run_together
 
@@ -83,22 +83,12 @@ def learn_prices(sightings: DataFrame, model_dir: str) -> DataFrame:
     actual = F.when(has_euro_price(), F.col("price_amount")).alias("actual_price")
     held_out = is_held_out().alias("is_test")
     rows = checkpoint(listings.select("id", held_out, actual, "brand_id", "terms"))
-    is_test, priced = F.col("is_test"), F.col("actual_price").isNotNull()
-    examples = rows.where(~is_test & priced)
+    examples = rows.where(~F.col("is_test") & F.col("actual_price").isNotNull())
     if not can_learn(examples, model_dir):
         return rows.drop("brand_id", "terms").withColumn("predicted_price", F.lit(UNINFORMED_PRICE))
     model = PriceModel.train(examples)
-    model.save(model_dir)
-
     predictions = model.predict(rows).drop("brand_id", "terms")
-    log_price = F.log("actual_price")
-    usual = examples.agg(F.avg(log_price)).scalar()
-    figures = predictions.where(is_test & priced).agg(
-        F.sqrt(F.avg(F.pow(log_price - F.log("predicted_price"), 2))),
-        F.sqrt(F.avg(F.pow(log_price - usual, 2))),
-        F.count("*"),
-    )
-    Evaluation("rmse of log price", *figures.first()).save(rows.sparkSession, model_dir)
+    save_with_score(model, lambda: _evaluate(predictions), rows.sparkSession, model_dir)
     return predictions
 
 
@@ -107,3 +97,14 @@ def score_prices(sightings: DataFrame, model_dir: str) -> DataFrame:
     model = PriceModel.load(sightings.sparkSession, model_dir)
     listings = with_terms(current_listings(sightings, INPUTS))
     return model.predict(listings).select("id", "predicted_price")
+
+
+def _evaluate(predictions: DataFrame) -> Evaluation:
+    priced, log_price = predictions.dropna(subset=["actual_price"]), F.log("actual_price")
+    usual = priced.where(~F.col("is_test")).agg(F.avg(log_price)).scalar()
+    figures = priced.where("is_test").agg(
+        F.sqrt(F.avg(F.pow(log_price - F.log("predicted_price"), 2))),
+        F.sqrt(F.avg(F.pow(log_price - usual, 2))),
+        F.count("*"),
+    )
+    return Evaluation("rmse of log price", *figures.first())

@@ -2,12 +2,15 @@
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.sources import files
+from friperie.sources.scratch import run_together
 
 log = logging.getLogger(__name__)
 
@@ -44,3 +47,18 @@ class Evaluation:
     def load(cls, spark: SparkSession, model_dir: str) -> "Evaluation":
         """The figures kept with a model."""
         return cls(**json.loads(files.read_text(spark, f"{model_dir}/evaluation.json")))
+
+
+class Model(Protocol):
+    """Anything trained that can be kept in a folder."""
+
+    def save(self, model_dir: str) -> None:
+        """Save to a folder that holds no model yet."""
+
+
+def save_with_score(
+    model: Model, evaluate: Callable[[], Evaluation], spark: SparkSession, model_dir: str
+) -> None:
+    """Save a model while it is being judged. The figures come last and mark it as complete."""
+    _, evaluation = run_together(spark, lambda: model.save(model_dir), evaluate)
+    evaluation.save(spark, model_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friperie.models.features import attribute_terms, bag, vectorizer
-from friperie.models.holdout import Evaluation, can_learn, is_held_out
+from friperie.models.holdout import Evaluation, can_learn, is_held_out, save_with_score
 from friperie.operators.latest import keep_first
 from friperie.search.snapshots import SIGHTING_ORDER
 from friperie.sources.scratch import checkpoint
@@ -72,9 +72,8 @@ def learn_sales(snapshots: DataFrame, model_dir: str) -> DataFrame:
     if not can_learn(examples, model_dir):
         return rows.select(*known, F.lit(0.5).alias("sale_probability"))
     model = SaleModel.train(examples)
-    model.save(model_dir)
     predictions = model.predict(rows).select(*known, "sale_probability")
-    _evaluate(predictions.where("is_test")).save(rows.sparkSession, model_dir)
+    save_with_score(model, lambda: _evaluate(predictions), rows.sparkSession, model_dir)
     return predictions
 
 
@@ -93,7 +92,8 @@ def _prepared(rows: DataFrame) -> DataFrame:
     return rows.withColumns(columns)
 
 
-def _evaluate(held_out: DataFrame) -> Evaluation:
+def _evaluate(predictions: DataFrame) -> Evaluation:
+    held_out = predictions.where("is_test")
     test_rows, sold = held_out.agg(F.count("*"), F.count_if("later_sold")).first()
     score = None
     if 0 < sold < test_rows:

@@ -1,6 +1,7 @@
 """Labels learnt from listing texts: the flat category, and the condition."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -13,7 +14,7 @@ from friperie.conditions.detail_pages import with_conditions
 from friperie.conditions.scale import UNMAPPED
 from friperie.functions.expressions import constant
 from friperie.models.features import bag, text_words, vectorizer, words_and_pairs
-from friperie.models.holdout import Evaluation, can_learn, is_held_out
+from friperie.models.holdout import Evaluation, can_learn, is_held_out, save_with_score
 from friperie.operators.reshape import union_by_name
 from friperie.search import snapshots as search
 from friperie.sources.scratch import checkpoint
@@ -125,17 +126,21 @@ def score_conditions(snapshots: DataFrame, model_dir: str) -> DataFrame:
 
 def _learn_and_predict(rows: DataFrame, model_dir: str) -> DataFrame:
     rows = checkpoint(rows)
-    is_test, label = F.col("is_test"), F.col("label")
-    examples = rows.where(~is_test & label.isNotNull())
+    examples = rows.where(~F.col("is_test") & F.col("label").isNotNull())
     if not can_learn(examples, model_dir):
         return rows.drop("terms").withColumn("predicted", F.lit(None).cast("string"))
     classifier = TextClassifier.train(examples)
-    classifier.save(model_dir)
     predictions = classifier.predict(rows).drop("terms")
-    figures = predictions.where(is_test & label.isNotNull()).agg(
+    evaluate = partial(_evaluate, predictions, commonest=classifier.labels[0])
+    save_with_score(classifier, evaluate, rows.sparkSession, model_dir)
+    return predictions
+
+
+def _evaluate(predictions: DataFrame, commonest: str) -> Evaluation:
+    label = F.col("label")
+    figures = predictions.where(F.col("is_test") & label.isNotNull()).agg(
         F.avg((F.col("predicted") == label).cast("int")),
-        F.avg((label == classifier.labels[0]).cast("int")),
+        F.avg((label == commonest).cast("int")),
         F.count("*"),
     )
-    Evaluation("accuracy", *figures.first()).save(rows.sparkSession, model_dir)
-    return predictions
+    return Evaluation("accuracy", *figures.first())

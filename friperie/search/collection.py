@@ -39,12 +39,17 @@ def collect_brands(pages: DataFrame, output: str) -> DataFrame:
         lambda: write_and_read(read_listings(pages, chosen), f"{output}/listings"),
         lambda: write_csv(requests.pending_pages(inspected), f"{output}/failed_pages"),
     )
+    _write_brand_files(listings, f"{output}/csv")
+    return listings
+
+
+def _write_brand_files(listings: DataFrame, path: str) -> None:
+    """Ranges give a small brand one file and a hot brand many, each in the order collected."""
     place = [_ASKED_BRAND, "page_id", "pos"]
     flat = listings.withColumnRenamed("brand_id", _ASKED_BRAND).select(*place, "fields")
-    wide = widen(flat, "fields")
-    by_brand = wide.hint("rebalance", _ASKED_BRAND).sortWithinPartitions(*place)
-    write_csv(by_brand, f"{output}/csv", [_ASKED_BRAND])
-    return listings
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = widen(flat, "fields").repartitionByRange(tasks, _ASKED_BRAND, "page_id")
+    write_csv(ranged.sortWithinPartitions(*place), path, [_ASKED_BRAND])
 
 
 class CategoryCollection:
