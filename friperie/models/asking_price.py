@@ -88,7 +88,7 @@ def learn_prices(sightings: DataFrame, model_dir: str) -> DataFrame:
         return rows.drop("brand_id", "terms").withColumn("predicted_price", F.lit(UNINFORMED_PRICE))
     model = PriceModel.train(examples)
     predictions = model.predict(rows).drop("brand_id", "terms")
-    save_with_score(model, lambda: _evaluate(predictions), rows.sparkSession, model_dir)
+    save_with_score(model, lambda: _evaluate(predictions, examples), rows.sparkSession, model_dir)
     return predictions
 
 
@@ -99,10 +99,10 @@ def score_prices(sightings: DataFrame, model_dir: str) -> DataFrame:
     return model.predict(listings).select("id", "predicted_price")
 
 
-def _evaluate(predictions: DataFrame) -> Evaluation:
-    priced, log_price = predictions.dropna(subset=["actual_price"]), F.log("actual_price")
-    usual = priced.where(~F.col("is_test")).agg(F.avg(log_price)).scalar()
-    figures = priced.where("is_test").agg(
+def _evaluate(predictions: DataFrame, examples: DataFrame) -> Evaluation:
+    log_price = F.log("actual_price")
+    usual = examples.agg(F.avg(log_price)).scalar()
+    figures = predictions.where(F.col("is_test") & log_price.isNotNull()).agg(
         F.sqrt(F.avg(F.pow(log_price - F.log("predicted_price"), 2))),
         F.sqrt(F.avg(F.pow(log_price - usual, 2))),
         F.count("*"),

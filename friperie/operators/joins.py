@@ -23,7 +23,8 @@ def attach(
 
     A lookup usually comes straight from a `groupBy` on the same keys. A plain join would reuse
     that partitioning, and adaptive execution can then no longer split a hot key of `rows`. A
-    null-safe comparison gives both sides a shuffle of their own, which it can split.
+    null-safe comparison gives both sides a shuffle of their own, which it can split. Only a side
+    that comes from another `attach` on the same keys keeps its partitioning; stage that one first.
     """
     if not nulls_match:
         for key in keys:

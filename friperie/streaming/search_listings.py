@@ -87,14 +87,19 @@ class ConditionEnrichment(StreamJob):
         with staged(batch, "arrivals") as arrivals:
             pages = arrivals.where(F.col("id").isNull()).select("url", *_PAGE_COLUMNS)
             self.conditions.merge(pages, latest_conditions, label)
-            touched = current_listings(arrivals)
-            if self.listings.exists():
-                repaged = self.conditions.read_write(label).select("url")
-                stale = attach(self.listings.read(), repaged, ["url"], "left_semi")
-                touched = touched.unionByName(stale)
-            conditions = self.conditions.read(only=arrivals.select("url").distinct())
-            enriched = attach(touched.drop(*_PAGE_COLUMNS), conditions, ["url"])
-            self.listings.merge(enriched, _latest_with_latest_page, label)
+            addresses = arrivals.select("url").distinct()
+            with staged(self.conditions.read(only=addresses), "conditions") as conditions:
+                enriched = attach(self._touched_listings(arrivals, label), conditions, ["url"])
+                self.listings.merge(enriched, _latest_with_latest_page, label)
+
+    def _touched_listings(self, arrivals: DataFrame, label: str) -> DataFrame:
+        """The batch's listings, and the stored ones whose page it has brought."""
+        touched = current_listings(arrivals)
+        if self.listings.exists():
+            repaged = self.conditions.read_write(label).select("url")
+            stale = attach(self.listings.read(), repaged, ["url"], "left_semi")
+            touched = touched.unionByName(stale)
+        return touched.drop(*_PAGE_COLUMNS)
 
 
 def _latest_with_latest_page(rows: DataFrame) -> DataFrame:
