@@ -26,7 +26,7 @@ SETTINGS = {
     # Keep checkpoints small, and let Spark remove each one when it is no longer used.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording where each column was written doubles the time that a wide plan takes to build.
+    # Recording where each column was written makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
