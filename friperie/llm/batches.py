@@ -19,21 +19,21 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 256
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of about `slice_bytes`, with null as empty text. No text is cut."""
-    texts = texts.cast(pa.string()).fill_null("")
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about `slice_bytes` of an array without nulls. No value is cut."""
+    sizes = pc.binary_length(values).to_numpy().astype(np.int64) + _ROW_BYTES
     starts = np.flatnonzero(np.diff(sizes.cumsum() // slice_bytes, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:end]
+    for start, end in zip(starts, [*starts[1:], len(values)]):
+        yield values[start:end]
+
+
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The `slices` of texts, with null as the empty text."""
+    return slices(texts.cast(pa.string()).fill_null(""), slice_bytes)
 
 
 def with_text_columns(
-    docs: DataFrame,
-    text: str,
-    schema: str,
-    work: Callable[[pa.Array], Columns],
-    slice_bytes: int = SLICE_BYTES,
+    docs: DataFrame, text: str, schema: str, work: Callable[[pa.Array], Columns]
 ) -> DataFrame:
     """Add the columns of `schema`, which `work` computes for every text of a slice.
 
@@ -43,7 +43,7 @@ def with_text_columns(
     arrow_schema = to_arrow_schema(fields)
 
     def describe_texts(texts: pa.Array) -> pa.Array:
-        parts = [_batch(work(some), arrow_schema) for some in text_slices(texts, slice_bytes)]
+        parts = [_batch(work(some), arrow_schema) for some in text_slices(texts)]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
     # Were it deterministic, Spark would run it again below every filter on its result.

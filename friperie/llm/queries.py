@@ -1,17 +1,24 @@
 """Ready-made queries: each corpus operator applied to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.llm.decontamination import benchmark_matches, flag_contaminated
 from friperie.llm.frames import fold_of
+from friperie.llm.hidden_markov import score_corpus
+from friperie.llm.line_quality import judge_quality, train_line_model, weak_line_labels
 from friperie.llm.mixing import mix_sources, tempered_weights
 from friperie.llm.near_duplicates import duplicate_groups
+from friperie.llm.secret_ledger import BASE_RULES, SecretLedger, span_list
 from friperie.llm.sharding import assign_shards, shard_of
+from friperie.llm.style_tree import extract_main_text
 from friperie.llm.tables import read_corpus_table
+from friperie.llm.token_counts import count_tokens, load_tokenizer
 from friperie.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from friperie.sources.scratch import scratch_folder
 
 SHARDS = 8
+CONTEXT_TOKENS = 1_024
 HELD_OUT_FOLD = 2
 TOXICITY_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
@@ -65,3 +72,60 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, toxicity_model(spark, sf_dir)).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_loglik", "ordinary_loglik"
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model and under a unigram model.
+
+    Both are learnt from all documents but a held-out seventh.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return score_corpus(docs, fold_of("doc_id", LANGUAGE_MODEL_FOLDS) != HELD_OUT_FOLD)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's word and repetition counts, its share of content lines, and if it stays."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    model = train_line_model(weak_line_labels(docs, read_corpus_table(spark, sf_dir, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    unwanted = F.size("boilerplate_lines").cast("bigint").alias("n_boilerplate_lines")
+    return judge_quality(docs, model).select(
+        "doc_id", *counts, "base_failed", "kept", "n_lines", unwanted, "content_share"
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without its site's menus, adverts and other furniture."""
+    return extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether it overflows a context."""
+    counted = count_tokens(read_corpus_table(spark, sf_dir, "documents"), load_tokenizer())
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials, by a scan into a new ledger.
+
+    Assignments, access keys and long hexadecimal strings are counted and digested in `base_sha256`.
+    `spans` lists those and the findings of all other rules.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scanned = SecretLedger(spark, scratch_folder(spark, "ledger")).scan(docs)
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*wanted))
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(span_list(of_kinds(*kinds)), 256).alias("base_sha256"),
+        span_list("findings").alias("spans"),
+    )

@@ -4,9 +4,10 @@ A text is scored by how much likelier, per token, the toxic model finds it than
 
 Toxic examples are few, so two models that were counted apart would differ by chance on every word,
 and that noise would drown a few insults in a long text. Each model therefore has counts of its own
-only for the expressions that the classes use at significantly different rates. All rare and neutral
+only for the expressions that the classes use at clearly different rates. All rare and neutral
 expressions get the counts of both classes together, and both models finally back off to those
-shared continuation counts.
+shared continuation counts. Where it is a word's stem that tells the classes apart, the stem is the
+token, so that the rare and unseen forms of an insult count together.
 
 A logistic curve, fitted on the training texts, turns the difference into a probability.
 """
@@ -33,11 +34,15 @@ from friperie.llm.batches import (
 )
 from friperie.llm.frames import labelled_sample
 from friperie.llm.hash_table import HashTable
-from friperie.llm.words import chain_hashes, hash_strings, split_words
+from friperie.llm.odd_sketches import Sketcher
+from friperie.llm.words import Words, chain_hashes, hash_strings, split_words
 from friperie.sources.scratch import stage
 
 THRESHOLD = 0.3
 DISCOUNT = 0.75
+STEM_LENGTHS = range(4, 9)
+# How many times more often one class must use an expression for it to tell the classes apart.
+MIN_CONTRAST = 4
 # Quotation marks and other punctuation beyond ASCII that clings to words.
 _OUTER_MARKS = "«»‘’‚“”„‹›¡¿…–—"
 # The gain in nats per token up to which evidence counts in proportion; beyond, by its logarithm.
@@ -51,6 +56,7 @@ class ToxicityModel(NamedTuple):
     is the pair's `direct` share, plus the first word's `backoff` times the second's `continuation`.
     """
 
+    stems: pa.Array
     words: tuple
     pairs: tuple
     direct: np.ndarray
@@ -61,7 +67,7 @@ class ToxicityModel(NamedTuple):
 
     def judge(self, texts: pa.Array) -> Columns:
         """Each text's mean log-likelihood per token under either model, and its `score`."""
-        hashes, codes, bounds = _tokens(texts)
+        hashes, codes, bounds = _tokens(texts, self.stems)
         word = HashTable(*self.words).get(hashes, missing=-1)[codes]
         pair = HashTable(*self.pairs).get(_pair_hashes(hashes[codes]), missing=-1)
         likelihood = self.direct[pair] + self.backoff[np.roll(word, 1)] * self.continuation[word]
@@ -85,16 +91,15 @@ def train_toxicity(
 
     Of each class, whole texts are taken in the order of their keys' hashes, up to `rows_per_class`
     and `bytes_per_class`; that bounds the model, which keeps every word and pair of the sample.
-    Exact copies count once. An expression is told apart by class if the G statistic of the texts
-    that hold it reaches `significance`.
+    Copies and near copies count once. An expression is told apart by class if the G statistic of
+    the texts that hold it reaches `significance`.
 
     Null labels and keys are left out. Without examples of both classes, every score is the same:
     1 if all examples are toxic, and otherwise 0.
     """
     sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
     sample = sample.where(F.octet_length("text").between(1, bytes_per_class // 8))
-    sample = sample.groupBy("label", "class_size", "text").agg(F.min("draw").alias("draw"))
-    sample = stage(sample, "examples")
+    sample = stage(_without_copies(sample), "examples")
     spent = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
     within = sample.select("label", "class_size", "draw", spent.alias("spent"))
     within = within.where(F.col("spent") <= bytes_per_class).groupBy("label", "class_size")
@@ -106,8 +111,9 @@ def train_toxicity(
     # Counting makes millions of rows out of these few texts, so every core gets a share of them.
     sample = sample.where(F.col("draw") <= last).select("text", "label", "draw")
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
-    counts = _count_pairs(sample)
-    model = _kneser_ney(counts, np.array([one.texts for one in classes]), significance)
+    texts = np.array([one.texts for one in classes])
+    stems = _telling_stems(sample, texts, significance)
+    model = ToxicityModel(stems, *_kneser_ney(_count_pairs(sample, stems), texts, significance))
     gain = F.col("toxic_loglik") - F.col("ordinary_loglik")
     gains, truth = np.array(score_toxicity(sample, model).select(gain, "label").collect()).T
     stands_for = np.array([one.class_size / one.texts for one in classes])[truth.astype(int)]
@@ -137,63 +143,116 @@ def drop_toxic(
     return score_toxicity(rows, model, threshold).where("predicted = 0").select("row.*")
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, codes and bounds of the lower-cased words, without punctuation.
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Thin out near copies, as every word of a much-copied text would pass for a sign of its class."""
+    sketcher = Sketcher(samples=16, band_size=2, bits=64)
+    sketched = stage(with_text_columns(sample, "text", "bands array<bigint>", sketcher.describe), "bands")
+    first = F.min("draw").over(Window.partitionBy("label", "band"))
+    entries = sketched.select("label", "draw", F.explode("bands").alias("band"))
+    later = entries.withColumn("first", first).where("draw > first")
+    return sketched.join(later, "draw", "left_anti").drop("bands")
 
-    Every text has an end token, which also serves as the context of the next text's first word.
-    """
+
+def _spellings(texts: pa.Array) -> Words:
+    """The lower-cased words without punctuation, and an end token after each text."""
     blanks = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
     raw, bounds = unpack(texts)
     plain = pack(np.frombuffer(raw.tobytes().translate(blanks), np.uint8), bounds)
     words = split_words(plain.view(pa.string())).with_end()
-    spellings = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _OUTER_MARKS))
-    return hash_strings(spellings), words.codes, words.bounds
+    return words._replace(vocabulary=pc.utf8_lower(pc.utf8_trim(words.vocabulary, _OUTER_MARKS)))
+
+
+def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """Each word's stem of each length. A blank marks a stem that reaches the word's end."""
+    ended = pc.binary_join_element_wise(vocabulary, "", " ")
+    return (pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS)
+
+
+def _tokens(texts: pa.Array, stems: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, codes and bounds of the words, each cut to the longest of `stems` that it has.
+
+    A text's end token also serves as the context of the next text's first word.
+    """
+    vocabulary, codes, bounds = _spellings(texts)
+    for stem in _stems(vocabulary):
+        vocabulary = pc.if_else(pc.is_in(stem, stems), stem, vocabulary)
+    return hash_strings(vocabulary), codes, bounds
 
 
 def _pair_hashes(running: np.ndarray) -> np.ndarray:
     return chain_hashes(np.roll(running, 1), running)
 
 
-def _count_pairs(sample: DataFrame) -> pa.Table:
-    """For each word and context, by class: its uses, and the texts with the pair and the word."""
+def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    for batch in batches:
+        for label in (0, 1):
+            for texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
+                yield label, texts
+
+
+def _first_in_text(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each running hash is the first of its value in its text."""
+    first, keys = np.zeros(len(hashes), bool), chain_hashes(hashes, owners(bounds).astype(np.uint64))
+    first[np.unique(keys, return_index=True)[1]] = True
+    return first
 
-    def firsts(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-        first = np.zeros(len(hashes), bool)
-        first[np.unique(chain_hashes(hashes, text_of.astype(np.uint64)), return_index=True)[1]] = True
-        return first
+
+def _per_class(name: str, amount: Column) -> list[Column]:
+    sums = (F.sum(F.when(F.col("label") == label, amount.cast("int")).otherwise(0)) for label in (0, 1))
+    return [total.cast("int").alias(f"{name}_{label}") for label, total in enumerate(sums)]
+
+
+def _both_classes(counts: pa.Table, name: str) -> np.ndarray:
+    return np.column_stack([counts[f"{name}_{label}"].to_numpy() for label in (0, 1)])
+
+
+def _telling_stems(sample: DataFrame, texts: np.ndarray, significance: float) -> pa.Array:
+    """The stems that tell the classes apart, in a sample of so many `texts` of each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for label, some in _by_label(batches):
+            vocabulary, codes, bounds = _spellings(some)
+            for length, stems in zip(STEM_LENGTHS, _stems(vocabulary)):
+                stems = stems.dictionary_encode()
+                running = stems.indices.to_numpy()[codes]
+                holding = np.bincount(running[_first_in_text(running.astype(np.uint64), bounds)])
+                full = np.flatnonzero(pc.utf8_length(stems.dictionary).to_numpy() == length)
+                yield {"stem": stems.dictionary.take(full), "label": [label] * len(full), "texts": holding[full]}
+
+    counts = map_batches(sample, "stem string, label int, texts bigint", count).groupBy("stem")
+    counts = counts.agg(*_per_class("texts", F.col("texts"))).where("texts_0 + texts_1 > 1").toArrow()
+    telling = _is_telling(_both_classes(counts, "texts"), texts, significance)
+    return counts["stem"].combine_chunks().filter(telling)
+
+
+def _count_pairs(sample: DataFrame, stems: pa.Array) -> pa.Table:
+    """For each word and context, by class: its uses, and the texts with the pair and the word."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for label in (0, 1):
-                for texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                    hashes, codes, bounds = _tokens(texts)
-                    running = hashes[codes]
-                    yield {
-                        "context": np.roll(running, 1).view(np.int64),
-                        "word": running.view(np.int64),
-                        "label": np.full(len(running), label, np.int8),
-                        "new_pair": firsts(_pair_hashes(running), owners(bounds)),
-                        "new_word": firsts(running, owners(bounds)),
-                    }
-
-    def by_class(name: str, counted: Column) -> list[Column]:
-        counts = (F.count_if(counted & (F.col("label") == label)) for label in (0, 1))
-        return [count.cast("int").alias(f"{name}_{label}") for label, count in enumerate(counts)]
+        for label, some in _by_label(batches):
+            hashes, codes, bounds = _tokens(some, stems)
+            running = hashes[codes]
+            yield {
+                "context": np.roll(running, 1).view(np.int64),
+                "word": running.view(np.int64),
+                "label": np.full(len(running), label, np.int8),
+                "new_pair": _first_in_text(_pair_hashes(running), bounds),
+                "new_word": _first_in_text(running, bounds),
+            }
 
     schema = "context bigint, word bigint, label tinyint, new_pair boolean, new_word boolean"
     pairs = map_batches(sample, schema, occurrences).groupBy("context", "word")
     return pairs.agg(
-        *by_class("uses", F.lit(True)),
-        *by_class("pair_texts", F.col("new_pair")),
-        *by_class("word_texts", F.col("new_word")),
+        *_per_class("uses", F.lit(1)),
+        *_per_class("pair_texts", F.col("new_pair")),
+        *_per_class("word_texts", F.col("new_word")),
     ).toArrow()
 
 
-def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> ToxicityModel:
-    """Interpolated Kneser-Ney estimates from the pair counts of so many `texts` of each class."""
+def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> tuple:
+    """The model's tables, by interpolated Kneser-Ney, from the pair counts of so many `texts`."""
     uses, pair_texts, word_texts = (
-        np.column_stack([counts[f"{name}_{label}"].to_numpy() for label in (0, 1)])
-        for name in ("uses", "pair_texts", "word_texts")
+        _both_classes(counts, name) for name in ("uses", "pair_texts", "word_texts")
     )
     ends = [counts[name].to_numpy().view(np.uint64) for name in ("context", "word")]
     vocabulary, word = np.unique(ends[1], return_inverse=True)
@@ -203,8 +262,8 @@ def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> Tox
     def per(entry: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.column_stack([np.bincount(entry, one, len(vocabulary) + 1) for one in values.T])
 
-    telling_word = _g_statistic(per(word, word_texts), texts) >= significance
-    telling_pair = telling_word[word] | (_g_statistic(pair_texts, texts) >= significance)
+    telling_word = _is_telling(per(word, word_texts), texts, significance)
+    telling_pair = telling_word[word] | _is_telling(pair_texts, texts, significance)
     # A class's own counts are scaled up to the size of the whole sample.
     scale = (uses.sum() / uses.sum(axis=0)).astype(np.float32)
 
@@ -225,22 +284,25 @@ def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> Tox
     seen = total > 0
     total[~seen] = 1
     backoff = np.where(seen, per(context, given) / total, 1)
-    tables = (table.astype(np.float32) for table in (kept / total[context], backoff, continuation))
-    return ToxicityModel(tuple(words), tuple(HashTable.of_places(chain_hashes(*ends))), *tables)
+    direct = np.vstack([kept / total[context], [0, 0]])
+    tables = (table.astype(np.float32) for table in (direct, backoff, continuation))
+    return tuple(words), tuple(HashTable.of_places(chain_hashes(*ends))), *tables
 
 
 def _constant_model(toxic: bool) -> ToxicityModel:
     nothing, ones = tuple(HashTable.of_places(np.empty(0, np.uint64))), np.ones((1, 2), np.float32)
-    return ToxicityModel(nothing, nothing, ones * 0, ones, ones, (np.inf if toxic else -np.inf, 0.0))
+    curve = (np.inf if toxic else -np.inf, 0.0)
+    return ToxicityModel(pa.array([], pa.string()), nothing, nothing, ones * 0, ones, ones, curve)
 
 
-def _g_statistic(holding: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """The likelihood-ratio test that the same share of both classes' texts holds an expression."""
+def _is_telling(holding: np.ndarray, texts: np.ndarray, significance: float) -> np.ndarray:
+    """Whether the shares of the two classes' texts that hold an expression differ, by a G-test."""
     share, statistic = holding.sum(axis=1) / texts.sum(), np.zeros(len(holding))
     for held, size in zip(holding.T, texts):
         for observed, expected in ((held, size * share), (size - held, size * (1 - share))):
             statistic += observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))
-    return 2 * statistic
+    rates = holding / texts
+    return (2 * statistic >= significance) & (rates.max(axis=1) >= MIN_CONTRAST * rates.min(axis=1))
 
 
 def _evidence(gain: np.ndarray) -> np.ndarray:
