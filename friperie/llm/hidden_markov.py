@@ -40,7 +40,7 @@ SHAPES = 2_048
 # Training takes texts in segments of this many tokens, which bounds its memory. Scoring does not.
 SEGMENT = 256
 # The weight of the prior, in tokens, that draws each state's emissions towards those of all states.
-_EMISSION_PRIOR = 2_000.0
+_EMISSION_PRIOR = 500.0
 _COUNTING_SLICE = 8 << 20
 
 
@@ -153,11 +153,17 @@ def encode(
 def train(
     encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()
 ) -> HiddenMarkovModel:
-    """Baum-Welch over all the texts to learn from, starting from random states that tend to last."""
+    """Baum-Welch over all the texts to learn from, starting from random emissions.
+
+    At first, half of the states tend to last, as a language or topic does, and the others take turns
+    in pairs, as kinds of words do. From even transitions, training would hardly get going.
+    """
     states, random = training.states, np.random.default_rng(training.seed)
     overall = (vocabulary.symbol_tokens + 1.0) / (vocabulary.symbol_tokens + 1.0).sum()
     emission = overall[:, None] * random.gamma(1.0, size=(len(overall), states))
-    model = _normalised(np.ones(states), 1 + 9 * states * np.eye(states), emission)
+    successor = np.arange(states)
+    successor[: states // 4 * 2] ^= 1
+    model = _normalised(np.ones(states), 1 + 9 * states * np.eye(states)[successor], emission)
 
     counts = 0.0
     for part in range(training.parts):
