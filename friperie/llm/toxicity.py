@@ -113,9 +113,14 @@ def train_toxicity(
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
     texts = np.array([one.texts for one in classes])
     stems = _telling_stems(sample, texts, significance)
-    model = ToxicityModel(stems, *_kneser_ney(_count_pairs(sample, stems), texts, significance))
+    counts = _count_pairs(sample, stems)
+    model = ToxicityModel(stems, *_kneser_ney(counts, texts, significance))
+
+    # To score like a new text, a training text must not be recognised by the pairs that it alone has.
+    is_shared = np.append(_both_classes(counts, "pair_texts").sum(axis=1) > 1, False)
+    unfamiliar = model._replace(direct=model.direct * is_shared[:, None])
     gain = F.col("toxic_loglik") - F.col("ordinary_loglik")
-    gains, truth = np.array(score_toxicity(sample, model).select(gain, "label").collect()).T
+    gains, truth = np.array(score_toxicity(sample, unfamiliar).select(gain, "label").collect()).T
     stands_for = np.array([one.class_size / one.texts for one in classes])[truth.astype(int)]
     return model._replace(curve=_fit_curve(_evidence(gains), truth, stands_for))
 
