@@ -32,7 +32,7 @@ from friperie.llm.batches import (
     unpack,
     with_text_columns,
 )
-from friperie.llm.frames import labelled_sample
+from friperie.llm.frames import labelled_sample, narrow_lookup
 from friperie.llm.hash_table import HashTable
 from friperie.llm.odd_sketches import Sketcher
 from friperie.llm.words import Words, chain_hashes, hash_strings, split_words
@@ -82,7 +82,7 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = 4_000,
     bytes_per_class: int = 8 << 20,
-    significance: float = 15.0,
+    significance: float = 12.0,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -90,7 +90,7 @@ def train_toxicity(
     """Learn from the documents that `labels` marks with 1 or 0, or from a bounded sample of them.
 
     Of each class, whole texts are taken in the order of their keys' hashes, up to `rows_per_class`
-    and `bytes_per_class`; that bounds the model, which keeps every word and pair of the sample.
+    and `bytes_per_class`; that bounds the model, which keeps every word of the sample.
     Copies and near copies count once. An expression is told apart by class if the G statistic of
     the texts that hold it reaches `significance`.
 
@@ -98,29 +98,21 @@ def train_toxicity(
     1 if all examples are toxic, and otherwise 0.
     """
     sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
-    sample = sample.where(F.octet_length("text").between(1, bytes_per_class // 8))
-    sample = stage(_without_copies(sample), "examples")
+    sample = _without_copies(sample.where(F.octet_length("text").between(1, bytes_per_class // 8)))
     spent = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
-    within = sample.select("label", "class_size", "draw", spent.alias("spent"))
-    within = within.where(F.col("spent") <= bytes_per_class).groupBy("label", "class_size")
-    classes = sorted(within.agg(F.count("*").alias("texts"), F.max("draw").alias("last")).collect())
+    within = narrow_lookup(sample.withColumn("spent", spent).where(f"spent <= {bytes_per_class}").select("draw"), "drawn")
+    # Counting makes millions of rows out of these few texts, so every core gets a share of them.
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    sample = stage(sample.join(within, "draw", "left_semi").repartition(tasks, "draw"), "examples")
+    classes = sorted(sample.groupBy("label", "class_size").agg(F.count("*").alias("texts")).collect())
     if len(classes) < 2:
         return _constant_model(bool(classes and classes[0].label))
 
-    last = F.get(F.lit([one.last for one in classes]), "label")
-    # Counting makes millions of rows out of these few texts, so every core gets a share of them.
-    sample = sample.where(F.col("draw") <= last).select("text", "label", "draw")
-    sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
     texts = np.array([one.texts for one in classes])
     stems = _telling_stems(sample, texts, significance)
-    counts = _count_pairs(sample, stems)
-    model = ToxicityModel(stems, *_kneser_ney(counts, texts, significance))
-
-    # To score like a new text, a training text must not be recognised by the pairs that it alone has.
-    is_shared = np.append(_both_classes(counts, "pair_texts").sum(axis=1) > 1, False)
-    unfamiliar = model._replace(direct=model.direct * is_shared[:, None])
+    model = ToxicityModel(stems, *_kneser_ney(_count_pairs(sample, stems), texts, significance))
     gain = F.col("toxic_loglik") - F.col("ordinary_loglik")
-    gains, truth = np.array(score_toxicity(sample, unfamiliar).select(gain, "label").collect()).T
+    gains, truth = np.array(score_toxicity(sample, model).select(gain, "label").collect()).T
     stands_for = np.array([one.class_size / one.texts for one in classes])[truth.astype(int)]
     return model._replace(curve=_fit_curve(_evidence(gains), truth, stands_for))
 
@@ -155,7 +147,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     first = F.min("draw").over(Window.partitionBy("label", "band"))
     entries = sketched.select("label", "draw", F.explode("bands").alias("band"))
     later = entries.withColumn("first", first).where("draw > first")
-    return sketched.join(later, "draw", "left_anti").drop("bands")
+    return sketched.join(narrow_lookup(later.select("draw"), "copies"), "draw", "left_anti").drop("bands")
 
 
 def _spellings(texts: pa.Array) -> Words:
@@ -285,13 +277,13 @@ def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> tup
     continuation = (kept + given.sum(axis=0) * shared) / (kept + given).sum(axis=0)
 
     kept, given = discounted(uses, uses.sum(axis=1, keepdims=True), telling_pair)
+    # A pair that a single text holds says nothing about others, and leaves all it has to the backoff.
+    recurs = pair_texts.sum(axis=1) > 1
     total = per(context, kept + given)
-    seen = total > 0
-    total[~seen] = 1
-    backoff = np.where(seen, per(context, given) / total, 1)
-    direct = np.vstack([kept / total[context], [0, 0]])
-    tables = (table.astype(np.float32) for table in (direct, backoff, continuation))
-    return tuple(words), tuple(HashTable.of_places(chain_hashes(*ends))), *tables
+    direct = kept[recurs] / np.maximum(total[context[recurs]], 1)
+    backoff = 1 - per(context[recurs], direct)
+    tables = (table.astype(np.float32) for table in (np.vstack([direct, [0, 0]]), backoff, continuation))
+    return tuple(words), tuple(HashTable.of_places(chain_hashes(*ends)[recurs])), *tables
 
 
 def _constant_model(toxic: bool) -> ToxicityModel:
