@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friperie.functions.expressions import let
+from friperie.llm import frames
 from friperie.llm.frames import narrow_lookup, quoted, spare_name
 from friperie.operators.joins import attach
 from friperie.sources.scratch import stage
@@ -22,14 +23,15 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
     eighty ninety hundred thousand million billion""".split()
 UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l ms s min h hr mph kph usd eur".split()
-UNIT_NAMES = """millimeter centimeter meter metre kilometer kilometre inch inches foot feet yard mile
-    milligram gram kilogram ton ounce pound milliliter liter litre cup pint quart gallon second
+UNIT_NAMES = """millimeter centimeter meter metre kilometer kilometre inch inches foot feet yard
+    mile milligram gram kilogram ton ounce pound milliliter liter litre cup pint quart gallon second
     minute hour day week month year cent dollar euro yen percent degree""".split()
 UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(name + "s" for name in UNIT_NAMES)]
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,/][0-9]++)*+"
 # Slots have negative codes; a literal word's code is its hash, made positive.
 _NUMBER, _UNIT, _NAME = -1, -2, -3
+_FILTER_CELLS = 1 << 21
 
 
 def benchmark_matches(
@@ -66,6 +68,8 @@ def benchmark_matches(
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     hits = _windows(_with_template(texts, F.lit(True)), widths).select("doc", "at", "window")
+    if index.count() > frames.MAX_BROADCAST_ROWS:
+        hits = _sifted(hits, index)
     hits = hits.join(index, "window").withColumn("shift", F.col("at") - F.col("start"))
     alignments = hits.groupBy("doc", "form", "shift").agg(F.collect_set("start").alias("starts"))
     alignments = stage(alignments, "alignments")
@@ -94,7 +98,9 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame, key: str = "doc_id")
     found = matches.groupBy(key).agg(F.count("*").alias(count), F.max(F.struct(*names)).alias(best))
     flagged = docs.join(narrow_lookup(found, "contaminated"), key, "left")
     added = {"contaminated": F.col(count).isNotNull(), "n_items": F.coalesce(count, F.lit(0))}
-    return flagged.withColumns(added | {name: F.col(best)[name] for name in names}).drop(count, best)
+    return flagged.withColumns(
+        added | {name: F.col(best)[name] for name in names}
+    ).drop(count, best)
 
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -141,7 +147,9 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 
     def digest(width: int) -> Column:
         codes, words = (
-            [F.get(name, F.col("at") + step) for step in range(width)] for name in ("codes", "words")
+            [F.get(name, F.col("at") + step) for step in range(width)] for name in (
+                "codes", "words"
+            )
         )
         slots = sum((code < 0).cast("int") for code in codes)
         return F.when(slots * 2 <= width, F.xxhash64(*codes)).otherwise(F.xxhash64(*words))
@@ -152,7 +160,23 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     window = digest(widths[-1])
     for width in widths[:-1]:
         window = F.when(F.col("width") == width, digest(width)).otherwise(window)
-    return starts.where(F.col("at") + F.col("width") <= F.size("codes")).withColumn("window", window)
+    return starts.where(F.col("at") + F.col("width") <= F.size("codes")).withColumn(
+        "window", window
+    )
+
+
+def _sifted(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Drop most windows that an index too large to broadcast lacks, before they are shuffled.
+
+    This is a blocked Bloom filter of `_FILTER_CELLS` numbers. It never drops a window of the index.
+    """
+    cell = F.pmod(F.shiftright("window", 24), F.lit(_FILTER_CELLS)).alias("cell")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(window >> {at} & 63))" for at in (0, 6, 12, 18)))
+    cells = F.broadcast(index.groupBy(cell).agg(F.bit_or(mask).alias("bits")))
+    passed = windows.select("*", cell).join(cells, "cell").where(
+        mask.bitwiseAND(F.col("bits")) == mask
+    )
+    return passed.drop("cell", "bits")
 
 
 def _passages(texts: DataFrame, alignments: DataFrame, window: int) -> DataFrame:

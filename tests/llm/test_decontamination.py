@@ -5,6 +5,7 @@ The questions are made up for the tests.
 
 import pytest
 
+from friperie.llm import frames
 from friperie.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
 from friperie.llm.queries import benchmark_contamination
 from tests.llm.support import (
@@ -63,7 +64,9 @@ def test_case(found, doc, case):
     assert found.get(doc) == CASES[case]
 
 
-def test_odd_rows_and_a_passage_at_the_end_of_a_long_text(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_odd_rows_and_a_passage_at_the_end_of_a_long_text(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_limit)
     texts = [*ODD_TEXTS, f"{ODD_TEXTS[-1]} {ORIGINAL}", ORIGINAL * 50, ORIGINAL, ORIGINAL, "clean"]
     docs = documents(spark, texts, [*range(len(ODD_TEXTS)), 20, 21, 22, 22, None])
     docs = with_clashing_columns(docs, "contaminated", "item_id", "words")
