@@ -1,7 +1,7 @@
 """Quality filtering by labelling each line as content or boilerplate.
 
-A linear-chain conditional random field scores every line by its own features and by the label of the
-line before, so a short line amid prose stays content while the same line amid a menu does not.
+A linear-chain conditional random field scores every line by its own features and by the label of
+the line before, so a short line amid prose stays content while the same line amid a menu does not.
 Viterbi decoding finds the best labels, and a document stays if enough of it is content.
 
 The field is trained on sequences of labelled lines. Where only whole documents are labelled,
@@ -24,6 +24,7 @@ from friperie.llm.lines import FEATURES, Lines
 from friperie.sources.scratch import stage
 
 CONTENT, BOILERPLATE = 0, 1
+MIN_WORDS = 20
 # Training takes documents in sequences of this many lines.
 SEQUENCE_LINES = 32
 
@@ -67,6 +68,7 @@ def weak_line_labels(
     labels: DataFrame,
     rows_per_class: int = 2_000,
     min_spread: int = 4,
+    min_words: int = MIN_WORDS,
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
@@ -74,14 +76,19 @@ def weak_line_labels(
     """`text` and `boilerplate_lines` of at most `rows_per_class` good (1) and bad (0) documents.
 
     All lines of a bad document count as boilerplate. In a good one, those do that stand beside at
-    least `min_spread` different lines in the sample, as a footer does and a copied article does not.
+    least `min_spread` different lines in the sample, as a footer does and a copied article does
+    not. Texts under `min_words` are left out.
     """
-    sample = stage(labelled_sample(docs, labels, label, rows_per_class, key, text), "examples")
+    sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
+    # A text that is bad for being short says nothing against its lines.
+    sample = stage(sample.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words), "examples")
     lines = sample.select("draw", "label", F.split("text", "\n").alias("all"))
     lines = lines.select("*", F.posexplode("all").alias("number", "line"))
     beside = F.xxhash64(*(F.get("all", F.col("number") + step) for step in (-1, 1)))
     # A word or two can recur by chance.
-    line = F.when(F.length("line") >= 20, F.xxhash64("line")).otherwise(F.xxhash64("draw", "number"))
+    line = F.when(F.length("line") >= 20, F.xxhash64("line")).otherwise(
+        F.xxhash64("draw", "number")
+    )
     lines = lines.select("draw", "label", "number", line.alias("line"), beside.alias("beside"))
     spread = lines.groupBy("line").agg(F.count_distinct("beside").alias("spread"))
     unwanted = F.when((F.col("label") == 0) | (F.col("spread") >= min_spread), F.col("number"))
@@ -90,7 +97,9 @@ def weak_line_labels(
     return sample.join(numbers, "draw").select("text", "boilerplate_lines")
 
 
-def train_line_model(examples: DataFrame, max_sequences: int = 4_000, steps: int = 300) -> LineModel:
+def train_line_model(
+    examples: DataFrame, max_sequences: int = 4_000, steps: int = 300
+) -> LineModel:
     """Fit the field to texts (`text`) and the numbers, from 0, of their `boilerplate_lines`.
 
     It is fitted on a sample, drawn by hash, of at most `max_sequences` runs of `SEQUENCE_LINES`
@@ -143,7 +152,7 @@ def judge_quality(
     docs: DataFrame,
     model: LineModel,
     min_content_share: float = 0.5,
-    min_words: int = 20,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 30,
     text: str = "text",
 ) -> DataFrame:
@@ -152,12 +161,12 @@ def judge_quality(
     The counts are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words` and
     `n_lines`, as `Lines` defines them. `boilerplate_lines` lists line numbers from 0, and
     `content_share` is the share of the word characters in the other lines. A text has `base_failed`
-    if it is under `min_words` or over `max_repeat_percent` repeated words. If not, it is `kept` when
-    its content share reaches `min_content_share`.
+    if it is under `min_words` or over `max_repeat_percent` repeated words. If not, it is `kept`
+    when its content share reaches `min_content_share`.
 
     A null or wordless text has counts and a share of 0. Tied labels go to content, and equal texts
-    get equal results. An empty table stays empty. Other columns pass through, except that those named
-    like the added ones are replaced.
+    get equal results. An empty table stays empty. Other columns pass through, except that those
+    named like the added ones are replaced.
     """
     rows, words = with_text_columns(docs, text, _SCHEMA, model.describe), F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)

@@ -34,7 +34,9 @@ def plain_counts(text: str | None) -> dict:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(8)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -66,7 +68,9 @@ def test_a_short_line_takes_the_label_of_its_neighbours(spark):
         return "\n".join([*menu, "", *prose]), list(range(len(menu)))
 
     pages = [page(writer.randint(2, 5), writer.randint(2, 5)) for _ in range(80)]
-    model = train_line_model(spark.createDataFrame(pages, "text string, boilerplate_lines array<int>"))
+    model = train_line_model(
+        spark.createDataFrame(pages, "text string, boilerplate_lines array<int>")
+    )
     texts, expected = zip(page(3, 4), page(30, 2))
     judged = judge_quality(documents(spark, texts), model)
     assert [row["boilerplate_lines"] for row in records(judged)] == list(expected)
@@ -78,7 +82,7 @@ def test_weak_labels_mark_bad_documents_and_footers_but_not_copies(spark):
     texts = [f"{writer.article(2)}\n{footer}" for _ in range(5)] + [writer.article(2)] * 5
     marks = [(doc, 1) for doc in range(11)] + [(11, 0), (11, 0), (12, None), (None, 0), (99, 0)]
     docs = documents(spark, [*texts, None, "bad\nlines", "unlabelled"])
-    examples = weak_line_labels(docs, spark.createDataFrame(marks, LABELS))
+    examples = weak_line_labels(docs, spark.createDataFrame(marks, LABELS), min_words=0)
     found = sorted(map(sorted, values(examples, "boilerplate_lines")))
     assert found == [[]] * 6 + [[0, 1]] + [[2]] * 5
 
