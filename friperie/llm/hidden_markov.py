@@ -5,8 +5,8 @@ symbols. The most frequent words are symbols of their own; every other word belo
 its shape, a hash of its first and last bytes, and has its add-one share of that symbol by its exact
 corpus count. So the tables that tasks hold have a fixed size, and still every word counts.
 
-Each training step has the tasks compute expected counts for their own texts, and Spark adds them up.
-The first pass takes a step after every part of the corpus (stepwise EM: Liang and Klein, 2009),
+Each training step has the tasks compute expected counts for their own texts, and Spark adds them
+up. The first pass takes a step after every part of the corpus (stepwise EM: Liang and Klein, 2009),
 which finds the states in far fewer passes. The passes after it are plain Baum-Welch.
 """
 
@@ -155,8 +155,8 @@ def train(
 ) -> HiddenMarkovModel:
     """Baum-Welch over all the texts to learn from, starting from random emissions.
 
-    At first, half of the states tend to last, as a language or topic does, and the others take turns
-    in pairs, as kinds of words do. From even transitions, training would hardly get going.
+    At first, half of the states tend to last, as a language or topic does, and the others take
+    turns in pairs, as kinds of words do. From even transitions, training would hardly get going.
     """
     states, random = training.states, np.random.default_rng(training.seed)
     overall = (vocabulary.symbol_tokens + 1.0) / (vocabulary.symbol_tokens + 1.0).sum()
@@ -168,7 +168,9 @@ def train(
     counts = 0.0
     for part in range(training.parts):
         # Counts under earlier, worse models fade.
-        counts = counts * part / (part + 4) + _expected_counts(encoded.where(f"part = {part}"), model)
+        counts = counts * part / (part + 4) + _expected_counts(
+            encoded.where(f"part = {part}"), model
+        )
         model = _most_likely(counts, overall)
     for _ in range(training.full_passes):
         model = _most_likely(_expected_counts(encoded.where("part >= 0"), model), overall)
@@ -242,7 +244,9 @@ def _shapes(words: pa.Array) -> np.ndarray:
     raw, bounds = unpack(words)
     first, last = bounds[:-1], bounds[1:] - 1
     raw = np.append(raw, np.uint8(0)).astype(np.uint64)
-    outline = raw[first] << np.uint64(16) | raw[np.minimum(first + 1, last)] << np.uint64(8) | raw[last]
+    outline = raw[first] << np.uint64(16) | raw[np.minimum(first + 1, last)] << np.uint64(8) | raw[
+        last
+    ]
     return np.where(last < first, 0, 1 + scramble(outline) % np.uint64(SHAPES - 1)).astype(np.int16)
 
 
@@ -281,6 +285,10 @@ def _most_likely(counts: np.ndarray, overall: np.ndarray) -> HiddenMarkovModel:
     return _normalised(starts[0] + 1, moves + 0.1, emitted + _EMISSION_PRIOR * overall[:, None])
 
 
-def _normalised(start: np.ndarray, transition: np.ndarray, emission: np.ndarray) -> HiddenMarkovModel:
+def _normalised(
+    start: np.ndarray, transition: np.ndarray, emission: np.ndarray
+) -> HiddenMarkovModel:
     rows = transition.sum(axis=1, keepdims=True)
-    return HiddenMarkovModel(start / start.sum(), transition / rows, emission / emission.sum(axis=0))
+    return HiddenMarkovModel(
+        start / start.sum(), transition / rows, emission / emission.sum(axis=0)
+    )

@@ -67,7 +67,9 @@ class Lines:
     def features(self) -> np.ndarray:
         """A row for each line and a column for each of `FEATURES`, all of a size near 1."""
         vocabulary, codes, _ = self._words
-        first, last, place = self._word_bounds[:-1], self._word_bounds[1:] - 1, np.arange(len(self.chars))
+        first, last, place = self._word_bounds[:-1], self._word_bounds[1:] - 1, np.arange(
+            len(self.chars)
+        )
         is_capital, ends_sentence, is_wordless = (
             pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)
             for pattern in (r"^\p{Lu}", r"[.!?。][\"')»”]*$", r"^\P{L}*$")

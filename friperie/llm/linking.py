@@ -61,7 +61,9 @@ class _Members:
         return root
 
 
-def spanning_links(members: DataFrame, sketcher: Sketcher, tile_bytes: int = TILE_BYTES) -> DataFrame:
+def spanning_links(
+    members: DataFrame, sketcher: Sketcher, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """Edges `a`, `b` that connect just the nodes which similar pairs within a group connect.
 
     `members` has a row for each `group` and `node`, with the node's `centrality`, `sketch` and

@@ -58,10 +58,10 @@ def mix_sources(
     """Give every document its place in a mixture that follows `weights` (`source`, `weight`).
 
     Adds the source's `target_share`, the document's `epoch` and `block`, the block's `release`,
-    `deadline` and `slot`, the document's `position`, by which to sort, and `in_mixture`. The mixture
-    ends at the first slot whose source has no block left after `epochs` passes. There is a row for
-    each document and epoch; those beyond the end have their slots too, but are not `in_mixture`.
-    Only a source's last block can be short.
+    `deadline` and `slot`, the document's `position`, by which to sort, and `in_mixture`. The
+    mixture ends at the first slot whose source has no block left after `epochs` passes. There is a
+    row for each document and epoch; those beyond the end have their slots too, but are not
+    `in_mixture`. Only a source's last block can be short.
 
     Shares are rounded down to whole slots of `period`. Sources too light for one slot are mixed as
     if they were one source, which has the sum of their weights.
@@ -116,7 +116,6 @@ def mixture(
     """Just the documents of the mixture, in its order and with their columns as they are."""
     rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), F.struct("*"))
     mixed = mix_sources(rows.toDF("key", "source", "row"), weights, key="key", **options)
-    # Positions are dense, so equal ranges of them make even partitions without any sampling.
     return mixed.where("in_mixture").orderBy("position").select("row.*")
 
 
@@ -158,7 +157,9 @@ def _period_order(lanes: DataFrame) -> DataFrame:
     slots = stage(slots.withColumns({"lane": lane.cast("int"), "turn": turn}), "period")
 
     missing = slots.join(lanes, "lane").where(F.col("turn") == F.col("blocks") % F.col("quota"))
-    end = missing.agg(F.min(floor_div("blocks", F.col("quota")) * F.col("period") + F.col("offset")))
+    end = missing.agg(
+        F.min(floor_div("blocks", F.col("quota")) * F.col("period") + F.col("offset"))
+    )
     return slots.withColumn("timing", F.struct("offset", "period", end.scalar().alias("end")))
 
 
@@ -174,7 +175,9 @@ def _earliest_deadline_first(quotas: Column, period: Column) -> Column:
             return F.when(_release(turn, quotas[lane], period) <= slot, urgency)
 
         def award(winner: Column) -> Column:
-            turns = F.transform(done["turns"], lambda turn, lane: turn + (lane == winner).cast("int"))
+            turns = F.transform(
+                done["turns"], lambda turn, lane: turn + (lane == winner).cast("int")
+            )
             entry = winner * period + done["turns"][winner]
             return progress(turns, F.array_append(done["winners"], entry))
 

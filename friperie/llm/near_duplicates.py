@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets become one node, however many copies there are.
 2. Nodes that share a band are candidates. Their odd sketches decide which of them form a cluster.
-3. Only clustered nodes have their texts read again. Within a cluster, pairs whose sketches are close
-   are confirmed on their full sets, and the confirmed links make the groups.
+3. Only clustered nodes have their texts read again. Within a cluster, pairs whose sketches are
+   close are confirmed on their full sets, and the confirmed links make the groups.
 
 So texts and sets are never shuffled for a mere candidate, and no link rests on an estimate.
 """
@@ -45,7 +45,9 @@ def duplicate_groups(
 
     candidates = stage(_candidates(nodes), "candidates")
     in_buckets = candidates.withColumns({"group": F.explode("buckets"), "shingles": F.lit(b"")})
-    clusters = connected_components(spanning_links(in_buckets.drop("buckets"), sketcher, tile_bytes))
+    clusters = connected_components(
+        spanning_links(in_buckets.drop("buckets"), sketcher, tile_bytes)
+    )
     in_clusters = _with_shingles(texts, clusters.toDF("node", "group"), sketcher)
     in_clusters = in_clusters.join(candidates.drop("buckets"), "node")
     links = spanning_links(in_clusters, sketcher, tile_bytes)
@@ -77,7 +79,9 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id")
 
 def _merge_copies(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set, and edges `a`, `b` from it to the others."""
-    firsts = sketched.groupBy("fingerprint").agg(F.min("doc").alias("a"), F.count("*").alias("size"))
+    firsts = sketched.groupBy("fingerprint").agg(
+        F.min("doc").alias("a"), F.count("*").alias("size")
+    )
     shared = attach(sketched, firsts.where(F.col("size") > 1), ["fingerprint"], "inner")
     copies = shared.select("a", F.col("doc").alias("b")).where(F.col("a") != F.col("b"))
     copies = stage(copies, "copies")
@@ -111,5 +115,7 @@ def _with_shingles(texts: DataFrame, clusters: DataFrame, sketcher: Sketcher) ->
         sets = sketcher.shingle_sets(texts)
         return {"shingles": pack(np.concatenate(sets), bounds_of(list(map(len, sets))))}
 
-    wanted = texts.withColumnRenamed("doc", "node").join(narrow_lookup(clusters, "clusters"), "node")
+    wanted = texts.withColumnRenamed("doc", "node").join(
+        narrow_lookup(clusters, "clusters"), "node"
+    )
     return with_text_columns(wanted.distinct(), "text", "shingles binary", shingle).drop("text")

@@ -1,8 +1,9 @@
 """MinHash samples of word shingles, their bands, and their odd sketches.
 
-An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit for each MinHash sample. Samples that
-two texts share cancel when their sketches are XORed, so all the bits go to measuring what differs.
-For similar texts that is nearly as precise as comparing the samples, at an eighth of their size.
+An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit for each MinHash sample. Samples
+that two texts share cancel when their sketches are XORed, so all the bits go to measuring what
+differs. For similar texts that is nearly as precise as comparing the samples, at an eighth of their
+size.
 """
 
 import math
@@ -65,7 +66,9 @@ class Sketcher:
         sets = self.shingle_sets(texts)
         samples, rows = self._min_hashes(sets), np.arange(len(sets) + 1)
         count = self.samples // self.band_size
-        bands = chain_hashes(*np.split(samples[:, : count * self.band_size], self.band_size, axis=1))
+        bands = chain_hashes(
+            *np.split(samples[:, : count * self.band_size], self.band_size, axis=1)
+        )
         flips = (samples % np.uint64(self.bits)).astype(np.int64) + rows[:-1, None] * self.bits
         parity = np.bincount(flips.ravel(), minlength=len(sets) * self.bits) & 1
         return {

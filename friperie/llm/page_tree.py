@@ -1,7 +1,7 @@
 """One web page as a tree of layout containers that hold blocks of text.
 
-Paragraphs, headings and list items are blocks of their container, not nodes. An article is therefore
-judged as a whole, and a sentence that it shares with other pages stays in it.
+Paragraphs, headings and list items are blocks of their container, not nodes. An article is
+therefore judged as a whole, and a sentence that it shares with other pages stays in it.
 """
 
 import html
@@ -16,7 +16,9 @@ import xxhash
 PLAIN, MAIN, ARTICLE, NAMED_FURNITURE, FURNITURE = range(5)
 
 # HTML elements, by what they mean for the text. The empty name stands for comments and the like.
-UNNESTED = {"", *"html head body area base col embed hr img input link meta source track wbr".split()}
+UNNESTED = {
+    "", *"html head body area base col embed hr img input link meta source track wbr".split()
+}
 UNSEEN = set("script style title textarea noscript iframe noembed noframes".split())
 FURNITURE_TAGS = set(
     "nav aside footer dialog menu button select svg template object audio video canvas".split()
@@ -114,7 +116,7 @@ class PageTree:
         self._end_block()
 
     def columns(self) -> dict[str, list]:
-        """The lists of `TREE_SCHEMA`: five by node, parents first, and five by block, in page order.
+        """The lists of `TREE_SCHEMA`: five by node, parents first, then five by block, in order.
 
         `holders` are the blocks' nodes, and `headlines` the nodes that hold a main heading.
         """
@@ -187,9 +189,11 @@ def _tokens(markup: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
-    """An element's label, which leaves out digits because ids often hold the page's, and its role."""
+    """An element's label and role. The label has no digits, as those often differ by page."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split() if given else []
+    names = " ".join(
+        given.get(name, "") for name in ("class", "id", "role")
+    ).split() if given else []
     label = _DIGITS.sub("", ".".join([tag, *names])) if names else tag
     is_hidden = "hidden" in given or ("style" in given and _HIDDEN_STYLE.search(given["style"]))
     if tag in FURNITURE_TAGS or is_hidden:

@@ -20,9 +20,10 @@ def main_blocks(
 ) -> list[str]:
     """The texts of a page's article. The lists are those of `PageTree.columns`.
 
-    A container weighs its unlinked characters times its importance. The heaviest one, or the first of
-    several, is the page's main container, and is never removed. Of the rest, a branch goes if neither
-    it nor anything in it has `threshold` times that importance, or if it lies outside the article.
+    A container weighs its unlinked characters times its importance. The heaviest one, or the first
+    of several, is the page's main container, and is never removed. Of the rest, a branch goes if
+    neither it nor anything in it has `threshold` times that importance, or if it lies outside the
+    article.
     """
     nodes = range(len(parents))
     furniture, marked = _inherited_roles(parents, roles, headlines)
@@ -53,7 +54,9 @@ def main_blocks(
     named = articles[-1:] or [node for node in spine if roles[node] == MAIN]
     if not named:
         titled = _ancestry(parents, next((node for node in headlines if not removed[node]), main))
-        named = [node for node in spine if node in titled and weight[node] >= MIN_ROOT_SHARE * weight[0]]
+        named = [
+            node for node in spine if node in titled and weight[node] >= MIN_ROOT_SHARE * weight[0]
+        ]
     kept = set(named[:1])
     for node in nodes[1:]:
         if parents[node] in kept and not removed[node]:
@@ -78,12 +81,15 @@ def _inherited_roles(
     """
     lines = [_ancestry(parents, node) for node in headlines]
     headed = {node for line in lines for node in line if roles[node] == ARTICLE}
-    # A name such as 'content-sidebar-wrap', or a form around the page, does not condemn the article.
+    # A name such as 'content-sidebar-wrap', or a form around the page, does not condemn the
+    # article.
     wrapped = headed.union(node for node, role in enumerate(roles) if role == MAIN)
     wrappers = {outer for node in wrapped for outer in _ancestry(parents, node)}
     furniture, marked = [False], [0]
     for node, (parent, role) in enumerate(zip(parents[1:], roles[1:]), 1):
         is_named = role == NAMED_FURNITURE and node not in wrappers
         furniture.append(furniture[parent] or role == FURNITURE or is_named)
-        marked.append(max(marked[parent], role + (node in headed) if role in (MAIN, ARTICLE) else 0))
+        marked.append(
+            max(marked[parent], role + (node in headed) if role in (MAIN, ARTICLE) else 0)
+        )
     return furniture, marked

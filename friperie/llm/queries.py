@@ -70,7 +70,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     held_out = fold_of("doc_id", TOXICITY_FOLDS) == HELD_OUT_FOLD
     return score_toxicity(docs, toxicity_model(spark, sf_dir)).select(
-        "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_loglik", "ordinary_loglik"
+        "doc_id", held_out.alias(
+            "held_out"
+        ), "score", "predicted", "toxic_loglik", "ordinary_loglik"
     )
 
 

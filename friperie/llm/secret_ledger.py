@@ -36,7 +36,8 @@ class Rule(NamedTuple):
     """A `kind` of secret: the leftmost, non-overlapping matches of a pattern.
 
     The pattern must suit both Python and RE2, so it has no look-around; its classes and its letter
-    case are those of ASCII. A match is dropped if its `group` has fewer than `min_length` characters.
+    case are those of ASCII. A match is dropped if its `group` has fewer than `min_length`
+    characters.
     """
 
     kind: str
@@ -52,13 +53,16 @@ class Rule(NamedTuple):
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Where each match starts and ends, in code points from 0, with the end exclusive."""
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return [match.span() for match in matches if len(match[self.group] or "") >= self.min_length]
+        return [
+            match.span() for match in matches if len(match[self.group] or "") >= self.min_length
+        ]
 
 
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -93,14 +97,17 @@ class SecretLedger:
 
         A row is one version of one file, and its other columns, such as path and revision, pass
         through unless they have one of those two names. Findings are the `kind`, `start` and `end`
-        of the current rules' matches in the whole text, by start and then in the order of the rules.
+        of the current rules' matches in the whole text, by start and then in the order of the
+        rules.
 
         A null text is the empty blob and has no findings. Repeated rows each get their blob's
         findings. An empty table gives an empty result.
         """
         content, blob = F.coalesce(text, F.lit("")), spare_name("blob")
         addressed = versions.withColumn(blob, F.unhex(F.sha2(content, 256)))
-        paths = stage(addressed.drop(text, "blob", "findings").withColumnRenamed(blob, "blob"), "paths")
+        paths = stage(
+            addressed.drop(text, "blob", "findings").withColumnRenamed(blob, "blob"), "paths"
+        )
         pending = stage(self._pending(paths.select("blob").distinct()), "pending")
         unseen = pending.count()
         if unseen or not self.entries.exists():
@@ -111,16 +118,22 @@ class SecretLedger:
             self.entries.append(_scan_blobs(blobs, self.rules))
         findings = F.coalesce("findings", F.array()).alias("findings")
         joined = attach(paths, self._findings(), ["blob"])
-        return joined.select(*quoted(paths.columns[:-1]), F.lower(F.hex("blob")).alias("blob"), findings)
+        return joined.select(
+            *quoted(paths.columns[:-1]), F.lower(F.hex("blob")).alias("blob"), findings
+        )
 
     def _pending(self, blobs: DataFrame) -> DataFrame:
         """The blobs that some rule versions are `due` for."""
         wanted = F.lit(list(self.rules))
         if not self.entries.exists():
             return blobs.withColumn("due", wanted)
-        done = self.entries.read().groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("done"))
+        done = self.entries.read().groupBy("blob").agg(
+            F.flatten(F.collect_list("scanned")).alias("done")
+        )
         due = F.array_except(wanted, F.coalesce("done", F.array()))
-        return blobs.join(done, "blob", "left").select("blob", due.alias("due")).where("size(due) > 0")
+        return blobs.join(done, "blob", "left").select("blob", due.alias("due")).where(
+            "size(due) > 0"
+        )
 
     def _findings(self) -> DataFrame:
         """The `findings` of the current rules, for each blob that has any."""
@@ -133,12 +146,16 @@ class SecretLedger:
             kind = F.lit(kinds)[span["rank"]].alias("kind")
             return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-        return found.where("rank >= 0").groupBy("blob").agg(F.transform(ordered, named).alias("findings"))
+        return found.where("rank >= 0").groupBy("blob").agg(
+            F.transform(ordered, named).alias("findings")
+        )
 
 
 def span_list(findings: ColumnOrName) -> Column:
     """Findings as `kind:start:end`, joined by commas."""
-    spans = F.transform(findings, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    spans = F.transform(
+        findings, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(spans, ",")
 
 

@@ -57,12 +57,16 @@ def assign_shards(
     Other columns pass through, except that earlier ones named `shard` or `slot` are replaced.
     """
     piece, order = stored_order() if keep_order else shuffled_order(rows, shuffle_by or key, seed)
-    return with_place(rows.withColumn("shard", shard_of(key, shards)), "shard", piece, order, "slot")
+    return with_place(
+        rows.withColumn("shard", shard_of(key, shards)), "shard", piece, order, "slot"
+    )
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """Just the rows that a change in the number of shards moves, with `shard` and `new_shard`."""
-    rows = rows.withColumns({"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)})
+    rows = rows.withColumns(
+        {"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)}
+    )
     return rows.where(F.col("shard") != F.col("new_shard"))
 
 

@@ -9,8 +9,8 @@ not. A branch is therefore important to the degree that it varies between pages:
 
 The merge is an aggregation by node, so a host with a third of all pages is never gathered.
 
-Entropy says nothing about a host with one page, and adverts and comments vary as much as articles do.
-So a branch whose markup names it as furniture has no importance, however much it varies.
+Entropy says nothing about a host with one page, and adverts and comments vary as much as articles
+do. So a branch whose markup names it as furniture has no importance, however much it varies.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,9 @@ MAX_BROADCAST_NODES = 2_000_000
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
 
 
-def parse_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def parse_pages(
+    pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html"
+) -> DataFrame:
     """Parse each page once, into a staged table of its `key`, `url`, `layout` and tree."""
 
     def parse(texts: pa.Array) -> Columns:
@@ -103,13 +105,13 @@ def extract_main_text(
 ) -> DataFrame:
     """For each page: its key and address, the main `text`, `n_chars` and `n_removed_blocks`.
 
-    Branches with less than `threshold` times the importance of the page's main container are removed.
-    Character references are decoded, white space within a block becomes one space, and the blocks are
-    joined by an empty line. Pages are read in full, however long or deeply nested.
+    Branches with less than `threshold` times the importance of the page's main container are
+    removed. Character references are decoded, white space within a block becomes one space, and the
+    blocks are joined by an empty line. Pages are read in full, however long or deeply nested.
 
     Null or empty markup, and a page of nothing but furniture, give an empty text. A page without a
-    host is a site of its own. Repeated rows each keep their article. Only the named columns are read,
-    and an empty table gives an empty result.
+    host is a site of its own. Repeated rows each keep their article. Only the named columns are
+    read, and an empty table gives an empty result.
     """
     trees = parse_pages(pages, key, url, html)
     layouts = trees.select("layout", "nodes").distinct()
@@ -133,7 +135,8 @@ def extract_main_text(
                 "removed": [len(page["texts"]) - len(blocks) for page, blocks in zip(given, kept)],
             }
 
-    schema = f"key {trees.schema['key'].dataType.simpleString()}, url string, text string, removed bigint"
+    key_type = dict(trees.dtypes)["key"]
+    schema = f"key {key_type}, url string, text string, removed bigint"
     pruned = map_batches(trees.join(layouts, "layout").select("key", "url", *needed), schema, prune)
     return pruned.select(
         F.col("key").alias(key),

@@ -1,8 +1,9 @@
 """Exact token counts for byte-level BPE, by a two-tier lookup on the map side.
 
-BPE never merges across pre-tokens, so a text's count is the sum of theirs. The first tier is a compact
-hash table of frequent pre-tokens, built once and broadcast. What it misses goes through a cache in
-each Python worker, and only what that misses is encoded. Pre-tokens never leave their task.
+BPE never merges across pre-tokens, so a text's count is the sum of theirs. The first tier is a
+compact hash table of frequent pre-tokens, built once and broadcast. What it misses goes through a
+cache in each Python worker, and only what that misses is encoded. Pre-tokens never leave their
+task.
 """
 
 import json
@@ -73,7 +74,8 @@ class TokenCounter:
     def pre_tokens(self, texts: pa.Array) -> Words:
         """Cut texts where the tokenizer does, but never after an apostrophe.
 
-        A contraction thus stays with the letters after it, and the tokenizer itself cuts that piece.
+        A contraction thus stays with the letters after it, and the tokenizer itself cuts that
+        piece.
         """
         raw, bounds = unpack(texts)
         points = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -81,9 +83,12 @@ class TokenCounter:
         is_first = np.zeros(len(points) + 1, bool)
         is_first[offsets.searchsorted(bounds)] = True
 
-        # The last character of white space before a word parts from its run; a blank joins the word.
+        # The last character of white space before a word parts from its run; a blank joins the
+        # word.
         leads = (kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & ~is_first[1:-1]
-        joined = (leads & (points[:-1] == ord(" "))) | ((points[:-1] == ord("'")) & (kind[1:] == _LETTER))
+        joined = (leads & (points[:-1] == ord(" "))) | (
+            (points[:-1] == ord("'")) & (kind[1:] == _LETTER)
+        )
         cut = is_first[:-1]
         cut[1:] |= (kind[1:] != kind[:-1]) & ~joined
         cut[:-1] |= leads
@@ -93,7 +98,9 @@ class TokenCounter:
 
     def encode(self, pieces: pa.Array) -> np.ndarray:
         """The tokens of each piece, by the tokenizer itself."""
-        encoded = self.tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        encoded = self.tokenizer.encode(
+            pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        )
         return np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
 
     def _count_plain(self, texts: pa.Array) -> np.ndarray:
@@ -119,7 +126,9 @@ class TokenCounter:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         for point in np.unique(points[self.classes.take(points) == _UNKNOWN]).tolist():
             partners = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-            joins = (kind for kind, other in partners.items() if len(split(other + chr(point))) == 1)
+            joins = (
+                kind for kind, other in partners.items() if len(split(other + chr(point))) == 1
+            )
             self.classes[point] = next(joins, _SPACE)
         return self.classes.take(points)
 
@@ -130,7 +139,11 @@ def load_tokenizer(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
 
 
 def frequent_lengths(
-    docs: DataFrame, tokenizer: str, size: int = 1 << 18, sample_rows: int = 4_000, text: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    size: int = 1 << 18,
+    sample_rows: int = 4_000,
+    text: str = "text",
 ) -> HashTable:
     """The lengths of the `size` commonest pre-tokens in a sample of at most `sample_rows` texts.
 
@@ -165,12 +178,14 @@ def count_tokens(
     """Add `n_tokens`: what the tokenizer gives for the whole text, without added special tokens.
 
     `table` is the first tier, by default `frequent_lengths` of these texts, and `cache_size` bounds
-    the entries of each worker's second tier. A null or empty text has 0 tokens, and equal texts have
-    equal counts. An empty table stays empty. Other columns pass through, but for `n_tokens`.
+    the entries of each worker's second tier. A null or empty text has 0 tokens, and equal texts
+    have equal counts. An empty table stays empty. Other columns pass through, but for `n_tokens`.
     """
     table = table or frequent_lengths(docs, tokenizer, text=text)
     # A worker keeps a broadcast value between tasks, and with it the counter that it puts in there.
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "table": tuple(table)})
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {"tokenizer": tokenizer, "table": tuple(table)}
+    )
 
     def count(texts: pa.Array) -> Columns:
         held = shared.value

@@ -100,11 +100,16 @@ def train_toxicity(
     sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
     sample = _without_copies(sample.where(F.octet_length("text").between(1, bytes_per_class // 8)))
     spent = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
-    within = narrow_lookup(sample.withColumn("spent", spent).where(f"spent <= {bytes_per_class}").select("draw"), "drawn")
+    within = narrow_lookup(
+        sample.withColumn("spent", spent).where(f"spent <= {bytes_per_class}").select("draw"),
+        "drawn",
+    )
     # Counting makes millions of rows out of these few texts, so every core gets a share of them.
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = stage(sample.join(within, "draw", "left_semi").repartition(tasks, "draw"), "examples")
-    classes = sorted(sample.groupBy("label", "class_size").agg(F.count("*").alias("texts")).collect())
+    classes = sorted(
+        sample.groupBy("label", "class_size").agg(F.count("*").alias("texts")).collect()
+    )
     if len(classes) < 2:
         return _constant_model(bool(classes and classes[0].label))
 
@@ -128,7 +133,9 @@ def score_toxicity(
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     schema = "score double, toxic_loglik double, ordinary_loglik double"
-    scored = with_text_columns(docs, text, schema, lambda some: ToxicityModel(*shared.value).judge(some))
+    scored = with_text_columns(
+        docs, text, schema, lambda some: ToxicityModel(*shared.value).judge(some)
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -141,13 +148,17 @@ def drop_toxic(
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """Thin out near copies, as every word of a much-copied text would pass for a sign of its class."""
+    """Thin out near copies, or any word of a much-copied text would seem a sign of its class."""
     sketcher = Sketcher(samples=16, band_size=2, bits=64)
-    sketched = stage(with_text_columns(sample, "text", "bands array<bigint>", sketcher.describe), "bands")
+    sketched = stage(
+        with_text_columns(sample, "text", "bands array<bigint>", sketcher.describe), "bands"
+    )
     first = F.min("draw").over(Window.partitionBy("label", "band"))
     entries = sketched.select("label", "draw", F.explode("bands").alias("band"))
     later = entries.withColumn("first", first).where("draw > first")
-    return sketched.join(narrow_lookup(later.select("draw"), "copies"), "draw", "left_anti").drop("bands")
+    return sketched.join(
+        narrow_lookup(later.select("draw"), "copies"), "draw", "left_anti"
+    ).drop("bands")
 
 
 def _spellings(texts: pa.Array) -> Words:
@@ -189,13 +200,17 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
 
 def _first_in_text(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Whether each running hash is the first of its value in its text."""
-    first, keys = np.zeros(len(hashes), bool), chain_hashes(hashes, owners(bounds).astype(np.uint64))
+    first, keys = np.zeros(len(hashes), bool), chain_hashes(
+        hashes, owners(bounds).astype(np.uint64)
+    )
     first[np.unique(keys, return_index=True)[1]] = True
     return first
 
 
 def _per_class(name: str, amount: Column) -> list[Column]:
-    sums = (F.sum(F.when(F.col("label") == label, amount.cast("int")).otherwise(0)) for label in (0, 1))
+    sums = (
+        F.sum(F.when(F.col("label") == label, amount.cast("int")).otherwise(0)) for label in (0, 1)
+    )
     return [total.cast("int").alias(f"{name}_{label}") for label, total in enumerate(sums)]
 
 
@@ -214,10 +229,16 @@ def _telling_stems(sample: DataFrame, texts: np.ndarray, significance: float) ->
                 running = stems.indices.to_numpy()[codes]
                 holding = np.bincount(running[_first_in_text(running.astype(np.uint64), bounds)])
                 full = np.flatnonzero(pc.utf8_length(stems.dictionary).to_numpy() == length)
-                yield {"stem": stems.dictionary.take(full), "label": [label] * len(full), "texts": holding[full]}
+                yield {
+                    "stem": stems.dictionary.take(full),
+                    "label": [label] * len(full),
+                    "texts": holding[full],
+                }
 
     counts = map_batches(sample, "stem string, label int, texts bigint", count).groupBy("stem")
-    counts = counts.agg(*_per_class("texts", F.col("texts"))).where("texts_0 + texts_1 > 1").toArrow()
+    counts = counts.agg(*_per_class("texts", F.col("texts"))).where(
+        "texts_0 + texts_1 > 1"
+    ).toArrow()
     telling = _is_telling(_both_classes(counts, "texts"), texts, significance)
     return counts["stem"].combine_chunks().filter(telling)
 
@@ -266,7 +287,9 @@ def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> tup
 
     def discounted(own: np.ndarray, shared: np.ndarray, telling: np.ndarray) -> list[np.ndarray]:
         """The counts that each model goes by: what entries keep of them, and what they give up."""
-        count, factor = np.where(telling[:, None], own, shared), np.where(telling[:, None], scale, 1)
+        count, factor = np.where(telling[:, None], own, shared), np.where(
+            telling[:, None], scale, 1
+        )
         given = np.minimum(count, DISCOUNT, dtype=np.float32)
         return [(count.astype(np.float32) - given) * factor, given * factor]
 
@@ -277,12 +300,15 @@ def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> tup
     continuation = (kept + given.sum(axis=0) * shared) / (kept + given).sum(axis=0)
 
     kept, given = discounted(uses, uses.sum(axis=1, keepdims=True), telling_pair)
-    # A pair that a single text holds says nothing about others, and leaves all it has to the backoff.
+    # A pair that a single text holds says nothing about others, and leaves all it has to the
+    # backoff.
     recurs = pair_texts.sum(axis=1) > 1
     total = per(context, kept + given)
     direct = kept[recurs] / np.maximum(total[context[recurs]], 1)
     backoff = 1 - per(context[recurs], direct)
-    tables = (table.astype(np.float32) for table in (np.vstack([direct, [0, 0]]), backoff, continuation))
+    tables = (
+        table.astype(np.float32) for table in (np.vstack([direct, [0, 0]]), backoff, continuation)
+    )
     return tuple(words), tuple(HashTable.of_places(chain_hashes(*ends)[recurs])), *tables
 
 

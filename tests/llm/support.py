@@ -59,13 +59,17 @@ class Writer(random.Random):
 def documents(spark, texts, ids=None, **columns) -> DataFrame:
     """A table of `doc_id`, counted from 0 unless given, `text` and further text columns."""
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    given = {name: pa.array(cells, pa.string()) for name, cells in {"text": texts, **columns}.items()}
+    given = {
+        name: pa.array(cells, pa.string()) for name, cells in {"text": texts, **columns}.items()
+    }
     return spark.createDataFrame(pa.table({"doc_id": ids, **given})).repartition(3)
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns named like an operator's results, or like what it might call its working columns."""
-    return rows.withColumns(dict.fromkeys([*names, "key", "doc", "row", "count", "a.b"], F.lit("mine")))
+    """Add columns named like an operator's results, or like its working columns."""
+    return rows.withColumns(
+        dict.fromkeys([*names, "key", "doc", "row", "count", "a.b"], F.lit("mine"))
+    )
 
 
 def records(rows: DataFrame, key: str = "doc_id") -> list[dict]:

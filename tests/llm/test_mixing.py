@@ -52,7 +52,9 @@ def test_order_equals_a_slot_by_slot_run(spark):
     assert len(order) > 180
     assert largest_deviation(order, {name: weight / 60 for name, weight in weights.items()}) < 1
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
-    assert len({row["position"] for row in rows}) == len({row["doc_id"] for row in rows}) == len(rows)
+    assert len({row["position"] for row in rows}) == len(
+        {row["doc_id"] for row in rows}
+    ) == len(rows)
     assert mixed.count() == sum(sizes.values())
     assert "Python" not in final_plan(mixed)
 

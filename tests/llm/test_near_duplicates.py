@@ -47,7 +47,9 @@ def test_sketches_estimate_high_similarities_closely():
 
 def test_chains_limits_and_odd_texts(spark):
     chain = [run_of("chain", start, 140) for start in (60, 20, 100, 0, 80, 40, 121)]
-    at_the_limit = [run_of(str(pair), start, 7) for pair in range(40) for start in (0, 1 + pair % 2)]
+    at_the_limit = [
+        run_of(str(pair), start, 7) for pair in range(40) for start in (0, 1 + pair % 2)
+    ]
     texts = [*ODD_TEXTS, *chain, *at_the_limit, *ODD_TEXTS, "ONE\n", ODD_TEXTS[-1] + " more"]
     expected = by_every_pair(texts)
     assert values(duplicate_groups(documents(spark, texts))) == expected

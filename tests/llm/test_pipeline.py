@@ -23,7 +23,9 @@ def folder(spark, tmp_path) -> str:
     texts += [writer.edited(texts[doc % 10], doc % 2) for doc in COPIES]
     texts += [f"{writer.article()} {question}" for _ in LEAKS] + ODD_TEXTS[:4] + ODD_TEXTS[5:]
     sources = [["a", None, "hot", "hot", "hot", "hot"][doc % 6] for doc in range(len(texts))]
-    docs = with_clashing_columns(documents(spark, texts, source=sources), "score", "kept", "position")
+    docs = with_clashing_columns(
+        documents(spark, texts, source=sources), "score", "kept", "position"
+    )
     marks = [(doc, int(doc in TOXIC)) for doc in range(50, 235)]
     tables = {
         "documents": docs.union(docs.where("doc_id = 20")),

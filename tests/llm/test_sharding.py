@@ -49,7 +49,9 @@ def test_slots_do_not_depend_on_the_partitions(spark):
 
 def test_odd_rows_each_get_a_slot_and_keep_their_columns(spark):
     ids = [None, None, 4, 4, 4, 2**63 - 1, -5, 6, 7]
-    rows = records(assign_shards(with_clashing_columns(documents(spark, ODD_TEXTS, ids), "slot"), 3))
+    rows = records(
+        assign_shards(with_clashing_columns(documents(spark, ODD_TEXTS, ids), "slot"), 3)
+    )
     assert_gapless(rows)
     assert Counter(row["text"] for row in rows) == Counter(ODD_TEXTS)
     assert len({(row["doc_id"], row["shard"]) for row in rows}) == len(set(ids))

@@ -16,17 +16,18 @@ PAGES = "page_id long, url string, html string"
 LONE_PAGES = {
     "": "",
     "just text < 3 & more": "just text < 3 & more",
-    "<p>a\n\t b<br>c&nbsp;&amp;lt; &#233;&eacute;<p><b>un<i>closed<P>last": "a b c &lt; éé|unclosed|last",
+    "<p>a\n\t b<br>c&nbsp;&amp;lt; &#233;&eacute;": "a b c &lt; éé",
+    "<p><b>un<i>closed<P>last": "unclosed|last",
     "<title>t</title><script>'</p><p>x'</script><STYLE>p{}</STYLE><!-- <p>x --><p>kept": "kept",
     "<nav><p>menu</nav><header>Site</header><div>body</div><aside>x</aside><footer>y": "body",
     "<nav>only a menu</nav><div class='cookie-notice'>and a notice</div>": "",
-    "<article><header><h1>Title</h1></header><p>a<ul><li>b<li>c</ul>d</article><p>e": "Title|a|b|c|d",
+    "<article><header><h1>T</h1></header><p>a<ul><li>b<li>c</ul>d</article><p>e": "T|a|b|c|d",
     "<article><p>a<div class=ad>buy</div><form>mail</form><p class='shareBox'>x<p>b": "a|b",
     "<main><p>a</p><section id=comments><article>a far longer comment</article></section>": "a",
     "<p>a <span hidden>x<span>y</span>z</span>b <button><div>go</div></button>c<svg/> d": "a b c d",
     "<form><div class=content-sidebar><main>a</main><div class=sidebar>b</div></div></form>": "a",
-    "<div class='has-sidebar shadow'><p title='>'>a <a href=/x>link</a> in prose": "a link in prose",
-    "<div><div><a href=a>Home</a> <a href=b>News</a></div><p>Some text here.</div>": "Some text here.",
+    "<div class='has-sidebar shadow'><p title='>'>a <a href=/x>link</a> in it": "a link in it",
+    "<div><div><a href=a>Home</a> <a href=b>News</a></div><p>Some text.</div>": "Some text.",
     "<article><table><tr><td>a<td>b<tr><td>c</table></article>": "a|b|c",
     "<div>" * 5_000 + "deep<nav>menu</nav>": "deep",
     "<p>&#" + "9" * 5_000 + ";<a b='" + "c " * 5_000: "�",
@@ -38,14 +39,18 @@ def test_a_lone_page_is_judged_by_its_markup(markup):
     tree = PageTree("site", markup).columns()
     names = ["parents", "roles", "holders", "texts", "link_chars", "headlines"]
     everything = [1.0] * len(tree["nodes"])
-    blocks = main_blocks(**{name: tree[name] for name in names}, importance=everything, threshold=0.5)
+    blocks = main_blocks(
+        **{name: tree[name] for name in names}, importance=everything, threshold=0.5
+    )
     assert "|".join(blocks) == LONE_PAGES[markup]
 
 
 def test_a_template_without_telling_markup_is_learnt_from_its_host(spark):
     writer = Writer(1)
     about, offer, quote = writer.sentence(90), writer.sentence(), writer.sentence()
-    articles = [[writer.sentence(4), writer.sentence(30), quote, writer.sentence()] for _ in range(13)]
+    articles = [
+        [writer.sentence(4), writer.sentence(30), quote, writer.sentence()] for _ in range(13)
+    ]
     pages = [
         f"<div class=x1><p>{about}</div><div id=p{at}><h2>{title}</h2><p>{first}<p>{second}"
         f"<div class=q>{offer} Seen {at} times.</div><div class=r>{last}</div></div>"
@@ -66,7 +71,9 @@ def test_importance_follows_the_entropies(spark):
 
 def test_odd_rows_and_copies_keep_their_articles(spark):
     copy, long_text = "<article><p>same<ul><li>list</ul></article>", " ".join(["é👗"] * 200_000)
-    rows = [(None, None, "<p>a"), (1, None, None), (2, "no address", ""), (3, "", f"<p>{long_text}")]
+    rows = [
+        (None, None, "<p>a"), (1, None, None), (2, "no address", ""), (3, "", f"<p>{long_text}")
+    ]
     pages = spark.createDataFrame(rows + [(4, "http://a.example", copy)] * 20, PAGES)
     found = records(extract_main_text(with_clashing_columns(pages, "text", "layout")), "page_id")
     assert [row["text"] for row in found] == ["a", "", "", long_text, *["same\n\nlist"] * 20]
@@ -76,7 +83,9 @@ def test_odd_rows_and_copies_keep_their_articles(spark):
 
 def test_texts_of_a_folder_are_its_articles(spark, data_dir):
     def article(markup: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+        blocks = re.split(
+            "</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+        )
         texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, texts))
 

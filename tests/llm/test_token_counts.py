@@ -44,7 +44,9 @@ def test_random_texts_through_a_tiny_cache(definition):
 
 
 def test_only_what_both_tiers_miss_is_encoded(spark, definition):
-    counter = TokenCounter(definition, frequent_lengths(documents(spark, [" a a a b"]), definition, 1))
+    counter = TokenCounter(
+        definition, frequent_lengths(documents(spark, [" a a a b"]), definition, 1)
+    )
     encode, encoded = counter.encode, []
     counter.encode = lambda pieces: encoded.append(pieces.to_pylist()) or encode(pieces)
     for text in (" a b a", " b c"):
@@ -66,7 +68,11 @@ def test_a_tokenizer_whose_pieces_do_not_add_up_is_refused():
 
 
 def test_counts_of_a_folder(spark, data_dir, definition):
-    texts = [doc["text"] for doc in sorted(stored(data_dir, "documents"), key=lambda doc: doc["doc_id"])]
+    texts = [
+        doc["text"] for doc in sorted(stored(data_dir, "documents"), key=lambda doc: doc["doc_id"])
+    ]
     found = [tuple(row.values())[1:] for row in records(token_counts(spark, data_dir))]
     counts = by_library(definition, texts)
-    assert found == [(len(text.encode()), count, count > 1_024) for text, count in zip(texts, counts)]
+    assert found == [
+        (len(text.encode()), count, count > 1_024) for text, count in zip(texts, counts)
+    ]
