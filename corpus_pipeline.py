@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its `shard` and `slot`. Slots keep the order in which the mixture is stored."""
+    """Give every row its `shard` and `slot`. Slots keep the stored order of the mixture."""
     return assign_shards(docs, SHARDS, keep_order=True)
 
 
