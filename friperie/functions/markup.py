@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from friperie.functions.expressions import ColumnOrName, column, constant, let
 
-# How many lists may be nested inside an entry and still be read as part of it.
-MAX_LIST_DEPTH = 4
-
 _TEXT = "[^<]++"
 # An unfinished tag, comment or script runs to the end of the page, as it does in a browser.
 _TAG = r"""</?[a-zA-Z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
@@ -22,6 +19,8 @@ _HIDDEN = r"<(?s:!--.*?(?:-->|\z)|(?i:{}))".format(
     "|".join(rf"{name}[\s/>].*?(?:</{name}\s*+>|\z)" for name in ("script", "style"))
 )
 _ATTRIBUTE = r"""[^\s/>][^\s/=>]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_LIST_NAME = r"(?i:[ou]l)[\s/>]"
+_LIST_OR_ENTRY_TAG = r"</?(?i:li|[ou]l)[\s/>]"
 
 _ENTITIES = {name: chr(point) for name, point in name2codepoint.items()} | {"apos": "'"}
 # Browsers accept the oldest entity names without their ';'.
@@ -41,9 +40,20 @@ def list_entries(html: ColumnOrName, class_token: str) -> Column:
         rf"<[lL][iI](?=[\s/])(?:[\s/]*+(?!{class_name}){_ATTRIBUTE})*+[\s/]*+"
         rf"{class_name}\s*+(?:{quoted}|{token}[\s>])"
     )
-    # The content is captured in a look-ahead, so entries nested in an entry are found as well.
-    next_entry = rf"\G(?:{_piece(unless=entry_start)})*+{_TAG}(?=({_entry_content()}))"
-    return F.regexp_extract_all(html, F.lit(next_entry), 1)
+    # A section runs from one tag of a list or an entry to the next.
+    other = f"(?:{_piece(unless=_LIST_OR_ENTRY_TAG)})*+"
+    split = F.regexp_extract_all(html, F.lit(rf"\G{other}({_TAG}{other})"), 1)
+
+    def entries(sections: Column) -> Column:
+        def content(section: Column, at: Column) -> Column:
+            whole = F.array_join(F.slice(sections, at + 1, _entry_sections(sections, at)), "")
+            whole = F.when(_depth_change(F.get(sections, at + 1)) > 0, whole).otherwise(section)
+            inner = F.regexp_replace(whole, rf"\A{_TAG}", "")
+            return F.when(section.rlike(rf"\A{entry_start}"), inner)
+
+        return F.array_compact(F.transform(sections, content))
+
+    return let(split, entries)
 
 
 def _piece(unless: str) -> str:
@@ -51,14 +61,24 @@ def _piece(unless: str) -> str:
     return f"{_TEXT}|{_HIDDEN}|(?!{unless})(?:{_TAG}|<)"
 
 
-def _entry_content() -> str:
-    """Everything up to an entry's end tag, the next entry or the end of the enclosing list."""
-    list_name, nested_list = r"(?i:[ou]l)[\s/>]", "(?!)"
-    for _ in range(MAX_LIST_DEPTH):
-        inside = f"(?:{_piece(unless=f'</?{list_name}')}|{nested_list})*+"
-        nested_list = f"(?=<{list_name}){_TAG}{inside}(?=</){_TAG}"
-    boundary = r"</?(?i:li|[ou]l)[\s/>]"
-    return f"(?:{_piece(unless=boundary)}|{nested_list})*+"
+def _depth_change(section: Column) -> Column:
+    opens, closes = (section.rlike(rf"\A<{slash}{_LIST_NAME}") for slash in ("", "/"))
+    return F.when(opens, 1).when(closes, -1).otherwise(0)
+
+
+def _entry_sections(sections: Column, start: Column) -> Column:
+    """How many sections an entry has: its own, and those of the lists in it, however deep."""
+
+    def walked(count: Column, depth: Column) -> Column:
+        return F.struct(count.alias("count"), depth.alias("depth"))
+
+    def step(so_far: Column, section: Column) -> Column:
+        count, depth, change = so_far["count"], so_far["depth"], _depth_change(section)
+        is_inside = (depth > 0) | ((depth == 0) & (change > 0))
+        return F.when(is_inside, walked(count + 1, depth + change)).otherwise(walked(count, ended))
+
+    ended, rest = F.lit(-1), F.slice(sections, start + 2, F.array_size(sections))
+    return F.aggregate(rest, walked(F.lit(1), F.lit(0)), step)["count"]
 
 
 def may_show(html: ColumnOrName, letter: str) -> Column:
