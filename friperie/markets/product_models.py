@@ -27,7 +27,6 @@ from friperie.search import snapshots as search
 from friperie.shops.articles import current_articles
 from friperie.sources.scratch import checkpoint, stage
 
-MAX_NAME_WORDS = 3
 MIN_CAPITAL_SHARE = 0.8
 MIN_CAPITAL_USES = 2
 
@@ -135,8 +134,7 @@ def _proper_names(offers: DataFrame) -> DataFrame:
 
 def _best_in_title(offers: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The first product type in each title, and its longest, most often stated, first name."""
-    longest = lexicon.agg(F.max(F.array_size(F.split("phrase", " ")))).first()[0] or 1
-    phrases = _title_phrases(offers, min(longest, MAX_NAME_WORDS))
+    phrases = _title_phrases(offers)
     stated = offers.groupBy("brand_id", F.col("stated_name").alias("phrase"))
     stated = stated.agg(F.count("*").alias("times_stated"))
     known = attach(attach(phrases, lexicon, ["phrase"], "inner"), stated, ["brand_id", "phrase"])
@@ -149,13 +147,18 @@ def _best_in_title(offers: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _title_phrases(offers: DataFrame, max_words: int) -> DataFrame:
-    """Every `phrase` of up to `max_words` consecutive title words, with `place` and `length`."""
-    place, length = F.col("place"), F.col("length")
-    lengths = F.sequence(F.lit(1), F.least(F.array_size("tokens") - place, F.lit(max_words)))
+def _title_phrases(offers: DataFrame) -> DataFrame:
+    """Each title's words, and its phrases as long as any name that its brand's listings state."""
+    name_length = F.array_size(F.split("stated_name", " "))
+    lengths = offers.where(name_length > 1).groupBy("brand_id")
+    lengths = stage(lengths.agg(F.collect_set(name_length).alias("lengths")), "name-lengths")
+    place, length, words = F.col("place"), F.col("length"), F.array_size("tokens")
     phrase = F.array_join(F.slice("tokens", place + 1, length), " ")
     return (
-        offers.select(*_OFFER, "brand_id", "tokens", F.posexplode("tokens").alias("place", "word"))
-        .withColumn("length", F.explode(lengths))
+        attach(offers.select(*_OFFER, "brand_id", "tokens"), lengths, ["brand_id"])
+        .withColumn("length", F.explode(F.array_append(F.coalesce("lengths", F.array()), 1)))
+        .withColumn(
+            "place", F.explode(F.when(length <= words, F.sequence(F.lit(0), words - length)))
+        )
         .select(*_OFFER, "brand_id", place, length, phrase.alias("phrase"))
     )

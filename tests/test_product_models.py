@@ -37,6 +37,16 @@ def test_spellings_of_one_model_meet_across_markets(spark):
     ]
 
 
+def test_a_stated_name_of_any_length_is_found_in_titles(spark):
+    offers = [
+        ("search", 1, 1, "Sac", None, "Lune de miel à Venise", None),
+        ("catalog", 2, 1, "sac lune de miel à venise rose", None, None, None),
+        ("catalog", 3, 1, "sac lune de miel", None, None, None),
+    ]
+    assigned = assign_models(spark.createDataFrame(offers, OFFER))
+    assert values(assigned, "model_name") == [None, *["lune de miel a venise"] * 2]
+
+
 def test_a_word_that_usually_opens_a_title_is_no_name(spark):
     titles = ["Jolie Pièce bleue", "Belle Pièce noire", "Pièce rare", "Pièce unique"]
     offers = [("catalog", key, 1, title, None, None, None) for key, title in enumerate(titles)]
