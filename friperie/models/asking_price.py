@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.catalog.listings import current_listings, has_euro_price
-from friperie.models.features import attribute_terms, bag, text_words, vectorizer
+from friperie.models.features import FEATURE_WIDTH, attribute_terms, bag, text_words, vectorizer
 from friperie.models.holdout import Evaluation, can_learn, is_held_out, save_with_score
 from friperie.operators.joins import attach
 from friperie.sources.scratch import checkpoint, run_together
@@ -17,7 +17,6 @@ INPUTS = ("brand_id", "category_id", "status", "size_title", "title")
 # What is suggested when there is no priced listing to learn from: a log price of zero.
 UNINFORMED_PRICE = 1.0
 
-_MIN_TERM_ROWS = 10
 _RIDGE = 0.02
 _MAX_ITERATIONS = 15
 # A brand's level is drawn towards the market's as if it had this many more, ordinary listings.
@@ -37,13 +36,13 @@ class PriceModel:
     brand_levels: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "PriceModel":
+    def train(cls, examples: DataFrame, width: int = FEATURE_WIDTH) -> "PriceModel":
         """Learn `actual_price` from rows with `brand_id` and the `terms` of `with_terms`."""
         regression = LinearRegression(
             labelCol="log_price", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, solver="l-bfgs"
         )
         examples = examples.withColumn("log_price", F.log("actual_price"))
-        pipeline = Pipeline(stages=[vectorizer(examples, _MIN_TERM_ROWS), regression]).fit(examples)
+        pipeline = Pipeline(stages=[vectorizer(width), regression]).fit(examples)
         level = F.sum(F.col("log_price") - F.col("prediction")) / (F.count("*") + _BRAND_PRIOR_ROWS)
         levels = pipeline.transform(examples).groupBy("brand_id").agg(level.alias("brand_level"))
         return cls(pipeline, checkpoint(levels))

@@ -1,16 +1,14 @@
 """Listings as bags of terms, the input of every model here."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from friperie.functions.expressions import ColumnOrName, let
 from friperie.functions.text import fold, letter_runs
 
-# Bounds a model's size, however much text it is trained on.
-MAX_TERMS = 1 << 15
-# In every row, so that a vocabulary is never empty.
-_CONSTANT_TERM = "<any>"
+# The default number of features that terms are hashed to. No term is ever left out.
+FEATURE_WIDTH = 1 << 15
 
 
 def text_words(text: ColumnOrName) -> Column:
@@ -37,24 +35,9 @@ def attribute_terms(*names: str) -> Column:
 
 def bag(*terms: Column) -> Column:
     """The `terms` column that `vectorizer` reads."""
-    return F.concat(F.array(F.lit(_CONSTANT_TERM)), *terms)
-
-
-def vectorizer(
-    examples: DataFrame, min_rows: int, output: str = "features"
-) -> CountVectorizerModel:
-    """Mark which of the commonest terms a row has; terms in fewer than `min_rows` are noise.
-
-    Ties at the end of the vocabulary go by spelling, so equal examples give an equal model.
-    """
-    term = F.explode(F.array_distinct("terms")).alias("term")
-    commonest = (
-        examples.select(term)
-        .groupBy("term")
-        .count()
-        .where((F.col("count") >= min_rows) | (F.col("term") == _CONSTANT_TERM))
-        .orderBy(F.desc("count"), "term")
-        .take(MAX_TERMS)
-    )
-    vocabulary = [row.term for row in commonest]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", output, binary=True)
+    return F.concat(*terms)
+
+
+def vectorizer(width: int = FEATURE_WIDTH, output: str = "features") -> HashingTF:
+    """Mark the features that a row's terms hash to. It needs no vocabulary, and so no shuffle."""
+    return HashingTF(inputCol="terms", outputCol=output, numFeatures=width, binary=True)

@@ -20,7 +20,6 @@ _AMOUNTS = ("likes", "price_cents")
 _ATTRIBUTES = ("universe", "parent_cat", "category", "direct_shipping")
 INPUTS = (*_AMOUNTS, *_ATTRIBUTES)
 
-_MIN_TERM_ROWS = 30
 _RIDGE = 0.01
 _MAX_ITERATIONS = 15
 
@@ -32,12 +31,12 @@ class SaleModel:
     pipeline: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "SaleModel":
-        """Learn `later_sold` from `INPUTS`."""
+    def train(cls, examples: DataFrame, width: int = 1 << 12) -> "SaleModel":
+        """Learn `later_sold` from `INPUTS`, whose names are hashed to `width` features."""
         examples = _prepared(examples).withColumn("label", F.col("later_sold").cast("double"))
         numbers = [f"{name}_{part}" for name in _AMOUNTS for part in ("log", "missing")]
         stages = [
-            vectorizer(examples, _MIN_TERM_ROWS, output="marks"),
+            vectorizer(width, output="marks"),
             VectorAssembler(inputCols=[*numbers, "marks"], outputCol="features"),
             LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, family="binomial"),
         ]

@@ -13,13 +13,12 @@ from friperie.catalog import listings as catalog
 from friperie.conditions.detail_pages import with_conditions
 from friperie.conditions.scale import UNMAPPED
 from friperie.functions.expressions import constant
-from friperie.models.features import bag, text_words, vectorizer, words_and_pairs
+from friperie.models.features import FEATURE_WIDTH, bag, text_words, vectorizer, words_and_pairs
 from friperie.models.holdout import Evaluation, can_learn, is_held_out, save_with_score
 from friperie.operators.reshape import union_by_name
 from friperie.search import snapshots as search
 from friperie.sources.scratch import checkpoint
 
-_MIN_TERM_ROWS = 3
 _SMOOTHING = 0.1
 
 
@@ -30,11 +29,11 @@ class TextClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "TextClassifier":
-        """Learn the text column `label` from `terms`."""
+    def train(cls, examples: DataFrame, width: int = FEATURE_WIDTH) -> "TextClassifier":
+        """Learn the text column `label` from `terms`, hashed to `width` features."""
         stages = [
             StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="frequencyDesc"),
-            vectorizer(examples, _MIN_TERM_ROWS),
+            vectorizer(width),
             NaiveBayes(
                 labelCol="label_no", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
             ),

@@ -149,3 +149,14 @@ def test_without_training_rows_predictions_are_uninformed(spark, output, caplog)
     assert values(asking_price.learn_prices(sightings, output)) == [(1, False, None, 1.0)]
     assert values(sale_likelihood.learn_sales(snapshots, output)) == [(5, True, False, 0.5)]
     assert caplog.text.count("no model is saved") == 2
+
+
+def test_a_rare_word_decides_among_very_many_commoner_ones(spark):
+    common = F.sequence(F.lit(1), F.lit(40_000)).cast("array<string>")
+    terms = F.when(F.col("id") < 8, common).otherwise(F.array("label"))
+    examples = spark.range(10).withColumn(
+        "label", F.when(F.col("id") % 2 == 0, "sac").otherwise("robe")
+    )
+    examples = examples.withColumn("terms", terms)
+    predicted = text_labels.TextClassifier.train(examples).predict(examples.where("id >= 8"))
+    assert values(predicted, "label", "predicted") == [("robe", "robe"), ("sac", "sac")]
