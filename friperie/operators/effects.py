@@ -1,50 +1,45 @@
-"""Least-squares fit of a sum of categorical effects, one factor having very many levels."""
+"""Least-squares fit of a sum of categorical effects, one factor having very many levels.
 
-from collections.abc import Iterator, Sequence
+That factor is eliminated from the normal equations (Frisch-Waugh), and what remains is solved by
+conjugate gradients. The matrix is never formed: each step is one pass over its terms, and the
+application itself holds only a few numbers for each level of the other factors.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friperie.functions.expressions import constant
 from friperie.operators.joins import attach
+from friperie.operators.ranking import with_rank
 from friperie.sources.scratch import checkpoint, stage
 
-# The direct solution holds a square matrix of this many levels: 32 MB.
-MAX_DIRECT_LEVELS = 2_048
-_MAX_SWEEPS = 2_000
-_TOLERANCE = 1e-9
+# The fit is done when the residuals of every level average less than this.
+_TOLERANCE = 1e-11
 
 
-def fit_effects(
-    cells: DataFrame,
-    absorbed: str,
-    factors: Sequence[str],
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
-) -> DataFrame:
+def fit_effects(cells: DataFrame, absorbed: str, factors: Sequence[str]) -> DataFrame:
     """Add the `fitted` sum of one effect of `absorbed` and one of each factor.
 
     `cells` has a row for each combination of non-null levels, with the `weight` (number) and the
-    `mean` of its observations. `absorbed` may have any number of levels. If the other factors have
-    few levels in all, the fit is exact after one pass; otherwise it is iterated on the cluster.
+    `mean` of its observations.
     """
     cells = checkpoint(cells)
     labels = [F.concat_ws("=", F.lit(name), name) for name in factors]
-    levels = cells.select(F.explode(F.array(*labels))).distinct().take(max_direct_levels + 1)
-    if not levels:
-        return cells.withColumn("fitted", F.col("mean"))
-    if len(levels) > max_direct_levels:
-        return _fit_by_sweeps(cells, [absorbed, *factors])
-
-    numbering = pa.table({"label": sorted(row[0] for row in levels), "at": range(len(levels))})
-    numbering = F.broadcast(cells.sparkSession.createDataFrame(numbering))
+    levels = cells.select(F.explode(F.array(*labels)).alias("_label")).distinct()
+    levels = with_rank(levels, ["_label"], "rank").select("_label", F.col("rank").cast("int") - 1)
+    levels = stage(levels.toDF("_label", "place"), "levels")
+
     numbered, places = cells, [f"_{name}_place" for name in factors]
     for label, place in zip(labels, places):
-        numbered = numbered.withColumn("_label", label)
-        numbered = numbered.join(numbering.toDF("_label", place), "_label")
-    effects = constant(_solve(numbered, absorbed, places, len(levels)).tolist(), "array<double>")
-    explained = sum(F.get(effects, F.col(place).cast("int")) for place in places)
+        numbered = attach(
+            numbered.withColumn("_label", label), levels.toDF("_label", place), ["_label"]
+        )
+    numbered = stage(numbered, "cells")
+    effects = constant(_solve(numbered, absorbed, places).tolist(), "array<double>")
+    explained = sum(F.get(effects, place) for place in places)
     fitted = _absorb(numbered.withColumn("fitted", explained), absorbed)
     return fitted.select(*cells.columns, "fitted")
 
@@ -57,59 +52,60 @@ def _absorb(cells: DataFrame, factor: str) -> DataFrame:
     return shifted.withColumn("fitted", F.col("fitted") + F.col("_shift")).drop("_shift")
 
 
-def _fit_by_sweeps(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    cells = cells.withColumn("fitted", F.lit(0.0))
-    for _ in range(_MAX_SWEEPS):
-        cells = cells.withColumn("_before", F.col("fitted"))
-        for factor in factors:
-            cells = stage(_absorb(cells, factor), "effects")
-        if cells.where(F.abs(F.col("fitted") - F.col("_before")) > _TOLERANCE).isEmpty():
-            return cells.drop("_before")
-    raise RuntimeError(f"the effects did not settle in {_MAX_SWEEPS} sweeps")
-
-
-def _solve(cells: DataFrame, absorbed: str, places: Sequence[str], size: int) -> np.ndarray:
-    """Solve the normal equations that remain once `absorbed` is eliminated (Frisch-Waugh)."""
-    weight, total = F.sum("weight"), F.sum(F.col("weight") * F.col("mean"))
-    sums = [weight.alias("weight"), total.alias("total")]
-    by_level = cells.withColumn("level", F.explode(F.array(*places)))
-
-    crossed = by_level.withColumn("other", F.explode(F.array(*places)))
-    crossed = crossed.groupBy("level", "other").agg(*sums).toArrow()
-    level, other, weights, totals = (values.to_numpy() for values in crossed.columns)
-    system = np.zeros((size, size + 1))
-    system[level, other] = weights
-    system[level[level == other], size] = totals[level == other]
-    scale = np.sqrt(system.diagonal())
-
-    # A profile lists at most `size` levels, however many cells its group has.
-    profiles = by_level.groupBy(absorbed, "level").agg(*sums).groupBy(absorbed)
-    profiles = profiles.agg(F.collect_list(F.struct("level", "weight", "total")).alias("profile"))
-    parts = profiles.mapInArrow(_absorbed_share(size, len(places)), "entry bigint, share double")
-    shares = parts.groupBy("entry").agg(F.sum("share")).toArrow()
-    system.flat[shares[0].to_numpy()] -= shares[1].to_numpy()
-
-    # Effects are unique only up to constants; directions without information are left at zero.
-    strength, directions = np.linalg.eigh(system[:, :size] / np.outer(scale, scale))
-    strength, directions = strength[strength > 1e-12], directions[:, strength > 1e-12]
-    return directions @ (directions.T @ (system[:, size] / scale) / strength) / scale
-
-
-def _absorbed_share(size: int, factor_count: int):
-    """A task function that sums its groups' part of the normal equations."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.zeros((size, size + 1))
-        for batch in batches:
-            group = batch["profile"].value_parent_indices().to_numpy()
-            entries = batch["profile"].flatten()
-            level, weight, total = (part.to_numpy() for part in entries.flatten())
-            profile = np.zeros((len(batch), size + 1))
-            profile[group, level] = weight
-            profile[:, size] = np.bincount(group, total, len(batch)) / factor_count
-            group_weight = np.bincount(group, weight, len(batch)) / factor_count
-            share += profile[:, :size].T @ (profile / group_weight[:, None])
-        entry = np.flatnonzero(share)
-        yield pa.record_batch({"entry": entry, "share": share.flat[entry]})
-
-    return add_up
+def _solve(cells: DataFrame, absorbed: str, places: Sequence[str]) -> np.ndarray:
+    """The effect of each level, by its place."""
+    by_level = _absorb(cells.withColumn("fitted", F.lit(0.0)), absorbed)
+    by_level = by_level.withColumn("level", F.explode(F.array(*places)))
+    weight = F.sum("weight").cast("double")
+    residual = F.sum(F.col("weight") * (F.col("mean") - F.col("fitted")))
+    weights, residuals = _in_level_order(by_level.groupBy("level").agg(weight, residual))
+
+    # The matrix is a sum of terms, each a factor times the outer product of its sparse `entries`:
+    # one for every combination of levels, less one for every level of the absorbed factor.
+    ones = (F.struct(F.col(place).alias("level"), F.lit(1.0).alias("value")) for place in places)
+    crossed = cells.groupBy(*places).agg(weight.alias("factor"))
+    profiles = cells.withColumn("level", F.explode(F.array(*places)))
+    profiles = profiles.groupBy(absorbed, "level").agg(weight.alias("value")).groupBy(absorbed)
+    profiles = profiles.agg(
+        -len(places) / F.sum("value"), F.collect_list(F.struct("level", "value"))
+    )
+    terms = crossed.select("factor", F.array(*ones).alias("entries")).union(profiles.drop(absorbed))
+    terms = stage(terms, "terms")
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        given = constant(vector.tolist(), "array<double>")
+        dot = F.aggregate(
+            "entries", F.lit(0.0), lambda total, entry: total + given[entry["level"]] * entry[
+                "value"
+            ]
+        )
+        scaled = terms.withColumn("scale", F.col("factor") * dot).select(
+            "scale", F.inline("entries")
+        )
+        return _in_level_order(
+            scaled.groupBy("level").agg(F.sum(F.col("scale") * F.col("value")))
+        )[0]
+
+    return _conjugate_gradients(multiply, residuals, weights)
+
+
+def _in_level_order(sums: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in sums.toArrow().sort_by("level").columns[1:]]
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], residuals: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Solve a consistent, positive semi-definite system, preconditioned by `weights`."""
+    solution, direction = np.zeros_like(residuals), residuals / weights
+    size = residuals @ direction
+    # In exact arithmetic it takes at most one step for each level.
+    for _ in range(10 * len(solution) + 10):
+        if np.abs(residuals / weights).max(initial=0) < _TOLERANCE:
+            return solution
+        image = multiply(direction)
+        step = size / (direction @ image)
+        solution, residuals = solution + step * direction, residuals - step * image
+        size, earlier = residuals @ (residuals / weights), size
+        direction = residuals / weights + size / earlier * direction
+    raise RuntimeError("the effects did not settle; are all means finite?")

@@ -216,8 +216,7 @@ def test_texts_of_very_many_words_are_compared_whole(spark):
     assert values(found, "id", "partner_id", "similarity") == [(1, 3, 36_000 / 44_000)]
 
 
-@pytest.mark.parametrize("max_direct_levels", [100, 1])
-def test_effects_equal_dense_least_squares(spark, dice, max_direct_levels):
+def test_effects_equal_dense_least_squares(spark, dice):
     connected = [cell for cell in product(range(8), range(3), range(3)) if dice.random() < 0.9]
     levels = connected + [(20, 9, 9), (21, 9, 9), (21, 8, 9)]
     cells = [(*cell, dice.randint(1, 3), dice.gauss(4, 1)) for cell in levels]
@@ -227,6 +226,16 @@ def test_effects_equal_dense_least_squares(spark, dice, max_direct_levels):
     expected = design @ np.linalg.lstsq(design * root[:, None], mean * root)[0]
 
     frame = spark.createDataFrame(cells, "a int, b int, c int, weight long, mean double")
-    found = values(fit_effects(frame, "a", ["b", "c"], max_direct_levels), "a", "b", "c", "fitted")
+    found = values(fit_effects(frame, "a", ["b", "c"]), "a", "b", "c", "fitted")
     fitted = {row[:3]: row[3] for row in found}
     assert fitted == pytest.approx(dict(zip(levels, expected)), abs=1e-8)
+
+
+def test_effects_of_thousands_of_levels(spark, dice):
+    effects = [[dice.gauss(0, 1) for _ in range(size)] for size in (5, 2_500, 3)]
+    levels = {(dice.randrange(5), b, dice.randrange(3)) for b in range(2_500) for _ in range(3)}
+    exact = {cell: sum(effect[at] for effect, at in zip(effects, cell)) for cell in levels}
+    cells = [(*cell, 1, mean) for cell, mean in exact.items()]
+    frame = spark.createDataFrame(cells, "a int, b int, c int, weight long, mean double")
+    found = values(fit_effects(frame, "a", ["b", "c"]), "a", "b", "c", "fitted")
+    assert {row[:3]: row[3] for row in found} == pytest.approx(exact, abs=1e-8)
