@@ -1,8 +1,9 @@
 """Raw JSON responses: strict about syntax, lenient about single values."""
 
+import secrets
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.functions.expressions import ColumnOrName, column, let
@@ -14,6 +15,13 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+# The keys before and after a framed text. As no text knows them, none can imitate its frame.
+_BEFORE, _AFTER = secrets.token_hex(8), secrets.token_hex(8)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have a session accept an object that repeats a key, as JSON allows; the last one wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def struct_of(types: Mapping[str, str]) -> str:
@@ -31,11 +39,12 @@ def parse_payload(text: ColumnOrName, data_type: str) -> Column:
 
     A value of the wrong type becomes null and costs neither its neighbours nor its list. Most
     texts take one pass that skips undeclared fields; only those which that pass rejects are read
-    again, value by value.
+    again, value by value. The active session is set to `allow_repeated_keys`.
     """
+    allow_repeated_keys(SparkSession.active())
     # Spark's parsers stop after the first value. The frame makes them read the text to its end.
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    frame = f"found:array<{data_type}>,closed:boolean"
+    framed = F.concat(F.lit(f'{{"frame":{{"{_BEFORE}":['), text, F.lit(f'],"{_AFTER}":[]}}}}'))
+    frame = f"frame:map<string,array<{data_type}>>"
     quick = F.from_json(framed, f"struct<{frame},rejected:string>", _STANDARD_JSON)
     careful = let(F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>"), _only_value)
     return let(
@@ -43,8 +52,10 @@ def parse_payload(text: ColumnOrName, data_type: str) -> Column:
     )
 
 
-def _only_value(frame: Column) -> Column:
-    return F.when(frame["closed"] & (F.array_size(frame["found"]) == 1), F.get(frame["found"], 0))
+def _only_value(read: Column) -> Column:
+    frame = read["frame"]
+    is_intact = (F.size(frame) == 2) & frame[_AFTER].isNotNull()
+    return F.when(is_intact & (F.array_size(frame[_BEFORE]) == 1), F.get(frame[_BEFORE], 0))
 
 
 def is_json(text: ColumnOrName) -> Column:

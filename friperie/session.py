@@ -21,8 +21,6 @@ SETTINGS = {
     # Let every batch of a stream, and every later job, reuse the code compiled for the first.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A response that repeats a key is still valid JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Keep checkpoints small, and let Spark remove each one when it is no longer used.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from friperie.functions.payloads import allow_repeated_keys
+
 
 class StreamJob:
     """A job whose tables and progress lie in one `output` folder; start it again to continue.
@@ -14,6 +16,8 @@ class StreamJob:
     """
 
     def __init__(self, spark: SparkSession, output: str, every: str | None = None):
+        # Batches run in a copy of the session, which is made when the stream starts.
+        allow_repeated_keys(spark)
         self.spark = spark
         self.output = output.rstrip("/")
         self.every = every

@@ -93,6 +93,7 @@ def test_a_bad_value_costs_only_itself(spark):
 def test_json_must_be_one_complete_value(spark):
     valid = ["null", ' "a" ', "1", "[]", '{"a": {}}\n']
     invalid = [None, "", " ", "1, 2", "{} x", "{}]}", "{}{}", "[1,]", "{'a': 1}", "NaN", '{"a": [1']
+    invalid += ['{}],"x":[1', '{}]},"x":{"y":[1', '{}]}} ']
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     check(spark, payloads.is_json("value"), cases)
 
@@ -130,3 +131,10 @@ def test_condition_is_found_at_the_end_of_a_very_long_page(spark):
     page = '<li class="tile">État neuf avec étiquette</li>' * 50_000 + entry
     pages = table(spark, "detail_pages", [{"url": "u", "html": page}])
     assert values(read_conditions(pages), "entry_count", "condition") == [(1, "excellent état")]
+
+
+def test_an_entry_is_read_whole_however_many_lists_it_nests(spark):
+    nested = "<ul><li>État" * 50 + "</li></ul>" * 50
+    page = f'<ul><li class="{ENTRY_CLASS}">{nested} très bon</li><li>jamais porté</li></ul>'
+    pages = table(spark, "detail_pages", [{"url": "u", "html": page}])
+    assert values(read_conditions(pages), "condition") == ["très bon état"]
