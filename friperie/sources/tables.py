@@ -6,6 +6,7 @@ Timestamps are UTC without a zone.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from friperie.functions.payloads import allow_repeated_keys
 from friperie.sources import files
 
 SCHEMAS = {
@@ -44,12 +45,9 @@ SCHEMAS = {
     "article_prices": """
         id bigint, price_resale bigint, price_origin bigint, price_offer bigint, state string""",
     "response_logs": "file_path string, log_text string",
+    "exchange_rates": "rate_id bigint, currency string, rate_date date, eur_per_unit double",
 }
-
-# Tables of whole responses. They compress so well that one file split is seconds of parsing.
-_RESPONSE_TABLES = ("catalog_pages", "search_pages", "shop_pages", "detail_pages")
-_SPLIT_BYTES = 4 << 20
-_MIN_TASK_BYTES = 128 << 10
+SCHEMAS["shop_history_pages"] = SCHEMAS["shop_pages"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,9 +57,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _dealt_out(rows, path) if name in _RESPONSE_TABLES else rows
+    allow_repeated_keys(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -73,21 +70,10 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read an input table as a stream that also picks up files arriving later."""
+    allow_repeated_keys(spark)
     path = table_path(data_dir, name)
     # The file source accepts a folder or a pattern, but not the plain name of a file.
     is_file = files.file_size(spark, path) is not None
     source = files.glob_escape(path[:-1]) + f"[{path[-1]}]" if is_file else path
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(source)
-    return _dealt_out(rows, path) if name in _RESPONSE_TABLES else rows
-
-
-def _dealt_out(responses: DataFrame, path: str) -> DataFrame:
-    """Share a lone small file among the cores that Spark's file splits would leave idle.
-
-    Large files and folders are read as they lie.
-    """
-    size = files.file_size(responses.sparkSession, path) or 0
-    tasks = min(responses.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    splits = size // _SPLIT_BYTES + 1
-    return responses.repartition(tasks) if tasks >= 2 * splits else responses
+    return reader.parquet(source)

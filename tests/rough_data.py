@@ -276,6 +276,19 @@ class RoughData(random.Random):
                     pages.append(page | {"payload": self.payload(self.choice(shapes))})
         return self.shuffled(pages)
 
+    def shop_history_pages(self):
+        return [page | {"fetched_at": self.some_time()} for page in self.shop_pages()]
+
+    def exchange_rates(self):
+        return [
+            dict(
+                currency=self.pick("eur", "eur", "", "EUR", "PLN"),
+                rate_date=self.some_time().date() + timedelta(days=self.pick(0, 1)),
+                eur_per_unit=self.pick(1e308, *PRICES),
+            )
+            for _ in range(30)
+        ]
+
     def article_prices(self):
         records = [
             dict(

@@ -26,7 +26,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_SERIAL_COLUMNS = ("row_id", "page_id", "ord")
+_SERIAL_COLUMNS = ("row_id", "page_id", "ord", "rate_id")
 _DEFAULTS = {
     "catalog_pages": dict(run_id=1, brand_id=1, category_id=10, page_no=1, fetched_at=NOON),
     "catalog_listings": dict(brand_id=1, category_id=10, collected_at=NOON),
@@ -37,6 +37,7 @@ _DEFAULTS = {
     "detail_pages": dict(fetched_at=NOON),
     "shop_pages": dict(run_id=1, page_no=0, page_limit=2, fetched_at=NOON, http_status=200),
 }
+_DEFAULTS["shop_history_pages"] = _DEFAULTS["shop_pages"]
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
