@@ -129,8 +129,7 @@ def _paths(files: DataFrame) -> list[str]:
 def _read_rows(spark: SparkSession, paths: list[str], table: str, *more: str) -> DataFrame:
     """A table's columns as text, with each row's file and a `serial` that rises within it."""
     names = [*StructType.fromDDL(SCHEMAS[table]).names, *more]
-    rows = read_csv(spark, paths, ", ".join(f"{name} string" for name in names), with_source=True)
-    return rows.withColumn("serial", F.monotonically_increasing_id())
+    return read_csv(spark, paths, ", ".join(f"{name} string" for name in names), with_source=True)
 
 
 def _as_table(rows: DataFrame, table: str) -> DataFrame:

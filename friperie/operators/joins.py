@@ -29,6 +29,8 @@ def attach(
     if not nulls_match:
         for key in keys:
             lookup = lookup.where(F.col(key).isNotNull())
+            if how in ("inner", "left_semi"):
+                rows = rows.where(F.col(key).isNotNull())
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

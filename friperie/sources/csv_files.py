@@ -1,18 +1,17 @@
 """CSV exports and checkpoints that survive a write and a read without changing a value."""
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from friperie.operators.joins import attach
 from friperie.operators.reshape import quoted, union_by_name
-from friperie.sources.files import glob_escape
+from friperie.sources import files
 from friperie.sources.loose_files import source_columns
-
-MAX_HEADER_VARIANTS = 1_000
+from friperie.sources.scratch import stage
+from friperie.sources.stored import KeyedTable, Write
 
 _DIALECT = {
     "header": True,
@@ -21,15 +20,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_SOURCE_SCHEMA = "source_file string, saved_at timestamp_ntz"
+_SOURCE_SCHEMA = "source_file string, saved_at timestamp_ntz, serial bigint"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write `rows` to a new folder as UTF-8 CSV with a header and no index; return the folder."""
-    writer = rows.write.options(
-        **_DIALECT, emptyValue="", lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    )
-    writer.partitionBy(*partition_by).csv(path)
+    _write(rows, path, partition_by, "errorifexists")
     return path
 
 
@@ -47,63 +43,141 @@ def read_csv(
     reads as null, and a value that does not fit its type fails the read instead of vanishing.
 
     Without a schema, every named column is kept as text. A file is read by one task and in order;
-    `with_source` adds its `source_columns` to each row.
+    `with_source` adds its `source_columns` to each row, and a `serial` that rises within it.
     """
-    groups = _files_by_header(spark, paths) if paths else {}
-    schema = schema or _text_schema(groups)
+    headers = stage(_headers(spark, paths), "headers")
+    variants = headers.select("names", "line_end").distinct()
+    schema = schema or _text_schema(variants)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    parts = [_read_alike(spark, alike, header, declared) for header, alike in groups.items()]
-    if not parts:
-        with_files = StructType([*declared, *StructType.fromDDL(_SOURCE_SCHEMA)])
-        parts = [spark.createDataFrame([], with_files)]
-    rows = union_by_name(*parts)
+    match variants.take(2):
+        case []:
+            rows = spark.createDataFrame(
+                [], StructType([*declared, *StructType.fromDDL(_SOURCE_SCHEMA)])
+            )
+        case [(names, line_end)]:
+            rows = _read_alike(spark, paths, names, line_end, declared)
+        case _:
+            rows = _read_by_header(spark, paths, headers, declared)
     return rows if with_source else rows.select(*map(quoted, declared.names))
 
 
-def _files_by_header(spark: SparkSession, paths: str | list[str]) -> dict[str, str | list[str]]:
-    """Group the files by their first line. Their names are listed only if the headers differ."""
-    lines = spark.read.text(paths, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
-    lines = lines.select("_metadata", "value", F.monotonically_increasing_id().alias("at"))
-    headers = lines.groupBy("_metadata").agg(F.min_by(F.xxhash64("value"), "at").alias("header"))
-    headers = headers.select("header", *source_columns()).drop("saved_at")
-    variants = headers.groupBy("header").agg(F.min("source_file")).take(MAX_HEADER_VARIANTS + 1)
-    if len(variants) > MAX_HEADER_VARIANTS:
-        raise ValueError(f"over {MAX_HEADER_VARIANTS} different headers; read fewer files at once")
-    texts = {
-        header: spark.read.text(glob_escape(example), lineSep="\n").first().value
-        for header, example in variants
-    }
-    if len(texts) <= 1:
-        return dict.fromkeys(texts.values(), paths)
-    groups = defaultdict(list)
-    for header, path in headers.toLocalIterator():
-        groups[texts[header]].append(glob_escape(path))
-    return groups
+class CsvExports(KeyedTable):
+    """A CSV folder for each value of the `keys`, in which a later export replaces an earlier one.
 
+    `folders` are the columns that name the folders; they include the keys and are not in the files.
+    Reading gives all other columns as text, and `file_order`, by which an export's rows lie.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], folders: Sequence[str]):
+        super().__init__(spark, path, keys, partition_by=folders)
+
+    def export(self, rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> None:
+        """Write the `columns` in `order`. A small export gets one file, and a large one many."""
+        tasks, place = int(self.spark.conf.get("spark.sql.shuffle.partitions")), [
+            *self.partition_by, *order
+        ]
+        ordered = rows.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
+        self.append(ordered.select(*self.partition_by, *map(quoted, columns)))
+
+    def _write(self, rows: DataFrame, folder: str, earlier: Sequence[Write]) -> None:
+        as_text = (
+            field if field.name in self.partition_by else _text(field.name) for field in rows.schema
+        )
+        files.write_text(self.spark, f"{folder}/_schema.json", StructType(list(as_text)).json())
+        _write(rows, folder, self.partition_by, "append")
+
+    def _load(self, writes: Sequence[Write], number: str) -> DataFrame:
+        def load(write: Write) -> DataFrame:
+            rows = _reader(self.spark, self._schema([write]), "\n").csv(
+                files.glob_escape(write.folder)
+            )
+            name = F.input_file_name()
+            order = F.struct(F.length(name), name, F.monotonically_increasing_id())
+            return rows.withColumns({"file_order": order, number: F.lit(write.number)})
+
+        return union_by_name(*map(load, writes))
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    writer = rows.write.mode(mode).options(
+        **_DIALECT, emptyValue="", lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+    )
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).csv(path)
 
-def _column_names(header: str) -> list[str]:
-    return next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
 
+def _reader(spark: SparkSession, schema: StructType, line_end: str) -> DataFrameReader:
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep=line_end)
+    return reader.options(mode="FAILFAST", maxColumns=len(schema) + 1)
 
-def _text_schema(headers: Iterable[str]) -> StructType:
-    names = dict.fromkeys(name for header in sorted(headers) for name in _column_names(header))
-    return StructType([StructField(name, StringType()) for name in names if not _is_index(name)])
 
+def _text(name: str) -> StructField:
+    return StructField(name, StringType())
 
-def _is_index(name: str) -> bool:
-    return not name or name.startswith("Unnamed: ")
+
+def _origin() -> list[Column]:
+    return [*source_columns(), F.monotonically_increasing_id().alias("serial")]
+
+
+def _headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The column `names` and the `line_end` of each `source_file`, from its first line."""
+    lines = spark.read.text(paths, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    headers = lines.select("value", *_origin()).groupBy("source_file")
+    headers = headers.agg(F.min_by("value", "serial").alias("line"))
+    line = F.concat(F.lit(","), F.regexp_replace("line", "\\A\N{BYTE ORDER MARK}|\r\\z", ""))
+    cells = F.regexp_extract_all(line, F.lit(',("(?:[^"]|"")*+"|[^,]*+)'), 1)
+    names = F.transform(cells, lambda cell: F.regexp_replace(cell, r'\A"|"\z|(")"', "$1"))
+    line_end = F.when(F.col("line").endswith("\r"), "\r\n").otherwise("\n")
+    return headers.select("source_file", names.alias("names"), line_end.alias("line_end"))
+
+
+def _text_schema(variants: DataFrame) -> StructType:
+    """Every named column of any header, in the order in which they stand there."""
+    columns = variants.select(F.posexplode("names").alias("place", "name"))
+    named = columns.where((F.col("name") != "") & ~F.col("name").startswith("Unnamed: "))
+    places = named.groupBy("name").agg(F.min("place").alias("place")).select("place", "name")
+    return StructType([_text(name) for _, name in sorted(places.collect())])
 
 
 def _read_alike(
-    spark: SparkSession, paths: str | list[str], header: str, declared: StructType
+    spark: SparkSession, paths: str | list[str], names: list[
+        str
+    ], line_end: str, declared: StructType
 ) -> DataFrame:
+    """Files with one and the same header, of which Spark's reader parses just what is used."""
     fields = [
-        declared[name] if name in declared.names else StructField(f"_unnamed_{at}", StringType())
-        for at, name in enumerate(_column_names(header))
+        declared[name] if name in declared.names else _text(f"_unnamed_{at}")
+        for at, name in enumerate(names)
     ]
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, mode="FAILFAST")
-    rows = reader.schema(StructType(fields)).csv(paths)
+    rows = _reader(spark, StructType(fields), line_end).csv(paths)
     absent = [field for field in declared if field.name not in rows.columns]
     rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    return rows.select(*map(quoted, declared.names), *source_columns())
+    return rows.select(*map(quoted, declared.names), *_origin())
+
+
+def _read_by_header(
+    spark: SparkSession, paths: str | list[str], headers: DataFrame, declared: StructType
+) -> DataFrame:
+    """Files with any number of headers: each row picks its cells by its own file's `places`."""
+
+    def read(line_end: str, width: int) -> DataFrame:
+        positional = StructType([_text(f"_{at}") for at in range(width)])
+        rows = _reader(spark, positional, line_end).csv(paths, mode="PERMISSIVE")
+        places = F.transform(
+            F.lit(declared.names), lambda name: F.array_position("names", name) - 1
+        )
+        own = headers.where(F.col("line_end") == line_end).select(
+            "source_file", places.alias("places")
+        )
+        rows = rows.select(F.array(*positional.names).alias("cells"), *_origin())
+        return attach(rows, own, ["source_file"], "inner")
+
+    def typed(at: int, field: StructField) -> Column:
+        text = F.get("cells", F.col("places")[at].cast("int"))
+        misfit = F.raise_error(F.concat(F.lit(f"MALFORMED value of {field.name}: "), text))
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), misfit))
+
+    widths = headers.groupBy("line_end").agg(F.max(F.array_size("names"))).collect()
+    cells = (typed(at, field).alias(field.name) for at, field in enumerate(declared))
+    rows = union_by_name(*(read(*width) for width in widths))
+    return rows.select(*cells, *StructType.fromDDL(_SOURCE_SCHEMA).names)

@@ -4,26 +4,36 @@ Every write goes to a new sub-folder and counts once Spark has put its `_SUCCESS
 Nothing is overwritten or deleted, so a job may read a table while it writes to it. A write may
 carry a label, such as a streaming batch number; repeating a label does nothing, which makes
 replays harmless. A table has one writer at a time.
+
+A job can store notes in the same write as its rows, such as what it made of each page. Either both
+are stored or neither is, and one pass over the input yields both.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from friperie.functions.expressions import ColumnOrName
 from friperie.operators.joins import attach
+from friperie.operators.reshape import union_by_name
 from friperie.sources import files
 from friperie.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
-_WRITE = "stored_write"
+PARTS = 16_384
+
+_WRITE, _NOTE, _GONE, _PART = "stored_write", "stored_note", "stored_gone", "stored_part"
+# Readers skip whole row groups, so a table that is read in parts has small ones.
+_PART_ROW_GROUP_BYTES = 16 << 20
 _FOLDER = re.compile(rf"(.*/{_WRITE}=([0-9]+)\.([\w-]+)\.[\w-]+)/_SUCCESS")
 # The label of a write that takes the place of all writes from that number on.
 _REPLACES = re.compile(r"replaces_from_([0-9]+)-")
@@ -34,6 +44,30 @@ def new_label(kind: str = "rows") -> str:
     return f"{kind}-{uuid.uuid4().hex[:12]}"
 
 
+def explode_with_note(rows: DataFrame, entries: Column, note: Sequence[str]) -> DataFrame:
+    """A row for each `item` of `entries`, with its `pos`, and then a note of the `note` columns."""
+    count = F.coalesce(F.array_size(entries), F.lit(0))
+    padded = F.array_append(F.coalesce(entries, F.array()), None)
+    rows = rows.withColumn("_count", count).select("*", F.posexplode(padded).alias("pos", "item"))
+    is_note = F.col("pos") == F.col("_count")
+    return rows.withColumn(_NOTE, F.when(is_note, F.struct(*note))).drop("_count")
+
+
+def select_with_note(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Choose the columns to store from the result of `explode_with_note`."""
+    return rows.select(*columns, _NOTE)
+
+
+def notes_in(rows: DataFrame) -> DataFrame:
+    """Just the notes among stored rows."""
+    return rows.where(F.col(_NOTE).isNotNull()).select(f"{_NOTE}.*")
+
+
+def without_notes(rows: DataFrame) -> DataFrame:
+    """Stored rows without their notes."""
+    return rows.where(F.col(_NOTE).isNull()).drop(_NOTE) if _NOTE in rows.columns else rows
+
+
 class Write(NamedTuple):
     """One finished write of a table."""
 
@@ -61,9 +95,13 @@ class AppendTable:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.cluster_by = cluster_by
+        self._options: dict[str, object] = {}
+        self._listed: list[Write] | None = None
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
+        if self._listed is not None:
+            return self._listed
         markers = files.glob(self.spark, f"{files.glob_escape(self.path)}/{_WRITE}=*/_SUCCESS")
         found = (_FOLDER.fullmatch(marker).groups() for marker in markers)
         return [Write(folder, int(number), label) for folder, number, label in found]
@@ -76,13 +114,14 @@ class AppendTable:
         """Whether a write with this label has finished."""
         return any(write.label == label for write in self.writes())
 
-    def read(self) -> DataFrame:
+    def read(self, with_notes: bool = False) -> DataFrame:
         """The table's rows as of now; later writes do not change the result."""
-        return self._scan(self.writes()).drop(_WRITE)
+        return _visible(self._scan(self.writes()), with_notes)
 
-    def read_write(self, label: str) -> DataFrame:
+    def read_write(self, label: str, with_notes: bool = False) -> DataFrame:
         """The rows that the write with this label added."""
-        return self._scan([write for write in self.writes() if write.label == label]).drop(_WRITE)
+        writes = [write for write in self.writes() if write.label == label]
+        return _visible(self._scan(writes), with_notes)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`, unless a write with this label has already finished."""
@@ -92,22 +131,36 @@ class AppendTable:
         writes = self.writes()
         if any(write.label == label for write in writes):
             return
-        schema = _extended(self._schema(writes), rows.schema) if writes else rows.schema
         number = writes[-1].number + 1 if writes else 0
         folder = f"{self.path}/{_WRITE}={number:09d}.{label}.{new_label('attempt')}"
-        files.write_text(self.spark, f"{folder}/_schema.json", schema.json())
-        writer = self._laid_out(rows).write.mode("append").partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self._write(rows, folder, writes)
+        writes.append(Write(folder, number, label))
         if log.isEnabledFor(logging.INFO):
             log.info("%s: wrote %d rows (%s)", self.path, self.read_write(label).count(), label)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if not self.cluster_by:
-            return rows
-        # Unlike a repartition, a rebalance splits a hot value over as many tasks as it needs. With
-        # folders it goes by those alone, or every task would write a small file into each of them.
-        balanced = rows.hint("rebalance", *(self.partition_by or self.cluster_by))
-        return balanced.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+    @contextmanager
+    def _listed_once(self) -> Iterator[None]:
+        before, self._listed = self._listed, self.writes()
+        try:
+            yield
+        finally:
+            self._listed = before
+
+    def _write(self, rows: DataFrame, folder: str, earlier: Sequence[Write]) -> None:
+        schema = _extended(self._schema(earlier), rows.schema) if earlier else rows.schema
+        files.write_text(self.spark, f"{folder}/_schema.json", schema.json())
+        if self.cluster_by:
+            # Unlike a repartition, a rebalance splits a hot value over as many tasks as it needs.
+            # A folder is shared by a few tasks only, or each would write a small file into it.
+            share = F.pmod(F.hash(*self.cluster_by), F.lit(self._tasks_per_folder()))
+            spread = [*self.partition_by, "_share"] if self.partition_by else self.cluster_by
+            rows = rows.withColumn("_share", share).hint("rebalance", *spread).drop("_share")
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        writer = rows.write.mode("append").partitionBy(*self.partition_by).options(**self._options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+    def _tasks_per_folder(self) -> int:
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8, 1)
 
     def _schema(self, writes: Sequence[Write]) -> StructType:
         text = files.read_text(self.spark, f"{writes[-1].folder}/_schema.json")
@@ -116,11 +169,16 @@ class AppendTable:
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"no finished write in {self.path}")
+        return self._load(writes, _WRITE)
+
+    def _load(self, writes: Sequence[Write], number: str) -> DataFrame:
+        """All rows of the writes, each with its write's `number`."""
         schema = StructType([*self._schema(writes), StructField(_WRITE, StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        folders = [files.glob_escape(write.folder) for write in writes]
-        number = F.substring_index(_WRITE, ".", 1).cast("bigint")
-        return reader.parquet(*folders).select(*schema.names).withColumn(_WRITE, number)
+        rows = reader.parquet(*(files.glob_escape(write.folder) for write in writes))
+        return rows.select(*schema.names).withColumn(
+            number, F.substring_index(_WRITE, ".", 1).cast("bigint")
+        )
 
 
 class KeyedTable(AppendTable):
@@ -129,6 +187,9 @@ class KeyedTable(AppendTable):
     A key may stand for one row, like a listing, or for many, like a snapshot. An upsert writes
     only the rows given to it. Whenever there are `max_writes` writes, the newest are folded into
     one, so that readers never have many of them to reconcile.
+
+    With `part_by`, an expression of the keys such as the brand, rows are stored in `PARTS` parts by
+    its hash. Reading or merging some keys then reads only the parts that hold them.
     """
 
     def __init__(
@@ -139,21 +200,32 @@ class KeyedTable(AppendTable):
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         max_writes: int = 32,
+        part_by: ColumnOrName | None = None,
     ):
-        super().__init__(spark, path, partition_by, cluster_by)
+        super().__init__(spark, path, partition_by, cluster_by if part_by is None else [_PART])
         self.keys = keys
         self.max_writes = max_writes
+        self._part = None
+        if part_by is not None:
+            self._part = F.pmod(F.xxhash64(part_by), F.lit(PARTS)).cast("int")
+            self._options["parquet.block.size"] = _PART_ROW_GROUP_BYTES
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The newest rows of every key, or of `only` the keys in that table."""
-        return self._newest_rows(self._live_writes(), only)
+    def read(self, with_notes: bool = False, only: DataFrame | None = None) -> DataFrame:
+        """The newest rows of every key, or `only` those that match a table of some key columns."""
+        return _visible(self._newest_rows(self._live_writes(), only), with_notes)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store `rows` in place of the stored rows with the same keys."""
-        writes = self._live_writes()
-        if len(writes) >= self.max_writes:
-            self._fold(self._worth_folding(writes))
-        self.append(rows, label)
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None
+    ) -> None:
+        """Store `rows` in place of the stored rows of their keys and of the `cleared` ones."""
+        if cleared is not None:
+            gone = cleared.select(*self.keys).distinct().withColumn(_GONE, F.lit(True))
+            rows = union_by_name(rows, gone)
+        with self._listed_once():
+            writes = self._live_writes()
+            if len(writes) >= self.max_writes and not self.has_write(label):
+                self._fold(self._worth_folding(writes))
+            self.append(rows, label)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -162,12 +234,12 @@ class KeyedTable(AppendTable):
 
         The keys are staged first, so a small batch filters the table without shuffling it.
         """
-        if not self.exists():
-            self.upsert(combine(rows), label)
-        elif not self.has_write(label):
-            with staged(rows.select(*self.keys).distinct(), "keys") as touched:
-                both = self.read(touched).unionByName(rows, allowMissingColumns=True)
-                self.upsert(combine(both), label)
+        with self._listed_once():
+            if not self.exists():
+                self.upsert(combine(rows), label)
+            elif not self.has_write(label):
+                with staged(rows.select(*self.keys).distinct(), "keys") as touched:
+                    self.upsert(combine(union_by_name(self.read(only=touched), rows)), label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, superseding all earlier writes."""
@@ -190,11 +262,23 @@ class KeyedTable(AppendTable):
             live.append(write)
         return live
 
+    def _write(self, rows: DataFrame, folder: str, earlier: Sequence[Write]) -> None:
+        if not earlier:
+            files.write_text(self.spark, f"{folder}/_keys.json", json.dumps(list(self.keys)))
+        parted = rows if self._part is None else rows.withColumn(_PART, self._part)
+        super()._write(parted, folder, earlier)
+
     def _newest_rows(self, writes: Sequence[Write], only: DataFrame | None = None) -> DataFrame:
+        in_parts = "true"
+        if only is not None and self._part is not None:
+            parts = [-1, *(part for (part,) in only.select(self._part).distinct().collect())]
+            in_parts = f"{_PART} in ({','.join(map(str, parts))})"
+
         def scan(some: Sequence[Write]) -> DataFrame:
+            rows = self._scan(some).where(in_parts)
             if only is None:
-                return self._scan(some)
-            return attach(self._scan(some), only, self.keys, "left_semi", nulls_match=True)
+                return rows
+            return attach(rows, only.distinct(), only.columns, "left_semi", nulls_match=True)
 
         rows = scan(writes)
         if len(writes) > 1:
@@ -215,6 +299,23 @@ class KeyedTable(AppendTable):
         self.append(self._newest_rows(writes), new_label(f"replaces_from_{writes[0].number}"))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that a job keeps at `path`, or of plain Parquet there."""
+    table = AppendTable(spark, path)
+    if not table.exists():
+        return spark.read.parquet(path)
+    for keys in files.glob(spark, f"{files.glob_escape(table.writes()[0].folder)}/_keys.json"):
+        table = KeyedTable(spark, path, json.loads(files.read_text(spark, keys)))
+    return table.read()
+
+
+def _visible(rows: DataFrame, with_notes: bool) -> DataFrame:
+    if _GONE in rows.columns:
+        rows = rows.where(F.col(_GONE).isNull())
+    rows = rows.drop(_WRITE, _GONE, _PART)
+    return rows if with_notes else without_notes(rows)
+
+
 def _extended(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones; a column may not change its type."""
     types = {field.name: field.dataType.simpleString() for field in stored}

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from friperie.logs.responses import parse_logs, read_log_files
 from friperie.operators.latest import keep_latest
 from friperie.sources.csv_files import read_csv, write_csv
 from friperie.sources.scratch import scratch_folder, shared_root, staged
-from friperie.sources.stored import AppendTable, KeyedTable
+from friperie.sources.stored import AppendTable, KeyedTable, read_stored
 from tests.support import NOON, items_payload, settings, table, values
 
 
@@ -67,6 +68,34 @@ def test_small_updates_are_folded_without_rewriting_the_bulk(spark, output):
     assert superseded and stored.writes()[0].folder not in superseded
 
 
+def test_a_small_merge_reads_only_the_parts_that_it_touches(spark, output):
+    stored = KeyedTable(spark, output, ["key"], part_by=F.col("key") % 40)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored.upsert(spark.range(40_000).selectExpr("int(id) as key", "md5(string(id)) as value"))
+    others = [
+        path
+        for path in Path(output).glob("*/part-*")
+        if 7 not in pq.read_table(path)["key"].to_pylist()
+    ]
+    assert len(others) == 7
+    # Destroy the data of the other files on purpose, and leave only their footers.
+    for path in others:
+        path.write_bytes(b"PAR1" + bytes(2_000) + path.read_bytes()[2_004:])
+        path.with_name(f".{path.name}.crc").unlink()
+    stored.merge(pairs(spark, (7, "new")), shortest_then_highest)
+    assert values(stored.read(only=pairs(spark, (7, "")).select("key"))) == [(7, "new")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stored.read().collect()
+
+
+def test_cleared_keys_stay_gone_when_writes_are_folded(spark, output):
+    stored = KeyedTable(spark, output, ["key"], max_writes=3)
+    stored.upsert(spark.range(5_000).selectExpr("int(id) as key", "md5(string(id)) as value"))
+    for key in (1, 2, 3):
+        stored.upsert(pairs(spark, (0, str(key))), cleared=pairs(spark, (0, ""), (key, "")))
+    assert values(read_stored(spark, output).where("key < 4")) == [(0, "3")]
+
+
 def shortest_then_highest(rows):
     return keep_latest(rows, ["key"], [-F.length("value"), "value"])
 
@@ -123,6 +152,18 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert values(loaded) == [(1, "a", None), (2, "a", None), (3, "c", None)]
 
 
+def test_any_number_of_csv_headers_is_read(spark, tmp_path):
+    for key in range(1_100):
+        lines = f'"extra, {key}",title,id|x,"a\r\nb",{key}|'.replace(
+            "|", "\r\n" if key % 2 else "\n"
+        )
+        (tmp_path / f"{key}.csv").write_bytes(lines.encode())
+    loaded = read_csv(spark, str(tmp_path), "id long, title string")
+    assert values(loaded) == [(key, "a\r\nb") for key in range(1_100)]
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, f"{tmp_path}/[12].csv", "title long").collect()
+
+
 def test_a_spreadsheet_export_with_a_byte_order_mark_and_crlf_is_read(spark, tmp_path):
     (tmp_path / "rows [1].csv").write_bytes('id,title\r\n1,"a\r\nb"\r\n2,é\r\n'.encode("utf-8-sig"))
     loaded = read_csv(spark, str(tmp_path), "id long, title string")
