@@ -77,7 +77,11 @@ def newest_listings(
 
 
 def catalog_query(
-    time: Column, text: Column | str = "", page_no: Column | int = 1, order: str = "relevance"
+    time: Column,
+    text: Column | str = "",
+    page_no: Column | int = 1,
+    order: str = "relevance",
+    **further: str,
 ) -> Column:
     """The query string that asks the catalogue for one page of a row's brand and category."""
     # The catalogue's request parameters, in the order in which it expects them.
@@ -95,7 +99,6 @@ def catalog_query(
             "status_ids": "",
             "color_ids": "",
             "material_ids": "",
-            "currency": "EUR",
-            "disable_search_saving": "false",
+            **further,
         }
     )

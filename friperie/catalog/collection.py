@@ -1,34 +1,52 @@
 """Targeted catalogue runs: from landed pages to labelled listings and advanced feed state.
 
-A run first decides from item ids alone which pages count, and records that in a ledger. Listings,
-quarantine and state are then derived from the ledger entry under its label. A restart finishes the
-last entry before it looks at new scans, so a stop at any point neither loses nor repeats a row.
-A page that lands late continues its scan where an earlier run had to leave it.
+A run shuffles its pages once, by scan, and parses them there. It stores the listings together with
+a note on every page that it judged, and derives quarantine and state from those notes. A restart
+first completes what the last run had yet to derive, so a stop at any point neither loses nor
+repeats a row. A page that lands late continues its scan where an earlier run had to leave it.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friperie.catalog.items import FEED, MAX_PAGES, SCAN, flatten_items, with_items
+from friperie.catalog.items import (
+    FEED,
+    ITEM_COLUMNS,
+    MAX_PAGES,
+    SCAN,
+    listing_columns,
+    parse_items,
+    with_items,
+)
 from friperie.catalog.state import of_latest_run, proposed_state, state_table
 from friperie.catalog.taxonomy import ALL, asks_for, invalid_tokens, label_categories
 from friperie.functions.ids import invalid_id_tokens, parse_id_list
 from friperie.functions.payloads import UNREADABLE_VERDICTS
 from friperie.operators.joins import attach
-from friperie.operators.paging import latest_fetches, mark_read_pages
+from friperie.operators.paging import gather_scans, mark_read_pages, pages_of, unjudged_scans
 from friperie.operators.sequences import id_block, with_previous
-from friperie.sources.scratch import checkpoint, run_together, stage
-from friperie.sources.stored import AppendTable, KeyedTable, new_label
+from friperie.sources.scratch import run_together, stage
+from friperie.sources.stored import (
+    AppendTable,
+    KeyedTable,
+    explode_with_note,
+    new_label,
+    notes_in,
+    select_with_note,
+)
 
 log = logging.getLogger(__name__)
 
 MODES = ("delta", "full")
 UNKNOWN_CATEGORY = "unknown_category"
 
+_PAGE = ("page_id", *SCAN, "page_no", "fetched_at")
+_JUDGEMENT = ("reason", "payload", "is_read", "is_final", "is_new", "item_count", "top_id")
+
 
 @dataclass(frozen=True)
 class TargetedRun:
@@ -59,7 +77,6 @@ class CatalogCollection:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.ledger = AppendTable(spark, f"{output}/ledger")
         self.listings = AppendTable(spark, f"{output}/listings")
         self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["page_id"])
         self.invalid_tokens = KeyedTable(spark, f"{output}/invalid_tokens", ["run_id", "cats_arg"])
@@ -67,69 +84,84 @@ class CatalogCollection:
 
     def collect_pages(self, pages: DataFrame, taxonomy: DataFrame, run: TargetedRun) -> DataFrame:
         """Collect what no earlier run has read of `pages`; return all stored listings."""
-        selected = _selected(pages, run)
-        if self.ledger.exists():
-            self._require_unfinished_pages(pages)
-            self._finish_last_entry(pages)
-            due = stage(_scans_to_continue(selected, self.ledger.read(), run.mode), "scans")
-            unread = attach(selected, due, SCAN, "inner").where("page_no > pages_done")
+        pages = _selected(pages, run)
+        scans = new_scans(pages)
+        if self.listings.exists():
+            self._finish_last_run()
+            judged = notes_in(self.listings.read(with_notes=True))
+            scans = stage(_scans_to_continue(pages, judged, run), "scans")
+            pages = pages_of(pages, scans, SCAN)
+        if run.mode == "delta":
+            scans = _with_stop_ids(scans, pages, self.state.read() if self.state.exists() else None)
+            is_asked_for = F.lit(True)
         else:
-            no_id = F.lit(None).cast("bigint")
-            unread = selected.withColumns({"pages_done": F.lit(0), "last_seen": no_id})
-        state = self.state.read() if run.mode == "delta" and self.state.exists() else None
-        entry = _decide(inspect_pages(unread, taxonomy), state, run)
-        self.ledger.append(entry, new_label(run.mode))
-        self._finish_last_entry(pages)
+            is_asked_for = (F.col("page_no") > 1) | asks_for("cats_arg", F.col("category_id"))
+        scans = scans.withColumn("mode", F.lit(run.mode))
+        listings = read_scans(pages, scans, taxonomy, run.max_pages, is_asked_for)
+        self.listings.append(listings, new_label(run.mode))
+        self._finish_last_run()
         return self.listings.read()
 
-    def _require_unfinished_pages(self, pages: DataFrame) -> None:
-        label = self.ledger.writes()[-1].label
-        if not self.listings.has_write(label):
-            needed = self.ledger.read_write(label).where("is_read")
-            if missing := needed.join(pages, "page_id", "left_anti").count():
-                raise ValueError(f"the input lacks {missing} pages that a stopped run has to read")
-
-    def _finish_last_entry(self, pages: DataFrame) -> None:
-        label = self.ledger.writes()[-1].label
-        entry = self.ledger.read_write(label)
-        run_together(
-            self.spark,
-            lambda: self.listings.append(read_listings(pages, entry), label),
-            lambda: self.quarantine.upsert(rejected_pages(entry), label),
-            lambda: self.invalid_tokens.upsert(invalid_tokens(entry), label),
-        )
+    def _finish_last_run(self) -> None:
+        label = self.listings.writes()[-1].label
+        judged = notes_in(self.listings.read_write(label, with_notes=True))
+        steps = [
+            lambda: self.quarantine.upsert(rejected_pages(judged), label),
+            lambda: self.invalid_tokens.upsert(invalid_tokens(judged), label),
+        ]
         if label.startswith("delta"):
-            first_pages = entry.where(F.col("is_read") & (F.col("page_no") == 1))
-            self.state.merge(proposed_state(first_pages), of_latest_run, label)
+            tops = proposed_state(judged.where(F.col("is_read") & (F.col("page_no") == 1)))
+            steps.append(lambda: self.state.merge(tops, of_latest_run, label))
+        run_together(self.spark, *steps)
 
 
-def screen_pages(pages: DataFrame, taxonomy: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse and label pages. One that must be set aside gets a `reason` and keeps its payload."""
-    pages = with_items(label_categories(pages, taxonomy), columns)
+def screen_pages(labelled: DataFrame) -> DataFrame:
+    """Parse labelled pages. One that must be set aside gets a `reason` and keeps its payload."""
     unreadable = F.when(F.col("verdict").isin(*UNREADABLE_VERDICTS), F.col("verdict"))
-    pages = pages.withColumn("reason", unreadable.when(~F.col("known"), UNKNOWN_CATEGORY))
+    reason = unreadable.when(~F.col("known"), UNKNOWN_CATEGORY)
+    pages = with_items(labelled, ITEM_COLUMNS).withColumn("reason", reason)
     return pages.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
-def inspect_pages(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """One light row for the last fetch of each page: its item `ids` and whether it is `usable`."""
-    screened = screen_pages(pages, taxonomy, ["id"])
-    usable = (F.col("verdict") == "ok") & F.col("known")
-    light = screened.withColumns({"ids": F.col("items.id"), "usable": usable})
-    return latest_fetches(light.drop("items", "verdict", "known"), SCAN)
+def new_scans(pages: DataFrame) -> DataFrame:
+    """The scans of `pages`, as `read_scans` takes them when nothing has been read yet."""
+    untouched = {"pages_done": F.lit(0), "pages_stored": F.lit(0)}
+    scans = pages.select(*SCAN).distinct().withColumns(untouched)
+    return scans.withColumn("last_seen", F.lit(None).cast("bigint"))
+
 
+def read_scans(
+    pages: DataFrame, scans: DataFrame, taxonomy: DataFrame, max_pages: int, is_wanted: Column
+) -> DataFrame:
+    """Every item field of the pages that the `scans` read, and a note on each page judged.
 
-def read_listings(pages: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Every item field of the pages that `decisions` marks as read, with category id and name."""
-    chosen = decisions.where("is_read").select("page_id", "category_name")
-    keep = ["page_id", *SCAN, "category_name", "page_no", "fetched_at"]
-    return flatten_items(pages.join(chosen, "page_id"), keep)
+    A scan goes on after its `pages_done`, and ends with the page that shows its `last_seen` id. Its
+    first `pages_stored` pages give no rows, because those are stored already.
+    """
+    labelled, numbers = label_categories(scans, taxonomy), range(1, max_pages + 1)
+    fetches = gather_scans(pages, labelled, SCAN, numbers, "fetched_at", "cats_arg", "payload")
+    judged = screen_pages(fetches.where("page_no > pages_done")).withColumns(
+        {
+            "item_count": F.array_size("items"),
+            "top_id": F.get("items", 0)["id"],
+            "is_final": F.array_contains("items.id", F.col("last_seen")),
+            "is_new": F.col("page_no") > F.col("pages_stored"),
+        }
+    )
+    usable, next_page = (F.col("verdict") == "ok") & F.col("known") & is_wanted, F.col(
+        "pages_done"
+    ) + 1
+    judged = mark_read_pages(judged, ["scan"], usable, F.col("is_final"), next_page, max_pages)
+    note = dict.fromkeys([*_PAGE, *scans.columns, "cats_arg", *_JUDGEMENT])
+    rows = explode_with_note(
+        judged, F.when(F.col("is_read") & F.col("is_new"), F.col("items")), note
+    )
+    return select_with_note(rows, *_PAGE, "category_name", "pos", *listing_columns())
 
 
-def rejected_pages(inspected: DataFrame) -> DataFrame:
+def rejected_pages(judged: DataFrame) -> DataFrame:
     """The pages to quarantine, whole and with their `reason`."""
-    rejected = inspected.where(F.col("reason").isNotNull())
-    return rejected.select("page_id", *SCAN, "page_no", "fetched_at", "reason", "payload")
+    return judged.where(F.col("reason").isNotNull()).select(*_PAGE, "reason", "payload")
 
 
 def _selected(pages: DataFrame, run: TargetedRun) -> DataFrame:
@@ -150,53 +182,45 @@ def _selected(pages: DataFrame, run: TargetedRun) -> DataFrame:
     return pages
 
 
-def _scans_to_continue(pages: DataFrame, ledger: DataFrame, mode: str) -> DataFrame:
+def _scans_to_continue(pages: DataFrame, judged: DataFrame, run: TargetedRun) -> DataFrame:
     """The open scans with a fetch that no run of this mode has judged, found without payloads.
 
-    Each has the number of `pages_done`, and the `last_seen` id at which it was to stop. Pages of
+    Each mode has its own `pages_done`, while `pages_stored` counts what either has read. Pages of
     unknown categories are judged again, as the taxonomy may have been extended since.
     """
-    same_mode = F.col("mode") == mode
-    fetches = pages.groupBy(*SCAN, "page_no").agg(F.max("page_id").alias("page_id"))
-    judged = ledger.where(same_mode & ~F.col("reason").eqNullSafe(UNKNOWN_CATEGORY))
-    changed = fetches.join(judged, "page_id", "left_anti").select(*SCAN).distinct()
+    same_mode = F.col("mode") == run.mode
+    settled = judged.where(same_mode & ~F.col("reason").eqNullSafe(UNKNOWN_CATEGORY))
+    changed = unjudged_scans(pages, settled, SCAN, range(1, run.max_pages + 1))
     progress = (
-        ledger.where("is_read")
+        judged.where("is_read")
         .groupBy(*SCAN)
         .agg(
-            F.max("page_no").alias("pages_done"),
+            F.max(F.when(same_mode, F.col("page_no"))).alias("pages_done"),
+            F.max("page_no").alias("pages_stored"),
             F.max("last_seen").alias("last_seen"),
             F.bool_or(same_mode & F.col("is_final")).alias("is_closed"),
         )
     )
-    scans = changed.join(progress, list(SCAN), "left").fillna({"pages_done": 0, "is_closed": False})
-    return scans.where(~F.col("is_closed")).drop("is_closed")
-
+    scans = changed.join(progress, list(SCAN), "left").fillna(0, ["pages_done", "pages_stored"])
+    return scans.where(~F.col("is_closed").eqNullSafe(True)).drop("is_closed")
 
-def _decide(inspected: DataFrame, state: DataFrame | None, run: TargetedRun) -> DataFrame:
-    """The ledger entry: which of the pages `is_read`, and which `is_final` for its scan."""
-    pages = inspected.withColumns({"top_id": F.get("ids", 0), "mode": F.lit(run.mode)})
-    usable, final = F.col("usable"), F.lit(False)
-    if run.mode == "delta":
-        pages = checkpoint(pages)
-        pages = attach(pages, _stop_ids(pages, state), SCAN)
-        pages = pages.withColumn("last_seen", F.coalesce("last_seen", "stop_id")).drop("stop_id")
-        final = F.array_contains("ids", F.col("last_seen"))
-    else:
-        usable &= (F.col("page_no") > 1) | asks_for("cats_arg", F.col("category_id"))
-    pages, next_page = pages.withColumn("is_final", final).drop("ids"), F.col("pages_done") + 1
-    return mark_read_pages(pages, SCAN, usable, F.col("is_final"), next_page, run.max_pages)
 
+def _with_stop_ids(scans: DataFrame, pages: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Give each new scan its `last_seen`: the top of the feed's previous scan, else the saved one.
 
-def _stop_ids(inspected: DataFrame, state: DataFrame | None) -> DataFrame:
-    """The `stop_id` of each new scan: the top of the feed's previous scan, else the saved one.
-
-    A usable first page is always read, so a scan's top does not depend on where earlier scans
-    stopped, and all scans of a feed can be decided at once.
+    A readable first page is always read, so a scan's top does not depend on where earlier scans
+    stopped. A look at the ids of the first pages therefore lets all scans be read at once.
     """
-    tops = inspected.where(F.col("usable") & (F.col("page_no") == 1)).select(*SCAN, "top_id")
-    scans = with_previous(tops, FEED, ["run_id"], id_block("run_id"), "top_id", "stop_id")
+    first_pages = pages.where(F.col("page_no") == 1).groupBy(*SCAN)
+    tops = first_pages.agg(F.max_by(F.get(parse_items(["id"]), 0)["id"], "page_id").alias("top_id"))
+    is_new = F.col("pages_done") == 0
+    topped = scans.join(tops, list(SCAN), "left").withColumn(
+        "top_id", F.when(is_new, F.col("top_id"))
+    )
+    topped = stage(topped, "tops")
+    topped = with_previous(topped, FEED, ["run_id"], id_block("run_id"), "top_id", "stop_id")
     if state is not None:
         saved = F.coalesce("stop_id", "last_seen_item_id")
-        scans = attach(scans, state.drop("run_id"), FEED).withColumn("stop_id", saved)
-    return scans.select(*SCAN, "stop_id")
+        topped = attach(topped, state.drop("run_id"), FEED).withColumn("stop_id", saved)
+    last_seen = F.when(is_new, F.col("stop_id")).otherwise(F.col("last_seen"))
+    return topped.withColumn("last_seen", last_seen).select(*scans.columns)

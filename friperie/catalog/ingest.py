@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.catalog.collection import screen_pages
-from friperie.catalog.items import FEED, ITEM_COLUMNS, NUMBER_COLUMNS, listing_columns
+from friperie.catalog.items import FEED, in_item_types, listing_columns
 from friperie.catalog.listings import LISTING_KEY
 from friperie.catalog.taxonomy import label_categories
 from friperie.operators.latest import keep_latest
@@ -19,7 +19,7 @@ def screen_items(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
     An unreadable page, or one of an unknown category, gives one row with its whole `payload` and
     no `pos`. An item without an id keeps its fields and has the reason 'no_id'.
     """
-    screened = screen_pages(pages, taxonomy, ITEM_COLUMNS)
+    screened = screen_pages(label_categories(pages, taxonomy))
     accepted = F.when(F.col("reason").isNull(), F.col("items"))
     page = ["page_id", *FEED, "category_name", "page_no", "fetched_at", "reason", "payload"]
     items = screened.select(*page, F.posexplode_outer(accepted).alias("pos", "item"))
@@ -47,7 +47,7 @@ class ListingIngest:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.listings = KeyedTable(spark, f"{output}/listings", LISTING_KEY)
+        self.listings = KeyedTable(spark, f"{output}/listings", LISTING_KEY, part_by="brand_id")
         self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["origin", "source_id"])
 
     def merge(
@@ -67,13 +67,12 @@ class ListingIngest:
 
 
 def _screen_saved(saved: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    numbers = {name: F.col(name).cast("double") for name in NUMBER_COLUMNS if name in saved.columns}
     marks = {
         "origin": F.lit("saved"),
         "pos": F.lit(0),
         "reason": F.when(F.col("id").isNull(), "no_id"),
     }
-    labelled = label_categories(saved, taxonomy).drop("known").withColumns(numbers | marks)
+    labelled = label_categories(in_item_types(saved), taxonomy).drop("known").withColumns(marks)
     return labelled.withColumnsRenamed({"row_id": "source_id", "collected_at": "seen_at"})
 
 

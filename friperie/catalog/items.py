@@ -74,6 +74,12 @@ def listing_columns(columns: Sequence[str] = ITEM_COLUMNS) -> list[Column]:
     return [read(*ITEM_FIELDS[name]).alias(name) for name in columns]
 
 
+def in_item_types(saved: DataFrame) -> DataFrame:
+    """Saved rows with their counts as doubles, so that collected items fit in beside them."""
+    numbers = (name for name in NUMBER_COLUMNS if name in saved.columns)
+    return saved.withColumns({name: F.col(name).cast("double") for name in numbers})
+
+
 def flatten_items(
     pages: DataFrame, keep: Sequence[str], columns: Sequence[str] = ITEM_COLUMNS
 ) -> DataFrame:

@@ -1,14 +1,15 @@
 """The catalogue jobs over a whole data folder. Those that write use a scratch folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from friperie.catalog import browse, items, listings, reports, state, taxonomy
 from friperie.catalog.collection import CatalogCollection, TargetedRun
+from friperie.catalog.currencies import with_euro_prices
 from friperie.catalog.ingest import ListingIngest
 from friperie.catalog.items import FEED, SCAN
 from friperie.catalog.listings import LISTING_KEY
-from friperie.catalog.resume import TaxonomyWalk, last_positions
+from friperie.catalog.resume import WALK, TaxonomyWalk, last_positions
 from friperie.catalog.taxonomy import ALL
 from friperie.operators.reshape import describe_groups
 from friperie.sources.csv_files import read_csv, write_csv
@@ -83,6 +84,45 @@ def catalog_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_walk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every walk over the flat taxonomy, exported as CSV in walking order and read back.
+
+    A walk is one run of a brand, and its `export_name` is the brand and the pages read. The files
+    hold all 34 item fields with the category's id and name. One row for each item, with its
+    `row_no` from 0 in the export. Text survives unchanged, except that empty text comes back as
+    null.
+    """
+    pages, names = read_tables(spark, data_dir, "catalog_pages", "catalog_taxonomy")
+    walk = TaxonomyWalk(spark, scratch_folder(spark, "catalog-walk"))
+    types = dict(walk.resume(pages, names).dtypes)
+    walk.export(names)
+    shown = """
+        category_id category_name id title price_amount price_currency total_item_price_amount
+        view_count status user_id user_business photo_url item_box_accessibility_label search_score
+    """
+    # A walk has at most ten pages for each category, so it fits a window.
+    row_no = F.row_number().over(Window.partitionBy(*WALK).orderBy("file_order")) - 1
+    return walk.exports.read().select(
+        *WALK,
+        row_no.cast("bigint").alias("row_no"),
+        "export_name",
+        *(F.col(name).cast(types[name]) for name in shown.split()),
+    )
+
+
+def listing_prices_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting's price in euros, at the rate in force on its day.
+
+    That is the currency's last usable rate on or before the day, however old, and never a later
+    one. It lets foreign listings enter price comparisons. Without a rate, `price_eur` is null.
+    """
+    converted = with_euro_prices(
+        *read_tables(spark, data_dir, "catalog_listings", "exchange_rates")
+    )
+    offer = ["row_id", "id", "price_amount", "price_currency"]
+    return converted.select(*offer, "rate_date", "eur_per_unit", "price_eur")
+
+
 def catalog_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the items of all landed pages into the saved listings.
 
@@ -245,7 +285,8 @@ def comparable_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     saved = read_table(spark, data_dir, "catalog_listings")
     current = listings.current_listings(saved, [*FEED, "collected_at", "title"])
-    query = browse.catalog_query(F.col("collected_at"), F.col("title"))
+    in_euros = {"currency": "EUR", "disable_search_saving": "false"}
+    query = browse.catalog_query(F.col("collected_at"), F.col("title"), **in_euros)
     return current.select("id", query.alias("query_string"))
 
 

@@ -2,21 +2,24 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friperie.catalog.collection import inspect_pages, read_listings, rejected_pages
-from friperie.catalog.items import FEED, MAX_PAGES, PAGE_SIZE, SCAN
+from friperie.catalog.collection import new_scans, read_scans, rejected_pages
+from friperie.catalog.items import FEED, ITEM_COLUMNS, MAX_PAGES, PAGE_SIZE, SCAN, in_item_types
 from friperie.catalog.taxonomy import categories, label_categories
 from friperie.functions.numbers import floor_div
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
-from friperie.operators.paging import mark_read_pages
+from friperie.sources.csv_files import CsvExports
 from friperie.sources.scratch import run_together, stage
-from friperie.sources.stored import AppendTable, KeyedTable
+from friperie.sources.stored import AppendTable, KeyedTable, new_label, notes_in
 
 log = logging.getLogger(__name__)
 
+WALK = ("run_id", "brand_id")
+EXPORT_COLUMNS = (*ITEM_COLUMNS, "category_id", "category_name")
+
 # Collected rows follow imported ones, whose `page_id` is null.
 _APPEND_ORDER = ("page_id", "row_id")
 
@@ -39,7 +42,7 @@ def last_positions(listings: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 class TaxonomyWalk:
-    """The checkpoint of every brand's walk, with a quarantine and a report, in one output folder.
+    """The checkpoint of every brand's walk, with a quarantine, a report and exports beside it.
 
     Imported rows are identified by `row_id`, rows collected here by `page_id` and `pos`.
     """
@@ -49,10 +52,11 @@ class TaxonomyWalk:
         self.listings = AppendTable(spark, f"{output}/checkpoint", cluster_by=["brand_id"])
         self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["page_id"])
         self.report = KeyedTable(spark, f"{output}/report", ["brand_id"])
+        self.exports = CsvExports(spark, f"{output}/csv", WALK, [*WALK, "export_name"])
 
     def import_saved(self, saved: DataFrame, taxonomy: DataFrame) -> None:
         """Take over the rows that earlier runs saved elsewhere; a second import does nothing."""
-        labelled = label_categories(saved, taxonomy).drop("known")
+        labelled = label_categories(in_item_types(saved), taxonomy).drop("known")
         no_page = {"page_id": F.lit(None).cast("bigint"), "pos": F.lit(0)}
         self.listings.append(labelled.withColumns(no_page), "imported")
 
@@ -70,58 +74,71 @@ class TaxonomyWalk:
         """
         walked = pages.where(F.col("cats_arg").isNull() & F.col("page_no").between(1, MAX_PAGES))
         saved = self.listings.read() if self.listings.exists() else None
-        inspected = _from_start(inspect_pages(walked, taxonomy), saved, taxonomy, start_category)
-        decided = mark_read_pages(inspected, SCAN, F.col("usable"), F.lit(False), 1, MAX_PAGES)
-        if saved is not None:
-            held = saved.where(F.col("page_id").isNotNull() & (F.col("pos") == 0))
-            decided = decided.join(held.select("page_id"), "page_id", "left_anti")
-        decided = stage(decided.withColumn("item_count", F.array_size("ids")).drop("ids"), "walk")
-
-        new = _as_checkpoint_rows(read_listings(walked, decided), saved)
-        run_together(
-            self.spark,
-            lambda: self.listings.append(new),
-            lambda: self.quarantine.upsert(rejected_pages(decided)),
-            lambda: self.report.upsert(_walk_report(decided)),
+        scans = _from_start(new_scans(walked), saved, taxonomy, start_category)
+        if self._walks():
+            self._finish_last_walk()
+            held = saved.groupBy(*SCAN).agg(F.max("page_no").alias("pages_stored"))
+            scans = attach(scans.drop("pages_stored"), held, SCAN).fillna({"pages_stored": 0})
+        scans = scans.select(*new_scans(walked).columns)
+        new = read_scans(walked, scans, taxonomy, MAX_PAGES, F.lit(True))
+        new = new.withColumnRenamed("fetched_at", "collected_at")
+        self.listings.append(
+            new.withColumn("row_id", F.lit(None).cast("bigint")), new_label("walk")
         )
+        self._finish_last_walk()
         log.info("categories, pages and items of each brand are reported in %s", self.report.path)
         return self.listings.read()
 
+    def export(self, taxonomy: DataFrame, which: Column | None = None) -> None:
+        """Export the stored walks, or those `which` match, as CSV of the `EXPORT_COLUMNS`.
+
+        A walk is one run of a brand. Its rows are in walking order, and its `export_name` is the
+        brand and the number of pages read. Exporting it again replaces that export alone.
+        """
+        rows = self.listings.read().where(F.col("page_id").isNotNull())
+        rows = rows if which is None else rows.where(which)
+        name = F.concat_ws("_", "brand_id", F.count_if(F.col("pos") == 0)).alias("export_name")
+        rows = attach(rows, stage(rows.groupBy(*WALK).agg(name), "export-names"), WALK)
+        rows = attach(rows, categories(taxonomy).select("category_id", "ord"), ["category_id"])
+        self.exports.export(rows, ["ord", "page_no", "pos"], EXPORT_COLUMNS)
+
+    def _walks(self) -> list[str]:
+        return [write.label for write in self.listings.writes() if write.label.startswith("walk")]
+
+    def _finish_last_walk(self) -> None:
+        label = self._walks()[-1]
+        judged = notes_in(self.listings.read_write(label, with_notes=True)).where("is_new")
+        run_together(
+            self.spark,
+            lambda: self.quarantine.upsert(rejected_pages(judged), label),
+            lambda: self.report.upsert(_walk_report(judged), label),
+        )
+
 
 def _from_start(
-    pages: DataFrame, saved: DataFrame | None, taxonomy: DataFrame, start_category: int | None
+    scans: DataFrame, saved: DataFrame | None, taxonomy: DataFrame, start_category: int | None
 ) -> DataFrame:
-    """Leave out the pages of categories that a brand's walk has wholly passed."""
+    """Leave out the scans of categories that a brand's walk has wholly passed."""
     places = categories(taxonomy)
     if start_category is not None:
         start = places.where(F.col("category_id") == start_category).first()
         if start is None:
             raise ValueError(f"unknown start category {start_category}")
-        pages = pages.withColumn("ord", F.lit(start.ord))
+        scans = scans.withColumn("ord", F.lit(start.ord))
     elif saved is not None:
         feeds = saved.groupBy(*FEED).agg(*(F.max(name).alias(name) for name in _APPEND_ORDER))
         last = keep_latest(feeds, ["brand_id"], _APPEND_ORDER, ["category_id"])
         starts = attach(last, places, ["category_id"], "inner").select("brand_id", "ord")
-        pages = attach(pages, starts, ["brand_id"])
+        scans = attach(scans, starts, ["brand_id"])
     else:
-        return pages
-    pages = attach(pages, places.select("category_id", "last_ord"), ["category_id"])
+        return scans
+    scans = attach(scans, places.select("category_id", "last_ord"), ["category_id"])
     passed = (F.col("last_ord") < F.col("ord")).eqNullSafe(True)
-    return pages.where(~passed).drop("ord", "last_ord")
-
-
-def _as_checkpoint_rows(items: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """Collected items under the checkpoint's names, and in the types that it already has."""
-    rows = items.withColumnRenamed("fetched_at", "collected_at")
-    rows = rows.withColumn("row_id", F.lit(None).cast("bigint"))
-    if saved is None:
-        return rows
-    types = {name: data_type for name, data_type in saved.dtypes if name in rows.columns}
-    return rows.withColumns({name: F.col(name).try_cast(types[name]) for name in types})
+    return scans.where(~passed).drop("ord", "last_ord")
 
 
-def _walk_report(decided: DataFrame) -> DataFrame:
-    return decided.groupBy("brand_id").agg(
+def _walk_report(judged: DataFrame) -> DataFrame:
+    return judged.groupBy("brand_id").agg(
         F.count_distinct("category_id").alias("categories_processed"),
         F.count_if("is_read").alias("pages_collected"),
         F.sum(F.when(F.col("is_read"), F.col("item_count")).otherwise(0)).alias("items_collected"),

@@ -12,7 +12,7 @@ from friperie.sources.stored import KeyedTable
 
 def state_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored `last_seen_item_id` and `updated_at` of every feed."""
-    return KeyedTable(spark, path, FEED)
+    return KeyedTable(spark, path, FEED, part_by="brand_id")
 
 
 def proposed_state(first_pages: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Which landed pages of a paged scan count.
 
 A scan reads its pages in order. It stops before a page that is absent or not `usable`, and after
-a page that is `final`. These operators work on one light row for each page, so payloads are never
-shuffled to find out.
+a page that is `final`.
 """
 
 from collections.abc import Sequence
@@ -13,12 +12,62 @@ from pyspark.sql import functions as F
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 
+MAX_BROADCAST_SCANS = 200_000
+
 
 def latest_fetches(pages: DataFrame, scan: Sequence[str]) -> DataFrame:
     """The last landed fetch of every page of a scan, with the number of `attempts`."""
     return keep_latest(pages, [*scan, "page_no"], ["page_id"], attempts=F.count("*"))
 
 
+def gather_scans(
+    pages: DataFrame, scans: DataFrame, key: Sequence[str], numbers: range, *columns: str
+) -> DataFrame:
+    """The last fetch of each of the page `numbers` of the `scans`, partitioned by scan.
+
+    A row has the scan's columns, the struct `scan` of its `key`, `page_no`, `page_id`, `attempts`
+    and the page's `columns`. A scan without any of those pages has one row of nulls.
+
+    Every input task keeps one fetch of each page, so a scan that was fetched over and over is no
+    larger than another. The pages are shuffled once, and a window over `scan` needs no more.
+    """
+
+    def last_fetch(number: int) -> Column:
+        is_page = F.col("page_no") == number
+        fetch = F.max_by(
+            F.struct("page_no", "page_id", *columns), F.when(is_page, F.col("page_id"))
+        )
+        return fetch.withField("attempts", F.count_if(is_page))
+
+    scan = F.struct(*key).alias("scan")
+    fetches = F.array_compact(F.array(*map(last_fetch, numbers))).alias("_fetches")
+    gathered = pages.groupBy(scan).agg(fetches).join(scans.select(scan, "*"), "scan")
+    return gathered.select("*", F.inline_outer("_fetches")).drop("_fetches")
+
+
+def unjudged_scans(
+    pages: DataFrame, judged: DataFrame, key: Sequence[str], numbers: range
+) -> DataFrame:
+    """The scans in which the last fetch of some page is not among the `judged`."""
+    within = pages.where(F.col("page_no").between(numbers[0], numbers[-1]))
+    fetches = within.groupBy(*key, "page_no").agg(F.max("page_id").alias("page_id"))
+    return fetches.join(judged, "page_id", "left_anti").select(*key).distinct()
+
+
+def pages_of(pages: DataFrame, scans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Leave out pages that cannot belong to the staged `scans`, if possible without reading them.
+
+    Pages land in the order of their ids, so the files from before the first of these are skipped.
+    The rest are sifted by a broadcast if the scans are counted to be few.
+    """
+    theirs = attach(pages, scans, key, "left_semi", nulls_match=True)
+    first, count = theirs.agg(F.min("page_id"), F.count("*")).first()
+    pages = pages.where(F.col("page_id") >= F.lit(first).cast("bigint"))
+    if count > MAX_BROADCAST_SCANS:
+        return pages
+    return attach(pages, F.broadcast(scans.select(*key)), key, "left_semi", nulls_match=True)
+
+
 def mark_read_pages(
     pages: DataFrame,
     scan: Sequence[str],

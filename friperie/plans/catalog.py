@@ -1,12 +1,38 @@
-"""The next walk over the flat taxonomy."""
+"""The pages of the next catalogue runs: walks over the flat taxonomy, and targeted runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from friperie.catalog.browse import SORT_ORDERS, catalog_query
 from friperie.catalog.items import FEED, MAX_PAGES, PAGE_SIZE
-from friperie.catalog.taxonomy import categories
+from friperie.catalog.taxonomy import categories, expand_arguments
 from friperie.functions.numbers import ceil_div
-from friperie.operators.joins import expand_over
+from friperie.operators.joins import attach, expand_over
+
+TARGET = ("run_id", "brand_id", "cats_arg")
+
+
+def plan_targeted(
+    runs: DataFrame,
+    taxonomy: DataFrame,
+    state: DataFrame,
+    max_pages: int = MAX_PAGES,
+    order: str | None = None,
+) -> DataFrame:
+    """The pages to ask for in each of the `runs`, which have the `TARGET` columns and `started_at`.
+
+    A row has the page's `query_string`, and `stop_at_id`, the feed's last-seen listing. A missing
+    or empty `order` means 'relevance'.
+    """
+    order = order or "relevance"
+    if order not in SORT_ORDERS or max_pages < 1:
+        raise ValueError(f"a plan needs at least one page, and an order out of {list(SORT_ORDERS)}")
+    feeds = attach(runs, expand_arguments(runs, taxonomy), ["run_id", "cats_arg"], "inner")
+    feeds = attach(feeds, state.select(*FEED, F.col("last_seen_item_id").alias("stop_at_id")), FEED)
+    query = catalog_query(F.col("started_at"), page_no=F.col("page_no"), order=order)
+    return feeds.withColumn("page_no", F.explode(F.sequence(F.lit(1), F.lit(max_pages)))).select(
+        *TARGET, "pos", "page_no", "category_id", query.alias("query_string"), "stop_at_id"
+    )
 
 
 def plan_walk(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friperie.operators.ranking import balanced_buckets
-from friperie.plans.catalog import plan_walk
+from friperie.plans.catalog import TARGET, plan_targeted, plan_walk
 from friperie.plans.search import plan_detail_pages, plan_pages, plan_splits, with_request_bodies
 from friperie.search import requests
 from friperie.search.resume import remaining_categories
@@ -25,6 +25,19 @@ def catalog_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_walk(*tables)
 
 
+def catalog_targeted_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of every targeted run: ten pages, newest first, of each category it asks for.
+
+    One row for each run, entry of its category argument and page, whichever pages have landed. It
+    has the query string to send, and the feed's last-seen listing, at which a delta run stops.
+    """
+    pages, taxonomy, state = read_tables(
+        spark, data_dir, "catalog_pages", "catalog_taxonomy", "feed_state"
+    )
+    runs = pages.groupBy(*TARGET).agg(F.min("fetched_at").alias("started_at"))
+    return plan_targeted(runs, taxonomy, state, order="newest_first")
+
+
 def search_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each search request needs, by the count on its first page.
 
@@ -80,8 +93,9 @@ def link_work_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON request body for every search page that is still absent or failed.
 
-    A collector can work the rows off as they are: each body has the page's offset, the sort order,
-    and filters for the brand and those taxonomy levels that the request names.
+    A collector can work the rows off as they are: each body has the page's offset, the item fields
+    and facets to deliver, the sort order, and filters for the brand and those taxonomy levels that
+    the request names.
     """
     pending = search_pending_pages(spark, data_dir).select(*requests.REQUEST, "page_no")
     return with_request_bodies(pending, read_table(spark, data_dir, "brands"))

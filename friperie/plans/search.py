@@ -21,6 +21,9 @@ REQUEST_FILTERS = {
     "categoryLvl1.id": "category_key",
     "categoryLvl2.id": "sub_category_id",
 }
+# The item fields behind the saved columns and the item facets.
+REQUEST_FIELDS = """colors condition country createdAt description directShipping discount
+    editorPicks likes link model name pictures price seller size sold stock""".split()
 
 
 def plan_pages(pages: DataFrame) -> DataFrame:
@@ -42,9 +45,17 @@ def plan_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_request_bodies(planned: DataFrame, brands: DataFrame) -> DataFrame:
+def with_request_bodies(
+    planned: DataFrame,
+    brands: DataFrame,
+    fields: Sequence[str] = REQUEST_FIELDS,
+    facets: Sequence[str] = (),
+) -> DataFrame:
     """Add the JSON `body` that asks for each planned page, given its request and `page_no`.
 
+    It asks for the item `fields` and the `facets`, and always for the brand facet, whose count
+    tells how many pages the request has.
+
     A null taxonomy level is left out, which makes it no constraint. A whole brand is asked for by
     relevance and a category by recency.
     """
@@ -56,7 +67,14 @@ def with_request_bodies(planned: DataFrame, brands: DataFrame) -> DataFrame:
     pagination = F.struct((F.col("page_no") * size).alias("offset"), size.alias("limit"))
     filters = F.struct(*(as_filter(name, source) for name, source in REQUEST_FILTERS.items()))
     order = F.when(requests.is_whole_brand(), "relevance").otherwise("recency")
-    body = F.struct(pagination.alias("pagination"), order.alias("sortBy"), filters.alias("filters"))
+    counted = F.lit(list(dict.fromkeys(["brand", *facets])))
+    body = F.struct(
+        pagination.alias("pagination"),
+        F.lit(list(fields)).alias("fields"),
+        F.struct(counted.alias("fields")).alias("facets"),
+        order.alias("sortBy"),
+        filters.alias("filters"),
+    )
     return (
         attach(planned, brands.select("brand_id", "catalog_link"), ["brand_id"])
         .withColumn("category_key", normalize_id("category_id"))

@@ -1,6 +1,10 @@
 -- uses: search_pending_pages
 SELECT pending.* EXCLUDE (reason, attempts), json_merge_patch('{}', json_object(
     'pagination', json_object('offset', 60 * page_no, 'limit', 60),
+    'fields', ['colors', 'condition', 'country', 'createdAt', 'description', 'directShipping',
+               'discount', 'editorPicks', 'likes', 'link', 'model', 'name', 'pictures', 'price',
+               'seller', 'size', 'sold', 'stock'],
+    'facets', json_object('fields', ['brand']),
     'sortBy', CASE WHEN universe_id IS NULL THEN 'relevance' ELSE 'recency' END,
     'filters', json_object(
         'brand.id', [brand_id::VARCHAR],

@@ -3,7 +3,10 @@
 Broken payloads are made up for the tests.
 """
 
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import functions as F
 
 from friperie.catalog.browse import listing_page
 from friperie.catalog.collection import CatalogCollection, TargetedRun
@@ -14,7 +17,7 @@ from friperie.catalog.resume import TaxonomyWalk
 from friperie.catalog.state import state_table, update_state
 from friperie.catalog.taxonomy import label_categories
 from friperie.sources.tables import read_tables
-from tests.support import items_payload, sql_rows, table, values
+from tests.support import csv_rows, items_payload, sql_rows, table, values
 
 EVERYTHING = TargetedRun("all", "all")
 
@@ -104,7 +107,7 @@ def stop(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("stopped_table", ["ledger", "listings", "state"])
+@pytest.mark.parametrize("stopped_table", ["listings", "quarantine", "state"])
 def test_a_restart_neither_loses_nor_repeats_rows(spark, output, taxonomy, stopped_table):
     stopped = collection_with_state(spark, output)
     getattr(stopped, stopped_table).append = stop
@@ -118,14 +121,22 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, output, taxonomy, stopp
     assert values(restarted.state.read(), "last_seen_item_id") == [8]
 
 
-def test_a_restart_without_the_stopped_runs_pages_is_refused(spark, output, taxonomy):
+def test_a_restart_completes_a_stopped_run_without_its_pages(spark, output, taxonomy):
     stopped = collection_with_state(spark, output)
-    stopped.listings.append = stop
+    stopped.state.append = stopped.quarantine.append = stop
     with pytest.raises(InterruptedError):
         stopped.collect_pages(table(spark, "catalog_pages", FIRST_RUN), taxonomy, EVERYTHING)
-    only_new = table(spark, "catalog_pages", [page(8, run_id=2, page_id=50)])
-    with pytest.raises(ValueError, match="lacks 2 pages"):
-        CatalogCollection(spark, output).collect_pages(only_new, taxonomy, EVERYTHING)
+    only_new = [row | {"page_id": 50 + at} for at, row in enumerate(SECOND_RUN)]
+    restarted = CatalogCollection(spark, output)
+    assert collect_in_steps(spark, restarted, taxonomy, only_new) == [[3, 4, 5, 6, 6, 8]]
+    assert restarted.quarantine.read().count() == 2
+
+
+def test_a_delta_run_after_a_full_run_advances_the_state(spark, output, taxonomy):
+    collection, pages = CatalogCollection(spark, output), table(spark, "catalog_pages", FIRST_RUN)
+    collection.collect_pages(pages, taxonomy, TargetedRun("all", "all", mode="full"))
+    assert values(collection.collect_pages(pages, taxonomy, EVERYTHING), "id") == [1, 2, 3, 4, 5, 6]
+    assert values(collection.state.read(), "last_seen_item_id") == [6]
 
 
 def test_a_category_is_collected_once_the_taxonomy_knows_it(spark, output, taxonomy):
@@ -176,6 +187,25 @@ def test_a_walk_resumes_at_its_last_category_and_only_once(spark, output, taxono
     assert values(walk.load(1), "id") == [1, 2, 21, 22, 31, 32]
 
 
+def test_a_walk_keeps_counts_that_are_no_whole_numbers(spark, output, taxonomy):
+    walk = TaxonomyWalk(spark, output)
+    walk.import_saved(table(spark, "catalog_listings", [{"view_count": 3}]), taxonomy)
+    pages = table(spark, "catalog_pages", [{"payload": items_payload(1, view_count=".5")}])
+    assert values(walk.resume(pages, taxonomy), "view_count") == [0.5, 3]
+
+
+def test_a_walk_export_replaces_only_itself(spark, output, taxonomy):
+    walk, landed = TaxonomyWalk(spark, output), [page(2, 1, category_id=20), page(9, run_id=2)]
+    for pages in (landed, [*landed, page(4, 3), page(8, run_id=2, page_no=2)]):
+        walked = table(spark, "catalog_pages", [row | {"cats_arg": None} for row in pages])
+        walk.resume(walked, taxonomy, start_category=10)
+        walk.export(taxonomy, None if pages is landed else F.col("run_id") == 1)
+    assert set(values(walk.exports.read(), "run_id", "export_name")) == {(1, "1_2"), (2, "1_1")}
+    folder = urlparse(walk.exports.writes()[-1].folder).path
+    rows = csv_rows(f"{folder}/run_id=1/brand_id=1/export_name=1_2")
+    assert [row["id"] for row in rows] == ["4", "3", "2", "1"] and len(rows[0]) == 36
+
+
 def test_a_walk_can_start_at_a_given_category(spark, output, taxonomy):
     walk = TaxonomyWalk(spark, output)
     assert values(walk.resume(walked_pages(spark), taxonomy, start_category=30), "id") == [31, 32]
