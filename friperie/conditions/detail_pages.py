@@ -7,9 +7,10 @@ from friperie.conditions.scale import mean_by_condition, to_condition
 from friperie.functions.markup import inner_text, list_entries, may_show
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
-from friperie.search.snapshots import SEARCH_HOST, current_listings, listing_url
+from friperie.search.snapshots import SEARCH_HOST, current_listings, listing_url, mark_current
 from friperie.sources.csv_files import read_csv, write_csv
 from friperie.sources.scratch import stage
+from friperie.sources.stored import KeyedTable, read_stored
 
 # The class of a page's fact entries, and the word that marks the entry about wear.
 ENTRY_CLASS = "product-description-list_descriptionList__listItem__lTdIL"
@@ -49,16 +50,28 @@ def export_enriched(
 ) -> DataFrame:
     """Write the listings saved at `listings_path` as CSV, with `url` and `condition` added.
 
-    A path that ends in '.csv' is read as CSV, any other as Parquet. The listings need a `link`,
-    and all their columns are kept.
+    A path that ends in '.csv' is read as CSV, any other as a stored table or as plain Parquet. The
+    listings need a `link`, and all their columns are kept.
     """
     is_csv = listings_path.rstrip("/").endswith(".csv")
-    listings = read_csv(spark, listings_path) if is_csv else spark.read.parquet(listings_path)
+    listings = read_csv(spark, listings_path) if is_csv else read_stored(spark, listings_path)
     enriched = _join_conditions(listings, stage(_stated_conditions(pages), "conditions"), host)
     write_csv(enriched, output)
     return enriched
 
 
+def store_enriched(
+    listings: DataFrame, pages: DataFrame, output: str, host: str = SEARCH_HOST
+) -> DataFrame:
+    """Make the listings, with `url`, `condition` and `is_current`, the stored table at `output`.
+
+    Searches take that table as it is, and can then filter and facet by condition.
+    """
+    enriched = KeyedTable(listings.sparkSession, output, ["brand_id"], cluster_by=["brand_id"])
+    enriched.replace(with_conditions(mark_current(listings), pages, host))
+    return enriched.read()
+
+
 def asking_prices_by_condition(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
     """The mean asking price of current listings for every brand, category and condition."""
     keys, cents = ["brand_id", "category"], F.col("price_cents")

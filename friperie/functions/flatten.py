@@ -1,9 +1,9 @@
-"""Flatten a JSON object of unknown shape to its paths and values.
+"""Flatten the items of a JSON response, objects of unknown shape, to their paths and values.
 
 Keys extend the path. So do the indexes of a list of several objects, while a list of one object
 stands for that object. A list of strings is joined, an empty list is null, and any other list
-gives its first element as it is. Where paths collide, the later one wins. Text that is no JSON
-object has no paths.
+gives its first element as it is. Where paths collide, the later one wins. A response that is not
+valid JSON with an `items` array has no items, and an item that is no object has no paths.
 
 This runs in Python, over Arrow batches. Spark's variant type sorts an object's keys, so it cannot
 tell which of two colliding paths came later, and it would need a pass for every level of nesting.
@@ -11,6 +11,7 @@ tell which of two colliding paths came later, and it would need a pass for every
 
 import json
 import sys
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,49 +20,66 @@ from pyspark.sql import functions as F
 
 LIST_SEPARATOR = "; "
 
-_LEAVES_TYPE = "array<struct<path:string,kind:string,text:string>>"
+_LEAVES_TYPE = "array<struct<pos:int,path:string,kind:string,text:string>>"
 _to_json = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
 
 # Ship this module's functions with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def flatten_json(text: Column | str, separator: str = "_") -> Column:
-    """The flattened object as JSON text again, with its paths as keys."""
+def flat_items(payload: Column | str, separator: str = "_") -> Column:
+    """Each item flattened to JSON text again, with its paths as keys; null if it is no object."""
 
-    def flatten_batch(texts: pa.Array) -> pa.Array:
-        return _strings([_to_json(_flatten(text, separator)) for text in texts.to_pylist()])
+    def flatten_batch(payloads: pa.Array) -> pa.Array:
+        offsets, texts = [0], []
+        for items in map(_items, payloads):
+            texts += (
+                _to_json(_flatten(one, separator)) if type(one) is dict else None for one in items
+            )
+            offsets.append(len(texts))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _strings(texts))
 
-    return F.arrow_udf(flatten_batch, "string")(text)
+    return F.arrow_udf(flatten_batch, "array<string>")(payload)
 
 
-def json_leaves(text: Column | str, separator: str = "_") -> Column:
-    """The flattened object as an array of each `path` with its value's `kind` and `text`.
+def item_leaves(payload: Column | str, separator: str = "_") -> Column:
+    """An array of each item's `pos` from 0 and every `path`, with its value's `kind` and `text`.
 
     `kind` is 'null', 'string', 'boolean', 'number' or 'json'.
     """
 
-    def describe_batch(texts: pa.Array) -> pa.Array:
-        offsets, paths, values = [0], [], []
-        for text in texts.to_pylist():
-            leaves = _flatten(text, separator)
+    def describe_page(items: list) -> pa.Array:
+        places, paths, values = [], [], []
+        for place, item in enumerate(items):
+            leaves = _flatten(item, separator)
+            places += [place] * len(leaves)
             paths += leaves
             values += map(_describe, leaves.values())
-            offsets.append(len(paths))
-        parts = [paths, [kind for kind, _ in values], [text for _, text in values]]
-        described = pa.StructArray.from_arrays(list(map(_strings, parts)), ["path", "kind", "text"])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), described)
+        texts = map(_strings, [paths, [kind for kind, _ in values], [text for _, text in values]])
+        parts = [pa.array(places, pa.int32()), *texts]
+        return pa.StructArray.from_arrays(parts, ["pos", "path", "kind", "text"])
 
-    return F.arrow_udf(describe_batch, _LEAVES_TYPE)(text)
+    def describe_batch(payloads: pa.Array) -> pa.Array:
+        pages = [describe_page([]), *(describe_page(_items(payload)) for payload in payloads)]
+        offsets = pa.array(accumulate(map(len, pages)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(pages))
 
+    return F.arrow_udf(describe_batch, _LEAVES_TYPE)(payload)
 
-def _flatten(text: str | None, separator: str) -> dict[str, object]:
+
+def _items(payload: pa.Scalar) -> list:
     try:
-        document = json.loads(text or "")
-    except ValueError:
-        return {}
+        # Parsing a constant as an integer fails, which refuses NaN and Infinity.
+        body = json.loads(payload.as_py() or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return []
+    items = body.get("items") if type(body) is dict else None
+    return items if type(items) is list else []
+
+
+def _flatten(item: object, separator: str) -> dict[str, object]:
     leaves = {}
-    open_objects = [("", iter(document.items()))] if type(document) is dict else []
+    open_objects = [("", iter(item.items()))] if type(item) is dict else []
     while open_objects:
         prefix, members = open_objects[-1]
         for key, value in members:

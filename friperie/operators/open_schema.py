@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from friperie.functions.flatten import json_leaves
+from friperie.functions.flatten import item_leaves
 from friperie.functions.payloads import variant_kind
 
-MAX_WIDE_COLUMNS = 1_000
-OVERFLOW_COLUMN = "other_fields"
-
 _COLUMN_TYPES = {
     "bigint": LongType(),
     "double": DoubleType(),
@@ -20,11 +17,12 @@ _COLUMN_TYPES = {
 }
 
 
-def lengthen(rows: DataFrame, keys: Sequence[str], document: str) -> DataFrame:
-    """One row for each path of a JSON `document`, with the value in a column of its type."""
+def lengthen(pages: DataFrame, keys: Sequence[str], payload: str) -> DataFrame:
+    """One row for each `pos` and `path` of a payload's items, with the value typed."""
     is_number = F.col("kind") == "number"
-    return rows.select(*keys, F.inline(json_leaves(document))).select(
+    return pages.select(*keys, F.inline(item_leaves(payload))).select(
         *keys,
+        "pos",
         "path",
         F.col("kind").alias("value_type"),
         F.when(~is_number, F.col("text")).alias("text_value"),
@@ -32,31 +30,28 @@ def lengthen(rows: DataFrame, keys: Sequence[str], document: str) -> DataFrame:
     )
 
 
-def widen(rows: DataFrame, fields: str, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
-    """Replace a `flatten_json` column by one typed column for each path, in alphabetical order.
+def widen(
+    rows: DataFrame, fields: str, typed: bool = True, always: Sequence[str] = ()
+) -> DataFrame:
+    """Replace a column of flat JSON objects by one column for each path, in alphabetical order.
 
-    A column is bigint, double or boolean if all its values are, and text otherwise. A path whose
-    name is taken, in any letter case, gets a numeric suffix. Beyond `max_columns`, the rarest
-    paths stay together as JSON in `other_fields`. `rows` is read twice, so pass stored rows.
+    If `typed`, a column is bigint, double or boolean where all its values are; otherwise it is
+    text. A path whose name is taken, in any letter case, gets a numeric suffix. Those named in
+    `always` have the first claim, and a column even if no row has them. `rows` is read twice, so
+    pass stored rows.
     """
-    commonest = _path_types(rows, fields).orderBy(F.desc("uses"), "path").take(max_columns + 1)
-    types = dict(sorted((found.path, found.data_type) for found in commonest[:max_columns]))
+    as_text = rows.select(F.explode(F.json_object_keys(fields)), F.lit("string")).distinct()
+    found = _path_types(rows, fields) if typed else as_text
+    types = dict.fromkeys(always, "string") | dict(sorted(found.collect()))
     columns = [name for name in rows.columns if name != fields]
     if types:
-        taken = {"", OVERFLOW_COLUMN, *map(str.lower, columns)}
-        schema = StructType([StructField(path, _COLUMN_TYPES[types[path]]) for path in types])
-        typed = F.inline(F.array(F.from_json(fields, schema)))
-        columns.append(typed.alias(*(_claim_name(path, taken) for path in types)))
-    if len(commonest) > max_columns:
-        rest = F.map_filter(_members(fields), lambda path, _: ~path.isin(*types))
-        columns.append(F.to_json(rest).alias(OVERFLOW_COLUMN))
+        taken = {"", *map(str.lower, columns)}
+        names = dict(sorted((path, _claim_name(path, taken)) for path in types))
+        schema = StructType([StructField(path, _COLUMN_TYPES[types[path]]) for path in names])
+        columns.append(F.inline(F.array(F.from_json(fields, schema))).alias(*names.values()))
     return rows.select(*columns)
 
 
-def _members(fields: str) -> Column:
-    return F.from_json(fields, "map<string,variant>")
-
-
 def _path_types(rows: DataFrame, fields: str) -> DataFrame:
     def all_among(*kinds: str) -> Column:
         return F.bool_and(F.when(F.col("kind") != "VOID", F.col("kind").isin(*kinds)))
@@ -68,10 +63,10 @@ def _path_types(rows: DataFrame, fields: str) -> DataFrame:
         .otherwise("string")
     )
     return (
-        rows.select(F.explode(_members(fields)).alias("path", "value"))
+        rows.select(F.explode(F.from_json(fields, "map<string,variant>")).alias("path", "value"))
         .withColumn("kind", variant_kind("value"))
         .groupBy("path")
-        .agg(F.count("*").alias("uses"), data_type.alias("data_type"))
+        .agg(data_type.alias("data_type"))
     )
 
 

@@ -1,18 +1,37 @@
-"""Search runs: from landed pages to each brand's flattened listings."""
+"""Search runs: from landed pages to each brand's flattened listings.
 
+A run scans its pages once and shuffles them once, by request. Its listings are stored together with
+a note on every page, from which the failed pages are reported and a restart knows what is new.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from friperie.functions.flatten import flat_items
+from friperie.functions.text import or_empty
 from friperie.functions.times import day_of
+from friperie.functions.urls import brand_slug
+from friperie.operators.joins import attach
 from friperie.operators.open_schema import widen
+from friperie.operators.paging import gather_scans, pages_of, unjudged_scans
+from friperie.operators.reshape import union_by_name
 from friperie.search import requests
-from friperie.search.items import flatten_listings
+from friperie.search.items import LISTING_TYPE, listing_columns
+from friperie.search.requests import PAGE_NUMBERS, REQUEST
 from friperie.search.taxonomy import LEVELS, choose_taxonomy, label_requests, place_requests
-from friperie.sources.csv_files import write_csv
-from friperie.sources.scratch import checkpoint, run_together, stage, write_and_read
-from friperie.sources.stored import KeyedTable
+from friperie.sources.csv_files import CsvExports, write_csv
+from friperie.sources.scratch import run_together, stage
+from friperie.sources.stored import (
+    AppendTable,
+    KeyedTable,
+    explode_with_note,
+    new_label,
+    notes_in,
+    select_with_note,
+)
 
 # Items have a brand_id of their own, so a brand's CSV folder is named after the brand asked for.
 _ASKED_BRAND = "requested_brand"
@@ -21,25 +40,21 @@ _ASKED_BRAND = "requested_brand"
 def collect_brands(pages: DataFrame, output: str) -> DataFrame:
     """Collect the whole-brand requests into a new `output` folder and return their listings.
 
-    Writes `listings` (Parquet), `csv` (a folder for each brand, a column for each field) and
+    Writes `listings` (a stored table), `csv` (a folder for each brand, a column for each field) and
     `failed_pages`. Of a brand that `needs_split`, only the first page is taken.
     """
+    stored = AppendTable(pages.sparkSession, f"{output}/listings")
+    if stored.exists():
+        raise FileExistsError(f"{stored.path} already exists")
     pages = pages.where(requests.is_whole_brand())
-    inspected = checkpoint(requests.inspect_pages(pages))
-    chosen = requests.collected_pages(inspected).select(
-        "page_id",
-        "run_id",
-        "brand_id",
-        "page_no",
-        requests.total_pages().alias("total_pages"),
-        requests.needs_split().alias("needs_split"),
-    )
-    listings, _ = run_together(
+    sizes = requests.total_pages().alias("total_pages"), requests.needs_split().alias("needs_split")
+    stored.append(read_requests(pages, pages.select(*REQUEST).distinct(), *sizes))
+    listings, judged = stored.read(), notes_in(stored.read(with_notes=True))
+    run_together(
         pages.sparkSession,
-        lambda: write_and_read(read_listings(pages, chosen), f"{output}/listings"),
-        lambda: write_csv(requests.pending_pages(inspected), f"{output}/failed_pages"),
+        lambda: _write_brand_files(listings, f"{output}/csv"),
+        lambda: write_csv(requests.pending_pages(judged), f"{output}/failed_pages"),
     )
-    _write_brand_files(listings, f"{output}/csv")
     return listings
 
 
@@ -48,12 +63,16 @@ def _write_brand_files(listings: DataFrame, path: str) -> None:
     place = [_ASKED_BRAND, "page_id", "pos"]
     flat = listings.withColumnRenamed("brand_id", _ASKED_BRAND).select(*place, "fields")
     tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = widen(flat, "fields").repartitionByRange(tasks, _ASKED_BRAND, "page_id")
+    ranged = widen(flat, "fields", typed=False).repartitionByRange(tasks, _ASKED_BRAND, "page_id")
     write_csv(ranged.sortWithinPartitions(*place), path, [_ASKED_BRAND])
 
 
 class CategoryCollection:
-    """The snapshots of taxonomy-driven runs, and the last one's failed pages, in one folder."""
+    """The snapshots of taxonomy-driven runs, their failed pages and their exports, in one folder.
+
+    The stored rows have all the columns of saved search files, so they can be resumed, enriched and
+    searched as they are. Each method works on the `dated` snapshots or on the single files.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -64,8 +83,11 @@ class CategoryCollection:
             partition_by=["snapshot_date"],
             cluster_by=["brand_id"],
         )
-        self.single = KeyedTable(spark, f"{output}/single", ["brand_id"], cluster_by=["brand_id"])
-        self.failed_pages = KeyedTable(spark, f"{output}/failed_pages", requests.REQUEST)
+        self.single = KeyedTable(
+            spark, f"{output}/single", ["brand_id", "file_kind"], cluster_by=["brand_id"]
+        )
+        self.failed_pages = KeyedTable(spark, f"{output}/failed_pages", REQUEST)
+        self.without_slug = KeyedTable(spark, f"{output}/without_slug", ["brand_id", "file_kind"])
 
     def collect_pages(
         self, pages: DataFrame, taxonomies: DataFrame, taxonomy: str = "full", dated: bool = True
@@ -76,16 +98,34 @@ class CategoryCollection:
         `dated`, they replace the snapshots of their own brand and date; without, the brand's
         single file. Everything else stays.
         """
-        names = choose_taxonomy(taxonomies, taxonomy)
-        pages = pages.where(~requests.is_whole_brand())
-        inspected = checkpoint(requests.inspect_pages(pages))
-        listings = read_listings(pages, place_requests(category_pages(inspected, names), names))
-        table, kind = (self.dated, "dated") if dated else (self.single, "full")
-        run_together(
-            self.spark,
-            lambda: table.upsert(listings.withColumn("file_kind", F.lit(kind))),
-            lambda: self.failed_pages.replace(requests.pending_pages(inspected)),
-        )
+        table, pages = self._table(dated), pages.where(~requests.is_whole_brand())
+        asked, names = pages.select(*REQUEST).distinct(), choose_taxonomy(taxonomies, taxonomy)
+        self._report_last_run(table)
+        table.upsert(_category_rows(pages, asked, names, dated), new_label("run"))
+        self._report_last_run(table)
+        return table.read()
+
+    def restart(
+        self, pages: DataFrame, taxonomies: DataFrame, taxonomy: str = "full", dated: bool = True
+    ) -> DataFrame:
+        """Continue from what is stored: collect again just the requests that have new fetches.
+
+        `pages` must hold all that has landed for those requests. The rows of other requests stay.
+        """
+        table, pages = self._table(dated), pages.where(~requests.is_whole_brand())
+        if not table.exists():
+            return self.collect_pages(pages, taxonomies, taxonomy, dated)
+        self._report_last_run(table)
+        held, names = table.read(with_notes=True), choose_taxonomy(taxonomies, taxonomy)
+        due = stage(unjudged_scans(pages, notes_in(held), REQUEST, PAGE_NUMBERS), "requests")
+        if not due.isEmpty():
+            fresh = stage(_category_rows(pages_of(pages, due, REQUEST), due, names, dated), "rows")
+            stale = attach(held, due, REQUEST, "left_semi", nulls_match=True)
+            touched = stage(union_by_name(fresh, stale).select(*table.keys).distinct(), "files")
+            others = attach(held, due, REQUEST, "left_anti", nulls_match=True)
+            others = attach(others, touched, table.keys, "left_semi", nulls_match=True)
+            table.upsert(union_by_name(fresh, others), new_label("run"), cleared=touched)
+            self._report_last_run(table)
         return table.read()
 
     def load(self, brand_id: int, day: date | None = None) -> DataFrame:
@@ -94,16 +134,84 @@ class CategoryCollection:
         rows = rows.where(F.col("brand_id") == brand_id)
         return widen(rows.select("page_id", "pos", *LEVELS, "parent_category", "fields"), "fields")
 
+    def export(
+        self,
+        brands: DataFrame,
+        dated: bool = True,
+        which: Column | None = None,
+        always: Sequence[str] = (),
+    ) -> CsvExports:
+        """Export the stored files, or those `which` match, as CSV with a column for every field.
+
+        There is one export for each brand slug and, if `dated`, day, and it replaces only its own
+        predecessor. The fields named in `always` have a column even if no item has them. Rows of
+        brands without a slug are counted in `without_slug` instead.
+        """
+        rows, keys = self._table(dated).read(), ["brand_slug", *["snapshot_date"] * dated]
+        rows = rows if which is None else rows.where(which)
+        slugs = brands.select("brand_id", brand_slug("catalog_link").alias("brand_slug"))
+        rows, has_slug = attach(rows, slugs, ["brand_id"]), or_empty("brand_slug") != ""
+        labels = ["parent_category", F.col("sub_category_label").alias("sub_category")]
+        flat = rows.where(has_slug).select(*keys, "page_id", "pos", *labels, "fields")
+        flat = widen(flat, "fields", typed=False, always=always)
+        exports = CsvExports(self.spark, f"{self._table(dated).path}_csv", keys, keys)
+        left_out = rows.where(~has_slug).groupBy(*self.without_slug.keys, "snapshot_date").count()
+        run_together(
+            self.spark,
+            lambda: exports.export(flat, ["page_id", "pos"], flat.drop(*keys).columns),
+            lambda: self.without_slug.upsert(left_out, cleared=rows),
+        )
+        return exports
+
+    def _table(self, dated: bool) -> KeyedTable:
+        return self.dated if dated else self.single
 
-def category_pages(inspected: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """The pages that category requests collect, labelled and with their `snapshot_date`."""
-    snapshot_date = day_of("started_at").alias("snapshot_date")
-    chosen = requests.collected_pages(inspected)
-    chosen = chosen.select("page_id", *requests.REQUEST, "page_no", snapshot_date)
-    return label_requests(chosen, taxonomy)
+    def _report_last_run(self, table: KeyedTable) -> None:
+        """Replace the failed pages of the last run's own requests, unless that has been done."""
+        for label in [
+            write.label for write in table.writes() if write.label.startswith("run")
+        ][-1:]:
+            judged = notes_in(table.read_write(label, with_notes=True))
+            self.failed_pages.upsert(requests.pending_pages(judged), label, cleared=judged)
+
+
+def read_requests(pages: DataFrame, asked: DataFrame, *further: Column) -> DataFrame:
+    """The items of the good, planned pages of the requests `asked`, and a note on every page.
+
+    An item has its request's columns, any `further` ones computed from those and `announced`, the
+    usual fields as columns, and every field in `fields`. That is flat JSON text, so the stored
+    schema stays the same when the market changes a field; `widen` turns it into columns. Its
+    `row_id` rises with page and position, and lies above those of saved files. A bad page does not
+    stop later ones.
+    """
+    fetches = gather_scans(pages, asked, REQUEST, PAGE_NUMBERS, "fetched_at", "payload")
+    is_good, request = F.col("ids").isNotNull(), Window.partitionBy("scan")
+    is_sizing = is_good & F.col("announced").isNotNull()
+    sized = requests.parse_pages(fetches, LISTING_TYPE).withColumns(
+        {
+            "announced": F.max(F.when(is_sizing, F.col("announced"))).over(request),
+            "snapshot_date": F.max(F.when(is_sizing, day_of("fetched_at"))).over(request),
+        }
+    )
+    is_planned = F.col("announced").isNotNull() & (F.col("page_no") < requests.planned_pages())
+    sized = sized.withColumn("flat", flat_items(F.when(is_planned & is_good, F.col("payload"))))
+    note = [*asked.columns, "page_no", "page_id", "attempts", "ids", "announced"]
+    row_id = (
+        F.col("page_id").cast("decimal(20,0)") + F.lit(str(2**64)).cast("decimal(20,0)")
+    ) * 10**9
+    return select_with_note(
+        explode_with_note(sized, F.when(is_planned, F.col("body.items")), note),
+        (row_id + F.col("pos")).cast("decimal(30,0)").alias("row_id"),
+        *("page_id", "pos", *asked.columns, "page_no", "snapshot_date", *further),
+        *listing_columns(),
+        F.get("flat", "pos").alias("fields"),
+    )
 
 
-def read_listings(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Flatten the `chosen` pages; every item keeps its page's columns of `chosen`."""
-    payloads = pages.select("page_id", "payload").join(stage(chosen, "chosen-pages"), "page_id")
-    return flatten_listings(payloads, chosen.columns)
+def _category_rows(
+    pages: DataFrame, asked: DataFrame, taxonomy: DataFrame, dated: bool
+) -> DataFrame:
+    asked = place_requests(label_requests(asked, taxonomy), taxonomy)
+    # A request that its first page could not size belongs to no file, and so replaces none.
+    kind = F.when(F.col("announced").isNotNull(), "dated" if dated else "full")
+    return read_requests(pages, asked, kind.alias("file_kind"))

@@ -1,16 +1,13 @@
 """Search items, whose fields are not known beforehand."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from friperie.functions.flatten import LIST_SEPARATOR, flatten_json
+from friperie.functions.flatten import LIST_SEPARATOR, flat_items
 from friperie.functions.payloads import json_type, parse_payload, struct_of, variant_kind
 from friperie.functions.times import day_of
 from friperie.operators.joins import attach
 from friperie.operators.open_schema import lengthen
-from friperie.operators.reshape import evaluate_once
 from friperie.sources.scratch import checkpoint
 
 # The usual fields, which saved files keep as typed columns: each with its path and type.
@@ -29,48 +26,34 @@ LISTING_FIELDS = {
     "condition_label": ("condition.label", "string"),
     "direct_shipping": ("directShipping", "boolean"),
 }
-_LISTING_TYPE = struct_of(
+LISTING_TYPE = struct_of(
     dict(LISTING_FIELDS.values())
     | {"colors.all": "array<struct<name:string>>", "pictures": "array<variant>"}
     | {"createdAt": "string"}
 )
 
 
-def item_texts(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row for each item of each good page: `keep`, its 0-based `pos` and its JSON `item`."""
-    items = parse_payload("payload", "struct<items:array<string>>")["items"]
-    return pages.select(*keep, F.posexplode(items).alias("pos", "item"))
-
-
 def flatten_long(pages: DataFrame) -> DataFrame:
     """One row for each path and value of every item."""
-    return lengthen(item_texts(pages, ["page_id"]), ["page_id", "pos"], "item")
+    return lengthen(pages, ["page_id"], "payload")
 
 
 def flatten_fields(pages: DataFrame) -> DataFrame:
     """One row for each item that is an object, flattened to the JSON text `fields`."""
-    objects = item_texts(pages, ["page_id"]).where(F.col("item").startswith("{"))
-    return objects.select("page_id", "pos", flatten_json("item").alias("fields"))
-
+    items = pages.select("page_id", F.posexplode(flat_items("payload")).alias("pos", "fields"))
+    return items.where(F.col("fields").isNotNull())
 
-def flatten_listings(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row for each item, with the usual fields as columns and every field in `fields`.
 
-    `fields` is flat JSON text, which keeps the stored schema the same when the market adds or
-    changes a field. `widen` turns it into columns.
-    """
-    items = evaluate_once(item_texts(pages, keep), "usual", parse_payload("item", _LISTING_TYPE))
-    pictures = F.filter("usual.pictures", lambda picture: variant_kind(picture) == "STRING")
+def listing_columns() -> list[Column]:
+    """The usual fields of an `item` of `LISTING_TYPE`, as flat columns."""
+    pictures = F.filter("item.pictures", lambda picture: variant_kind(picture) == "STRING")
     joined_pictures = F.array_join(pictures.cast("array<string>"), LIST_SEPARATOR)
-    return items.select(
-        *keep,
-        "pos",
-        *(F.col(f"usual.{path}").alias(name) for name, (path, _) in LISTING_FIELDS.items()),
-        F.get("usual.colors.all", 0)["name"].alias("color"),
+    return [
+        *(F.col(f"item.{path}").alias(name) for name, (path, _) in LISTING_FIELDS.items()),
+        F.get("item.colors.all", 0)["name"].alias("color"),
         F.when(F.array_size(pictures) > 0, joined_pictures).alias("pictures"),
-        F.col("usual.createdAt").try_cast("timestamp_ntz").alias("created_at"),
-        flatten_json("item").alias("fields"),
-    )
+        F.col("item.createdAt").try_cast("timestamp_ntz").alias("created_at"),
+    ]
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:
@@ -78,7 +61,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     items = parse_payload("payload", "struct<items:array<map<string,variant>>>")["items"]
     objects = pages.select(day_of("fetched_at").alias("fetch_date"), F.explode(items).alias("item"))
     members = objects.where(F.col("item").isNotNull()).select(
-        "fetch_date", F.posexplode_outer("item").alias("pos", "field", "value")
+        "fetch_date", F.posexplode_outer(_last_of_each_key("item")).alias("pos", "field", "value")
     )
     typed = members.withColumn("kind", variant_kind("value"))
     # An item is counted at its first member, so the same pass also gives each day's total.
@@ -96,3 +79,12 @@ def schema_drift(pages: DataFrame) -> DataFrame:
         (F.col("item_count") / F.col("day_total")).alias("share"),
         F.min("fetch_date").over(Window.partitionBy("field", "json_type")).alias("first_date"),
     )
+
+
+def _last_of_each_key(members: str) -> Column:
+    """A parsed object without the earlier values of a key that it repeats."""
+    keys, backwards = F.array_distinct(F.map_keys(members)), F.reverse(F.map_entries(members))
+    last = F.transform(keys, lambda key: backwards[F.array_position(backwards["key"], key) - 1])
+    return F.when(F.size(keys) < F.size(members), F.map_from_entries(last)).otherwise(
+        F.col(members)
+    )

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from friperie.conditions.detail_pages import store_enriched
 from friperie.operators.facets import numeric_stats, range_counts, value_counts
 from friperie.operators.filters import apply_filter_table
 from friperie.operators.open_schema import widen
+from friperie.operators.reshape import quoted
 from friperie.search import browse, items, requests, snapshots
 from friperie.search.collection import CategoryCollection, collect_brands
+from friperie.search.item_facets import item_facets
 from friperie.search.resume import SearchRestart
 from friperie.search.taxonomy import LEVELS, choose_taxonomy, label_requests
 from friperie.sources.scratch import checkpoint, scratch_folder, write_and_read
@@ -51,6 +54,61 @@ def search_category_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return collected.select(*_ITEM, "snapshot_date", "page_no", *labels, *listing)
 
 
+def search_category_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category runs, exported as flat CSV for each brand slug and date, and read back.
+
+    Every item field has a column of its own in the files. One row for each exported item, with some
+    of those columns and `filled_count`, the number of its field cells that are not empty. Rows of
+    brands without a slug are reported instead.
+    """
+    pages, taxonomies, brands = read_tables(
+        spark, data_dir, "search_pages", "search_taxonomy", "brands"
+    )
+    shown = dict.fromkeys(["id", "name", "description", "price_cents", "sold"], "string")
+    shown |= dict.fromkeys(["pictures", "size_label", "colors_all_name"], "string")
+    shown |= {"id": "bigint", "price_cents": "bigint", "sold": "boolean"}
+    collection = CategoryCollection(spark, scratch_folder(spark, "search-export"))
+    collection.collect_pages(pages, taxonomies)
+    exported = collection.export(brands, always=list(shown)).read().drop("file_order")
+    place = ["page_id", "pos", "brand_slug", "snapshot_date", "parent_category", "sub_category"]
+    cells = F.array(*map(quoted, exported.drop(*place).columns))
+    return exported.select(
+        *place,
+        *(F.col(name).try_cast(data_type) for name, data_type in shown.items()),
+        F.size(F.array_compact(cells)).alias("filled_count"),
+    )
+
+
+def search_collect_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category run that is begun, restarted from its own output, and given its conditions.
+
+    The first start has only each request's first page, which is what a collector fetches to size
+    its work, and the restart takes all others. One row for each item of the enriched table, with
+    its address, its stated condition, and whether it `is_current`: the row that searches use for
+    its id.
+    """
+    pages, taxonomies, details = read_tables(
+        spark, data_dir, "search_pages", "search_taxonomy", "detail_pages"
+    )
+    output = scratch_folder(spark, "search-enriched")
+    CategoryCollection(spark, output).collect_pages(pages.where("page_no = 0"), taxonomies)
+    collected = CategoryCollection(spark, output).restart(pages, taxonomies)
+    labels = ["parent_category", F.col("sub_category_label").alias("sub_category")]
+    listing = ["id", "name", "price_cents", "sold", "url", "condition", "is_current"]
+    enriched = store_enriched(collected, details, f"{output}/enriched")
+    return enriched.select(*_ITEM, "snapshot_date", "page_no", *labels, *listing)
+
+
+def search_item_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's listings by condition, seller badge, stock, colour, discount and price range.
+
+    These fields are in the landed pages but not in the saved files. One row for each brand, `field`
+    and `value`, with the number of listings as last fetched and their price statistics in cents.
+    `item_facets` takes any item fields and price ranges.
+    """
+    return item_facets(read_table(spark, data_dir, "search_pages"))
+
+
 def search_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each brand's latest file with the categories that follow its last one.
 
@@ -68,7 +126,7 @@ def search_resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     sub_category = F.when(is_new, F.col("sub_category_label")).otherwise(F.col("sub_category"))
     return restart.complete(resumed).select(
         F.when(is_new, "new").otherwise("saved").alias("origin"),
-        F.coalesce("page_id", "row_id").alias("source_id"),
+        F.coalesce("page_id", "row_id").cast("bigint").alias("source_id"),
         F.coalesce("pos", F.lit(0)).alias("pos"),
         "brand_id",
         "id",

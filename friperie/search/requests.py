@@ -4,7 +4,7 @@ A request is one run's question about a brand, either whole or narrowed by taxon
 page 0 announces the number of results in the brand facet.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friperie.functions.numbers import ceil_div
@@ -18,10 +18,7 @@ PAGE_SIZE = 60
 MAX_PAGES = 19
 MAX_BRAND_PAGES = 15
 REQUEST = ("run_id", "brand_id", *LEVEL_IDS)
-
-_OUTLINE = struct_of(
-    {"items": "array<struct<id:bigint>>", "facets.fields.brand": "array<struct<count:variant>>"}
-)
+PAGE_NUMBERS = range(MAX_PAGES)
 
 
 def is_whole_brand() -> Column:
@@ -29,21 +26,24 @@ def is_whole_brand() -> Column:
     return F.col("universe_id").isNull()
 
 
+def parse_pages(pages: DataFrame, item: str = "struct<id:bigint>") -> DataFrame:
+    """Add each page's `body`, with `items` of the type `item`, their `ids`, and `announced`."""
+    outline = {"items": f"array<{item}>", "facets.fields.brand": "array<struct<count:variant>>"}
+    parsed = evaluate_once(pages, "body", parse_payload("payload", struct_of(outline)))
+    count = integer_value(F.get("body.facets.fields.brand", 0)["count"])
+    return parsed.withColumns(
+        {"ids": F.col("body.items.id"), "announced": F.when(F.col("page_no") == 0, count)}
+    )
+
+
 def inspect_pages(pages: DataFrame) -> DataFrame:
     """One light row for the last fetch of each page.
 
     `ids` holds its item ids, and is null unless the page is good: valid JSON with an items array.
     `announced` is the result count on a page 0.
     """
-    parsed = evaluate_once(pages, "body", parse_payload("payload", _OUTLINE))
-    count = integer_value(F.get("body.facets.fields.brand", 0)["count"])
-    light = parsed.select(
-        *REQUEST,
-        "page_no",
-        "page_id",
-        "fetched_at",
-        F.col("body.items.id").alias("ids"),
-        F.when(F.col("page_no") == 0, count).alias("announced"),
+    light = parse_pages(pages).select(
+        *REQUEST, "page_no", "page_id", "fetched_at", "ids", "announced"
     )
     return latest_fetches(light, REQUEST)
 
@@ -64,24 +64,6 @@ def planned_pages() -> Column:
     return F.when(needs_split(), 1).otherwise(within_limit).cast("int")
 
 
-def collected_pages(inspected: DataFrame) -> DataFrame:
-    """The good, planned pages of each request that page 0 could size.
-
-    Each carries the request's `announced` count and `started_at`, the time of its page 0. A bad
-    page does not stop later ones.
-    """
-    good = inspected.where(F.col("page_no").between(0, MAX_PAGES - 1) & F.col("ids").isNotNull())
-    request = Window.partitionBy(*REQUEST)
-    first_page = F.col("page_no") == 0
-    sized = good.drop("ids").withColumns(
-        {
-            "announced": F.max("announced").over(request),
-            "started_at": F.max(F.when(first_page, F.col("fetched_at"))).over(request),
-        }
-    )
-    return sized.where(F.col("announced").isNotNull() & (F.col("page_no") < planned_pages()))
-
-
 def pending_pages(inspected: DataFrame) -> DataFrame:
     """The planned pages that are 'absent' or 'failed', with the `attempts` made so far."""
     good = F.col("ids").isNotNull()

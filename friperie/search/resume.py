@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from friperie.operators.joins import attach, expand_over
 from friperie.operators.latest import keep_first
+from friperie.operators.paging import pages_of, unjudged_scans
 from friperie.operators.reshape import union_by_name
-from friperie.search import requests
-from friperie.search.collection import category_pages, read_listings
+from friperie.search.collection import read_requests
+from friperie.search.requests import PAGE_NUMBERS, REQUEST, is_whole_brand
 from friperie.search.snapshots import FILE, file_precedence
-from friperie.search.taxonomy import LEVELS, match_requests
+from friperie.search.taxonomy import LEVELS, label_requests, match_requests
 from friperie.sources.scratch import stage
-from friperie.sources.stored import AppendTable, KeyedTable
+from friperie.sources.stored import KeyedTable, notes_in
 
 # `continues` names the file that a restart adds to; it is null for a brand without one.
 _RESUMED_FILE = ("brand_id", "continues")
@@ -23,7 +24,7 @@ def resume_points(saved: DataFrame, taxonomy: DataFrame) -> DataFrame:
     That is the first taxonomy row named like the category which the file began last.
     """
     begun = saved.groupBy(*FILE, *LEVELS).agg(F.min("row_id").alias("first_row_id"))
-    order = [*file_precedence(), F.bitwise_not("first_row_id")]
+    order = [*file_precedence(), -F.col("first_row_id").cast("decimal(30,0)")]
     last_begun = keep_first(begun, ["brand_id"], order)
     places = taxonomy.groupBy(*LEVELS).agg(F.min("ord").alias("resume_ord"))
     return attach(last_begun, places, LEVELS, nulls_match=True).select(*FILE, "resume_ord")
@@ -40,49 +41,51 @@ class SearchRestart:
     """What restarts have added to each brand's latest file, and the completed files.
 
     Only new rows are saved as `progress`. They name the file that they continue, so they stop
-    counting once the brand has a later one. Saved rows have a `row_id`; new rows have `page_id`
-    and `pos`, and the `ord` of the taxonomy row that they were collected under.
+    counting once the brand has a later one. New rows have `page_id` and `pos`, and the `ord` of the
+    taxonomy row that they were collected under.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         by_brand = ["brand_id"]
-        self.progress = AppendTable(spark, f"{output}/progress")
+        self.progress = KeyedTable(spark, f"{output}/progress", ["continues", *REQUEST])
         self.completed = KeyedTable(spark, f"{output}/completed", by_brand, cluster_by=by_brand)
 
     def resume(self, saved: DataFrame, pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
-        """Collect each brand's remaining categories; return its latest file with all progress."""
+        """Collect each brand's remaining categories; return its latest file with all progress.
+
+        A request is collected again only if it has a new fetch, so late pages are taken and pages
+        that land in pieces give the rows of one run. `pages` must hold all pages of such requests.
+        """
         points = stage(resume_points(saved, taxonomy), "resume-points")
         file_name = F.concat_ws(" ", "file_kind", "snapshot_date").alias("continues")
         starts = points.select("brand_id", file_name, "resume_ord")
-
-        pages = pages.where(~requests.is_whole_brand())
-        chosen = category_pages(requests.inspect_pages(pages), taxonomy)
-        chosen = self._beyond_progress(attach(chosen, starts, ["brand_id"]))
-        remaining = match_requests(chosen, taxonomy).where(_is_remaining()).drop("resume_ord")
-        self.progress.append(read_listings(pages, keep_first(remaining, ["page_id"], ["ord"])))
-
+        pages = pages.where(~is_whole_brand())
         without_file = pages.select("brand_id").distinct().join(starts, "brand_id", "left_anti")
-        resumed = union_by_name(starts, without_file)
-        added = attach(self.progress.read(), resumed, _RESUMED_FILE, "left_semi", nulls_match=True)
-        return union_by_name(attach(saved, points, FILE, "left_semi"), added.drop("continues"))
+        resumed = union_by_name(starts, without_file).select(*_RESUMED_FILE)
+
+        if self.progress.exists():
+            judged = notes_in(self.progress.read(with_notes=True, only=resumed))
+            due = unjudged_scans(pages, judged, REQUEST, PAGE_NUMBERS)
+            due = stage(_remaining_requests(due, starts, taxonomy), "requests")
+            pages = pages_of(pages, due, REQUEST)
+        else:
+            due = _remaining_requests(pages.select(*REQUEST).distinct(), starts, taxonomy)
+        self.progress.upsert(read_requests(pages, due))
+        added = self.progress.read(only=resumed).drop("continues")
+        return union_by_name(attach(saved, points, FILE, "left_semi"), added)
 
     def complete(self, resumed: DataFrame) -> DataFrame:
-        """Publish the result of `resume` as the completed file of each of its brands."""
-        self.completed.upsert(resumed.withColumn("file_kind", F.lit("full")))
+        """Publish the result of `resume` as one file for each brand, dated by its latest row."""
+        days = resumed.groupBy("brand_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+        dated = attach(resumed.drop("snapshot_date"), days, ["brand_id"])
+        self.completed.upsert(dated.withColumn("file_kind", F.lit("full")))
         return self.completed.read()
 
-    def _beyond_progress(self, chosen: DataFrame) -> DataFrame:
-        """Move `resume_ord` past what earlier restarts collected, and leave their pages out."""
-        if not self.progress.exists():
-            return chosen
-        done = self.progress.read().where(F.col("pos") == 0)
-        reached = done.groupBy(*_RESUMED_FILE).agg(F.max("ord").alias("reached_ord"))
-        chosen = attach(chosen, done, ["page_id", "continues"], "left_anti", nulls_match=True)
-        return (
-            attach(chosen, reached, _RESUMED_FILE, nulls_match=True)
-            .withColumn("resume_ord", F.greatest("resume_ord", "reached_ord"))
-            .drop("reached_ord")
-        )
+
+def _remaining_requests(asked: DataFrame, starts: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Requests for a taxonomy row after their brand's resume point, with the first such row."""
+    matched = match_requests(attach(asked, starts, ["brand_id"]), taxonomy).where(_is_remaining())
+    return label_requests(keep_first(matched.drop("resume_ord"), REQUEST, ["ord"]), taxonomy)
 
 
 def _is_remaining() -> Column:

@@ -25,6 +25,15 @@ def current_listings(snapshots: DataFrame, columns: Sequence[str] | None = None)
     return keep_latest(snapshots.where(F.col("id").isNotNull()), ["id"], SIGHTING_ORDER, columns)
 
 
+def mark_current(snapshots: DataFrame) -> DataFrame:
+    """Add `is_current`: whether a row is the one that `current_listings` chooses for its id."""
+    current = current_listings(snapshots, ["row_id"]).toDF("id", "_current")
+    marked = attach(snapshots, current, ["id"])
+    return marked.withColumn(
+        "is_current", F.col("row_id").eqNullSafe(F.col("_current"))
+    ).drop("_current")
+
+
 def listing_url(host: str = SEARCH_HOST) -> Column:
     """The address of a listing's own page."""
     return absolute_link(host, "link")

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from friperie.functions.flatten import flatten_json, json_leaves
+from friperie.functions.flatten import flat_items, item_leaves
 from friperie.operators.open_schema import widen
 from friperie.search import queries
 from friperie.search.items import flatten_fields
@@ -17,6 +17,10 @@ def wide(spark, items: list, **options):
     return widen(flatten_fields(pages), "fields", **options)
 
 
+def as_only_item():
+    return F.concat(F.lit('{"items": ['), "value", F.lit("]}"))
+
+
 def leaves_by_rewriting(item: dict) -> dict:
     """Open one level of every entry, in place, until only leaves are left."""
     entries = list(item.items())
@@ -66,18 +70,22 @@ def test_rules(spark):
         '{"a": "half \\ud83d pair"}': {"a": ("string", "half ? pair")},
         '{"a":' * 200 + "1" + "}" * 200: {"_".join("a" * 200): ("number", "1")},
         "[1]": {},
+        '"{\\"a\\": 1}"': {},
+        '{"a": NaN}': {},
         "no json": {},
         None: {},
     }
-    described = evaluate(spark, json_leaves("value"), list(cases))
-    found = [{path: (kind, text) for path, kind, text in leaves} for leaves in described]
+    described = evaluate(spark, item_leaves(as_only_item()), list(cases))
+    found = [{path: (kind, text) for _, path, kind, text in leaves} for leaves in described]
     assert found == list(cases.values())
 
 
 def test_flat_json_keeps_types_and_unflattened_elements(spark):
     nested = '{"a": {"é": 1, "c": [{"d": 2.5}]}, "e": [[1], 2], "f": [], "g": {}, "h": "1"}'
     flat = '{"a_é":1,"a_c_d":2.5,"e":[1],"f":null,"h":"1"}'
-    assert evaluate(spark, flatten_json("value"), [nested, "[1]", None]) == [flat, "{}", "{}"]
+    assert evaluate(spark, flat_items(as_only_item()), [nested, "[1]", None]) == [
+        [flat], [None], []
+    ]
 
 
 def test_long_form_equals_brute_force(spark, tables):
@@ -130,6 +138,8 @@ def test_wide_columns_never_share_a_name(spark):
     assert rows.first().asDict() == expected
 
 
-def test_paths_beyond_the_column_limit_are_kept_as_json(spark):
-    rows = wide(spark, [{"id": 1, "rare": "x"}, {"id": 2}], max_columns=1)
-    assert values(rows, "id", "other_fields") == [(1, '{"rare":"x"}'), (2, "{}")]
+@pytest.mark.parametrize("typed, cell", [(True, int), (False, str)])
+def test_every_path_has_a_column_however_many(spark, typed, cell):
+    item = {f"path_{number}": 2**60 + number for number in range(1_500)}
+    found = wide(spark, [item], typed=typed).drop("page_id", "pos").first().asDict()
+    assert found == {path: cell(value) for path, value in item.items()}

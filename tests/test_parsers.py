@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from friperie.functions.markup import inner_text, list_entries
 from friperie.landing.validation import judge_pages
-from tests.support import evaluate, table, values
+from friperie.reports import available_queries
+from tests.support import evaluate, settings, table, values, write_tables
 
 
 def damaged(dice: random.Random) -> str:
@@ -48,6 +49,31 @@ def test_verdicts_on_damaged_responses(spark):
     assert {verdict for verdict, _ in found.values()} >= {"ok", "empty", "no_items", "corrupt"}
 
 
+def test_repeated_keys_cost_nothing_in_a_session_that_refused_them(spark, tmp_path):
+    payloads = [
+        '{"items":[{"id":1,"title":"a","title":"b","x":{"y":1,"y":2}},{"id":2,"user":"x"}]}'
+    ]
+    pages = [
+        {"payload": text} for text in (*payloads, '{"a":1,"a":2}', '{"items":[{"id":9}]}],"x":[1')
+    ]
+    landed = {
+        "catalog_pages": [page | {"cats_arg": "all", "run_id": at} for at, page in enumerate(pages)]
+    }
+    folder = write_tables(
+        tmp_path, landed | {"search_pages": pages, "catalog_taxonomy": [{"category_id": 10}]}
+    )
+
+    def found(name: str, *columns: str) -> list:
+        with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+            return values(available_queries()[name](spark, folder), *columns)
+
+    assert found("catalog_delta_collection", "id", "title") == [(1, "b"), (2, None)]
+    assert found("payload_validation", "verdict")[::2] == ["corrupt", "no_items", "ok"]
+    assert dict(found("search_schema_drift", "field", "item_count")) == dict(
+        id=2, title=1, x=1, user=1
+    )
+
+
 class EntryTexts(HTMLParser):
     """The text of every `li` of class 'fact' in a page whose elements are all closed."""
 

@@ -4,14 +4,16 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from friperie.catalog.collection import CatalogCollection, TargetedRun
 from friperie.catalog.listings import current_listings
 from friperie.operators.joins import attach
 from friperie.reports import available_queries
+from friperie.search.collection import CategoryCollection
 from friperie.sources.scratch import stage
-from friperie.sources.tables import read_table, table_path
+from friperie.sources.tables import read_table, read_tables, table_path
 from tests.support import settings
 
 QUERIES = available_queries()
@@ -76,11 +78,40 @@ def test_a_staged_lookup_is_joined_by_its_real_size(spark, data_dir, plan, thres
         assert join in plan(attach(sightings, lookup, ["brand_id"]))
 
 
-def test_only_a_lone_file_of_responses_is_dealt_out(spark, data_root, tmp_path, plan):
+def test_a_file_and_a_folder_of_responses_have_the_same_plan(spark, data_root, tmp_path, plan):
     data_dir = str(data_root / "sf0.1")
-    has_idle_cores = spark.sparkContext.defaultParallelism > 1
-    assert shuffles(plan(read_table(spark, data_dir, "shop_pages"))) == has_idle_cores
+    pages = pq.read_table(table_path(data_dir, "catalog_pages"))
+    pq.write_to_dataset(pages, table_path(tmp_path, "catalog_pages"))
+    for folder in (data_dir, str(tmp_path)):
+        assert shuffles(plan(QUERIES["catalog_flatten"](spark, folder))) == 0
 
-    pages = pq.read_table(table_path(data_dir, "shop_pages"))
-    pq.write_to_dataset(pages, table_path(tmp_path, "shop_pages"))
-    assert shuffles(plan(read_table(spark, str(tmp_path), "shop_pages"))) == 0
+
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.mark.parametrize("job, payload_scans", [("delta", 2), ("full", 1), ("search", 1)])
+def test_a_run_scans_only_its_brand_and_never_joins_payloads_by_page(
+    spark, data_dir, output, write_plans, job, payload_scans
+):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
+        if job == "search":
+            pages, names = read_tables(spark, data_dir, "search_pages", "search_taxonomy")
+            CategoryCollection(spark, output).collect_pages(pages.where("brand_id = 101"), names)
+        else:
+            pages, names = read_tables(spark, data_dir, "catalog_pages", "catalog_taxonomy")
+            run = TargetedRun([101], "all", mode=job)
+            CatalogCollection(spark, output).collect_pages(pages, names, run)
+    text = "\n".join(write_plans)
+    scans = re.findall(r"FileScan.*payload#.*_pages\.parquet.*", text)
+    assert len(scans) == payload_scans and all("EqualTo(brand_id,101)" in scan for scan in scans)
+    assert not re.search(r"Join \[page_id", text)

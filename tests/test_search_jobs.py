@@ -3,19 +3,23 @@
 Broken payloads are made up for the tests.
 """
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from friperie.conditions.detail_pages import ENTRY_CLASS, export_enriched
+from friperie.conditions.detail_pages import ENTRY_CLASS, export_enriched, store_enriched
+from friperie.search import queries
 from friperie.search.browse import SearchRequest, search, sort_into_pages
 from friperie.search.collection import CategoryCollection, collect_brands
 from friperie.search.resume import SearchRestart
-from friperie.search.snapshots import SnapshotStore, current_listings
+from friperie.search.snapshots import SEARCH_HOST, SnapshotStore, current_listings, latest_file_rows
 from friperie.search.taxonomy import choose_taxonomy
 from friperie.sources.csv_files import write_csv
-from friperie.sources.tables import read_table
-from tests.support import NOON, csv_rows, items_payload, settings, table, values
+from friperie.sources.stored import read_stored
+from friperie.sources.tables import read_table, read_tables
+from tests.support import NOON, csv_rows, items_payload, run_sql, settings, sql_rows, table, values
 
 NAMES = ("Robes", "Sacs", "Jupes")
 
@@ -92,12 +96,93 @@ def test_a_second_restart_continues_from_the_first(spark, output, taxonomies):
     assert resume(saved) == [1, 2, 11, 20]
 
     landed += [category_page(1, 12, run_id=2), category_page(2, 13, run_id=2)]
-    assert resume(saved) == [1, 2, 11, 13, 20]
+    assert resume(saved) == [1, 2, 11, 12, 13, 20]
 
     later_file = saved_rows[0] | {"id": 3, "category": "Sacs", "snapshot_date": date(2025, 4, 1)}
     assert resume(table(spark, "search_snapshots", [*saved_rows, later_file])) == [2, 3, 13, 20]
 
 
+def test_pages_in_pieces_complete_the_same_single_file(spark, rough_dir, output):
+    names = ["search_snapshots", "search_pages", "search_taxonomy"]
+    saved, pages, taxonomies = read_tables(spark, rough_dir, *names)
+    restart = SearchRestart(spark, output)
+    for landed in ("page_no < 2 and page_id % 3 > 0", "true"):
+        resumed = restart.resume(saved, pages.where(landed), choose_taxonomy(taxonomies))
+    completed = latest_file_rows(restart.complete(resumed))
+    at_once = sql_rows(rough_dir, "search_resume_collection")
+    new = sorted((row["source_id"], row["pos"]) for row in at_once if row["origin"] == "new")
+    assert values(completed.dropna(subset=["page_id"]), "page_id", "pos") == new != []
+    assert len(set(values(completed, "row_id"))) == len(at_once)
+
+
+def test_a_rerun_replaces_only_its_own_failed_pages(spark, output, taxonomies):
+    collection = CategoryCollection(spark, output)
+    begun = [category_page(0, 1, count=61, brand_id=brand) for brand in (1, 2)]
+    for landed in (begun, [begun[0], category_page(0, 2, page_no=1)]):
+        collection.collect_pages(table(spark, "search_pages", landed), taxonomies)
+    assert values(collection.failed_pages.read(), "brand_id", "page_no") == [(2, 1)]
+
+
+def test_jobs_run_on_each_others_output(spark, output, taxonomies):
+    def listed(category: int, listing: int, **columns) -> dict:
+        payload = items_payload(listing, count=61, link=f"/{listing}")
+        return category_page(category, **columns) | {"payload": payload}
+
+    landed = [listed(0, 1), listed(0, 7, brand_id=2), listed(0, 8, run_id=2)]
+    collection = CategoryCollection(spark, output)
+    for _ in range(2):
+        collection.collect_pages(table(spark, "search_pages", landed), taxonomies)
+    landed += [listed(0, 2, page_no=1), landed[1] | {"payload": "<html>"}]
+    for _ in range(2):
+        collection.restart(table(spark, "search_pages", landed), taxonomies)
+    collected = read_stored(spark, collection.dated.path)
+    assert values(collected, "id") == [1, 2, 8] and len(collection.dated.writes()) == 3
+
+    restart, pages = SearchRestart(spark, output), table(
+        spark, "search_pages", [*landed, listed(1, 2)]
+    )
+    completed = restart.complete(restart.resume(collected, pages, choose_taxonomy(taxonomies)))
+    detail = {"url": f"{SEARCH_HOST}/2", "html": f'<li class="{ENTRY_CLASS}">État bon</li>'}
+    store_enriched(completed, table(spark, "detail_pages", [detail]), f"{output}/enriched")
+    enriched = read_stored(spark, f"{output}/enriched")
+    assert values(enriched, "id", "is_current") == [(1, True), (2, False), (2, True), (8, True)]
+    result = search(enriched, SearchRequest({"condition": ["bon état"]}, fields=["category"]))
+    assert values(result.items) == [(1, 2, "Sacs")]
+
+
+def test_exported_cells_are_the_paths_of_the_long_form(spark, tables):
+    cells = defaultdict(dict)
+    for page_id, pos, path, _, text, number in values(queries.search_flatten_long(spark, tables)):
+        if text or number is not None:
+            cells[page_id, pos][path] = text
+    brands = run_sql(tables, "SELECT brand_id, replace(catalog_link, '/', '') FROM brands")
+    slugs = dict(zip(*brands.to_pydict().values()))
+    expected = [
+        (*place, slugs[row["brand_id"]], row["id"], cells[place].get("name"), len(cells[place]))
+        for row in sql_rows(tables, "search_category_collection")
+        if slugs.get(row["brand_id"]) and (place := (row["page_id"], row["pos"]))
+    ]
+    exported = queries.search_category_export(spark, tables)
+    shown = ["page_id", "pos", "brand_slug", "id", "name", "filled_count"]
+    assert values(exported, *shown) == sorted(expected)
+
+
+def test_an_export_replaces_only_itself_and_reports_missing_slugs(spark, output, taxonomies):
+    brands = table(
+        spark, "brands", [{"brand_id": key, "catalog_link": f"/b{key}/"} for key in (1, 2)]
+    )
+    collection = CategoryCollection(spark, output)
+    first = [category_page(0, key, brand_id=key) for key in (1, 2, 3)]
+    again = [category_page(0) | {"payload": items_payload(4, count=1, new="x")}]
+    for landed, which in ((first, None), (again, F.col("brand_id") == 1)):
+        collection.collect_pages(table(spark, "search_pages", landed), taxonomies, dated=False)
+        exports = collection.export(brands, dated=False, which=which)
+    assert values(exports.read(), "brand_slug", "id", "new") == [
+        ("b1", "4", "x"), ("b2", "2", None)
+    ]
+    assert values(collection.without_slug.read(), "brand_id", "count") == [(3, 1)]
+
+
 def test_a_restart_leaves_other_brands_alone(spark, output, taxonomies):
     restart, nothing_saved = SearchRestart(spark, output), table(spark, "search_snapshots", [])
     for brand_id in (1, 2):
