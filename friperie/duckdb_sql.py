@@ -1,13 +1,15 @@
 """What the queries return, stated a second time as plain DuckDB SQL over the input tables.
 
 Each statement lies in the `sql` folder of its query's package and is what the tests compare the
-Spark job with. A line `-- uses: a, b` makes the statements `a` and `b` available as tables.
+Spark job with. A line `-- uses: a, b` makes the statements `a` and `b` available as tables, and
+a line `-- with a as: b` has all of them read the table `b` in place of `a`.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_STANDS_IN = re.compile(r"^-- with (\w+) as: (\w+)$", re.MULTILINE)
 
 
 def statement_files() -> dict[str, Path]:
@@ -21,6 +23,8 @@ def load_sql(name: str) -> str:
 
     def add(part: str) -> None:
         text = paths[part].read_text(encoding="utf-8")
+        for table, other in _STANDS_IN.findall(text):
+            parts[table] = f"{table} AS (FROM {other})"
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)

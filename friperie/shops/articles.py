@@ -11,7 +11,8 @@ from friperie.functions.text import or_empty
 from friperie.functions.urls import article_url, product_url
 from friperie.operators.latest import keep_latest
 from friperie.shops.brands import resolve_brands
-from friperie.shops.pages import assemble_pages, parse_pages, with_envelope
+from friperie.shops.pages import FETCH, assemble_pages, parse_pages, with_envelope
+from friperie.sources.scratch import stage
 
 ARTICLE_PLACE = ("page_id", "product_pos", "choice_pos")
 
@@ -55,12 +56,15 @@ _CHOICE_FIELDS = {
 }
 # The columns that are computed from their field rather than copied.
 _COMPUTED = {
-    "product_url": lambda slug: product_url("domain", slug),
-    "article_url": lambda path: or_empty(article_url("domain", path)),
     "price_eur": lambda cents: to_euros(F.coalesce(cents, F.lit(0))),
     "photos_count": lambda photos: F.coalesce(F.array_size(photos), F.lit(0)),
     "first_photo": lambda photos: F.get(photos, 0),
 }
+# The columns that are completed once the shop's domain is known.
+_ADDRESSES = {
+    "product_url": lambda slug: product_url("domain", slug),
+    "article_url": lambda path: or_empty(article_url("domain", path)),
+}
 # The 27 columns of an article export.
 ARTICLE_COLUMNS = (*_PRODUCT_FIELDS, "domain", *_CHOICE_FIELDS)
 
@@ -69,32 +73,58 @@ def extract_articles(
     pages: DataFrame, brands: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS
 ) -> DataFrame:
     """The articles on the pages that each run of a brand with a shop has read, repeats kept."""
-    products = parse_products(pages, columns)
-    return list_articles(products, resolve_brands(assemble_pages(products), brands), columns)
+    products = stage(parse_products(pages, columns), "articles")
+    return list_articles(products, assemble_runs(products, brands), columns)
 
 
 def parse_products(pages: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
-    """Parse every page once, keeping only the fields behind the article `columns`."""
+    """A flat row for each choice, with its page's `FETCH` columns; stage it to parse only once.
+
+    Only the fields behind the article `columns` are parsed. A page or product without choices has
+    one row, whose `choice_pos` is null.
+    """
     choices = f"array<{struct_of(_types(_CHOICE_FIELDS, columns))}>"
-    return parse_pages(pages, struct_of(_types(_PRODUCT_FIELDS, columns) | {"choices": choices}))
+    return (
+        parse_pages(pages, struct_of(_types(_PRODUCT_FIELDS, columns) | {"choices": choices}))
+        .select(*FETCH, F.posexplode_outer("documents").alias("product_pos", "product"))
+        .withColumns(_values("product", _PRODUCT_FIELDS, columns))
+        .select("*", F.posexplode_outer("product.choices").alias("choice_pos", "choice"))
+        .withColumns(_values("choice", _CHOICE_FIELDS, columns))
+        .select(
+            *FETCH, "product_pos", "choice_pos", *(name for name in columns if name != "domain")
+        )
+    )
+
+
+def fetches_of(products: DataFrame) -> DataFrame:
+    """One row for each page among the rows of `parse_products`."""
+    first = [F.coalesce(name, F.lit(0)) == 0 for name in ("product_pos", "choice_pos")]
+    return products.where(first[0] & first[1]).select(*FETCH)
+
+
+def assemble_runs(products: DataFrame, brands: DataFrame) -> DataFrame:
+    """`assemble_pages` for the rows of `parse_products`, with each run's brand resolved."""
+    return resolve_brands(assemble_pages(fetches_of(products)), brands)
 
 
 def list_articles(
-    products: DataFrame, assembled: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS
+    products: DataFrame,
+    assembled: DataFrame,
+    columns: Sequence[str] = ARTICLE_COLUMNS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The articles of the parsed pages that are read by the run of a brand with a shop.
+    """The articles on the pages that are read by the run of a brand with a shop.
 
-    `assembled` is the result of `assemble_pages` with its brands resolved.
+    `assembled` is the result of `assemble_runs`, and `keep` names further columns of it.
     """
     chosen = assembled.where(F.col("is_read") & F.col("shop_domain").isNotNull())
-    chosen = chosen.select("page_id", "brand_id", F.col("shop_domain").alias("domain"))
+    chosen = chosen.select("page_id", "brand_id", F.col("shop_domain").alias("domain"), *keep)
+    addresses = {name: complete(name) for name, complete in _ADDRESSES.items() if name in columns}
     return (
-        products.join(chosen, "page_id")
-        .select("*", F.posexplode("documents").alias("product_pos", "product"))
-        .withColumns(_values("product", _PRODUCT_FIELDS, columns))
-        .select("*", F.posexplode("product.choices").alias("choice_pos", "choice"))
-        .withColumns(_values("choice", _CHOICE_FIELDS, columns))
-        .select(*ARTICLE_PLACE, "run_id", "brand_id", *columns)
+        products.where(F.col("choice_pos").isNotNull())
+        .join(chosen, "page_id")
+        .withColumns(addresses)
+        .select(*ARTICLE_PLACE, "run_id", "brand_id", *columns, *keep)
     )
 
 

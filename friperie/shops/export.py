@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friperie.shops import prices as pricing
-from friperie.shops.articles import list_articles, parse_products
+from friperie.shops.articles import assemble_runs, list_articles, parse_products
 from friperie.shops.brands import resolve_brands
-from friperie.shops.pages import RUN, assemble_pages, run_outcomes
+from friperie.shops.pages import RUN, run_outcomes
 from friperie.sources.csv_files import write_csv
 from friperie.sources.scratch import checkpoint, run_together, stage
 
@@ -38,8 +38,8 @@ def export_articles(
         asked = pages.sparkSession.range(1).select(F.explode(F.lit(list(brand_names))))
         resolve_brands(asked.toDF("brand_name"), brands, strict=True)
         pages = pages.where(F.lower("brand_name").isin(*map(str.lower, brand_names)))
-    products = parse_products(pages)
-    assembled = stage(resolve_brands(assemble_pages(products), brands), "shop-pages")
+    products = stage(parse_products(pages), "articles")
+    assembled = stage(assemble_runs(products, brands), "shop-pages")
     articles = list_articles(products, assembled)
     outputs = {
         "all_products": articles,

@@ -7,9 +7,9 @@ from friperie.functions.expressions import let
 from friperie.functions.payloads import parse_payload
 from friperie.operators.paging import latest_fetches, mark_read_pages
 from friperie.operators.reshape import evaluate_once
-from friperie.sources.scratch import checkpoint
 
 RUN = ("run_id", "brand_name")
+FETCH = (*RUN, "page_no", "page_id", "page_limit", "fetched_at", "doc_count")
 
 _ID_ONLY = "struct<id:bigint>"
 
@@ -55,9 +55,9 @@ def with_envelope(pages: DataFrame, document: str = _ID_ONLY) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, document: str = _ID_ONLY) -> DataFrame:
-    """Parse each payload, once for all later steps, and keep its `documents` in its place."""
-    parsed = with_envelope(pages, document)
-    return checkpoint(parsed.select(*RUN, "page_no", "page_id", "page_limit", "documents"))
+    """The `FETCH` columns of each page, and its `documents` in place of its payload."""
+    parsed = with_envelope(pages, document).withColumn("doc_count", F.array_size("documents"))
+    return parsed.select(*FETCH, "documents")
 
 
 def assemble_pages(parsed: DataFrame) -> DataFrame:
@@ -65,14 +65,7 @@ def assemble_pages(parsed: DataFrame) -> DataFrame:
 
     A run reads from page 0, and stops before a page that failed or after one that is short.
     """
-    doc_count = F.array_size("documents")
-    light = parsed.select(
-        *RUN,
-        "page_no",
-        "page_id",
-        doc_count.alias("doc_count"),
-        (doc_count < F.col("page_limit")).alias("is_short"),
-    )
+    light = parsed.select(*FETCH, (F.col("doc_count") < F.col("page_limit")).alias("is_short"))
     usable = F.col("doc_count").isNotNull()
     return mark_read_pages(latest_fetches(light, RUN), RUN, usable, F.col("is_short"), first_page=0)
 

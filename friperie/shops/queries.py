@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from friperie.shops import articles, export, pages, prices, stock
 from friperie.shops.brands import resolve_brands
-from friperie.sources.scratch import scratch_folder
+from friperie.sources.scratch import scratch_folder, stage
 from friperie.sources.tables import read_table, read_tables
 
 
@@ -43,7 +43,7 @@ def shop_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     run and typed brand name.
     """
     parsed = pages.parse_pages(read_table(spark, data_dir, "shop_pages"))
-    return pages.run_outcomes(pages.assemble_pages(parsed))
+    return pages.run_outcomes(pages.assemble_pages(stage(parsed.drop("documents"), "shop-pages")))
 
 
 def shop_product_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +135,23 @@ def shop_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that came, went or changed price between a shop's complete runs.
 
     Shops do not report sales, so an article that is 'gone' is the nearest sign of one. One row for
-    each brand, run and changed article; runs that broke off are skipped.
+    each brand, run and changed article in the shops' history. Runs go by time, those that broke off
+    are skipped, and a price that is missing or zero is no price change.
     """
-    return stock.stock_changes(*read_tables(spark, data_dir, "shop_pages", "brands"))
+    return stock.stock_changes(*read_tables(spark, data_dir, "shop_history_pages", "brands"))
+
+
+def shop_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's weekly sales, revenue, markdowns and margin, from what left its stock for good.
+
+    An article counts as sold at the first complete run after its last appearance, at its last real
+    price. It was marked down if that is below its first price, and its margin is that price less
+    what the former owner was paid. One row for each brand and week with sales.
+    """
+    history, brands, records = read_tables(
+        spark, data_dir, "shop_history_pages", "brands", "article_prices"
+    )
+    return stock.weekly_sales(stock.estimated_sales(history, brands), records)
 
 
 def _articles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

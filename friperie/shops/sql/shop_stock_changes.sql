@@ -1,26 +1,17 @@
--- uses: shop_article_export, shop_page_assembly
+-- uses: shop_history_stock
 WITH steps AS (
-    SELECT brand_id, run_id, lag(run_id) OVER (PARTITION BY brand_id ORDER BY run_id) AS previous_run_id
-    FROM shop_page_assembly AS runs JOIN brands ON brands.brand_name = lower(runs.brand_name)
-    WHERE outcome = 'complete' AND shop_domain IS NOT NULL
-    GROUP BY brand_id, run_id
+    SELECT *, lag(run_id) OVER (PARTITION BY brand_id ORDER BY turn) AS previous_run_id
+    FROM (SELECT DISTINCT brand_id, turn, run_id, run_at FROM shop_history_stock)
     QUALIFY previous_run_id IS NOT NULL
-), stock AS (
-    SELECT brand_id, run_id AS listed_in, article_id,
-           arg_max(price_eur, (page_id, product_pos, choice_pos)) AS price
-    FROM shop_article_export
-    WHERE article_id IS NOT NULL
-    GROUP BY ALL
 ), earlier AS (
-    SELECT steps.*, article_id, price AS old_price_eur
-    FROM steps JOIN stock USING (brand_id) WHERE listed_in = previous_run_id
+    SELECT brand_id, turn + 1 AS turn, article_id, price AS old_price_eur, true AS was_listed
+    FROM shop_history_stock
 ), later AS (
-    SELECT steps.*, article_id, price AS new_price_eur
-    FROM steps JOIN stock USING (brand_id) WHERE listed_in = run_id
+    SELECT brand_id, turn, article_id, price AS new_price_eur, true AS is_listed FROM shop_history_stock
 )
-SELECT brand_id, run_id, article_id, previous_run_id,
-       CASE WHEN old_price_eur IS NULL THEN 'added'
-            WHEN new_price_eur IS NULL THEN 'gone' ELSE 'repriced' END AS change,
+SELECT brand_id, run_id, run_at, article_id, previous_run_id,
+       CASE WHEN was_listed IS NULL THEN 'added' WHEN is_listed IS NULL THEN 'gone'
+            WHEN old_price_eur != new_price_eur THEN 'repriced' END AS change,
        old_price_eur, new_price_eur
-FROM earlier FULL JOIN later USING (brand_id, run_id, previous_run_id, article_id)
-WHERE old_price_eur IS DISTINCT FROM new_price_eur
+FROM earlier FULL JOIN later USING (brand_id, turn, article_id) JOIN steps USING (brand_id, turn)
+WHERE change IS NOT NULL AND article_id IS NOT NULL

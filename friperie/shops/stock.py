@@ -1,31 +1,38 @@
-"""How a shop's stock moves from one run to the next."""
+"""How a shop's stock moves from one run to the next.
+
+Only complete runs count, because everything that a run missed would seem to be gone. A brand's runs
+follow each other by the time of their first page, then by id and typed name.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friperie.operators.sequences import id_block, with_previous
+from friperie.functions.numbers import to_cents, to_euros
+from friperie.functions.times import hour_number, week_start
+from friperie.operators.joins import attach
+from friperie.operators.sequences import with_previous
 from friperie.operators.versions import compare_versions
-from friperie.shops.articles import ARTICLE_PLACE, list_articles, parse_products
-from friperie.shops.brands import resolve_brands
-from friperie.shops.pages import assemble_pages
+from friperie.shops.articles import ARTICLE_PLACE, assemble_runs, list_articles, parse_products
+from friperie.shops.pages import RUN
 from friperie.sources.scratch import stage
 
 
+def complete_runs(assembled: DataFrame) -> DataFrame:
+    """The complete runs of brands with a shop, each with `run`, a struct that sorts them."""
+    run_at = F.max(F.when(F.col("page_no") == 0, F.col("fetched_at"))).alias("run_at")
+    read = assembled.where(F.col("is_read") & (F.col("outcome") == "ok"))
+    runs = read.groupBy("brand_id", *RUN).agg(run_at, F.bool_or("is_short").alias("is_complete"))
+    return runs.where("is_complete").select("brand_id", *RUN, F.struct("run_at", *RUN).alias("run"))
+
+
 def stock_changes(pages: DataFrame, brands: DataFrame) -> DataFrame:
     """The articles 'added', 'gone' or 'repriced' between a brand's consecutive complete runs.
 
-    A run that broke off is skipped, because everything that it missed would seem to be gone.
+    A missing or zero price is null, and a repricing needs a real price on both sides.
     """
-    columns = ["article_id", "price_eur"]
-    products = parse_products(pages, columns)
-    assembled = stage(resolve_brands(assemble_pages(products), brands), "shop-pages")
-    articles = list_articles(products, assembled, columns).dropna(subset=["article_id"])
-
-    last_pages = assembled.where(F.col("is_read") & F.col("is_short") & (F.col("outcome") == "ok"))
-    runs = last_pages.select("brand_id", "run_id").distinct()
-    steps = with_previous(runs, ["brand_id"], ["run_id"], id_block("run_id"), "run_id", "previous")
+    articles, steps = _history(pages, brands)
     place = F.struct(*ARTICLE_PLACE)
-    compared = compare_versions(articles, steps, "run_id", "article_id", place, ["price_eur"])
+    compared = compare_versions(articles, steps, "run", "article_id", place, ["price_eur"])
     change = (
         F.when(~F.col("old.listed"), "added")
         .when(~F.col("new.listed"), "gone")
@@ -33,10 +40,60 @@ def stock_changes(pages: DataFrame, brands: DataFrame) -> DataFrame:
     )
     return compared.where(change.isNotNull()).select(
         "brand_id",
-        "run_id",
+        "run.run_id",
+        "run.run_at",
         "article_id",
-        F.col("previous").alias("previous_run_id"),
+        F.col("previous.run_id").alias("previous_run_id"),
         change.alias("change"),
         F.col("old.price_eur").alias("old_price_eur"),
         F.col("new.price_eur").alias("new_price_eur"),
     )
+
+
+def estimated_sales(pages: DataFrame, brands: DataFrame) -> DataFrame:
+    """The articles that left a shop's stock for good, with `first_cents` and `sale_cents`.
+
+    One is `sold_at` the time of the run after its last appearance. Its prices are the earliest and
+    the latest real ones that it had.
+    """
+    articles, steps = _history(pages, brands)
+    cents = F.max_by(to_cents("price_eur"), F.struct(*ARTICLE_PLACE)).alias("cents")
+    priced_in = F.when(F.col("cents").isNotNull(), F.col("run"))
+    sightings = articles.groupBy("brand_id", "article_id", "run").agg(cents)
+    lives = sightings.groupBy("brand_id", "article_id").agg(
+        F.max("run").alias("previous"),
+        F.min_by("cents", priced_in).alias("first_cents"),
+        F.max_by("cents", priced_in).alias("sale_cents"),
+    )
+    sold = attach(lives, steps, ["brand_id", "previous"], "inner")
+    return sold.withColumn("sold_at", F.col("run.run_at")).drop("run", "previous")
+
+
+def weekly_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Count and add up `estimated_sales` by brand and week; the cost is the highest offer paid."""
+    costs = prices.groupBy(F.col("id").alias("article_id")).agg(F.max("price_offer").alias("cost"))
+    price = F.col("sale_cents").cast("decimal(20,0)")
+    weeks = attach(sales, costs, ["article_id"]).groupBy(
+        "brand_id", week_start("sold_at").alias("week_start")
+    )
+    return weeks.agg(
+        F.count("*").alias("sold_count"),
+        F.count(price).alias("priced_count"),
+        F.count_if(price < F.col("first_cents")).alias("marked_down_count"),
+        F.count(price - F.col("cost")).alias("costed_count"),
+        to_euros(F.sum(price)).alias("revenue_eur"),
+        to_euros(F.sum(price - F.col("cost"))).alias("margin_eur"),
+    )
+
+
+def _history(pages: DataFrame, brands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The priced articles of every complete `run`, and each such run with the `previous` one."""
+    columns = ["article_id", "price_eur"]
+    products = stage(parse_products(pages, columns), "articles")
+    assembled = stage(assemble_runs(products, brands), "shop-pages")
+    runs = stage(complete_runs(assembled), "shop-runs")
+    kept = attach(assembled, runs.drop("brand_id"), RUN, "inner")
+    articles = list_articles(products, kept, columns, ["run"]).dropna(subset=["article_id"])
+    articles = articles.withColumn("price_eur", F.when(F.col("price_eur") > 0, F.col("price_eur")))
+    hour = hour_number("run.run_at")
+    return articles, with_previous(runs.drop(*RUN), ["brand_id"], ["run"], hour, "run", "previous")
