@@ -11,17 +11,20 @@ from friperie.catalog.state import state_table
 from friperie.functions.numbers import to_cents
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
-from friperie.sources.scratch import run_together, stage, staged
+from friperie.operators.sequences import id_block
+from friperie.sources.scratch import run_together, scratch_folder, staged
 from friperie.sources.stored import AppendTable, KeyedTable
 from friperie.streaming.job import StreamJob
 
+_ALERT = ("page_id", "pos", "id", "brand_id", "fetched_at")
+
 
 class CatalogIngest(StreamJob):
     """Keep one current row for each listing, and each feed's last-seen id."""
 
     def __init__(self, spark: SparkSession, output: str, every: str | None = None):
         super().__init__(spark, output, every)
-        self.listings = KeyedTable(spark, f"{output}/listings", LISTING_KEY)
+        self.listings = KeyedTable(spark, f"{output}/listings", LISTING_KEY, part_by="brand_id")
         self.quarantine = AppendTable(spark, f"{output}/quarantine")
         self.state = state_table(spark, f"{output}/state")
 
@@ -71,19 +74,35 @@ def _newest_tops(rows: DataFrame) -> DataFrame:
 class PriceDropAlerts(StreamJob):
     """Record each incoming item that shows a known listing well below its saved price."""
 
+    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
+        super().__init__(spark, output, every)
+        self.alerts = AppendTable(spark, f"{output}/alerts")
+
     def start(self, pages: DataFrame, saved: DataFrame, min_percent: int = 10) -> StreamingQuery:
-        """Compare a stream of pages with the `saved` sightings as they are at the start."""
+        """Compare a stream of pages with the `saved` sightings as they are at the start.
+
+        Their current prices are laid out by id once, and a batch reads only the parts that it
+        needs.
+        """
+        folder = scratch_folder(self.spark, "saved-prices")
+        prices = KeyedTable(self.spark, folder, ["id"], part_by=id_block("id"))
         saved_cents = to_cents("price_amount").alias("saved_cents")
-        # Staged, or every batch would find the current rows among all sightings again.
-        prices = stage(priced_listings(saved, []).select("id", saved_cents), "saved-prices")
+        prices.upsert(priced_listings(saved, []).select("id", saved_cents))
+
+        def apply(batch: DataFrame, label: str) -> None:
+            new, old = (F.col(name).cast("decimal(20,0)") for name in ("new_cents", "saved_cents"))
+            with staged(batch, "offers") as offers:
+                known = attach(offers, prices.read(only=offers.select("id")), ["id"], "inner")
+                drops = known.where(new * 100 <= old * (100 - min_percent))
+                self.alerts.append(drops.select(*_ALERT, "saved_cents", "new_cents"), label)
+
         offer = ["id", "price_amount", "price_currency"]
         items = flatten_items(pages, ["page_id", "brand_id", "fetched_at"], offer)
-        items = items.where(has_euro_price()).withColumn("new_cents", to_cents("price_amount"))
-        new, old = (F.col(name).cast("decimal(20,0)") for name in ("new_cents", "saved_cents"))
-        drops = attach(items, prices, ["id"], "inner").where(new * 100 <= old * (100 - min_percent))
-        alert = ["page_id", "pos", "id", "brand_id", "fetched_at", "saved_cents", "new_cents"]
-        return self._start_appending(drops.select(*alert), f"{self.output}/alerts")
+        items = items.where(has_euro_price()).select(
+            *_ALERT, to_cents("price_amount").alias("new_cents")
+        )
+        return self._start_batches(items, apply)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        return self.spark.read.parquet(f"{self.output}/alerts")
+        return self.alerts.read()

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from friperie.functions.file_names import folder_of
 from friperie.functions.numbers import floor_div
-from friperie.functions.times import to_epoch
+from friperie.functions.times import day_of, to_epoch
 from friperie.logs.responses import FIRST_ERROR_STATUS, RATE_LIMITED_STATUS, named_logs
+from friperie.sources.scratch import staged
 from friperie.sources.stored import KeyedTable
 from friperie.streaming.job import StreamJob
 
@@ -15,19 +16,41 @@ MAX_GAP_SECONDS = 300
 
 
 class ErrorEpisodes(StreamJob):
-    """Keep each log folder's episodes, including the open one; a late log may join two of them."""
+    """Keep each log folder's episodes, including the open one; a late log may join two of them.
+
+    An episode is stored under every day that it covers, so a batch reads and rewrites only the
+    episodes of the days around its own logs, however long a folder's history is.
+    """
 
     def __init__(self, spark: SparkSession, output: str, every: str | None = None):
         super().__init__(spark, output, every)
-        self.episodes = KeyedTable(spark, f"{output}/episodes", ["folder"])
+        keys, part = ["folder", "day", "started_at"], F.struct("folder", "day")
+        self.episodes = KeyedTable(spark, f"{output}/episodes", keys, part_by=part)
 
     def start(self, log_files: DataFrame) -> StreamingQuery:
         """Follow a stream of log files; only their paths are read."""
         return self._start_batches(single_errors(log_files), self.apply)
 
     def apply(self, errors: DataFrame, label: str) -> None:
-        """Merge one batch into the episodes of the folders that it touches."""
-        self.episodes.merge(errors, merge_episodes, label)
+        """Merge one batch into the episodes that it may touch."""
+        if not self.episodes.exists():
+            self.episodes.upsert(_by_day(merge_episodes(errors)), label)
+            return
+        with staged(merge_episodes(errors), "episodes") as arrived:
+            days = _by_day(arrived, MAX_GAP_SECONDS).select("folder", "day")
+            near = self.episodes.read(only=days).drop("day").distinct()
+            merged = merge_episodes(near.unionByName(arrived))
+            self.episodes.upsert(_by_day(merged), label, cleared=_by_day(near))
+
+    def read(self) -> DataFrame:
+        """The episodes so far, each once."""
+        return self.episodes.read().where(F.col("day") == day_of("started_at")).drop("day")
+
+
+def _by_day(episodes: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    margin = F.make_dt_interval(secs=F.lit(margin_seconds))
+    days = F.sequence(day_of(F.col("started_at") - margin), day_of(F.col("ended_at") + margin))
+    return episodes.withColumn("day", F.explode(days))
 
 
 def single_errors(log_files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from friperie.sources.tables import read_table, stream_table
 from friperie.streaming.catalog_pages import CatalogIngest, PriceDropAlerts
 from friperie.streaming.error_episodes import ErrorEpisodes
 from friperie.streaming.search_listings import ConditionEnrichment, SoldListings
+from friperie.streaming.shop_stock import ShopStock
 from friperie.streaming.sightings import DailyPrices, DailySightings
 
 
@@ -91,4 +92,20 @@ def stream_error_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = ErrorEpisodes(spark, scratch_folder(spark, "stream-episodes"))
     job.start(stream_table(spark, data_dir, "response_logs")).awaitTermination()
-    return job.episodes.read()
+    return job.read()
+
+
+def stream_shop_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's current stock after its pages have streamed in.
+
+    A shop switches to a newer run only once that run is complete, and then as a whole. One row for
+    each article of the current run, with the time of the first complete run that held it. The
+    stored stock has all 27 article columns.
+    """
+    job = ShopStock(spark, scratch_folder(spark, "stream-shop-stock"))
+    pages = stream_table(spark, data_dir, "shop_history_pages")
+    job.start(pages, read_table(spark, data_dir, "brands")).awaitTermination()
+    article = ["product_id", "article_title", "state", "price_eur"]
+    return job.stock.read().select(
+        "brand_id", "article_id", "run_id", "run_at", *article, "first_seen_at"
+    )

@@ -8,8 +8,9 @@ from friperie.conditions.detail_pages import latest_conditions, read_conditions
 from friperie.operators.joins import attach
 from friperie.operators.latest import keep_latest
 from friperie.operators.reshape import union_by_name
+from friperie.operators.sequences import id_block
 from friperie.search.snapshots import SIGHTING_ORDER, current_listings, listing_url
-from friperie.sources.scratch import staged
+from friperie.sources.scratch import run_together, staged
 from friperie.sources.stored import KeyedTable
 from friperie.streaming.job import StreamJob
 
@@ -25,7 +26,7 @@ class SoldListings(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, every: str | None = None):
         super().__init__(spark, output, every)
-        self.sightings = KeyedTable(spark, f"{output}/sightings", ["id"])
+        self.sightings = KeyedTable(spark, f"{output}/sightings", ["id"], part_by=id_block("id"))
         self.sales = KeyedTable(spark, f"{output}/sales", ["id"])
 
     def start(self, snapshots: DataFrame) -> StreamingQuery:
@@ -67,13 +68,14 @@ class ConditionEnrichment(StreamJob):
 
     A page may come any time before or after its listing, which a stream-stream join could only
     allow by holding both sides for ever. Both are kept as tables instead, and a batch revisits the
-    listings that either side touches.
+    listings that either side touches. `addresses` finds the listings that have had a given address.
     """
 
     def __init__(self, spark: SparkSession, output: str, every: str | None = None):
         super().__init__(spark, output, every)
-        self.conditions = KeyedTable(spark, f"{output}/conditions", ["url"])
-        self.listings = KeyedTable(spark, f"{output}/listings", ["id"])
+        self.conditions = KeyedTable(spark, f"{output}/conditions", ["url"], part_by="url")
+        self.addresses = KeyedTable(spark, f"{output}/addresses", ["url", "id"], part_by="url")
+        self.listings = KeyedTable(spark, f"{output}/listings", ["id"], part_by=id_block("id"))
 
     def start(self, snapshots: DataFrame, detail_pages: DataFrame) -> StreamingQuery:
         """Follow both streams in one query, so that each table has a single writer."""
@@ -86,20 +88,22 @@ class ConditionEnrichment(StreamJob):
         """Store one batch, in which rows without an `id` are pages; its HTML is read once."""
         with staged(batch, "arrivals") as arrivals:
             pages = arrivals.where(F.col("id").isNull()).select("url", *_PAGE_COLUMNS)
-            self.conditions.merge(pages, latest_conditions, label)
-            addresses = arrivals.select("url").distinct()
-            with staged(self.conditions.read(only=addresses), "conditions") as conditions:
-                enriched = attach(self._touched_listings(arrivals, label), conditions, ["url"])
+            listings = current_listings(arrivals).drop(*_PAGE_COLUMNS)
+            run_together(
+                self.spark,
+                lambda: self.conditions.merge(pages, latest_conditions, label),
+                lambda: self.addresses.merge(
+                    listings.dropna(subset=["url"]), _latest_at_address, label
+                ),
+            )
+            touched = listings.unionByName(self.addresses.read(only=pages.select("url")))
+            enriched = attach(touched, self.conditions.read(only=arrivals.select("url")), ["url"])
+            with staged(enriched, "enriched") as enriched:
                 self.listings.merge(enriched, _latest_with_latest_page, label)
 
-    def _touched_listings(self, arrivals: DataFrame, label: str) -> DataFrame:
-        """The batch's listings, and the stored ones whose page it has brought."""
-        touched = current_listings(arrivals)
-        if self.listings.exists():
-            repaged = self.conditions.read_write(label).select("url")
-            stale = attach(self.listings.read(), repaged, ["url"], "left_semi")
-            touched = touched.unionByName(stale)
-        return touched.drop(*_PAGE_COLUMNS)
+
+def _latest_at_address(rows: DataFrame) -> DataFrame:
+    return keep_latest(rows, ["url", "id"], SIGHTING_ORDER)
 
 
 def _latest_with_latest_page(rows: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ import pytest
 from friperie.duckdb_sql import load_sql
 from friperie.sources.tables import read_tables, stream_table, table_path
 from friperie.streaming.catalog_pages import CatalogIngest, PriceDropAlerts
-from friperie.streaming.error_episodes import ErrorEpisodes
+from friperie.streaming.error_episodes import ErrorEpisodes, single_errors
 from friperie.streaming.queries import stream_listing_dedupe
 from friperie.streaming.search_listings import ConditionEnrichment, SoldListings
+from friperie.streaming.shop_stock import ShopStock
 from friperie.streaming.sightings import DailyPrices, DailySightings
 from tests.support import (
     NOON,
@@ -83,7 +84,8 @@ JOBS = {
     "stream_price_drops": (PriceDropAlerts, ["catalog_pages"], ["catalog_listings"], None),
     "stream_daily_prices": (DailyPrices, ["catalog_listings"], [], "summary"),
     "stream_sold_listings": (SoldListings, ["search_snapshots"], [], "sales"),
-    "stream_error_episodes": (ErrorEpisodes, ["response_logs"], [], "episodes"),
+    "stream_error_episodes": (ErrorEpisodes, ["response_logs"], [], None),
+    "stream_shop_stock": (ShopStock, ["shop_history_pages"], ["brands"], "stock"),
     "stream_condition_enrichment": (
         ConditionEnrichment,
         ["search_snapshots", "detail_pages"],
@@ -143,3 +145,30 @@ def test_ingest_keeps_state_and_quarantine_through_late_and_replayed_batches(spa
     assert values(job.state.read(), "last_seen_item_id", "updated_at") == [(9, NOON)]
     assert values(job.listings.read(), "id", "page_count") == [(8, 2), (9, 1)]
     assert values(job.quarantine.read(), "reason", "payload") == [("corrupt", "{")]
+
+
+def test_a_late_log_joins_episodes_across_midnight_and_rewrites_no_others(spark, output):
+    job, midnight = ErrorEpisodes(spark, output), 10 * 86_400
+    for batch, seconds in enumerate([[5, midnight - 250, midnight + 250], [midnight + 10]]):
+        logs = table(spark, "response_logs", [{"file_path": f"a/x_500_{at}.log"} for at in seconds])
+        job.apply(single_errors(logs), f"batch-{batch}")
+    assert values(job.read(), "log_count") == [1, 3]
+    assert values(job.episodes.read_write("batch-1"), "log_count") == [3, 3]
+
+
+def test_shop_stock_follows_the_last_complete_run(spark, output):
+    brands = table(
+        spark, "brands", [{"brand_id": 1, "brand_name": "a", "shop_domain": "a.example"}]
+    )
+    job, full_page = ShopStock(spark, output), '[{"choices": [{"id": 2}]}, {}]'
+    steps = [
+        ({"payload": '[{"choices": [{"id": 1}]}]'}, [1]),
+        ({"run_id": 2, "payload": full_page}, [1]),
+        ({"run_id": 2, "page_no": 1, "payload": "[]"}, [2]),
+        ({"run_id": 2, "page_no": 1, "http_status": 502}, [1]),
+        ({"run_id": 3, "payload": "[]"}, []),
+    ]
+    for at, (page, stock) in enumerate(steps):
+        pages = table(spark, "shop_history_pages", [page | {"page_id": at, "brand_name": "A"}])
+        job.apply(pages, brands, f"batch-{at}")
+        assert values(job.stock.read(), "article_id") == stock
