@@ -9,16 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from friperie import commands
+from friperie.catalog.browse import SORT_ORDERS
 from friperie.catalog.collection import MODES
 from friperie.catalog.items import MAX_PAGES
 from friperie.catalog.taxonomy import ALL
 from friperie.reports import available_queries
 from friperie.search import browse
+from friperie.search.item_facets import ITEM_FACETS
 from friperie.search.snapshots import SEARCH_HOST
 from friperie.search.taxonomy import TAXONOMIES
 from friperie.session import build_session
 
 _ID_LIST = "comma-separated ids, or 'all'"
+_LISTINGS = "a table that an earlier job has stored; default: the search_snapshots table"
 
 
 def describe(name: str | None) -> str:
@@ -51,6 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.validate)
     command(commands.archive)
 
+    option = command(commands.plan_catalog)
+    option("--brands", required=True, type=_brand_ids, help=_ID_LIST)
+    option("--categories", required=True, help=_ID_LIST)
+    option("--pages", type=int, default=MAX_PAGES, help="pages to ask for in each feed")
+    option("--order", choices=["", *SORT_ORDERS], help="default: relevance")
+
     option = command(commands.collect_catalog)
     option("--brands", required=True, type=_brand_ids, help=_ID_LIST)
     option("--categories", required=True, help=_ID_LIST)
@@ -62,6 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--start-category", type=int, help="default: each brand's last saved category")
     option("--import-saved", action="store_true", help="start from the catalog_listings table")
 
+    command(commands.export_walks, by_brand=True)
+
     option = command(commands.merge_catalog)
     option("--import-saved", action="store_true", help="also merge the catalog_listings table")
 
@@ -72,14 +83,20 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.collect_search_categories, by_brand=True)
     option("--taxonomy", choices=TAXONOMIES, default="full")
     option("--single", action="store_true", help="keep one file for each brand, not one a date")
+    option("--restart", action="store_true", help="collect only requests that have new fetches")
+
+    option = command(commands.export_search_categories, by_brand=True)
+    option("--single", action="store_true", help="export the single files, not the dated ones")
 
     option = command(commands.resume_search, by_brand=True)
+    option("--listings", help=_LISTINGS)
     option("--taxonomy", choices=TAXONOMIES, default="full")
 
     option = command(commands.publish, by_brand=True)
     option("--kind", choices=("dated", "full"), default="dated")
 
     option, usual = command(commands.search), browse.SearchRequest()
+    option("--listings", help=_LISTINGS)
     option("--where", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
     option("--text", default="", help="text that the name must contain")
     option("--facets", nargs="*", default=usual.facets)
@@ -88,8 +105,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--page", type=int, default=usual.page_no, help="counted from 0")
     option("--page-size", type=int, default=usual.page_size)
 
+    option = command(commands.facet_items)
+    option("--facets", nargs="*", default=ITEM_FACETS, help="known facets, or dotted item paths")
+    option(
+        "--price-starts", nargs="+", type=int, default=browse.PRICE_RANGE_STARTS, help="in cents"
+    )
+
     option = command(commands.enrich_conditions)
-    option("--listings", help="Parquet or .csv location; default: the search_snapshots table")
+    option("--listings", help=f"a .csv location, or {_LISTINGS}")
+    option("--stored", action="store_true", help="keep a table for searches, instead of CSV")
     option("--host", default=SEARCH_HOST, help="what the listings' links are relative to")
 
     option = command(commands.export_shops)

@@ -1,35 +1,42 @@
 """The job behind each command: it reads tables from `args.data` and writes to `args.output`."""
 
 import logging
+import time
 from argparse import Namespace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from friperie.catalog.collection import CatalogCollection, TargetedRun
 from friperie.catalog.ingest import ListingIngest
 from friperie.catalog.listings import audit_listings, compact_listings
 from friperie.catalog.resume import TaxonomyWalk
 from friperie.catalog.taxonomy import ALL
-from friperie.conditions.detail_pages import export_enriched
+from friperie.conditions.detail_pages import export_enriched, store_enriched
+from friperie.functions.times import from_epoch
 from friperie.landing import imports
 from friperie.landing.archive import PayloadArchive, stream_payload_files
 from friperie.landing.validation import validate_pages
 from friperie.logs.responses import read_log_files
 from friperie.models import asking_price, sale_likelihood, text_labels
+from friperie.plans.catalog import plan_targeted
 from friperie.reports import available_queries
 from friperie.search import browse
 from friperie.search.collection import CategoryCollection, collect_brands
+from friperie.search.item_facets import ITEM_FACETS, ItemFacet, item_facets
 from friperie.search.resume import SearchRestart
 from friperie.search.snapshots import SnapshotStore
 from friperie.search.taxonomy import choose_taxonomy
 from friperie.shops.articles import extract_articles
 from friperie.shops.export import export_articles, export_condition_prices
 from friperie.sources.csv_files import read_csv, write_csv
+from friperie.sources.stored import read_stored
 from friperie.sources.tables import read_table, read_tables, stream_table, table_path
 from friperie.streaming.catalog_pages import CatalogIngest, PriceDropAlerts
 from friperie.streaming.error_episodes import ErrorEpisodes
 from friperie.streaming.search_listings import ConditionEnrichment, SoldListings
+from friperie.streaming.shop_stock import ShopStock
 from friperie.streaming.sightings import DailyPrices, DailySightings
 
 log = logging.getLogger(__name__)
@@ -43,7 +50,7 @@ IMPORTS = {
     "response_logs": read_log_files,
     **{
         table: partial(imports.import_csv_table, table=table)
-        for table in ("brands", "catalog_taxonomy", "search_taxonomy", "article_prices")
+        for table in "brands catalog_taxonomy search_taxonomy article_prices exchange_rates".split()
     },
 }
 # Each model's training job, and its scoring job, with the tables that they read.
@@ -68,6 +75,7 @@ STREAMS = {
     "sales": (SoldListings, ["search_snapshots"], []),
     "conditions": (ConditionEnrichment, ["search_snapshots", "detail_pages"], []),
     "errors": (ErrorEpisodes, ["response_logs"], []),
+    "shop-stock": (ShopStock, ["shop_history_pages"], ["brands"]),
 }
 
 
@@ -93,6 +101,15 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     PayloadArchive(spark, args.output).add(read_table(spark, args.data, "catalog_pages"))
 
 
+def plan_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Write the pages that a targeted catalogue run has to ask for now, as CSV."""
+    now = F.lit(int(time.time()))
+    run = {"run_id": now, "cats_arg": F.lit(args.categories), "started_at": from_epoch(now)}
+    taxonomy, state = read_tables(spark, args.data, "catalog_taxonomy", "feed_state")
+    runs = _of_brands(spark, args, "brands").select("brand_id").withColumns(run)
+    write_csv(plan_targeted(runs, taxonomy, state, args.pages, args.order), args.output)
+
+
 def collect_catalog(spark: SparkSession, args: Namespace) -> None:
     """Collect targeted catalogue runs, in delta or full mode."""
     run = TargetedRun(args.brands, args.categories, args.pages, args.mode)
@@ -113,6 +130,12 @@ def resume_catalog(spark: SparkSession, args: Namespace) -> None:
     walk.resume(pages, taxonomy, args.start_category)
 
 
+def export_walks(spark: SparkSession, args: Namespace) -> None:
+    """Export the walks that resume-catalog has stored in the output as CSV, beside them."""
+    taxonomy = read_table(spark, args.data, "catalog_taxonomy")
+    TaxonomyWalk(spark, args.output).export(taxonomy, _is_chosen_brand(args))
+
+
 def merge_catalog(spark: SparkSession, args: Namespace) -> None:
     """Upsert all landed catalogue pages into the table of current listings."""
     pages, taxonomy = read_tables(spark, args.data, "catalog_pages", "catalog_taxonomy")
@@ -141,12 +164,19 @@ def collect_search_categories(spark: SparkSession, args: Namespace) -> None:
     pages = _of_brands(spark, args, "search_pages")
     taxonomies = read_table(spark, args.data, "search_taxonomy")
     collection = CategoryCollection(spark, args.output)
-    collection.collect_pages(pages, taxonomies, args.taxonomy, dated=not args.single)
+    collect = collection.restart if args.restart else collection.collect_pages
+    collect(pages, taxonomies, args.taxonomy, dated=not args.single)
+
+
+def export_search_categories(spark: SparkSession, args: Namespace) -> None:
+    """Export the snapshots that collect-search-categories has stored in the output as flat CSV."""
+    brands = read_table(spark, args.data, "brands")
+    CategoryCollection(spark, args.output).export(brands, not args.single, _is_chosen_brand(args))
 
 
 def resume_search(spark: SparkSession, args: Namespace) -> None:
     """Continue each brand's search run after its last saved category."""
-    saved = _of_brands(spark, args, "search_snapshots")
+    saved = _saved_listings(spark, args).where(_is_chosen_brand(args))
     pages = _of_brands(spark, args, "search_pages")
     taxonomy = choose_taxonomy(read_table(spark, args.data, "search_taxonomy"), args.taxonomy)
     restart = SearchRestart(spark, args.output)
@@ -168,15 +198,25 @@ def search(spark: SparkSession, args: Namespace) -> None:
     request = browse.SearchRequest(
         filters, args.text, args.facets, args.order, args.page, args.page_size, args.fields
     )
-    result = browse.search(read_table(spark, args.data, "search_snapshots"), request)
+    result = browse.search(_saved_listings(spark, args), request)
     write_csv(result.as_sections(), args.output)
 
 
+def facet_items(spark: SparkSession, args: Namespace) -> None:
+    """Count each brand's search listings by any fields of the items, and by price range, as CSV."""
+    facets = {name: ITEM_FACETS.get(name, ItemFacet(name)) for name in args.facets}
+    pages = read_table(spark, args.data, "search_pages")
+    write_csv(item_facets(pages, facets, args.price_starts), args.output)
+
+
 def enrich_conditions(spark: SparkSession, args: Namespace) -> None:
-    """Write saved search listings with their absolute link and stated condition, as CSV."""
-    listings = args.listings or table_path(args.data, "search_snapshots")
+    """Write saved search listings with their absolute link and stated condition."""
     pages = read_table(spark, args.data, "detail_pages")
-    export_enriched(spark, listings, pages, args.output, args.host)
+    if args.stored:
+        store_enriched(_saved_listings(spark, args), pages, args.output, args.host)
+    else:
+        listings = args.listings or table_path(args.data, "search_snapshots")
+        export_enriched(spark, listings, pages, args.output, args.host)
 
 
 def export_shops(spark: SparkSession, args: Namespace) -> None:
@@ -234,9 +274,18 @@ def report(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _is_chosen_brand(args: Namespace) -> Column:
+    return F.lit(True) if args.brands == ALL else F.col("brand_id").isin(*args.brands)
+
+
 def _of_brands(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    rows = read_table(spark, args.data, table)
-    return rows if args.brands == ALL else rows.where(rows.brand_id.isin(*args.brands))
+    return read_table(spark, args.data, table).where(_is_chosen_brand(args))
+
+
+def _saved_listings(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.listings:
+        return read_stored(spark, args.listings)
+    return read_table(spark, args.data, "search_snapshots")
 
 
 def _log_verdicts(judged: DataFrame) -> None:
