@@ -243,7 +243,7 @@ def _telling_stems(sample: DataFrame, texts: np.ndarray, significance: float) ->
     return counts["stem"].combine_chunks().filter(telling)
 
 
-def _count_pairs(sample: DataFrame, stems: pa.Array) -> pa.Table:
+def _count_pairs(sample: DataFrame, stems: pa.Array) -> DataFrame:
     """For each word and context, by class: its uses, and the texts with the pair and the word."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -264,52 +264,57 @@ def _count_pairs(sample: DataFrame, stems: pa.Array) -> pa.Table:
         *_per_class("uses", F.lit(1)),
         *_per_class("pair_texts", F.col("new_pair")),
         *_per_class("word_texts", F.col("new_word")),
-    ).toArrow()
-
-
-def _kneser_ney(counts: pa.Table, texts: np.ndarray, significance: float) -> tuple:
-    """The model's tables, by interpolated Kneser-Ney, from the pair counts of so many `texts`."""
-    uses, pair_texts, word_texts = (
-        _both_classes(counts, name) for name in ("uses", "pair_texts", "word_texts")
     )
-    ends = [counts[name].to_numpy().view(np.uint64) for name in ("context", "word")]
-    vocabulary, word = np.unique(ends[1], return_inverse=True)
-    words = HashTable.of_places(vocabulary)
-    context = words.get(ends[0], missing=-1)
 
-    def per(entry: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(entry, one, len(vocabulary) + 1) for one in values.T])
 
-    telling_word = _is_telling(per(word, word_texts), texts, significance)
-    telling_pair = telling_word[word] | _is_telling(pair_texts, texts, significance)
-    # A class's own counts are scaled up to the size of the whole sample.
-    scale = (uses.sum() / uses.sum(axis=0)).astype(np.float32)
-
-    def discounted(own: np.ndarray, shared: np.ndarray, telling: np.ndarray) -> list[np.ndarray]:
-        """The counts that each model goes by: what entries keep of them, and what they give up."""
-        count, factor = np.where(telling[:, None], own, shared), np.where(
-            telling[:, None], scale, 1
-        )
-        given = np.minimum(count, DISCOUNT, dtype=np.float32)
-        return [(count.astype(np.float32) - given) * factor, given * factor]
-
-    followed = per(word, np.ones((len(word), 1)))
-    floor = DISCOUNT * len(vocabulary) / len(followed)
-    shared = (np.maximum(followed - DISCOUNT, 0) + floor) / len(word)
-    kept, given = discounted(per(word, uses > 0), followed, telling_word)
-    continuation = (kept + given.sum(axis=0) * shared) / (kept + given).sum(axis=0)
-
-    kept, given = discounted(uses, uses.sum(axis=1, keepdims=True), telling_pair)
+def _kneser_ney(counts: DataFrame, texts: np.ndarray, significance: float) -> tuple:
+    """The model's tables, by interpolated Kneser-Ney, from the pair counts of so many `texts`."""
+    counts = stage(counts, "pairs")
+    totals = [
+        F.sum(amount).cast("int").alias(f"{name}_{label}")
+        for label in (0, 1)
+        for name, amount in {
+            "uses": F.col(f"uses_{label}"),
+            "texts": F.col(f"word_texts_{label}"),
+            "contexts": F.sign(f"uses_{label}"),
+        }.items()
+    ]
+    words = counts.groupBy("word").agg(*totals).toArrow()
     # A pair that a single text holds says nothing about others, and leaves all it has to the
     # backoff.
-    recurs = pair_texts.sum(axis=1) > 1
-    total = per(context, kept + given)
-    direct = kept[recurs] / np.maximum(total[context[recurs]], 1)
-    backoff = 1 - per(context[recurs], direct)
-    tables = (
-        table.astype(np.float32) for table in (np.vstack([direct, [0, 0]]), backoff, continuation)
+    pairs = counts.where("pair_texts_0 + pair_texts_1 > 1").toArrow()
+
+    places = HashTable.of_places(words["word"].to_numpy().view(np.uint64))
+    ends = [pairs[name].to_numpy().view(np.uint64) for name in ("context", "word")]
+    context, word = (places.get(hashes, missing=-1) for hashes in ends)
+    uses, holding, contexts = (
+        np.vstack([_both_classes(words, name), [0, 0]]) for name in ("uses", "texts", "contexts")
     )
-    return tuple(words), tuple(HashTable.of_places(chain_hashes(*ends)[recurs])), *tables
+    # A class's own counts are scaled up to the size of the whole sample.
+    scale = uses.sum() / uses.sum(axis=0)
+
+    def discounted(own: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts that each model goes by, before and after the discount."""
+        count = np.where(telling[:, None], own, own.sum(axis=1, keepdims=True))
+        factor = np.where(telling[:, None], scale, 1)
+        return count * factor, np.maximum(count - DISCOUNT, 0) * factor
+
+    def per_context(values: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(context, one, len(uses)) for one in values.T])
+
+    telling_word, pooled = _is_telling(holding, texts, significance), contexts.sum(axis=1)
+    shared = (np.maximum(pooled - DISCOUNT, 0) + DISCOUNT * len(words) / len(pooled)) / pooled.sum()
+    count, kept = discounted(contexts, telling_word)
+    continuation = (kept + np.outer(shared, (count - kept).sum(axis=0))) / count.sum(axis=0)
+
+    pair_uses = _both_classes(pairs, "uses")
+    telling_pair = _is_telling(_both_classes(pairs, "pair_texts"), texts, significance)
+    count, kept = discounted(pair_uses, telling_word[word] | telling_pair)
+    in_lone_pairs = (uses - per_context(pair_uses)).sum(axis=1, keepdims=True)
+    direct = kept / np.maximum(per_context(count) + in_lone_pairs, 1)[context]
+    tables = np.vstack([direct, [0, 0]]), 1 - per_context(direct), continuation
+    known_pairs = HashTable.of_places(chain_hashes(*ends))
+    return tuple(places), tuple(known_pairs), *(table.astype(np.float32) for table in tables)
 
 
 def _constant_model(toxic: bool) -> ToxicityModel:
