@@ -17,7 +17,8 @@ INPUTS = ("brand_id", "category_id", "status", "size_title", "title")
 # What is suggested when there is no priced listing to learn from: a log price of zero.
 UNINFORMED_PRICE = 1.0
 
-_RIDGE = 0.02
+# A term's effect is drawn towards zero as if it had this many more listings that show none.
+_TERM_PRIOR_ROWS = 3.0
 _MAX_ITERATIONS = 15
 # A brand's level is drawn towards the market's as if it had this many more, ordinary listings.
 _BRAND_PRIOR_ROWS = 1.0
@@ -39,7 +40,11 @@ class PriceModel:
     def train(cls, examples: DataFrame, width: int = FEATURE_WIDTH) -> "PriceModel":
         """Learn `actual_price` from rows with `brand_id` and the `terms` of `with_terms`."""
         regression = LinearRegression(
-            labelCol="log_price", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, solver="l-bfgs"
+            labelCol="log_price",
+            regParam=_TERM_PRIOR_ROWS / examples.count(),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            solver="l-bfgs",
         )
         examples = examples.withColumn("log_price", F.log("actual_price"))
         pipeline = Pipeline(stages=[vectorizer(width), regression]).fit(examples)

@@ -159,25 +159,24 @@ def _read_by_header(
     spark: SparkSession, paths: str | list[str], headers: DataFrame, declared: StructType
 ) -> DataFrame:
     """Files with any number of headers: each row picks its cells by its own file's `places`."""
-
-    def read(line_end: str, width: int) -> DataFrame:
-        positional = StructType([_text(f"_{at}") for at in range(width)])
-        rows = _reader(spark, positional, line_end).csv(paths, mode="PERMISSIVE")
-        places = F.transform(
-            F.lit(declared.names), lambda name: F.array_position("names", name) - 1
-        )
-        own = headers.where(F.col("line_end") == line_end).select(
-            "source_file", places.alias("places")
-        )
-        rows = rows.select(F.array(*positional.names).alias("cells"), *_origin())
-        return attach(rows, own, ["source_file"], "inner")
+    places = F.transform(F.lit(declared.names), lambda name: F.array_position("names", name) - 1)
+    # Lines are split at line feeds, which leaves a carriage return in the last cell of some files.
+    last = F.when(F.col("line_end") != "\n", F.array_size("names") - 1)
+    layouts = headers.select("source_file", places.alias("places"), last.alias("unclean"))
+    (width,) = headers.agg(F.max(F.array_size("names"))).first()
+    positional = StructType([_text(f"_{at}") for at in range(width)])
+    rows = _reader(spark, positional, "\n").csv(paths, mode="PERMISSIVE")
+    rows = rows.select(F.array(*positional.names).alias("cells"), *_origin())
 
     def typed(at: int, field: StructField) -> Column:
-        text = F.get("cells", F.col("places")[at].cast("int"))
+        place = F.col("places")[at].cast("int")
+        cleaned = F.nullif(F.regexp_replace(F.get("cells", place), r"\r\z", ""), F.lit(""))
+        text = F.when(place == F.col("unclean"), cleaned).otherwise(F.get("cells", place))
+        if field.dataType == StringType():
+            return text
         misfit = F.raise_error(F.concat(F.lit(f"MALFORMED value of {field.name}: "), text))
         return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), misfit))
 
-    widths = headers.groupBy("line_end").agg(F.max(F.array_size("names"))).collect()
     cells = (typed(at, field).alias(field.name) for at, field in enumerate(declared))
-    rows = union_by_name(*(read(*width) for width in widths))
-    return rows.select(*cells, *StructType.fromDDL(_SOURCE_SCHEMA).names)
+    origin = StructType.fromDDL(_SOURCE_SCHEMA).names
+    return attach(rows, layouts, ["source_file"]).select(*cells, *origin)
