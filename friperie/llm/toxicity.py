@@ -46,7 +46,9 @@ MIN_CONTRAST = 4
 # Quotation marks and other punctuation beyond ASCII that clings to words.
 _OUTER_MARKS = "«»‘’‚“”„‹›¡¿…–—"
 # The gain in nats per token up to which evidence counts in proportion; beyond, by its logarithm.
-_EVIDENCE_UNIT = 0.05
+_EVIDENCE_UNIT = 0.02
+# A text's gain is damped as if it had this many more, usual tokens, for short texts vary by chance.
+_PRIOR_TOKENS = 20
 
 
 class ToxicityModel(NamedTuple):
@@ -62,7 +64,8 @@ class ToxicityModel(NamedTuple):
     direct: np.ndarray
     backoff: np.ndarray
     continuation: np.ndarray
-    # The intercept and slope of the logistic curve.
+    # The gain per token of an ordinary text, and the intercept and slope of the logistic curve.
+    usual_gain: float = 0.0
     curve: tuple[float, float] = (0.0, 1.0)
 
     def judge(self, texts: pa.Array) -> Columns:
@@ -73,8 +76,13 @@ class ToxicityModel(NamedTuple):
         likelihood = self.direct[pair] + self.backoff[np.roll(word, 1)] * self.continuation[word]
         lengths = np.diff(bounds)
         ordinary, toxic = (run_sums(logs, bounds) / lengths for logs in np.log(likelihood).T)
-        score = _sigmoid(self.curve[0] + self.curve[1] * _evidence(toxic - ordinary))
-        return {"score": score * (lengths > 1), "toxic_loglik": toxic, "ordinary_loglik": ordinary}
+        evidence = _evidence(toxic - ordinary - self.usual_gain, lengths)
+        return {
+            "score": _sigmoid(self.curve[0] + self.curve[1] * evidence) * (lengths > 1),
+            "n_tokens": lengths,
+            "toxic_loglik": toxic,
+            "ordinary_loglik": ordinary,
+        }
 
 
 def train_toxicity(
@@ -90,26 +98,18 @@ def train_toxicity(
     """Learn from the documents that `labels` marks with 1 or 0, or from a bounded sample of them.
 
     Of each class, whole texts are taken in the order of their keys' hashes, up to `rows_per_class`
-    and `bytes_per_class`; that bounds the model, which keeps every word of the sample.
-    Copies and near copies count once. An expression is told apart by class if the G statistic of
-    the texts that hold it reaches `significance`.
+    and `bytes_per_class`, none over an eighth of that; this bounds the model, which keeps every
+    word of the sample. Copies and near copies count once. An expression is told apart by class if
+    the G statistic of the texts that hold it reaches `significance`.
 
     Null labels and keys are left out. Without examples of both classes, every score is the same:
     1 if all examples are toxic, and otherwise 0.
     """
     sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
-    sample = _without_copies(sample.where(F.octet_length("text").between(1, bytes_per_class // 8)))
-    spent = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
-    within = narrow_lookup(
-        sample.withColumn("spent", spent).where(f"spent <= {bytes_per_class}").select("draw"),
-        "drawn",
-    )
-    # Counting makes millions of rows out of these few texts, so every core gets a share of them.
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    sample = stage(sample.join(within, "draw", "left_semi").repartition(tasks, "draw"), "examples")
-    classes = sorted(
-        sample.groupBy("label", "class_size").agg(F.count("*").alias("texts")).collect()
-    )
+    sample = sample.where(F.octet_length("text").between(1, bytes_per_class // 8))
+    sample = _within_budget(_without_copies(sample), bytes_per_class)
+    sizes = sample.groupBy("label", "class_size").agg(F.count("*").alias("texts"))
+    classes = sorted(sizes.collect())
     if len(classes) < 2:
         return _constant_model(bool(classes and classes[0].label))
 
@@ -117,22 +117,25 @@ def train_toxicity(
     stems = _telling_stems(sample, texts, significance)
     model = ToxicityModel(stems, *_kneser_ney(_count_pairs(sample, stems), texts, significance))
     gain = F.col("toxic_loglik") - F.col("ordinary_loglik")
-    gains, truth = np.array(score_toxicity(sample, model).select(gain, "label").collect()).T
+    scored = score_toxicity(sample, model).select(gain, "n_tokens", "label").collect()
+    gains, lengths, truth = np.array(scored).T
+    usual = float(np.median(gains[truth == 0]))
     stands_for = np.array([one.class_size / one.texts for one in classes])[truth.astype(int)]
-    return model._replace(curve=_fit_curve(_evidence(gains), truth, stands_for))
+    curve = _fit_curve(_evidence(gains - usual, lengths), truth, stands_for)
+    return model._replace(usual_gain=usual, curve=curve)
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
-    """Add `score`, from 0 to 1, `predicted`, `toxic_loglik` and `ordinary_loglik`, with no shuffle.
+    """Add `score`, from 0 to 1, `predicted`, `n_tokens`, `toxic_loglik` and `ordinary_loglik`.
 
     `predicted` is 1 if the score reaches `threshold`, else 0. Only the text is looked at, and all
     of it. A null or wordless text scores 0, and equal texts score the same. An empty table stays
     empty. Other columns pass through, except that those named like the added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    schema = "score double, toxic_loglik double, ordinary_loglik double"
+    schema = "score double, n_tokens bigint, toxic_loglik double, ordinary_loglik double"
     scored = with_text_columns(
         docs, text, schema, lambda some: ToxicityModel(*shared.value).judge(some)
     )
@@ -150,15 +153,21 @@ def drop_toxic(
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Thin out near copies, or any word of a much-copied text would seem a sign of its class."""
     sketcher = Sketcher(samples=16, band_size=2, bits=64)
-    sketched = stage(
-        with_text_columns(sample, "text", "bands array<bigint>", sketcher.describe), "bands"
-    )
+    sketched = with_text_columns(sample, "text", "bands array<bigint>", sketcher.describe)
+    sketched = stage(sketched, "bands")
     first = F.min("draw").over(Window.partitionBy("label", "band"))
     entries = sketched.select("label", "draw", F.explode("bands").alias("band"))
-    later = entries.withColumn("first", first).where("draw > first")
-    return sketched.join(
-        narrow_lookup(later.select("draw"), "copies"), "draw", "left_anti"
-    ).drop("bands")
+    later = entries.withColumn("first", first).where("draw > first").select("draw")
+    return sketched.drop("bands").join(narrow_lookup(later, "copies"), "draw", "left_anti")
+
+
+def _within_budget(sample: DataFrame, bytes_per_class: int) -> DataFrame:
+    spent = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
+    within = sample.withColumn("spent", spent).where(F.col("spent") <= bytes_per_class)
+    sample = sample.join(narrow_lookup(within.select("draw"), "drawn"), "draw", "left_semi")
+    # Counting makes millions of rows out of these few texts, so every core gets a share of them.
+    tasks = sample.sparkSession.sparkContext.defaultParallelism
+    return stage(sample.repartition(tasks, "draw"), "examples")
 
 
 def _spellings(texts: pa.Array) -> Words:
@@ -318,9 +327,9 @@ def _kneser_ney(counts: DataFrame, texts: np.ndarray, significance: float) -> tu
 
 
 def _constant_model(toxic: bool) -> ToxicityModel:
-    nothing, ones = tuple(HashTable.of_places(np.empty(0, np.uint64))), np.ones((1, 2), np.float32)
-    curve = (np.inf if toxic else -np.inf, 0.0)
-    return ToxicityModel(pa.array([], pa.string()), nothing, nothing, ones * 0, ones, ones, curve)
+    nothing, ones = tuple(HashTable.of_places(np.empty(0, np.uint64))), np.ones((1, 2))
+    model = ToxicityModel(pa.array([], pa.string()), nothing, nothing, ones * 0, ones, ones)
+    return model._replace(curve=(np.inf if toxic else -np.inf, 0.0))
 
 
 def _is_telling(holding: np.ndarray, texts: np.ndarray, significance: float) -> np.ndarray:
@@ -333,8 +342,8 @@ def _is_telling(holding: np.ndarray, texts: np.ndarray, significance: float) ->
     return (2 * statistic >= significance) & (rates.max(axis=1) >= MIN_CONTRAST * rates.min(axis=1))
 
 
-def _evidence(gain: np.ndarray) -> np.ndarray:
-    return np.arcsinh(gain / _EVIDENCE_UNIT)
+def _evidence(gain: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return np.arcsinh(gain * tokens / (tokens + _PRIOR_TOKENS) / _EVIDENCE_UNIT)
 
 
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
