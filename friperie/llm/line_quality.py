@@ -21,12 +21,14 @@ from friperie.llm.batches import Columns, bounds_of, map_batches, pack, unpack,
 from friperie.llm.chains import Chains, expectations, viterbi
 from friperie.llm.frames import labelled_sample
 from friperie.llm.lines import FEATURES, Lines
+from friperie.operators.joins import attach
 from friperie.sources.scratch import stage
 
 CONTENT, BOILERPLATE = 0, 1
-MIN_WORDS = 20
 # Training takes documents in sequences of this many lines.
 SEQUENCE_LINES = 32
+# The lengths of headers and footers. Shorter lines recur by chance, and longer ones as quotations.
+STOCK_LINE_CHARS = (20, 200)
 
 _SCHEMA = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -34,11 +36,15 @@ _SCHEMA = """
 
 
 class LineModel(NamedTuple):
-    """The scores of a first label, of each pair of labels, and of each feature for boilerplate."""
+    """The scores of a first label, of each pair of labels, and of each feature for boilerplate.
+
+    One feature is being among `stock_lines`: those that several training texts had as boilerplate.
+    """
 
     start: np.ndarray
     transition: np.ndarray
     weights: np.ndarray
+    stock_lines: pa.Array = pa.array([], pa.string())
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each line's own score for either label."""
@@ -47,7 +53,8 @@ class LineModel(NamedTuple):
     def describe(self, texts: pa.Array) -> Columns:
         """The counts and the line labels of each text."""
         lines = Lines(texts)
-        labels = viterbi(self.scores(lines.features()), lines.bounds, self.start, self.transition)
+        scores = self.scores(lines.features(self.stock_lines))
+        labels = viterbi(scores, lines.bounds, self.start, self.transition)
         chars, unwanted = lines.per_text(lines.chars), labels == BOILERPLATE
         return {
             "n_words": lines.per_text(lines.word_counts),
@@ -63,12 +70,15 @@ class LineModel(NamedTuple):
         }
 
 
+# The model to which every line is content.
+UNTRAINED = LineModel(np.zeros(2), np.zeros((2, 2)), np.zeros(len(FEATURES)))
+
+
 def weak_line_labels(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 2_000,
     min_spread: int = 4,
-    min_words: int = MIN_WORDS,
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
@@ -77,22 +87,21 @@ def weak_line_labels(
 
     All lines of a bad document count as boilerplate. In a good one, those do that stand beside at
     least `min_spread` different lines in the sample, as a footer does and a copied article does
-    not. Texts under `min_words` are left out.
+    not. Texts that fail the base rules of `judge_quality` are left out.
     """
     sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
-    # A text that is bad for being short says nothing against its lines.
-    sample = stage(sample.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words), "examples")
+    # A text that is bad for being short or repetitive says nothing against its lines.
+    sample = judge_quality(sample, UNTRAINED).where(~F.col("base_failed")).select(sample.columns)
+    sample = stage(sample, "examples")
     lines = sample.select("draw", "label", F.split("text", "\n").alias("all"))
     lines = lines.select("*", F.posexplode("all").alias("number", "line"))
     beside = F.xxhash64(*(F.get("all", F.col("number") + step) for step in (-1, 1)))
-    # A word or two can recur by chance.
-    line = F.when(F.length("line") >= 20, F.xxhash64("line")).otherwise(
-        F.xxhash64("draw", "number")
-    )
+    may_recur = F.length("line").between(*STOCK_LINE_CHARS)
+    line = F.when(may_recur, F.xxhash64("line")).otherwise(F.xxhash64("draw", "number"))
     lines = lines.select("draw", "label", "number", line.alias("line"), beside.alias("beside"))
     spread = lines.groupBy("line").agg(F.count_distinct("beside").alias("spread"))
     unwanted = F.when((F.col("label") == 0) | (F.col("spread") >= min_spread), F.col("number"))
-    numbers = lines.join(spread, "line").groupBy("draw")
+    numbers = attach(lines, spread, ["line"]).groupBy("draw")
     numbers = numbers.agg(F.collect_list(unwanted).alias("boilerplate_lines"))
     return sample.join(numbers, "draw").select("text", "boilerplate_lines")
 
@@ -105,6 +114,14 @@ def train_line_model(
     It is fitted on a sample, drawn by hash, of at most `max_sequences` runs of `SEQUENCE_LINES`
     lines. Without any example, every line is content.
     """
+    examples = stage(examples.select("text", "boilerplate_lines"), "examples")
+    marked = F.filter(
+        F.split("text", "\n"), lambda _, at: F.array_contains("boilerplate_lines", at)
+    )
+    stock = examples.select(F.explode(F.array_distinct(marked)).alias("line"))
+    stock = stock.where(F.length("line").between(*STOCK_LINE_CHARS)).groupBy("line").count()
+    stock = stock.where("count >= 3").orderBy(F.desc("count"), "line")
+    stock_lines = stock.limit(max_sequences * SEQUENCE_LINES).toArrow()["line"].combine_chunks()
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for some in (batch[at : at + 64] for batch in batches for at in range(0, len(batch), 64)):
@@ -113,14 +130,15 @@ def train_line_model(
             truth = np.concatenate([np.isin(own, bad or []) for own, bad in zip(numbers, marked)])
             inside = np.arange(len(truth)) - np.repeat(lines.bounds[:-1], np.diff(lines.bounds))
             bounds = np.append(np.flatnonzero(inside % SEQUENCE_LINES == 0), len(truth))
-            rows = np.column_stack([truth, lines.features()]).astype(np.float32)
+            rows = np.column_stack([truth, lines.features(stock_lines)]).astype(np.float32)
             yield {"lines": pack(rows.ravel(), bounds * rows.shape[1])}
 
-    packed = map_batches(examples.select("text", "boilerplate_lines"), "lines binary", sequences)
+    packed = map_batches(examples, "lines binary", sequences)
     packed = packed.orderBy(F.xxhash64("lines")).limit(max_sequences).toArrow()
     values, bounds = unpack(packed["lines"].combine_chunks(), np.float32)
     rows = values.reshape(-1, 1 + len(FEATURES)).astype(np.float64)
-    return fit_field(rows[:, 1:], rows[:, 0].astype(int), bounds // rows.shape[1], steps)
+    model = fit_field(rows[:, 1:], rows[:, 0].astype(int), bounds // rows.shape[1], steps)
+    return model._replace(stock_lines=stock_lines)
 
 
 def fit_field(features: np.ndarray, truth: np.ndarray, bounds: np.ndarray, steps: int) -> LineModel:
@@ -152,7 +170,7 @@ def judge_quality(
     docs: DataFrame,
     model: LineModel,
     min_content_share: float = 0.5,
-    min_words: int = MIN_WORDS,
+    min_words: int = 20,
     max_repeat_percent: int = 30,
     text: str = "text",
 ) -> DataFrame:

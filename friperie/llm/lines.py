@@ -29,6 +29,8 @@ FEATURES = (
     "starts_sentence",
     "ends_sentence",
     "notice",
+    "stock_line",
+    "stock_neighbours",
     "first",
     "last",
 )
@@ -64,12 +66,15 @@ class Lines:
         """Sum a value of each line over each text."""
         return run_sums(values, self.bounds)
 
-    def features(self) -> np.ndarray:
+    def features(self, stock_lines: pa.Array) -> np.ndarray:
         """A row for each line and a column for each of `FEATURES`, all of a size near 1."""
         vocabulary, codes, _ = self._words
-        first, last, place = self._word_bounds[:-1], self._word_bounds[1:] - 1, np.arange(
-            len(self.chars)
-        )
+        first, last = self._word_bounds[:-1], self._word_bounds[1:] - 1
+        opens, closes = np.diff(self._text_of, prepend=-1) != 0, np.diff(
+            self._text_of, append=-1
+        ) != 0
+        is_stock = pc.is_in(self._lines, stock_lines).to_numpy(zero_copy_only=False)
+        beside_stock = np.roll(is_stock, 1) & ~opens, np.roll(is_stock, -1) & ~closes
         is_capital, ends_sentence, is_wordless = (
             pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)
             for pattern in (r"^\p{Lu}", r"[.!?。][\"')»”]*$", r"^\P{L}*$")
@@ -93,8 +98,11 @@ class Lines:
             "starts_sentence": is_capital[codes[first]],
             "ends_sentence": ends_sentence[codes[last]],
             "notice": pc.match_substring_regex(self._lines, NOTICE).to_numpy(zero_copy_only=False),
-            "first": place == self.bounds[self._text_of],
-            "last": place == self.bounds[self._text_of + 1] - 1,
+            "stock_line": is_stock,
+            # Junk tends to go on, but a header does not; this lets the field tell the two apart.
+            "stock_neighbours": sum(beside_stock),
+            "first": opens,
+            "last": closes,
         }
         return np.column_stack([values[name] for name in FEATURES])
 

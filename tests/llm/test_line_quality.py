@@ -6,13 +6,12 @@ import numpy as np
 import pytest
 
 from friperie.llm.line_quality import (
-    LineModel,
+    UNTRAINED,
     judge_quality,
     strip_boilerplate,
     train_line_model,
     weak_line_labels,
 )
-from friperie.llm.lines import FEATURES
 from friperie.llm.queries import quality_verdicts
 from tests.llm.support import (
     ODD_TEXTS,
@@ -25,7 +24,6 @@ from tests.llm.support import (
 )
 from tests.support import values
 
-UNTRAINED = LineModel(np.zeros(2), np.zeros((2, 2)), np.zeros(len(FEATURES)))
 LABELS = "doc_id long, quality int"
 
 
@@ -81,16 +79,16 @@ def test_weak_labels_mark_bad_documents_and_footers_but_not_copies(spark):
     writer, footer = Writer(1), "The same footer under many articles."
     texts = [f"{writer.article(2)}\n{footer}" for _ in range(5)] + [writer.article(2)] * 5
     marks = [(doc, 1) for doc in range(11)] + [(11, 0), (11, 0), (12, None), (None, 0), (99, 0)]
-    docs = documents(spark, [*texts, None, "bad\nlines", "unlabelled"])
-    examples = weak_line_labels(docs, spark.createDataFrame(marks, LABELS), min_words=0)
+    docs = documents(spark, [*texts, None, writer.article(2), writer.article(2)])
+    examples = weak_line_labels(docs, spark.createDataFrame(marks, LABELS))
     found = sorted(map(sorted, values(examples, "boilerplate_lines")))
-    assert found == [[]] * 6 + [[0, 1]] + [[2]] * 5
+    assert found == [[]] * 5 + [[0, 1]] + [[2]] * 5
 
 
 def test_empty_tables_give_a_model_that_keeps_every_line(spark):
     docs = documents(spark, [])
     model = train_line_model(weak_line_labels(docs, spark.createDataFrame([], LABELS)))
-    assert not any(part.any() for part in model)
+    assert not any(part.any() for part in (model.start, model.transition, model.weights))
     assert judge_quality(docs, model).collect() == []
 
 
