@@ -4,8 +4,6 @@ import math
 from collections import Counter
 from fractions import Fraction
 
-import pytest
-
 from friperie.llm.mixing import mix_sources, mixture, tempered_weights, weight_table
 from friperie.llm.queries import source_mixture
 from tests.llm.support import ODD_TEXTS, documents, final_plan, records, with_clashing_columns
