@@ -64,19 +64,15 @@ def search_category_export(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, taxonomies, brands = read_tables(
         spark, data_dir, "search_pages", "search_taxonomy", "brands"
     )
-    shown = dict.fromkeys(["id", "name", "description", "price_cents", "sold"], "string")
-    shown |= dict.fromkeys(["pictures", "size_label", "colors_all_name"], "string")
-    shown |= {"id": "bigint", "price_cents": "bigint", "sold": "boolean"}
+    shown = "id name description price_cents sold pictures size_label colors_all_name".split()
+    types = dict(page_id="bigint", pos="int", id="bigint", price_cents="bigint", sold="boolean")
     collection = CategoryCollection(spark, scratch_folder(spark, "search-export"))
     collection.collect_pages(pages, taxonomies)
-    exported = collection.export(brands, always=list(shown)).read().drop("file_order")
+    exported = collection.export(brands, always=shown).read().drop("file_order")
     place = ["page_id", "pos", "brand_slug", "snapshot_date", "parent_category", "sub_category"]
     cells = F.array(*map(quoted, exported.drop(*place).columns))
-    return exported.select(
-        *place,
-        *(F.col(name).try_cast(data_type) for name, data_type in shown.items()),
-        F.size(F.array_compact(cells)).alias("filled_count"),
-    )
+    exported = exported.select(*place, *shown, F.size(F.array_compact(cells)).alias("filled_count"))
+    return exported.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
 def search_collect_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from friperie.operators.reshape import quoted, union_by_name
 from friperie.sources import files
 from friperie.sources.loose_files import source_columns
 from friperie.sources.scratch import stage
-from friperie.sources.stored import KeyedTable, Write
+from friperie.sources.stored import WRITE, KeyedTable, Write
 
 _DIALECT = {
     "header": True,
@@ -73,29 +73,25 @@ class CsvExports(KeyedTable):
 
     def export(self, rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> None:
         """Write the `columns` in `order`. A small export gets one file, and a large one many."""
-        tasks, place = int(self.spark.conf.get("spark.sql.shuffle.partitions")), [
-            *self.partition_by, *order
-        ]
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        place = [*self.partition_by, *order]
         ordered = rows.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
         self.append(ordered.select(*self.partition_by, *map(quoted, columns)))
 
     def _write(self, rows: DataFrame, folder: str, earlier: Sequence[Write]) -> None:
-        as_text = (
-            field if field.name in self.partition_by else _text(field.name) for field in rows.schema
-        )
-        files.write_text(self.spark, f"{folder}/_schema.json", StructType(list(as_text)).json())
+        in_files = map(_text, rows.drop(*self.partition_by).columns)
+        schema = StructType([*in_files, *rows.select(*self.partition_by).schema])
+        files.write_text(self.spark, f"{folder}/_schema.json", schema.json())
         _write(rows, folder, self.partition_by, "append")
 
-    def _load(self, writes: Sequence[Write], number: str) -> DataFrame:
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
         def load(write: Write) -> DataFrame:
-            rows = _reader(self.spark, self._schema([write]), "\n").csv(
-                files.glob_escape(write.folder)
-            )
-            name = F.input_file_name()
+            reader, name = _reader(self.spark, self._schema([write]), "\n"), F.input_file_name()
             order = F.struct(F.length(name), name, F.monotonically_increasing_id())
-            return rows.withColumns({"file_order": order, number: F.lit(write.number)})
+            rows = reader.csv(files.glob_escape(write.folder))
+            return rows.withColumns({"file_order": order, WRITE: F.lit(write.number)})
 
-        return union_by_name(*map(load, writes))
+        return union_by_name(*map(load, writes)) if writes else super()._scan(writes)
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:

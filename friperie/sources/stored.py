@@ -30,11 +30,13 @@ from friperie.sources.scratch import staged
 log = logging.getLogger(__name__)
 
 PARTS = 16_384
+# The column with the number of the write that a scanned row comes from.
+WRITE = "stored_write"
 
-_WRITE, _NOTE, _GONE, _PART = "stored_write", "stored_note", "stored_gone", "stored_part"
+_NOTE, _GONE, _PART = "stored_note", "stored_gone", "stored_part"
 # Readers skip whole row groups, so a table that is read in parts has small ones.
 _PART_ROW_GROUP_BYTES = 16 << 20
-_FOLDER = re.compile(rf"(.*/{_WRITE}=([0-9]+)\.([\w-]+)\.[\w-]+)/_SUCCESS")
+_FOLDER = re.compile(rf"(.*/{WRITE}=([0-9]+)\.([\w-]+)\.[\w-]+)/_SUCCESS")
 # The label of a write that takes the place of all writes from that number on.
 _REPLACES = re.compile(r"replaces_from_([0-9]+)-")
 
@@ -63,11 +65,6 @@ def notes_in(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(_NOTE).isNotNull()).select(f"{_NOTE}.*")
 
 
-def without_notes(rows: DataFrame) -> DataFrame:
-    """Stored rows without their notes."""
-    return rows.where(F.col(_NOTE).isNull()).drop(_NOTE) if _NOTE in rows.columns else rows
-
-
 class Write(NamedTuple):
     """One finished write of a table."""
 
@@ -102,7 +99,7 @@ class AppendTable:
         """The finished writes, oldest first."""
         if self._listed is not None:
             return self._listed
-        markers = files.glob(self.spark, f"{files.glob_escape(self.path)}/{_WRITE}=*/_SUCCESS")
+        markers = files.glob(self.spark, f"{files.glob_escape(self.path)}/{WRITE}=*/_SUCCESS")
         found = (_FOLDER.fullmatch(marker).groups() for marker in markers)
         return [Write(folder, int(number), label) for folder, number, label in found]
 
@@ -132,7 +129,7 @@ class AppendTable:
         if any(write.label == label for write in writes):
             return
         number = writes[-1].number + 1 if writes else 0
-        folder = f"{self.path}/{_WRITE}={number:09d}.{label}.{new_label('attempt')}"
+        folder = f"{self.path}/{WRITE}={number:09d}.{label}.{new_label('attempt')}"
         self._write(rows, folder, writes)
         writes.append(Write(folder, number, label))
         if log.isEnabledFor(logging.INFO):
@@ -152,16 +149,14 @@ class AppendTable:
         if self.cluster_by:
             # Unlike a repartition, a rebalance splits a hot value over as many tasks as it needs.
             # A folder is shared by a few tasks only, or each would write a small file into it.
-            share = F.pmod(F.hash(*self.cluster_by), F.lit(self._tasks_per_folder()))
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            share = F.pmod(F.hash(*self.cluster_by), F.lit(max(tasks // 8, 1)))
             spread = [*self.partition_by, "_share"] if self.partition_by else self.cluster_by
             rows = rows.withColumn("_share", share).hint("rebalance", *spread).drop("_share")
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         writer = rows.write.mode("append").partitionBy(*self.partition_by).options(**self._options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _tasks_per_folder(self) -> int:
-        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8, 1)
-
     def _schema(self, writes: Sequence[Write]) -> StructType:
         text = files.read_text(self.spark, f"{writes[-1].folder}/_schema.json")
         return StructType.fromJson(json.loads(text))
@@ -169,16 +164,11 @@ class AppendTable:
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        return self._load(writes, _WRITE)
-
-    def _load(self, writes: Sequence[Write], number: str) -> DataFrame:
-        """All rows of the writes, each with its write's `number`."""
-        schema = StructType([*self._schema(writes), StructField(_WRITE, StringType())])
+        schema = StructType([*self._schema(writes), StructField(WRITE, StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(files.glob_escape(write.folder) for write in writes))
-        return rows.select(*schema.names).withColumn(
-            number, F.substring_index(_WRITE, ".", 1).cast("bigint")
-        )
+        folders = [files.glob_escape(write.folder) for write in writes]
+        number = F.substring_index(WRITE, ".", 1).cast("bigint")
+        return reader.parquet(*folders).select(*schema.names).withColumn(WRITE, number)
 
 
 class KeyedTable(AppendTable):
@@ -282,10 +272,10 @@ class KeyedTable(AppendTable):
 
         rows = scan(writes)
         if len(writes) > 1:
-            updates = scan(writes[1:]).groupBy(*self.keys).agg(F.max(_WRITE).alias("_newest"))
+            updates = scan(writes[1:]).groupBy(*self.keys).agg(F.max(WRITE).alias("_newest"))
             rows = attach(rows, updates, self.keys, nulls_match=True)
-            rows = rows.where(F.col(_WRITE) == F.coalesce("_newest", _WRITE))
-        return rows.drop(_WRITE, "_newest")
+            rows = rows.where(F.col(WRITE) == F.coalesce("_newest", WRITE))
+        return rows.drop(WRITE, "_newest")
 
     def _worth_folding(self, writes: list[Write]) -> list[Write]:
         """Leave out old writes that outweigh all later ones, so the bulk is seldom rewritten."""
@@ -310,10 +300,10 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _visible(rows: DataFrame, with_notes: bool) -> DataFrame:
-    if _GONE in rows.columns:
-        rows = rows.where(F.col(_GONE).isNull())
-    rows = rows.drop(_WRITE, _GONE, _PART)
-    return rows if with_notes else without_notes(rows)
+    for mark in [_GONE] if with_notes else [_GONE, _NOTE]:
+        if mark in rows.columns:
+            rows = rows.where(F.col(mark).isNull()).drop(mark)
+    return rows.drop(WRITE, _PART)
 
 
 def _extended(stored: StructType, incoming: StructType) -> StructType:
