@@ -46,10 +46,13 @@ def list_entries(html: ColumnOrName, class_token: str) -> Column:
 
     def entries(sections: Column) -> Column:
         def content(section: Column, at: Column) -> Column:
+            following = F.get(sections, at + 1)
+            # The plain searches spare most sections their patterns.
+            is_entry = section.contains(class_token) & section.rlike(rf"\A{entry_start}")
+            has_list = ~following.startswith("</") & (_depth_change(following) > 0)
             whole = F.array_join(F.slice(sections, at + 1, _entry_sections(sections, at)), "")
-            whole = F.when(_depth_change(F.get(sections, at + 1)) > 0, whole).otherwise(section)
-            inner = F.regexp_replace(whole, rf"\A{_TAG}", "")
-            return F.when(section.rlike(rf"\A{entry_start}"), inner)
+            outer = F.when(is_entry, F.when(has_list, whole).otherwise(section))
+            return F.regexp_replace(outer, rf"\A{_TAG}", "")
 
         return F.array_compact(F.transform(sections, content))
 

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A batch of 4,096 whole responses, the default, can take gigabytes in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Responses compress tenfold, so a megabyte of them is well worth a task where cores are idle.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let every batch of a stream, and every later job, reuse the code compiled for the first.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
