@@ -12,11 +12,11 @@ COMMANDS = [
     "validate",
     "archive",
     "collect-catalog --brands 101,104 --categories all --pages 2 --import-state",
-    "resume-catalog --import-saved",
+    "plan-catalog --brands 101 --categories all --pages 2 --order newest_first",
+    "facet-items --facets color seller.id --price-starts 0 100",
     "merge-catalog --import-saved",
     "compact-catalog",
     "audit-catalog",
-    "collect-search-categories --taxonomy macro --single",
     "resume-search",
     "publish --kind dated",
     "enrich-conditions",
@@ -73,3 +73,18 @@ def test_prices_from_an_earlier_export_equal_those_from_the_pages(spark, data_ro
     run(spark, data_root, "export-shop-prices", f"{output}_b")
     from_export, from_pages = (csv_rows(f"{output}_{name}_price_by_condition") for name in "ab")
     assert from_export == from_pages != []
+
+
+def test_a_stored_walk_is_exported(spark, data_root, output):
+    run(spark, data_root, "resume-catalog --import-saved", output)
+    run(spark, data_root, "export-walks", output)
+    assert any(Path(output, "csv").rglob("part-*.csv"))
+
+
+def test_a_stored_search_run_is_exported_enriched_and_searched(spark, data_root, output):
+    run(spark, data_root, "collect-search-categories --taxonomy macro --single --restart", output)
+    run(spark, data_root, "export-search-categories --single", output)
+    run(spark, data_root, f"enrich-conditions --listings {output}/single --stored", f"{output}/a")
+    run(spark, data_root, f"search --listings {output}/a --facets condition", f"{output}/b")
+    assert any(Path(output, "single_csv").rglob("part-*.csv"))
+    assert "bon état" in {row["label"] for row in csv_rows(f"{output}/b")}
