@@ -245,11 +245,18 @@ def _telling_stems(sample: DataFrame, texts: np.ndarray, significance: float) ->
                 }
 
     counts = map_batches(sample, "stem string, label int, texts bigint", count).groupBy("stem")
-    counts = counts.agg(*_per_class("texts", F.col("texts"))).where(
-        "texts_0 + texts_1 > 1"
-    ).toArrow()
-    telling = _is_telling(_both_classes(counts, "texts"), texts, significance)
-    return counts["stem"].combine_chunks().filter(telling)
+    counts = counts.agg(*_per_class("texts", F.col("texts")))
+    counts = counts.where("texts_0 + texts_1 > 1").toArrow()
+    counts = counts.filter(_is_telling(_both_classes(counts, "texts"), texts, significance))
+    ordinary, toxic = np.log(_both_classes(counts, "texts") / texts + 1 / texts.sum()).T
+    strength = dict(zip(counts["stem"].to_pylist(), np.abs(toxic - ordinary)))
+    # A stem that tells no more than a shorter one would only divide that one's evidence.
+    stems = [
+        stem
+        for stem, own in strength.items()
+        if all(own > strength.get(stem[:length], 0) for length in range(len(stem)))
+    ]
+    return pa.array(stems, pa.string())
 
 
 def _count_pairs(sample: DataFrame, stems: pa.Array) -> DataFrame:
