@@ -6,7 +6,8 @@ SQL functions.
 
 Tokens are numbers and runs of letters, so punctuation, currency signs and spacing never matter. Any
 capitalised word may be a name, as nothing tells one apart at the start of a sentence. Items are
-also indexed without name slots, which finds their copies in lower or upper case.
+also indexed with no and with all words as names, which finds their copies in lower, upper or title
+case.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -98,9 +99,8 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame, key: str = "doc_id")
     found = matches.groupBy(key).agg(F.count("*").alias(count), F.max(F.struct(*names)).alias(best))
     flagged = docs.join(narrow_lookup(found, "contaminated"), key, "left")
     added = {"contaminated": F.col(count).isNotNull(), "n_items": F.coalesce(count, F.lit(0))}
-    return flagged.withColumns(
-        added | {name: F.col(best)[name] for name in names}
-    ).drop(count, best)
+    added |= {name: F.col(best)[name] for name in names}
+    return flagged.withColumns(added).drop(count, best)
 
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -134,11 +134,12 @@ def _with_template(texts: DataFrame, has_names: Column) -> DataFrame:
 
 
 def _item_templates(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
-    """Each item's `words` and `codes` in two forms: with and without name slots."""
-    items = benchmark.select("item_id", "text").distinct()
-    items = items.withColumn("has_names", F.explode(F.array(F.lit(True), F.lit(False))))
-    items = items.withColumn("form", F.xxhash64("item_id", "text", "has_names"))
-    items = _with_template(items, F.col("has_names")).drop("has_names")
+    """Each item's `words` and `codes` in three forms: its own, no or all words are names."""
+    items, names = benchmark.select("item_id", "text").distinct(), F.col("names")
+    items = items.withColumn("names", F.explode(F.lit(["own", "none", "all"])))
+    items = items.withColumn("form", F.xxhash64("item_id", "text", names))
+    codes = F.when(names == "all", F.array_repeat(F.lit(_NAME), F.size("codes")))
+    items = _with_template(items, names == "own").withColumn("codes", F.coalesce(codes, "codes"))
     return items.where(F.size("codes") >= min_item_tokens)
 
 

@@ -30,6 +30,7 @@ ITEMS = [ORIGINAL, "Which river flows through old Lyon?", "Why not?", NUMBERS, N
 CASES = {
     ORIGINAL: (0, 0),
     ORIGINAL.upper(): (0, 0),
+    ORIGINAL.title(): (0, 0),
     ORIGINAL.lower().replace(" ", ",\n "): (0, 0),
     ORIGINAL[:70] + " etc.": (0, 0),
     ORIGINAL.replace("river", "old stream"): (0, 0),
