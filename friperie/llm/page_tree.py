@@ -191,9 +191,7 @@ def _tokens(markup: str) -> Iterator[tuple[str, str, str, str]]:
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
     """An element's label and role. The label has no digits, as those often differ by page."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(
-        given.get(name, "") for name in ("class", "id", "role")
-    ).split() if given else []
+    names = [name for kind in ("class", "id", "role") for name in given.get(kind, "").split()]
     label = _DIGITS.sub("", ".".join([tag, *names])) if names else tag
     is_hidden = "hidden" in given or ("style" in given and _HIDDEN_STYLE.search(given["style"]))
     if tag in FURNITURE_TAGS or is_hidden:

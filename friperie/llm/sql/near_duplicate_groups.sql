@@ -4,14 +4,22 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), windows AS (
+    SELECT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                             lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM (
+        SELECT doc_id, len(words) AS size, generate_subscripts(words, 1) AS place,
+               unnest(words) AS word
+        FROM worded
+    )
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(size - 4, 1)
 ), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[place : place + 4], ' ')
-        FOR place IN generate_series(1, least(len(words), greatest(len(words) - 4, 1)))
-    ]) AS shingles
-    FROM worded
+    SELECT doc_id, count(DISTINCT shingle) AS size
+    FROM documents LEFT JOIN windows USING (doc_id)
+    GROUP BY doc_id
 ), entries AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT DISTINCT doc_id, size, shingle FROM windows JOIN sets USING (doc_id)
 ), links AS (
     SELECT one.doc_id, other.doc_id AS partner
     FROM entries AS one JOIN entries AS other USING (shingle)
@@ -22,7 +30,7 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT links.doc_id, target FROM links JOIN reached ON reached.doc_id = partner
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(target) AS component_id,
+SELECT doc_id, size AS n_shingles, min(target) AS component_id,
        doc_id = min(target) AS kept
 FROM sets JOIN reached USING (doc_id)
-GROUP BY doc_id, len(shingles)
+GROUP BY doc_id, size
