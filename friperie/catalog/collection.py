@@ -148,9 +148,8 @@ def read_scans(
             "is_new": F.col("page_no") > F.col("pages_stored"),
         }
     )
-    usable, next_page = (F.col("verdict") == "ok") & F.col("known") & is_wanted, F.col(
-        "pages_done"
-    ) + 1
+    usable = (F.col("verdict") == "ok") & F.col("known") & is_wanted
+    next_page = F.col("pages_done") + 1
     judged = mark_read_pages(judged, ["scan"], usable, F.col("is_final"), next_page, max_pages)
     note = dict.fromkeys([*_PAGE, *scans.columns, "cats_arg", *_JUDGEMENT])
     rows = explode_with_note(

@@ -6,6 +6,7 @@ a note on every page, from which the failed pages are reported and a restart kno
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -196,12 +197,11 @@ def read_requests(pages: DataFrame, asked: DataFrame, *further: Column) -> DataF
     is_planned = F.col("announced").isNotNull() & (F.col("page_no") < requests.planned_pages())
     sized = sized.withColumn("flat", flat_items(F.when(is_planned & is_good, F.col("payload"))))
     note = [*asked.columns, "page_no", "page_id", "attempts", "ids", "announced"]
-    row_id = (
-        F.col("page_id").cast("decimal(20,0)") + F.lit(str(2**64)).cast("decimal(20,0)")
-    ) * 10**9
+    page, beyond_saved = F.col("page_id").cast("decimal(20,0)"), F.lit(Decimal(2**64))
+    row_id = (beyond_saved + page) * 10**9 + F.col("pos")
     return select_with_note(
         explode_with_note(sized, F.when(is_planned, F.col("body.items")), note),
-        (row_id + F.col("pos")).cast("decimal(30,0)").alias("row_id"),
+        row_id.cast("decimal(30,0)").alias("row_id"),
         *("page_id", "pos", *asked.columns, "page_no", "snapshot_date", *further),
         *listing_columns(),
         F.get("flat", "pos").alias("fields"),

@@ -28,10 +28,8 @@ def current_listings(snapshots: DataFrame, columns: Sequence[str] | None = None)
 def mark_current(snapshots: DataFrame) -> DataFrame:
     """Add `is_current`: whether a row is the one that `current_listings` chooses for its id."""
     current = current_listings(snapshots, ["row_id"]).toDF("id", "_current")
-    marked = attach(snapshots, current, ["id"])
-    return marked.withColumn(
-        "is_current", F.col("row_id").eqNullSafe(F.col("_current"))
-    ).drop("_current")
+    is_current = F.col("row_id").eqNullSafe(F.col("_current"))
+    return attach(snapshots, current, ["id"]).withColumn("is_current", is_current).drop("_current")
 
 
 def listing_url(host: str = SEARCH_HOST) -> Column:
