@@ -29,9 +29,8 @@ class Chains:
         """The rows of each step, after the rows of the same sequences a step before, if any."""
         earlier = None
         for start, end in zip(self._starts, self._starts[1:]):
-            yield None if earlier is None else slice(
-                earlier, earlier + end - start
-            ), slice(start, end)
+            before = None if earlier is None else slice(earlier, earlier + end - start)
+            yield before, slice(start, end)
             earlier = start
 
 

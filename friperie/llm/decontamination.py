@@ -147,11 +147,8 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     """A row with the hash of the `window` of each `width` that starts `at` each token."""
 
     def digest(width: int) -> Column:
-        codes, words = (
-            [F.get(name, F.col("at") + step) for step in range(width)] for name in (
-                "codes", "words"
-            )
-        )
+        places = [F.col("at") + step for step in range(width)]
+        codes, words = ([F.get(name, at) for at in places] for name in ("codes", "words"))
         slots = sum((code < 0).cast("int") for code in codes)
         return F.when(slots * 2 <= width, F.xxhash64(*codes)).otherwise(F.xxhash64(*words))
 
@@ -161,9 +158,8 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     window = digest(widths[-1])
     for width in widths[:-1]:
         window = F.when(F.col("width") == width, digest(width)).otherwise(window)
-    return starts.where(F.col("at") + F.col("width") <= F.size("codes")).withColumn(
-        "window", window
-    )
+    fits = F.col("at") + F.col("width") <= F.size("codes")
+    return starts.where(fits).withColumn("window", window)
 
 
 def _sifted(windows: DataFrame, index: DataFrame) -> DataFrame:

@@ -70,9 +70,8 @@ class Lines:
         """A row for each line and a column for each of `FEATURES`, all of a size near 1."""
         vocabulary, codes, _ = self._words
         first, last = self._word_bounds[:-1], self._word_bounds[1:] - 1
-        opens, closes = np.diff(self._text_of, prepend=-1) != 0, np.diff(
-            self._text_of, append=-1
-        ) != 0
+        opens = np.diff(self._text_of, prepend=-1) != 0
+        closes = np.diff(self._text_of, append=-1) != 0
         is_stock = pc.is_in(self._lines, stock_lines).to_numpy(zero_copy_only=False)
         beside_stock = np.roll(is_stock, 1) & ~opens, np.roll(is_stock, -1) & ~closes
         is_capital, ends_sentence, is_wordless = (

@@ -45,9 +45,8 @@ def duplicate_groups(
 
     candidates = stage(_candidates(nodes), "candidates")
     in_buckets = candidates.withColumns({"group": F.explode("buckets"), "shingles": F.lit(b"")})
-    clusters = connected_components(
-        spanning_links(in_buckets.drop("buckets"), sketcher, tile_bytes)
-    )
+    likely = spanning_links(in_buckets.drop("buckets"), sketcher, tile_bytes)
+    clusters = connected_components(likely)
     in_clusters = _with_shingles(texts, clusters.toDF("node", "group"), sketcher)
     in_clusters = in_clusters.join(candidates.drop("buckets"), "node")
     links = spanning_links(in_clusters, sketcher, tile_bytes)
@@ -115,7 +114,6 @@ def _with_shingles(texts: DataFrame, clusters: DataFrame, sketcher: Sketcher) ->
         sets = sketcher.shingle_sets(texts)
         return {"shingles": pack(np.concatenate(sets), bounds_of(list(map(len, sets))))}
 
-    wanted = texts.withColumnRenamed("doc", "node").join(
-        narrow_lookup(clusters, "clusters"), "node"
-    )
+    clusters = narrow_lookup(clusters, "clusters")
+    wanted = texts.withColumnRenamed("doc", "node").join(clusters, "node")
     return with_text_columns(wanted.distinct(), "text", "shingles binary", shingle).drop("text")

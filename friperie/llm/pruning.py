@@ -81,8 +81,7 @@ def _inherited_roles(
     """
     lines = [_ancestry(parents, node) for node in headlines]
     headed = {node for line in lines for node in line if roles[node] == ARTICLE}
-    # A name such as 'content-sidebar-wrap', or a form around the page, does not condemn the
-    # article.
+    # A name like 'content-sidebar-wrap', or a form around the page, does not condemn the article.
     wrapped = headed.union(node for node, role in enumerate(roles) if role == MAIN)
     wrappers = {outer for node in wrapped for outer in _ancestry(parents, node)}
     furniture, marked = [False], [0]

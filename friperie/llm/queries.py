@@ -68,11 +68,9 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt without the labels of a held-out quarter."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    held_out = fold_of("doc_id", TOXICITY_FOLDS) == HELD_OUT_FOLD
+    held_out = (fold_of("doc_id", TOXICITY_FOLDS) == HELD_OUT_FOLD).alias("held_out")
     return score_toxicity(docs, toxicity_model(spark, sf_dir)).select(
-        "doc_id", held_out.alias(
-            "held_out"
-        ), "score", "predicted", "toxic_loglik", "ordinary_loglik"
+        "doc_id", held_out, "score", "predicted", "toxic_loglik", "ordinary_loglik"
     )
 
 

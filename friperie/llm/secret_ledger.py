@@ -127,13 +127,10 @@ class SecretLedger:
         wanted = F.lit(list(self.rules))
         if not self.entries.exists():
             return blobs.withColumn("due", wanted)
-        done = self.entries.read().groupBy("blob").agg(
-            F.flatten(F.collect_list("scanned")).alias("done")
-        )
-        due = F.array_except(wanted, F.coalesce("done", F.array()))
-        return blobs.join(done, "blob", "left").select("blob", due.alias("due")).where(
-            "size(due) > 0"
-        )
+        by_blob = self.entries.read().groupBy("blob")
+        done = by_blob.agg(F.flatten(F.collect_list("scanned")).alias("done"))
+        due = F.array_except(wanted, F.coalesce("done", F.array())).alias("due")
+        return blobs.join(done, "blob", "left").select("blob", due).where("size(due) > 0")
 
     def _findings(self) -> DataFrame:
         """The `findings` of the current rules, for each blob that has any."""

@@ -209,9 +209,8 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
 
 def _first_in_text(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Whether each running hash is the first of its value in its text."""
-    first, keys = np.zeros(len(hashes), bool), chain_hashes(
-        hashes, owners(bounds).astype(np.uint64)
-    )
+    keys = chain_hashes(hashes, owners(bounds).astype(np.uint64))
+    first = np.zeros(len(hashes), bool)
     first[np.unique(keys, return_index=True)[1]] = True
     return first
 
@@ -296,8 +295,7 @@ def _kneser_ney(counts: DataFrame, texts: np.ndarray, significance: float) -> tu
         }.items()
     ]
     words = counts.groupBy("word").agg(*totals).toArrow()
-    # A pair that a single text holds says nothing about others, and leaves all it has to the
-    # backoff.
+    # A pair that a single text holds says nothing about others, and leaves all to the backoff.
     pairs = counts.where("pair_texts_0 + pair_texts_1 > 1").toArrow()
 
     places = HashTable.of_places(words["word"].to_numpy().view(np.uint64))

@@ -85,9 +85,8 @@ def test_only_unseen_pairs_are_scanned(spark, output, monkeypatch, broadcast_lim
 
 def test_clashing_columns_repeated_rows_and_an_empty_table(spark, output):
     docs = documents(spark, ["secret: abcdef"] * 2 + [None], [1, 1, None])
-    docs, ledger = with_clashing_columns(docs, "blob", "findings", "due"), SecretLedger(
-        spark, output
-    )
+    docs = with_clashing_columns(docs, "blob", "findings", "due")
+    ledger = SecretLedger(spark, output)
     assert ledger.scan(docs.limit(0)).collect() == []
     rows = records(ledger.scan(docs))
     assert [len(row["findings"]) for row in rows] == [0, 1, 1] and rows[0]["due"] == "mine"
