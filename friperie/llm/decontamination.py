@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from friperie.functions.expressions import let
 from friperie.llm import frames
-from friperie.llm.frames import narrow_lookup, quoted, spare_name
+from friperie.llm.frames import narrow_lookup, quoted, sifted, spare_name
 from friperie.operators.joins import attach
 from friperie.sources.scratch import stage
 
@@ -32,7 +32,6 @@ UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(name + "s" for name in UNIT_NAMES)]
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,/][0-9]++)*+"
 # Slots have negative codes; a literal word's code is its hash, made positive.
 _NUMBER, _UNIT, _NAME = -1, -2, -3
-_FILTER_CELLS = 1 << 21
 
 
 def benchmark_matches(
@@ -70,7 +69,7 @@ def benchmark_matches(
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     hits = _windows(_with_template(texts, F.lit(True)), widths).select("doc", "at", "window")
     if index.count() > frames.MAX_BROADCAST_ROWS:
-        hits = _sifted(hits, index)
+        hits = sifted(hits, index, F.col("window"))
     hits = hits.join(index, "window").withColumn("shift", F.col("at") - F.col("start"))
     alignments = hits.groupBy("doc", "form", "shift").agg(F.collect_set("start").alias("starts"))
     alignments = stage(alignments, "alignments")
@@ -162,20 +161,6 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     return starts.where(fits).withColumn("window", window)
 
 
-def _sifted(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Drop most windows that an index too large to broadcast lacks, before they are shuffled.
-
-    This is a blocked Bloom filter of `_FILTER_CELLS` numbers. It never drops a window of the index.
-    """
-    cell = F.pmod(F.shiftright("window", 24), F.lit(_FILTER_CELLS)).alias("cell")
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(window >> {at} & 63))" for at in (0, 6, 12, 18)))
-    cells = F.broadcast(index.groupBy(cell).agg(F.bit_or(mask).alias("bits")))
-    passed = windows.select("*", cell).join(cells, "cell").where(
-        mask.bitwiseAND(F.col("bits")) == mask
-    )
-    return passed.drop("cell", "bits")
-
-
 def _passages(texts: DataFrame, alignments: DataFrame, window: int) -> DataFrame:
     """Add the `passage`: the document's words from an alignment's first window to its last."""
     suspects = texts.join(narrow_lookup(alignments.select("doc").distinct(), "suspects"), "doc")

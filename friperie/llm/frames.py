@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from friperie.sources.scratch import stage
 
 # A lookup of a few numbers for each row is broadcast up to this size, and shuffled beyond it.
 MAX_BROADCAST_ROWS = 500_000
+# The 64-bit cells of a Bloom filter. With ten million members, it passes about one stranger in 100.
+FILTER_CELLS = 1 << 21
 
 
 def spare_name(purpose: str) -> str:
@@ -32,6 +35,22 @@ def narrow_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def sifted(rows: DataFrame, members: DataFrame, digest: Column) -> DataFrame:
+    """Drop most rows whose 64-bit hash `digest` is no member's, and none of the others.
+
+    This spares those rows the shuffle of a join with members too many to broadcast. What is
+    broadcast instead is a blocked Bloom filter of at most `FILTER_CELLS` numbers.
+    """
+    cell, bits = spare_name("cell"), spare_name("bits")
+    place = F.pmod(F.shiftright(digest, 24), F.lit(FILTER_CELLS)).alias(cell)
+    offsets = (F.shiftright(digest, at).bitwiseAND(63).cast("int") for at in (0, 6, 12, 18))
+    flags = (F.call_function("shiftleft", F.lit(1).cast("bigint"), offset) for offset in offsets)
+    mask = reduce(lambda some, flag: some.bitwiseOR(flag), flags)
+    cells = F.broadcast(members.groupBy(place).agg(F.bit_or(mask).alias(bits)))
+    may_belong = mask.bitwiseAND(F.col(bits)) == mask
+    return rows.select("*", place).join(cells, cell).where(may_belong).drop(cell, bits)
+
+
 def shuffled_order(rows: DataFrame, key: str, seed: int) -> tuple[Column, list[Column]]:
     """A pseudo-random order that only `key` and `seed` decide, as `with_place` takes it."""
     draw = F.xxhash64(F.lit(seed), key)

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from friperie.functions.expressions import ColumnOrName
 from friperie.llm.batches import Columns, map_batches
-from friperie.llm.frames import quoted, spare_name
+from friperie.llm.frames import quoted, sifted, spare_name
 from friperie.operators.joins import attach
 from friperie.sources.scratch import stage
 from friperie.sources.stored import AppendTable
 
-# Up to this many unseen blobs are picked out by a broadcast, before any text is shuffled.
+# Before any text is shuffled, up to this many unseen blobs are picked out by a broadcast of their
+# addresses, and any more by a Bloom filter.
 MAX_BROADCAST_BLOBS = 100_000
 
 _LEDGER_SCHEMA = """
@@ -114,6 +115,8 @@ class SecretLedger:
             texts = addressed.select(F.col(blob).alias("blob"), content.alias("text"))
             if unseen <= MAX_BROADCAST_BLOBS:
                 texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
+            elif self.entries.exists():
+                texts = sifted(texts, pending, F.xxhash64("blob"))
             blobs = texts.dropDuplicates(["blob"]).join(pending, "blob")
             self.entries.append(_scan_blobs(blobs, self.rules))
         findings = F.coalesce("findings", F.array()).alias("findings")

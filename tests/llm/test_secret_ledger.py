@@ -10,6 +10,7 @@ import re
 import pytest
 
 from friperie.llm import secret_ledger
+from friperie.llm.frames import sifted
 from friperie.llm.queries import secret_findings
 from friperie.llm.secret_ledger import BASE_RULES, RULES, Rule, SecretLedger, span_list
 from tests.llm.support import ODD_TEXTS, documents, records, with_clashing_columns
@@ -83,6 +84,22 @@ def test_only_unseen_pairs_are_scanned(spark, output, monkeypatch, broadcast_lim
     assert scan(history[3:], assign) == (["assign:0:12", ""], 8)
 
 
+def test_seen_texts_are_not_shuffled_with_many_unseen_ones(spark, output, monkeypatch):
+    passed = []
+
+    def watched(*arguments):
+        passed.append(sifted(*arguments))
+        return passed[-1]
+
+    monkeypatch.setattr(secret_ledger, "MAX_BROADCAST_BLOBS", 10)
+    monkeypatch.setattr(secret_ledger, "sifted", watched)
+    texts, ledger = [f"token=made-up-{at:03}" for at in range(300)], SecretLedger(spark, output)
+    ledger.scan(documents(spark, texts[:250]))
+    found = ledger.scan(documents(spark, texts))
+    assert [values(rows, "text") for rows in passed] == [texts[250:]]
+    assert [len(row["findings"]) for row in records(found)] == [1] * 300
+
+
 def test_clashing_columns_repeated_rows_and_an_empty_table(spark, output):
     docs = documents(spark, ["secret: abcdef"] * 2 + [None], [1, 1, None])
     docs = with_clashing_columns(docs, "blob", "findings", "due")
