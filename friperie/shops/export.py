@@ -38,9 +38,9 @@ def export_articles(
         asked = pages.sparkSession.range(1).select(F.explode(F.lit(list(brand_names))))
         resolve_brands(asked.toDF("brand_name"), brands, strict=True)
         pages = pages.where(F.lower("brand_name").isin(*map(str.lower, brand_names)))
-    products = stage(parse_products(pages), "articles")
+    products = stage(parse_products(pages), "products")
     assembled = stage(assemble_runs(products, brands), "shop-pages")
-    articles = list_articles(products, assembled)
+    articles = stage(list_articles(products, assembled), "articles")
     outputs = {
         "all_products": articles,
         "price_summary": pricing.price_summary(articles).orderBy(*pricing.SUMMARY_KEY),
@@ -51,8 +51,8 @@ def export_articles(
 
 def export_price_summary(articles: DataFrame, prefix: str) -> Export:
     """Write only `{prefix}_price_summary`, ordered by sub-category within each run and brand."""
-    summary = checkpoint(pricing.price_summary(articles).orderBy(*pricing.SUMMARY_KEY))
-    return Export(summary, _write_all({"price_summary": summary}, prefix))
+    ordered = pricing.price_summary(articles).orderBy(*pricing.SUMMARY_KEY)
+    return _export_summary(ordered, "price_summary", prefix)
 
 
 def export_condition_prices(articles: DataFrame, prices: DataFrame, prefix: str) -> Export:
@@ -60,11 +60,19 @@ def export_condition_prices(articles: DataFrame, prices: DataFrame, prefix: str)
     articles = checkpoint(articles.select("brand_id", "article_id", "type", "state"))
     summary = pricing.condition_prices(articles, prices)
     joined = pricing.in_euros(pricing.join_prices(articles, prices))
-    outputs = {
-        "joined_prices": joined.select("brand_id", *pricing.PRICES, "type", "state_x"),
-        "price_by_condition": checkpoint(summary.orderBy("brand_id", "type", "condition_rank")),
-    }
-    return Export(outputs["price_by_condition"], _write_all(outputs, prefix))
+    pairs = joined.select("brand_id", *pricing.PRICES, "type", "state_x")
+    ordered = summary.orderBy("brand_id", "type", "condition_rank")
+    pair_paths, means = run_together(
+        articles.sparkSession,
+        partial(_write_all, {"joined_prices": pairs}, prefix),
+        partial(_export_summary, ordered, "price_by_condition", prefix),
+    )
+    return Export(means.rows, pair_paths | means.paths)
+
+
+def _export_summary(summary: DataFrame, name: str, prefix: str) -> Export:
+    summary = checkpoint(summary)
+    return Export(summary, _write_all({name: summary}, prefix))
 
 
 def _problem_runs(assembled: DataFrame, brands: DataFrame) -> DataFrame:
