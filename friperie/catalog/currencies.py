@@ -28,11 +28,8 @@ def with_euro_prices(sightings: DataFrame, rates: DataFrame) -> DataFrame:
         rates.where(is_price("eur_per_unit")), ["currency", "rate_date"], ["rate_id"]
     )
     rate = F.struct("rate_date", "eur_per_unit")
-    timeline = union_by_name(
-        usable.select("currency", "rate_date", rate).toDF(
-            *key, "rate"
-        ), foreign.select(*key).distinct()
-    )
+    quotes = usable.select("currency", "rate_date", rate).toDF(*key, "rate")
+    timeline = union_by_name(quotes, foreign.select(*key).distinct())
     is_lookup = F.col("rate").isNull()
     timeline = with_previous(
         stage(timeline, "rates"), key[:1], ["_day", is_lookup], F.year("_day"), "rate", "in_force"

@@ -74,17 +74,11 @@ def _solve(cells: DataFrame, absorbed: str, places: Sequence[str]) -> np.ndarray
 
     def multiply(vector: np.ndarray) -> np.ndarray:
         given = constant(vector.tolist(), "array<double>")
-        dot = F.aggregate(
-            "entries", F.lit(0.0), lambda total, entry: total + given[entry["level"]] * entry[
-                "value"
-            ]
-        )
-        scaled = terms.withColumn("scale", F.col("factor") * dot).select(
-            "scale", F.inline("entries")
-        )
-        return _in_level_order(
-            scaled.groupBy("level").agg(F.sum(F.col("scale") * F.col("value")))
-        )[0]
+        products = F.transform("entries", lambda entry: given[entry["level"]] * entry["value"])
+        dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        scaled = terms.withColumn("scale", F.col("factor") * dot)
+        by_level = scaled.select("scale", F.inline("entries")).groupBy("level")
+        return _in_level_order(by_level.agg(F.sum(F.col("scale") * F.col("value"))))[0]
 
     return _conjugate_gradients(multiply, residuals, weights)
 

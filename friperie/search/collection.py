@@ -169,11 +169,10 @@ class CategoryCollection:
 
     def _report_last_run(self, table: KeyedTable) -> None:
         """Replace the failed pages of the last run's own requests, unless that has been done."""
-        for label in [
-            write.label for write in table.writes() if write.label.startswith("run")
-        ][-1:]:
-            judged = notes_in(table.read_write(label, with_notes=True))
-            self.failed_pages.upsert(requests.pending_pages(judged), label, cleared=judged)
+        runs = [write.label for write in table.writes() if write.label.startswith("run")]
+        if runs:
+            judged = notes_in(table.read_write(runs[-1], with_notes=True))
+            self.failed_pages.upsert(requests.pending_pages(judged), runs[-1], cleared=judged)
 
 
 def read_requests(pages: DataFrame, asked: DataFrame, *further: Column) -> DataFrame:

@@ -85,6 +85,5 @@ def _last_of_each_key(members: str) -> Column:
     """A parsed object without the earlier values of a key that it repeats."""
     keys, backwards = F.array_distinct(F.map_keys(members)), F.reverse(F.map_entries(members))
     last = F.transform(keys, lambda key: backwards[F.array_position(backwards["key"], key) - 1])
-    return F.when(F.size(keys) < F.size(members), F.map_from_entries(last)).otherwise(
-        F.col(members)
-    )
+    has_repeats = F.size(keys) < F.size(members)
+    return F.when(has_repeats, F.map_from_entries(last)).otherwise(F.col(members))

@@ -80,9 +80,8 @@ def _pair_totals(price: str) -> tuple[Column, Column]:
 
 def match_audit(articles: DataFrame, prices: DataFrame) -> DataFrame:
     """For each article id, what a join of articles and price records drops or multiplies."""
-    variants = prices.groupBy(F.col("id").alias("article_id"), *PRICES).agg(
-        F.count("*").alias("records")
-    )
+    equal_records = prices.groupBy(F.col("id").alias("article_id"), *PRICES)
+    variants = equal_records.agg(F.count("*").alias("records"))
     counted = (
         union_by_name(articles.select("article_id"), variants.drop(*PRICES))
         .where(F.col("article_id").isNotNull())
