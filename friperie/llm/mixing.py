@@ -6,8 +6,8 @@ slot ceil((k + 1) / w). Every slot goes to the released block with the earliest
 deadline is ever missed, so after any t slots a source has had w * t blocks, give or take less than
 one.
 
-Weights are whole numbers of slots in a period, after which the order repeats. It is therefore
-worked out for one period only, and every document finds its slot by arithmetic.
+Every block of every source is scheduled, by whole-number arithmetic on the weights' own digits, so
+that bound holds however light a source is and however long the mixture.
 """
 
 from collections.abc import Mapping
@@ -15,15 +15,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friperie.functions.expressions import constant, let
+from friperie.functions.expressions import constant
 from friperie.functions.numbers import ceil_div, floor_div, is_finite
-from friperie.llm.frames import quoted, shuffled_order, spare_name, with_place
+from friperie.llm.deadlines import earliest_deadline_first
+from friperie.llm.frames import narrow_lookup, quoted, shuffled_order, spare_name, with_place
 from friperie.operators.joins import attach
 from friperie.sources.scratch import stage
 
-# Has many divisors, so that simple ratios and whole percentages are met exactly.
-PERIOD = 3_600
 _NO_LANE = -1
+# The digits of the largest weight as a whole number. A double has 17, and a product may have 38.
+_WEIGHT_DIGITS = 22
+# A source's blocks are listed in runs of this many, so that a large source is shared among tasks.
+_RUN_BLOCKS = 4_096
 
 
 def weight_table(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
@@ -50,7 +53,6 @@ def mix_sources(
     weights: DataFrame,
     block_size: int = 4,
     epochs: int = 1,
-    period: int = PERIOD,
     seed: int = 0,
     key: str = "doc_id",
     source: str = "source",
@@ -63,48 +65,38 @@ def mix_sources(
     row for each document and epoch; those beyond the end have their slots too, but are not
     `in_mixture`. Only a source's last block can be short.
 
-    Shares are rounded down to whole slots of `period`. Sources too light for one slot are mixed as
-    if they were one source, which has the sum of their weights.
-
     Null is a source like any other, and a repeated row is a document of its own. Documents whose
-    source has no positive weight, or no slot even so, get nulls and are not `in_mixture`. Weights
-    of absent sources are ignored. Equal deadlines go by source name. An empty table stays empty.
-    Other columns pass through, except that those named like the added ones are replaced.
+    source has no positive weight get nulls and are not `in_mixture`. Weights of absent sources are
+    ignored, and weights so uneven that positions would overflow 64 bits are refused. Equal
+    deadlines go by source name. An empty table stays empty. Other columns pass through, except that
+    those named like the added ones are replaced.
     """
-    if min(block_size, epochs, period) < 1:
-        raise ValueError("block_size, epochs and period must be at least 1")
-    sources = stage(_weighted_sources(docs, weights, period, source), "sources")
-    lanes = stage(_lanes(sources, block_size, epochs), "lanes")
-
-    name, lane, place, turn, plan = map(spare_name, ("source", "lane", "place", "turn", "plan"))
-    members = attach(sources, lanes.select("owner", "lane"), ["owner"], "inner", nulls_match=True)
-    members = stage(members.select("source", "lane").toDF(name, lane), "members")
+    if min(block_size, epochs) < 1:
+        raise ValueError("block_size and epochs must be at least 1")
+    lanes = stage(_lanes(_weighted_sources(docs, weights, source), block_size, epochs), "lanes")
+
+    name, lane, place, block, plan, timing = map(
+        spare_name, ("source", "lane", "place", "block", "plan", "timing")
+    )
+    members = lanes.select("source", "lane", F.struct("size", "share")).toDF(name, lane, plan)
     rows = attach(docs.withColumn(name, F.col(source)), members, [name], nulls_match=True)
     rows = rows.withColumn(lane, F.coalesce(lane, F.lit(_NO_LANE)))
     rows = with_place(rows, lane, *shuffled_order(rows, key, seed), place)
-
-    # Neither of these two lookups can have more rows than the period has slots.
-    sizes = lanes.select(F.col("lane").alias(lane), F.struct("size", "quota").alias(plan))
-    turns = _period_order(lanes)
-    turns = turns.select(F.col("lane").alias(lane), F.col("turn").alias(turn), "timing")
-    rows = rows.join(F.broadcast(sizes), lane, "left")
     rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    serial, quota = F.col(place) + F.col("epoch") * F.col(plan)["size"], F.col(plan)["quota"]
-    block = floor_div(serial, block_size)
-    rows = rows.drop(name).withColumn(turn, block % quota)
-    rows = rows.join(F.broadcast(turns.withColumnRenamed("timing", name)), [lane, turn], "left")
+    serial = F.col(place) + F.col("epoch") * F.coalesce(F.col(plan)["size"], F.lit(0))
 
-    timing = F.col(name)
-    slot = floor_div(block, quota) * timing["period"] + timing["offset"]
+    slots = narrow_lookup(_schedule(lanes, block_size).toDF(lane, block, timing), "timings")
+    rows = rows.withColumn(block, floor_div(serial, block_size)).join(slots, [lane, block], "left")
+    slot = F.col(timing)["slot"]
     added = {
-        "target_share": quota / timing["period"],
+        "target_share": F.col(plan)["share"],
         "epoch": F.col("epoch"),
-        "block": block,
-        "release": _release(block, quota, timing["period"]),
-        "deadline": _deadline(block, quota, timing["period"]),
+        "block": F.when(slot.isNotNull(), F.col(block)),
+        "release": F.col(timing)["release"],
+        "deadline": F.col(timing)["deadline"],
         "slot": slot,
         "position": slot * block_size + serial % block_size,
-        "in_mixture": F.coalesce(slot < timing["end"], F.lit(False)),
+        "in_mixture": F.coalesce(F.col(timing)["in_mixture"], F.lit(False)),
     }
     others = quoted(docs.drop(*added).columns)
     return rows.select(*others, *(value.alias(column) for column, value in added.items()))
@@ -119,69 +111,52 @@ def mixture(
     return mixed.where("in_mixture").orderBy("position").select("row.*")
 
 
-def _release(block: Column, quota: Column, period: Column) -> Column:
-    return floor_div(block * period, quota)
-
-
-def _deadline(block: Column, quota: Column, period: Column) -> Column:
-    return ceil_div((block + 1) * period, quota)
-
-
-def _weighted_sources(docs: DataFrame, weights: DataFrame, period: int, source: str) -> DataFrame:
-    """Each source's size and `claim` in slots, and the `owner` of its lane: itself, or null."""
+def _weighted_sources(docs: DataFrame, weights: DataFrame, source: str) -> DataFrame:
+    """Each source's `size`, and its weight as a whole number of `units`."""
     sizes = docs.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weights = weights.where((F.col("weight") > 0) & is_finite("weight"))
     present = stage(attach(sizes, weights, ["source"], "inner", nulls_match=True), "weights")
-    claim = F.round(F.col("weight") / present.agg(F.sum("weight")).scalar() * period, 9)
-    owner = F.when(claim >= 1, F.struct("source"))
-    return present.select("source", "size", claim.alias("claim"), owner.alias("owner"))
+    # Moving the decimal point in the text keeps a ratio like 0.1 to 0.3, which multiplying may not.
+    written = F.split(F.format_string("%.16e", "weight"), "e")
+    digits, exponent = written[0], written[1].cast("int")
+    shift = _WEIGHT_DIGITS - 1 - present.agg(F.max(exponent)).scalar()
+    units = F.concat_ws("e", digits, exponent + shift).cast("decimal(38,0)")
+    return present.select("source", "size", units.alias("units"))
 
 
 def _lanes(sources: DataFrame, block_size: int, epochs: int) -> DataFrame:
-    """The lanes that have a `quota` of slots in every period, numbered from 0 by name."""
-    quota = F.floor(F.round(F.sum("claim"), 6)).alias("quota")
-    lanes = sources.groupBy("owner").agg(F.sum("size").alias("size"), quota).where("quota > 0")
-    in_order = lanes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lanes"))
-    numbered = in_order.select(F.posexplode("lanes").alias("lane", "of")).select("lane", "of.*")
-    return numbered.withColumn("blocks", ceil_div(F.col("size") * epochs, block_size))
-
-
-def _period_order(lanes: DataFrame) -> DataFrame:
-    """The `timing` of each `lane`'s every `turn`: its offset, the period and the mixture's end."""
-    quotas = F.sort_array(F.collect_list(F.struct("lane", "quota")))["quota"]
-    whole = lanes.agg(quotas.alias("quotas"), F.sum("quota").alias("period"))
-    winners = _earliest_deadline_first(F.col("quotas"), F.col("period"))
-    slots = whole.select("period", F.posexplode(winners).alias("offset", "winner"))
-    lane, turn = floor_div("winner", F.col("period")), F.col("winner") % F.col("period")
-    slots = stage(slots.withColumns({"lane": lane.cast("int"), "turn": turn}), "period")
-
-    missing = slots.join(lanes, "lane").where(F.col("turn") == F.col("blocks") % F.col("quota"))
-    end = missing.agg(
-        F.min(floor_div("blocks", F.col("quota")) * F.col("period") + F.col("offset"))
-    )
-    return slots.withColumn("timing", F.struct("offset", "period", end.scalar().alias("end")))
-
-
-def _earliest_deadline_first(quotas: Column, period: Column) -> Column:
-    """The winner of each slot of a period, as its lane times the period, plus its turn."""
-
-    def progress(turns: Column, winners: Column) -> Column:
-        return F.struct(turns.alias("turns"), winners.alias("winners"))
-
-    def serve(done: Column, slot: Column) -> Column:
-        def bid(turn: Column, lane: Column) -> Column:
-            urgency = F.struct(_deadline(turn, quotas[lane], period), lane.alias("lane"))
-            return F.when(_release(turn, quotas[lane], period) <= slot, urgency)
-
-        def award(winner: Column) -> Column:
-            turns = F.transform(
-                done["turns"], lambda turn, lane: turn + (lane == winner).cast("int")
-            )
-            entry = winner * period + done["turns"][winner]
-            return progress(turns, F.array_append(done["winners"], entry))
-
-        return let(F.array_min(F.transform(done["turns"], bid))["lane"], award)
-
-    start = progress(F.transform(quotas, lambda quota: quota * 0), F.array().cast("array<bigint>"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, serve)["winners"]
+    """Add each source's `lane`, from 0 by name, its `blocks`, and its `share` of the `total`."""
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
+    whole = sources.agg(in_order.alias("lanes"), F.sum("units").alias("total"))
+    lanes = whole.select("total", F.posexplode("lanes").alias("lane", "of"))
+    lanes = lanes.select(F.col("lane").cast("bigint"), "of.*", "total")
+    share = F.col("units").cast("double") / F.col("total").cast("double")
+    blocks = ceil_div(F.col("size") * epochs, block_size)
+    return lanes.withColumns({"blocks": blocks, "share": share})
+
+
+def _schedule(lanes: DataFrame, block_size: int) -> DataFrame:
+    """The `timing` of each `lane`'s every `block`."""
+    # Each lane asks for one block more than it has, and the first of those ends the mixture.
+    asked = F.col("blocks") + 1
+    overflows = asked * block_size >= F.col("share") * 2.0**62
+    overflows |= F.try_multiply(asked, "total").isNull()
+    count, width, refused = lanes.agg(F.sum(asked), F.count("*"), F.bool_or(overflows)).first()
+    if refused:
+        raise ValueError("the weights are too uneven for positions of 64 bits")
+
+    starts = F.sequence(F.lit(0), "blocks", F.lit(_RUN_BLOCKS))
+    runs = lanes.withColumn("start", F.explode(starts))
+    tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run = F.sequence("start", F.least(F.col("start") + _RUN_BLOCKS - 1, "blocks"))
+    blocks = runs.repartition(tasks, "lane", "start").withColumn("block", F.explode(run))
+    block, total, units = F.col("block"), F.col("total"), F.col("units")
+    release, deadline = floor_div(block * total, units), ceil_div((block + 1) * total, units)
+    blocks = blocks.withColumns({"release": release, "deadline": deadline})
+
+    slots = stage(earliest_deadline_first(blocks, count or 0, width), "slots")
+    missing = slots.join(lanes.select("lane", F.col("blocks").alias("block")), ["lane", "block"])
+    in_mixture = F.col("slot") < missing.agg(F.min("slot")).scalar()
+    timing = F.struct("release", "deadline", "slot", in_mixture.alias("in_mixture"))
+    return slots.select("lane", "block", timing.alias("timing"))

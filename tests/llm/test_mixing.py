@@ -4,6 +4,8 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+import pytest
+
 from friperie.llm.mixing import mix_sources, mixture, tempered_weights, weight_table
 from friperie.llm.queries import source_mixture
 from tests.llm.support import ODD_TEXTS, documents, final_plan, records, with_clashing_columns
@@ -43,7 +45,7 @@ def test_order_equals_a_slot_by_slot_run(spark):
     # Sorting by deadline alone would let the heavy source run several blocks ahead.
     weights = {"a": 43, "b": 7, "c": 5, **dict.fromkeys("defgh", 1)}
     sizes = {name: 7 * weight + 2 for name, weight in weights.items()}
-    mixed = mix_sources(sourced(spark, **sizes), weight_table(spark, weights), 2, period=60)
+    mixed = mix_sources(sourced(spark, **sizes), weight_table(spark, weights), 2)
     rows = in_order(mixed)
     order = list({row["slot"]: row["source"] for row in rows}.values())
     assert order == slot_by_slot(weights, {name: (size + 1) // 2 for name, size in sizes.items()})
@@ -59,19 +61,32 @@ def test_order_equals_a_slot_by_slot_run(spark):
 
 def test_a_short_source_is_repeated_over_epochs(spark):
     weights = weight_table(spark, {"a": 0.5, "b": 0.5, "absent": 9})
-    rows = in_order(mix_sources(sourced(spark, a=3, b=20), weights, 1, epochs=2, period=2))
+    rows = in_order(mix_sources(sourced(spark, a=3, b=20), weights, 1, epochs=2))
     assert [row["source"] for row in rows] == ["a", "b"] * 6
     assert Counter(row["doc_id"] for row in rows[::2]) == {0: 2, 1: 2, 2: 2}
 
 
-def test_light_sources_share_a_lane_and_unweighted_ones_stay_out(spark):
+def test_light_sources_get_their_share_and_unweighted_ones_stay_out(spark):
     light = dict.fromkeys("vwxy", 2)
     weights = weight_table(spark, {"a": 72, "zero": 0, **light})
-    mixed = mix_sources(sourced(spark, a=72, zero=2, other=2, **light), weights, 1, period=10)
+    mixed = mix_sources(sourced(spark, a=72, zero=2, other=2, **light), weights, 1)
     assert values(mixed.where("not in_mixture"), "source") == ["other", "other", "zero", "zero"]
     assert sum(row["source"] in light for row in in_order(mixed)[:40]) == 4
 
 
+def test_a_source_of_a_five_thousandth_stays_in_the_mixture(spark):
+    docs = sourced(spark, a=20_000, b=19_992, rare=8)
+    mixed = mix_sources(docs, weight_table(spark, {"a": 20_000, "b": 19_992, "rare": 8}))
+    rare = records(mixed.where("source = 'rare'"))
+    assert [row["in_mixture"] for row in rare] == [True] * 8
+    assert {(row["release"], row["deadline"]) for row in rare} == {(0, 5_000), (5_000, 10_000)}
+
+
+def test_weights_too_uneven_for_positions_are_refused(spark):
+    with pytest.raises(ValueError, match="too uneven"):
+        mix_sources(sourced(spark, a=1, b=1), weight_table(spark, {"a": 1, "b": 1e-30}))
+
+
 def test_tempering_damps_only_the_large_sources(spark):
     weights = tempered_weights(sourced(spark, a=100, b=8, c=8, d=8, e=1))
     assert values(weights) == [("a", 50), ("b", 8), ("c", 8), ("d", 8), ("e", 1)]
@@ -80,7 +95,7 @@ def test_tempering_damps_only_the_large_sources(spark):
 def test_odd_rows_pass_with_their_columns(spark):
     docs = documents(spark, ODD_TEXTS, [None, 1, 1, 2, 3, 4, 5, 6, 7], source=[None, "", "a"] * 3)
     docs = with_clashing_columns(docs, "slot", "position", "epoch", "weight")
-    mixed = mixture(docs, tempered_weights(docs), period=12)
+    mixed = mixture(docs, tempered_weights(docs))
     assert mixed.columns == docs.columns and values(mixed) == values(docs)
 
 
