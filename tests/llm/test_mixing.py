@@ -87,6 +87,31 @@ def test_weights_too_uneven_for_positions_are_refused(spark):
         mix_sources(sourced(spark, a=1, b=1), weight_table(spark, {"a": 1, "b": 1e-30}))
 
 
+def test_a_long_mixture_of_uneven_sources_keeps_to_the_true_weights(spark):
+    weights = {"big": 9_001, "one": 1, "two": 2, **{f"s{at}": 7 + 3 * at**2 for at in range(20)}}
+    shares = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    rows = in_order(mix_sources(sourced(spark, **weights), weight_table(spark, weights), 1))
+    order = [row["source"] for row in rows]
+    assert len(order) == sum(weights.values()) and largest_deviation(order, shares) < 1
+    assert order == slot_by_slot(weights, weights)
+    assert {row["source"]: row["target_share"] for row in rows} == pytest.approx(shares)
+
+
+def test_thousands_of_sources_lose_no_documents(spark):
+    sizes = {"small": 8, **{f"s{at}": 15 for at in range(1_900)}}
+    rows = in_order(mix_sources(sourced(spark, **sizes), weight_table(spark, sizes), 1))
+    assert [row["slot"] for row in rows] == list(range(sum(sizes.values())))
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
+def test_blocks_far_beyond_the_end_have_slots_of_their_own(spark):
+    weights = weight_table(spark, {"a": 0.7, "b": 0.299999999999, "c": 1e-12})
+    rows = records(mix_sources(sourced(spark, a=7, b=50, c=50), weights, 1))
+    assert len({row["slot"] for row in rows}) == 107
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    assert all(row["release"] == row["block"] * 10**12 for row in rows if row["source"] == "c")
+
+
 def test_tempering_damps_only_the_large_sources(spark):
     weights = tempered_weights(sourced(spark, a=100, b=8, c=8, d=8, e=1))
     assert values(weights) == [("a", 50), ("b", 8), ("c", 8), ("d", 8), ("e", 1)]
