@@ -4,12 +4,17 @@ Texts become templates, in which those three are typed slots. Windows of templat
 hash-joined, and each alignment that results is checked for consistent slots. It all runs in Spark
 SQL functions.
 
+A window that is mostly slots says little by itself. Where its template matches, it is widened as
+far as the document and the item agree, and that whole stretch is judged.
+
 Tokens are numbers and runs of letters, so punctuation, currency signs and spacing never matter. Any
 capitalised word may be a name, as nothing tells one apart at the start of a sentence. Items are
 also indexed with no and with all words as names, which finds their copies in lower, upper or title
 case.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +56,11 @@ def benchmark_matches(
     `changed_slots`, which is 0 for a verbatim copy.
 
     An alignment is consistent if it replaces values one to one, the same value always by the same,
-    or if it leaves most of them as they are, like a copy with a slip. A window that is mostly
-    slots, such as a table of numbers, matches only verbatim. An item shorter than the window must
-    occur whole, and one of fewer than `min_item_tokens` is too common a phrase to count.
+    or if it leaves most of them as they are, like a copy with a slip. A window that is mostly slots
+    matches with other values if it can be widened until it has half a window of literal words, or
+    is the whole item. A stretch without any literal word, such as a bare table of numbers, matches
+    only verbatim. An item shorter than the window must occur whole, and one of fewer than
+    `min_item_tokens` is too common a phrase to count.
 
     Null and empty texts match nothing, nor do rows without a key. Rows that share a key are one
     document. Only the named columns are read.
@@ -64,17 +71,21 @@ def benchmark_matches(
     width = F.least(F.size("codes"), F.lit(window))
     widths = sorted(row[0] for row in items.select(width).distinct().collect()) or [window]
     index = _windows(items, widths).where(F.col("width") == width)
-    index = narrow_lookup(index.select("window", "form", F.col("at").alias("start")), "windows")
+    index = index.withColumns({"start": F.col("at"), "item_tokens": F.size("codes")})
+    index = narrow_lookup(index.select("window", "form", "item_tokens", "start", "seed"), "windows")
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    hits = _windows(_with_template(texts, F.lit(True)), widths).select("doc", "at", "window")
+    templates = _with_template(texts, _tokens("text"), F.lit(True))
+    hits = _windows(templates, widths).select("doc", "at", "window")
     if index.count() > frames.MAX_BROADCAST_ROWS:
         hits = sifted(hits, index, F.col("window"))
     hits = hits.join(index, "window").withColumn("shift", F.col("at") - F.col("start"))
-    alignments = hits.groupBy("doc", "form", "shift").agg(F.collect_set("start").alias("starts"))
+    alignments = hits.groupBy("doc", "form", "item_tokens", "shift").agg(
+        F.collect_set(F.when(~F.col("seed"), F.col("start"))).alias("starts")
+    )
     alignments = stage(alignments, "alignments")
 
-    passages = _passages(texts, alignments, window)
+    passages = _passages(texts, alignments)
     checked = _consistent(attach(passages, items, ["form"], "inner"), width)
     by_form = checked.groupBy("doc", "item_id", "form", "item_tokens").agg(
         _distinct_count("covered").alias("matched_tokens"),
@@ -112,8 +123,8 @@ def _tokens(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _with_template(texts: DataFrame, has_names: Column) -> DataFrame:
-    """Replace the text by its lower-cased `words` and its template's `codes`, one for each."""
+def _with_template(texts: DataFrame, tokens: Column, has_names: Column) -> DataFrame:
+    """Replace the text by lower-cased `words` and a template's `codes`, one for each token."""
 
     def is_number(word: Column) -> Column:
         return (word < ":") | word.isin(NUMBER_WORDS)
@@ -127,7 +138,7 @@ def _with_template(texts: DataFrame, has_names: Column) -> DataFrame:
             .otherwise(F.shiftrightunsigned(F.xxhash64(word), 1))
         )
 
-    texts = texts.withColumn("tokens", _tokens("text"))
+    texts = texts.withColumn("tokens", tokens)
     texts = texts.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
     return texts.withColumn("codes", F.transform("words", code)).drop("text", "tokens")
 
@@ -138,46 +149,79 @@ def _item_templates(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
     items = items.withColumn("names", F.explode(F.lit(["own", "none", "all"])))
     items = items.withColumn("form", F.xxhash64("item_id", "text", names))
     codes = F.when(names == "all", F.array_repeat(F.lit(_NAME), F.size("codes")))
-    items = _with_template(items, names == "own").withColumn("codes", F.coalesce(codes, "codes"))
+    items = _with_template(items, _tokens("text"), names == "own")
+    items = items.withColumn("codes", F.coalesce(codes, "codes"))
     return items.where(F.size("codes") >= min_item_tokens)
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """A row with the hash of the `window` of each `width` that starts `at` each token."""
+    """A row with the hash of the `window` of each `width` that starts `at` each token.
+
+    A window that is mostly slots is hashed by its words. If it has any literal word, a second row
+    hashes its template, as the `seed` of a wider stretch.
+    """
+
+    def tokens(name: str, width: int) -> list[Column]:
+        return [F.get(name, F.col("at") + step) for step in range(width)]
+
+    def count_slots(width: int) -> Column:
+        return sum((code < 0).cast("int") for code in tokens("codes", width))
 
     def digest(width: int) -> Column:
-        places = [F.col("at") + step for step in range(width)]
-        codes, words = ([F.get(name, at) for at in places] for name in ("codes", "words"))
-        slots = sum((code < 0).cast("int") for code in codes)
-        return F.when(slots * 2 <= width, F.xxhash64(*codes)).otherwise(F.xxhash64(*words))
+        template, verbatim = (F.xxhash64(*tokens(name, width)) for name in ("codes", "words"))
+        return F.when(F.col("seed") | (F.col("slots") * 2 <= width), template).otherwise(verbatim)
+
+    def by_width(value: Callable[[int], Column]) -> Column:
+        chosen = value(widths[-1])
+        for width in widths[:-1]:
+            chosen = F.when(F.col("width") == width, value(width)).otherwise(chosen)
+        return chosen
 
     # With a plain explode, Spark would build every template twice, to skip the empty ones first.
     starts = templates.select("*", F.posexplode_outer("codes").alias("at", "code"))
     starts = starts.withColumn("width", F.explode(F.lit(widths)))
-    window = digest(widths[-1])
-    for width in widths[:-1]:
-        window = F.when(F.col("width") == width, digest(width)).otherwise(window)
     fits = F.col("at") + F.col("width") <= F.size("codes")
-    return starts.where(fits).withColumn("window", window)
+    starts = starts.where(fits).withColumn("slots", by_width(count_slots))
+    has_seed = (F.col("slots") * 2 > F.col("width")) & (F.col("slots") < F.col("width"))
+    seeds = F.when(has_seed, F.lit([False, True])).otherwise(F.lit([False]))
+    return starts.withColumn("seed", F.explode_outer(seeds)).withColumn("window", by_width(digest))
 
 
-def _passages(texts: DataFrame, alignments: DataFrame, window: int) -> DataFrame:
-    """Add the `passage`: the document's words from an alignment's first window to its last."""
+def _passages(texts: DataFrame, alignments: DataFrame) -> DataFrame:
+    """Add the `passage` and its `template`: what the document has for each item token."""
     suspects = texts.join(narrow_lookup(alignments.select("doc").distinct(), "suspects"), "doc")
-    suspects = suspects.distinct().select("doc", _tokens("text").alias("tokens"))
-    first, last = F.array_min("starts"), F.array_max("starts")
-    passage = F.slice("tokens", F.col("shift") + first + 1, last - first + window)
-    passage = F.transform(passage, lambda token: F.lower(token))
-    return alignments.join(suspects, "doc").select(
-        "doc", "form", "starts", first.alias("first"), passage.alias("passage")
-    )
+    suspects = suspects.distinct().select("doc", _tokens("text").alias("text"))
+    places = F.sequence("shift", F.col("shift") + F.col("item_tokens") - 1)
+    facing = F.transform(places, lambda at: F.get("text", at))
+    passages = _with_template(alignments.join(suspects, "doc"), facing, F.lit(True))
+    return passages.withColumnsRenamed({"words": "passage", "codes": "template"})
+
+
+def _stretches(width: Column) -> Column:
+    """The item's positions in each stretch where both templates agree, if it says enough."""
+    size = F.col("item_tokens")
+
+    def is_break(at: Column) -> Column:
+        return F.coalesce(F.get("codes", at) != F.get("template", at), F.lit(True))
+
+    def between(breaks: Column) -> Column:
+        def inside(before: Column, after: Column) -> Column:
+            return F.when(after - before > width, F.sequence(before + 1, after - 1))
+
+        return F.array_compact(F.zip_with(breaks, F.slice(breaks, 2, F.size(breaks)), inside))
+
+    def says_enough(stretch: Column) -> Column:
+        literals = F.size(F.filter(stretch, lambda at: F.get("codes", at) >= 0))
+        return (literals * 2 >= width) | ((literals > 0) & (F.size(stretch) == size))
+
+    return F.filter(let(F.filter(F.sequence(F.lit(-1), size), is_break), between), says_enough)
 
 
 def _consistent(alignments: DataFrame, width: Column) -> DataFrame:
     """The consistent alignments, with the item's positions that are `covered` and `changed`."""
 
     def filling(at: Column) -> Column:
-        old, new = F.get("words", at), F.get("passage", at - F.col("first"))
+        old, new = F.get("words", at), F.get("passage", at)
         return F.struct(old.alias("old"), new.alias("new"))
 
     def is_one_to_one(pairs: Column) -> Column:
@@ -185,10 +229,14 @@ def _consistent(alignments: DataFrame, width: Column) -> DataFrame:
         return F.least(*sides) == F.size(pairs)
 
     spans = F.transform("starts", lambda start: F.sequence(start, start + width - 1))
-    rows = alignments.withColumn("covered", F.array_distinct(F.flatten(spans)))
+    rows = alignments.withColumn("spans", F.array_distinct(F.flatten(spans)))
+    # The windows are also judged alone, so that a clash in a stretch beside them hides no copy.
+    extents = F.array("spans", F.array_union("spans", F.flatten(_stretches(width))))
+    rows = rows.withColumn("covered", F.explode_outer(F.array_distinct(extents)))
+    rows = rows.where(F.size("covered") > 0)
     rows = rows.withColumn("slots", F.filter("covered", lambda at: F.get("codes", at) < 0))
     changed = F.filter("slots", lambda at: filling(at)["old"] != filling(at)["new"])
-    rows = rows.withColumns({"changed": changed, "item_tokens": F.size("codes")})
+    rows = rows.withColumn("changed", changed)
     is_copy = F.size("changed") * 2 < F.size("slots")
     return rows.where(is_copy | let(F.array_distinct(F.transform("slots", filling)), is_one_to_one))
 

@@ -65,6 +65,33 @@ def test_case(found, doc, case):
     assert found.get(doc) == CASES[case]
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    race = "{} runs {} {} in {} minutes. {} runs {} {} in {} minutes. Who is faster?"
+    mean = "Give the mean of the numbers {} {} {} {} {} {} {} {} {} {} {} {}."
+    items = [
+        race.format("Tom", 5, "km", 30, "Anna", 8, "km", 45),
+        "Add 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10.",
+        "Convert 5 km to Miles",
+        mean.format(*range(12)),
+    ]
+    # Each text with its item, the tokens that match and the slots that differ.
+    cases = {
+        race.format("Ben", 7, "miles", 40, "Eva", 9, "miles", 55): (0, 17, 8),
+        race.format("Ben", 7, "miles", 7, "Ben", 7, "feet", 7): None,
+        "7 miles in 40 minutes. Eva runs 9 miles in 55 minutes. Who is faster?": (0, 15, 7),
+        "Ben runs 7 miles in 40 minutes. Eva runs 9 miles": None,
+        items[0].title(): (0, 17, 0),
+        "so: Add 11, 12, 13, 14, 15, 16, 17, 18, 19 and 20, please": (1, 12, 10),
+        "12, 13, 14, 15, 16, 17, 18, 19 and 20": None,
+        "Convert 9 feet to Yards": (2, 5, 3),
+        mean.format(*range(20, 32)): (3, 18, 12),
+        mean.format(0, 1, 2, 3, *[50] * 8): (3, 10, 0),
+    }
+    matches = benchmark_matches(documents(spark, list(cases)), benchmark(spark, items))
+    expected = [(doc, *match) for doc, match in enumerate(cases.values()) if match]
+    assert values(matches, "doc_id", "item_id", "matched_tokens", "changed_slots") == expected
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
 def test_odd_rows_and_a_passage_at_the_end_of_a_long_text(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_limit)
