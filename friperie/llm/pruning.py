@@ -4,8 +4,6 @@ from friperie.llm.page_tree import ARTICLE, FURNITURE, MAIN, NAMED_FURNITURE
 
 # A branch with more than this share of its text in links is a menu, unless it lies in an article.
 MAX_LINK_SHARE = 0.7
-# Where markup names no article, it is the smallest branch with this share of the page's weight.
-MIN_ROOT_SHARE = 0.7
 
 
 def main_blocks(
@@ -23,7 +21,7 @@ def main_blocks(
     A container weighs its unlinked characters times its importance. The heaviest one, or the first
     of several, is the page's main container, and is never removed. Of the rest, a branch goes if
     neither it nor anything in it has `threshold` times that importance, or if it lies outside the
-    article.
+    article. Where markup names no article, the whole page counts as one.
     """
     nodes = range(len(parents))
     furniture, marked = _inherited_roles(parents, roles, headlines)
@@ -52,12 +50,7 @@ def main_blocks(
 
     articles = [node for node in spine if roles[node] == ARTICLE]
     named = articles[-1:] or [node for node in spine if roles[node] == MAIN]
-    if not named:
-        titled = _ancestry(parents, next((node for node in headlines if not removed[node]), main))
-        named = [
-            node for node in spine if node in titled and weight[node] >= MIN_ROOT_SHARE * weight[0]
-        ]
-    kept = set(named[:1])
+    kept = set(named[:1] or [0])
     for node in nodes[1:]:
         if parents[node] in kept and not removed[node]:
             kept.add(node)

@@ -29,6 +29,8 @@ LONE_PAGES = {
     "<div class='has-sidebar shadow'><p title='>'>a <a href=/x>link</a> in it": "a link in it",
     "<div><div><a href=a>Home</a> <a href=b>News</a></div><p>Some text.</div>": "Some text.",
     "<article><table><tr><td>a<td>b<tr><td>c</table></article>": "a|b|c",
+    f"<div><h1>T</h1><p>{'a' * 800}</div><div><p>{'b' * 200}</div>": f"T|{'a' * 800}|{'b' * 200}",
+    "<p>a<div><p>a far longer part</div><div><a href=x>Home</a></div>b": "a|a far longer part|b",
     "<div>" * 5_000 + "deep<nav>menu</nav>": "deep",
     "<p>&#" + "9" * 5_000 + ";<a b='" + "c " * 5_000: "�",
 }
