@@ -78,9 +78,10 @@ RULES = (
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
-    Rule("jwt", r"\beyJ[\w-]{8,500}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    # A header alone is matched and then dropped, so that a long run of them is read only once.
+    Rule("jwt", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{8,})?", group=1),
     Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
-    Rule("url_password", r"://[\w.%+-]{1,100}:[\w.%+!$&*=~-]{3,100}@"),
+    Rule("url_password", r"://[\w.%+-]+:[\w.%+!$&*=~-]{3,}@"),
 )
 
 

@@ -58,6 +58,9 @@ def test_findings_of_odd_and_random_texts(spark, tmp_path):
         ("jwt", "eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx"),
         ("bearer", "Bearer " + "x" * 20),
         ("url_password", "://nobody:made-up@"),
+        pytest.param("jwt", f"eyJ{'x' * 5_000}.eyJxxxxxxxx.xxxxxxxx", id="long header"),
+        pytest.param("url_password", f"://nobody:{'x' * 5_000}@", id="long password"),
+        pytest.param("url_password", f"://{'x' * 5_000}:made-up@", id="long user"),
     ],
 )
 def test_further_rules(kind, text):
@@ -65,6 +68,12 @@ def test_further_rules(kind, text):
     assert found == [(kind, (2, 2 + len(text)))]
 
 
+def test_a_long_run_of_headers_is_no_token_and_hides_none():
+    rule = next(rule for rule in RULES if rule.kind == "jwt")
+    run, token = "eyJ-" * 250_000 + " ", "eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx"
+    assert rule.spans(run + token) == [(len(run), len(run + token))]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_only_unseen_pairs_are_scanned(spark, output, monkeypatch, broadcast_limit):
     monkeypatch.setattr(secret_ledger, "MAX_BROADCAST_BLOBS", broadcast_limit)
