@@ -33,23 +33,27 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
 
 
 def with_text_columns(
-    docs: DataFrame, text: str, schema: str, work: Callable[[pa.Array], Columns]
+    docs: DataFrame, text: str, schema: str, work: Callable[..., Columns], *others: str
 ) -> DataFrame:
     """Add the columns of `schema`, which `work` computes for every text of a slice.
 
-    They replace columns of the same name. Only the text is sent to Python.
+    They replace columns of the same name. Only the text and the `others` are sent to `work`.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def describe_texts(texts: pa.Array) -> pa.Array:
-        parts = [_batch(work(some), arrow_schema) for some in text_slices(texts)]
+    def describe_texts(*columns: pa.Array) -> pa.Array:
+        parts, start = [], 0
+        for some in text_slices(columns[0]):
+            beside = (other.slice(start, len(some)) for other in columns[1:])
+            parts.append(_batch(work(some, *beside), arrow_schema))
+            start += len(some)
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
     # Were it deterministic, Spark would run it again below every filter on its result.
     describe = F.arrow_udf(describe_texts, fields).asNondeterministic()
     found = spare_name("found")
-    docs = docs.withColumn(found, describe(text))
+    docs = docs.withColumn(found, describe(text, *others))
     return docs.withColumns({name: F.col(found)[name] for name in fields.names}).drop(found)
 
 

@@ -5,7 +5,8 @@ the line before, so a short line amid prose stays content while the same line am
 Viterbi decoding finds the best labels, and a document stays if enough of it is content.
 
 The field is trained on sequences of labelled lines. Where only whole documents are labelled,
-`weak_line_labels` derives such sequences from them.
+`weak_line_labels` derives such sequences from them. Only the weights come from a sample: which
+lines recur is counted over the whole corpus, by `stock_lines`.
 """
 
 from collections.abc import Iterator
@@ -13,12 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friperie.llm.batches import Columns, bounds_of, map_batches, pack, unpack, with_text_columns
 from friperie.llm.chains import Chains, expectations, viterbi
-from friperie.llm.frames import labelled_sample
+from friperie.llm.frames import labelled_sample, spare_name
 from friperie.llm.lines import FEATURES, Lines
 from friperie.operators.joins import attach
 from friperie.sources.scratch import stage
@@ -35,24 +36,20 @@ _SCHEMA = """
 
 
 class LineModel(NamedTuple):
-    """The scores of a first label, of each pair of labels, and of each feature for boilerplate.
-
-    One feature is being among `stock_lines`: those that several training texts had as boilerplate.
-    """
+    """The scores of a first label, of each pair of labels, and of each feature for boilerplate."""
 
     start: np.ndarray
     transition: np.ndarray
     weights: np.ndarray
-    stock_lines: pa.Array = pa.array([], pa.string())
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each line's own score for either label."""
         return np.outer(features @ self.weights, [CONTENT, BOILERPLATE])
 
-    def describe(self, texts: pa.Array) -> Columns:
-        """The counts and the line labels of each text."""
+    def describe(self, texts: pa.Array, stock: pa.Array) -> Columns:
+        """The counts and the line labels of each text, given the numbers of its stock lines."""
         lines = Lines(texts)
-        scores = self.scores(lines.features(self.stock_lines))
+        scores = self.scores(lines.features(stock))
         labels = viterbi(scores, lines.bounds, self.start, self.transition)
         chars, unwanted = lines.per_text(lines.chars), labels == BOILERPLATE
         return {
@@ -73,54 +70,62 @@ class LineModel(NamedTuple):
 UNTRAINED = LineModel(np.zeros(2), np.zeros((2, 2)), np.zeros(len(FEATURES)))
 
 
+def stock_lines(docs: DataFrame, min_spread: int = 4, text: str = "text") -> DataFrame:
+    """The `digest` of each text that has stock lines, and their `numbers` from 0.
+
+    A stock line stands beside at least `min_spread` different lines in all of `docs`, as a footer
+    does and a copied article does not. Only hashes are shuffled.
+    """
+    lines = docs.select(_digest(text).alias("digest"), F.split(text, "\n").alias("all"))
+    lines = lines.select("*", F.posexplode_outer("all").alias("number", "line"))
+    lines = lines.where(F.length("line").between(*STOCK_LINE_CHARS))
+    beside = F.xxhash64(*(F.get("all", F.col("number") + step) for step in (-1, 1))).alias("beside")
+    lines = lines.select("digest", "number", F.xxhash64("line").alias("line"), beside)
+    lines = stage(lines, "lines")
+    spread = lines.groupBy("line").agg(F.count_distinct("beside").alias("spread"))
+    recurring = stage(spread.where(F.col("spread") >= min_spread).select("line"), "recurring")
+    by_text = attach(lines, recurring, ["line"], "inner").groupBy("digest")
+    return stage(by_text.agg(F.collect_set("number").alias("numbers")), "stock")
+
+
 def weak_line_labels(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 2_000,
-    min_spread: int = 4,
+    stock: DataFrame | None = None,
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
 ) -> DataFrame:
     """`text` and `boilerplate_lines` of at most `rows_per_class` good (1) and bad (0) documents.
 
-    All lines of a bad document count as boilerplate. In a good one, those do that stand beside at
-    least `min_spread` different lines in the sample, as a footer does and a copied article does
-    not. Texts that fail the base rules of `judge_quality` are left out.
+    All lines of a bad document count as boilerplate. In a good one, those of `stock` do, by default
+    the `stock_lines` of `docs`. Texts that fail the base rules of `judge_quality` are left out.
     """
+    stock = stock_lines(docs, text=text) if stock is None else stock
     sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
     # A text that is bad for being short or repetitive says nothing against its lines.
-    sample = judge_quality(sample, UNTRAINED).where(~F.col("base_failed")).select(sample.columns)
-    sample = stage(sample, "examples")
-    lines = sample.select("draw", "label", F.split("text", "\n").alias("all"))
-    lines = lines.select("*", F.posexplode("all").alias("number", "line"))
-    beside = F.xxhash64(*(F.get("all", F.col("number") + step) for step in (-1, 1)))
-    may_recur = F.length("line").between(*STOCK_LINE_CHARS)
-    line = F.when(may_recur, F.xxhash64("line")).otherwise(F.xxhash64("draw", "number"))
-    lines = lines.select("draw", "label", "number", line.alias("line"), beside.alias("beside"))
-    spread = lines.groupBy("line").agg(F.count_distinct("beside").alias("spread"))
-    unwanted = F.when((F.col("label") == 0) | (F.col("spread") >= min_spread), F.col("number"))
-    numbers = attach(lines, spread, ["line"]).groupBy("draw")
-    numbers = numbers.agg(F.collect_list(unwanted).alias("boilerplate_lines"))
-    return sample.join(numbers, "draw").select("text", "boilerplate_lines")
+    sample = judge_quality(sample, UNTRAINED, stock=stock).where(~F.col("base_failed"))
+    every_line = F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1)
+    unwanted = F.when(F.col("label") == 0, every_line).otherwise(F.coalesce("stock", F.array()))
+    sample = _with_stock(sample, stock, "text", "stock")
+    return sample.select("text", unwanted.alias("boilerplate_lines"))
 
 
 def train_line_model(
-    examples: DataFrame, max_sequences: int = 4_000, steps: int = 300
+    examples: DataFrame,
+    max_sequences: int = 4_000,
+    steps: int = 300,
+    stock: DataFrame | None = None,
 ) -> LineModel:
     """Fit the field to texts (`text`) and the numbers, from 0, of their `boilerplate_lines`.
 
     It is fitted on a sample, drawn by hash, of at most `max_sequences` runs of `SEQUENCE_LINES`
-    lines. Without any example, every line is content.
+    lines. Without any example, every line is content. `stock` holds the `stock_lines` of the corpus
+    that the examples come from, which by default is just themselves.
     """
     examples = stage(examples.select("text", "boilerplate_lines"), "examples")
-    marked = F.filter(
-        F.split("text", "\n"), lambda _, at: F.array_contains("boilerplate_lines", at)
-    )
-    stock = examples.select(F.explode(F.array_distinct(marked)).alias("line"))
-    stock = stock.where(F.length("line").between(*STOCK_LINE_CHARS)).groupBy("line").count()
-    stock = stock.where("count >= 3").orderBy(F.desc("count"), "line")
-    stock_lines = stock.limit(max_sequences * SEQUENCE_LINES).toArrow()["line"].combine_chunks()
+    examples = _with_stock(examples, stock, "text", "stock")
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for some in (batch[at : at + 64] for batch in batches for at in range(0, len(batch), 64)):
@@ -129,15 +134,14 @@ def train_line_model(
             truth = np.concatenate([np.isin(own, bad or []) for own, bad in zip(numbers, marked)])
             inside = np.arange(len(truth)) - np.repeat(lines.bounds[:-1], np.diff(lines.bounds))
             bounds = np.append(np.flatnonzero(inside % SEQUENCE_LINES == 0), len(truth))
-            rows = np.column_stack([truth, lines.features(stock_lines)]).astype(np.float32)
+            rows = np.column_stack([truth, lines.features(some["stock"])]).astype(np.float32)
             yield {"lines": pack(rows.ravel(), bounds * rows.shape[1])}
 
     packed = map_batches(examples, "lines binary", sequences)
     packed = packed.orderBy(F.xxhash64("lines")).limit(max_sequences).toArrow()
     values, bounds = unpack(packed["lines"].combine_chunks(), np.float32)
     rows = values.reshape(-1, 1 + len(FEATURES)).astype(np.float64)
-    model = fit_field(rows[:, 1:], rows[:, 0].astype(int), bounds // rows.shape[1], steps)
-    return model._replace(stock_lines=stock_lines)
+    return fit_field(rows[:, 1:], rows[:, 0].astype(int), bounds // rows.shape[1], steps)
 
 
 def fit_field(features: np.ndarray, truth: np.ndarray, bounds: np.ndarray, steps: int) -> LineModel:
@@ -172,8 +176,11 @@ def judge_quality(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     text: str = "text",
+    stock: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each whole text's counts, line labels and verdict, with no shuffle.
+    """Add each whole text's counts, line labels and verdict.
+
+    `stock` holds the `stock_lines` of a corpus that includes `docs`, by default of `docs` alone.
 
     The counts are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words` and
     `n_lines`, as `Lines` defines them. `boilerplate_lines` lists line numbers from 0, and
@@ -185,7 +192,9 @@ def judge_quality(
     get equal results. An empty table stays empty. Other columns pass through, except that those
     named like the added ones are replaced.
     """
-    rows, words = with_text_columns(docs, text, _SCHEMA, model.describe), F.col("n_words")
+    numbers, words = spare_name("stock"), F.col("n_words")
+    rows = _with_stock(docs, stock, text, numbers)
+    rows = with_text_columns(rows, text, _SCHEMA, model.describe, numbers).drop(numbers)
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     kept = ~failed & (F.col("content_share") >= min_content_share)
     return rows.withColumns({"base_failed": failed, "kept": kept})
@@ -195,3 +204,14 @@ def strip_boilerplate(judged: DataFrame, text: str = "text") -> DataFrame:
     """The kept documents, without the lines that `judge_quality` found to be boilerplate."""
     lines = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("boilerplate_lines", at))
     return judged.where("kept").withColumn(text, F.array_join(lines, "\n"))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _with_stock(docs: DataFrame, stock: DataFrame | None, text: str, name: str) -> DataFrame:
+    """Add the numbers of each text's stock lines as `name`, or null if it has none."""
+    stock, digest = stock_lines(docs, text=text) if stock is None else stock, spare_name("digest")
+    addressed = docs.withColumn(digest, _digest(text))
+    return attach(addressed, stock.toDF(digest, name), [digest]).drop(digest)

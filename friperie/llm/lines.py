@@ -67,12 +67,17 @@ class Lines:
         return run_sums(values, self.bounds)
 
     def features(self, stock_lines: pa.Array) -> np.ndarray:
-        """A row for each line and a column for each of `FEATURES`, all of a size near 1."""
+        """A row for each line and a column for each of `FEATURES`, all of a size near 1.
+
+        `stock_lines` has for each text the numbers of its lines that recur in the corpus, or null.
+        """
         vocabulary, codes, _ = self._words
         first, last = self._word_bounds[:-1], self._word_bounds[1:] - 1
         opens = np.diff(self._text_of, prepend=-1) != 0
         closes = np.diff(self._text_of, append=-1) != 0
-        is_stock = pc.is_in(self._lines, stock_lines).to_numpy(zero_copy_only=False)
+        stock_texts = owners(bounds_of(stock_lines.value_lengths().fill_null(0).to_numpy()))
+        stock = stock_texts << 32 | stock_lines.flatten().to_numpy()
+        is_stock = np.isin(self._text_of << 32 | self.numbers, stock)
         beside_stock = np.roll(is_stock, 1) & ~opens, np.roll(is_stock, -1) & ~closes
         is_capital, ends_sentence, is_wordless = (
             pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from friperie.llm.decontamination import benchmark_matches, flag_contaminated
 from friperie.llm.frames import fold_of
 from friperie.llm.hidden_markov import score_corpus
-from friperie.llm.line_quality import judge_quality, train_line_model, weak_line_labels
+from friperie.llm.line_quality import judge_quality, stock_lines, train_line_model, weak_line_labels
 from friperie.llm.mixing import mix_sources, tempered_weights
 from friperie.llm.near_duplicates import duplicate_groups
 from friperie.llm.secret_ledger import BASE_RULES, SecretLedger, span_list
@@ -86,10 +86,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word and repetition counts, its share of content lines, and if it stays."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    model = train_line_model(weak_line_labels(docs, read_corpus_table(spark, sf_dir, "labels")))
+    labels, stock = read_corpus_table(spark, sf_dir, "labels"), stock_lines(docs)
+    model = train_line_model(weak_line_labels(docs, labels, stock=stock), stock=stock)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     unwanted = F.size("boilerplate_lines").cast("bigint").alias("n_boilerplate_lines")
-    return judge_quality(docs, model).select(
+    return judge_quality(docs, model, stock=stock).select(
         "doc_id", *counts, "base_failed", "kept", "n_lines", unwanted, "content_share"
     )
 

@@ -84,6 +84,19 @@ def test_weak_labels_mark_bad_documents_and_footers_but_not_copies(spark):
     assert found == [[]] * 5 + [[0, 1]] + [[2]] * 5
 
 
+def test_a_footer_that_no_labelled_document_has_is_boilerplate(spark, tmp_path):
+    writer = Writer(1)
+    footers = [writer.sentence(10) for _ in range(21)]
+    endings = [writer.sentence(10) for _ in range(100)] + footers[1:] * 5 + footers[:1] * 5
+    texts = [f"{writer.article(3)}\n{ending}" for ending in endings]
+    texts += [f"{writer.article(3)}\n{writer.sentence(10)}"] * 5
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(doc, 1) for doc in range(200)], LABELS)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    rows = records(quality_verdicts(spark, str(tmp_path)))
+    assert [row["n_boilerplate_lines"] for row in rows[200:]] == [1] * 5 + [0] * 5
+
+
 def test_empty_tables_give_a_model_that_keeps_every_line(spark):
     docs = documents(spark, [])
     model = train_line_model(weak_line_labels(docs, spark.createDataFrame([], LABELS)))
