@@ -7,10 +7,12 @@ valid JSON with an `items` array has no items, and an item that is no object has
 
 This runs in Python, over Arrow batches. Spark's variant type sorts an object's keys, so it cannot
 tell which of two colliding paths came later, and it would need a pass for every level of nesting.
+Results are several times the size of their responses, so they go back to Spark in small parts.
 """
 
 import json
 import sys
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 
 LIST_SEPARATOR = "; "
 
+_PART_BYTES = 1 << 20
+# What a page counts for besides its result, which bounds the pages of a part too.
+_PAGE_BYTES = 1 << 10
 _LEAVES_TYPE = "array<struct<pos:int,path:string,kind:string,text:string>>"
 _to_json = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
 
@@ -59,12 +64,30 @@ def item_leaves(payload: Column | str, separator: str = "_") -> Column:
         parts = [pa.array(places, pa.int32()), *texts]
         return pa.StructArray.from_arrays(parts, ["pos", "path", "kind", "text"])
 
-    def describe_batch(payloads: pa.Array) -> pa.Array:
-        pages = [describe_page([]), *(describe_page(_items(payload)) for payload in payloads)]
-        offsets = pa.array(accumulate(map(len, pages)), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(pages))
+    return _map_pages(payload, describe_page, _LEAVES_TYPE)
 
-    return F.arrow_udf(describe_batch, _LEAVES_TYPE)(payload)
+
+def _map_pages(payload: Column | str, work: Callable[[list], pa.Array], data_type: str) -> Column:
+    """The array that `work` makes of each page's items. A task holds one part of them at a time."""
+
+    def map_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for payloads in batches:
+            pages, size = [], 0
+            for items in map(_items, payloads):
+                pages.append(work(items))
+                size += pages[-1].get_total_buffer_size() + _PAGE_BYTES
+                if size >= _PART_BYTES:
+                    yield _lists(pages)
+                    pages, size = [], 0
+            if pages:
+                yield _lists(pages)
+
+    return F.arrow_udf(map_batches, data_type)(payload)
+
+
+def _lists(pages: list[pa.Array]) -> pa.Array:
+    offsets = pa.array(accumulate(map(len, pages), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(pages))
 
 
 def _items(payload: pa.Scalar) -> list:

@@ -1,15 +1,18 @@
 """Flattening items of open schema, to long and to wide form."""
 
 import json
+import sys
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from friperie.functions import flatten
 from friperie.functions.flatten import flat_items, item_leaves
 from friperie.operators.open_schema import widen
 from friperie.search import queries
 from friperie.search.items import flatten_fields
-from tests.support import evaluate, sql_rows, table, values
+from tests.support import evaluate, items_payload, settings, sql_rows, table, values, write_tables
 
 
 def wide(spark, items: list, **options):
@@ -143,3 +146,42 @@ def test_every_path_has_a_column_however_many(spark, typed, cell):
     item = {f"path_{number}": 2**60 + number for number in range(1_500)}
     found = wide(spark, [item], typed=typed).drop("page_id", "pos").first().asDict()
     assert found == {path: cell(value) for path, value in item.items()}
+
+
+@pytest.mark.parametrize(
+    "query, rows_per_item",
+    [
+        (queries.search_flatten_long, 2),
+    ],
+)
+def test_results_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch, query, rows_per_item):
+    parse, at_start = flatten._items, {}
+
+    def watched(payload):
+        size, objects = pa.total_allocated_bytes(), sys.getallocatedblocks()
+        size -= at_start.setdefault("size", size)
+        objects -= at_start.setdefault("objects", objects)
+        if size > 4 << 20 or objects > 10_000:
+            raise MemoryError(f"the task holds {size} more bytes and {objects} more objects")
+        return parse(payload)
+
+    # The module's functions travel with the task, so this one runs in the worker.
+    monkeypatch.setattr(flatten, "_items", watched)
+    payload = items_payload(*range(60), count=60, description="x" * 400)
+    pages = [{"run_id": run, "universe_id": 1, "payload": payload} for run in range(300)]
+    brands = [{"brand_id": 1, "brand_name": "Acme", "catalog_link": "/acme/"}]
+    folder = write_tables(tmp_path, {"search_pages": pages, "brands": brands})
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert query(spark, folder).count() == 300 * 60 * rows_per_item
+
+
+def test_results_stay_with_their_pages_across_parts_and_batches(spark):
+    texts = [None if at % 4 == 3 else str(at) * (at % 3 * 600_000) for at in range(10)]
+    payloads = [None if text is None else json.dumps({"items": [7, {"a": text}]}) for text in texts]
+    both = F.struct(flat_items("value").alias("flat"), item_leaves("value").alias("leaves"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = evaluate(spark, both, payloads)
+    assert found == [
+        ([], []) if text is None else ([None, f'{{"a":"{text}"}}'], [(1, "a", "string", text)])
+        for text in texts
+    ]
