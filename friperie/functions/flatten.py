@@ -35,16 +35,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def flat_items(payload: Column | str, separator: str = "_") -> Column:
     """Each item flattened to JSON text again, with its paths as keys; null if it is no object."""
 
-    def flatten_batch(payloads: pa.Array) -> pa.Array:
-        offsets, texts = [0], []
-        for items in map(_items, payloads):
-            texts += (
-                _to_json(_flatten(one, separator)) if type(one) is dict else None for one in items
-            )
-            offsets.append(len(texts))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _strings(texts))
-
-    return F.arrow_udf(flatten_batch, "array<string>")(payload)
+    def flatten_page(items: list) -> pa.Array:
+        return _strings(
+            [_to_json(_flatten(one, separator)) if type(one) is dict else None for one in items]
+        )
+
+    return _map_pages(payload, flatten_page, "array<string>")
 
 
 def item_leaves(payload: Column | str, separator: str = "_") -> Column:

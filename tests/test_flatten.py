@@ -152,6 +152,7 @@ def test_every_path_has_a_column_however_many(spark, typed, cell):
     "query, rows_per_item",
     [
         (queries.search_flatten_long, 2),
+        (queries.search_category_export, 1),
     ],
 )
 def test_results_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch, query, rows_per_item):
