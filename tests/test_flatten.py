@@ -154,6 +154,7 @@ def test_every_path_has_a_column_however_many(spark, typed, cell):
         (queries.search_flatten_long, 2),
         (queries.search_category_export, 1),
         (queries.search_flatten_wide, 1),
+        (queries.search_collect_and_enrich, 1),
     ],
 )
 def test_results_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch, query, rows_per_item):
