@@ -4,6 +4,9 @@ A small group is one tile, which a task reduces to a spanning forest. A large gr
 every member with one central member, its hub. Those that are similar to the hub form the core and
 need no comparison among themselves, so any number of near copies takes linear time. The others are
 cut into tiles and meet every tile of the group, so no link is lost.
+
+A member is in many meetings and often in many groups. Its edge therefore leads to the hub or into
+its own tile, whichever tile it meets, so that a connection found many times is one edge.
 """
 
 from collections.abc import Iterator
@@ -64,7 +67,7 @@ class _Members:
 def spanning_links(
     members: DataFrame, sketcher: Sketcher, tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
-    """Edges `a`, `b` that connect just the nodes which similar pairs within a group connect.
+    """Distinct edges `a`, `b` that connect just the nodes which similar pairs in a group connect.
 
     `members` has a row for each `group` and `node`, with the node's `centrality`, `sketch` and
     `shingles`. A pair is similar if its sketches are close and its shingles confirm it; where all
@@ -79,12 +82,22 @@ def spanning_links(
     small = members.join(large, "group", "left_anti")
     small = small.withColumns({"tile": F.lit(0), "partner": F.lit(0), "in_core": F.lit(False)})
     if large.isEmpty():
-        return _forests(small, sketcher)
+        return _thinned(_forests(small, sketcher))
 
     crowd = stage(_with_core(members.join(large, "group"), sketcher), "crowd")
     spokes = crowd.where("in_core").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     tiled = small.unionByName(_tiled(crowd, tile_bytes).select(small.columns))
-    return _forests(tiled, sketcher).union(spokes)
+    return _thinned(_forests(tiled, sketcher).union(spokes))
+
+
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Distinct edges with the same components: a node and its parents link to the least parent.
+
+    A node has at most one parent for each of its meetings, and similar nodes share their parents.
+    """
+    nodes = edges.groupBy("b").agg(F.min("a").alias("least"), F.collect_set("a").alias("parents"))
+    linked = nodes.select("least", F.explode(F.array_append("parents", F.col("b")))).toDF("a", "b")
+    return linked.where(F.col("a") != F.col("b")).distinct()
 
 
 def _with_core(members: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -107,7 +120,10 @@ def _with_core(members: DataFrame, sketcher: Sketcher) -> DataFrame:
 
 
 def _tiled(crowd: DataFrame, tile_bytes: int) -> DataFrame:
-    """A copy of each member, with its `tile`, for every `partner` tile that it has to meet."""
+    """A copy of each member, with its `tile`, for every `partner` tile that it has to meet.
+
+    Members of the core are connected to their hub already, so they take it as their `node`.
+    """
     in_core, outer, core = F.col("in_core"), F.col("outer_tiles"), F.col("core_tiles")
     counts = crowd.groupBy("group").agg(
         ceil_div(F.sum(F.when(~in_core, F.col("load"))), tile_bytes).alias("outer_tiles"),
@@ -117,7 +133,9 @@ def _tiled(crowd: DataFrame, tile_bytes: int) -> DataFrame:
     draw = F.xxhash64("node")
     tile = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    return crowd.withColumn("tile", tile).withColumn("partner", F.explode(partners))
+    node = F.when(in_core, F.col("hub")).otherwise(F.col("node"))
+    placed = crowd.withColumn("tile", tile).withColumn("node", node)
+    return placed.withColumn("partner", F.explode(partners))
 
 
 def _forests(tiled: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -127,16 +145,26 @@ def _forests(tiled: DataFrame, sketcher: Sketcher) -> DataFrame:
         for batch in batches:
             meetings = batch.column("members")
             *fields, sketches, shingles = meetings.flatten().flatten()
-            nodes, tiles, in_core = (field.to_numpy(zero_copy_only=False) for field in fields)
+            is_outer, nodes, tiles = (field.to_numpy(zero_copy_only=False) for field in fields)
             members, root = _Members(sketcher, sketches, shingles), np.arange(len(nodes))
             bounds = bounds_of(meetings.value_lengths().to_numpy()).tolist()
             for rows in map(slice, bounds, bounds[1:]):
-                root[rows] = members.roots(root[rows], tiles[rows], in_core[rows])
-            linked = nodes[root] != nodes
-            yield {"a": nodes[root][linked], "b": nodes[linked]}
+                root[rows] = members.roots(root[rows], tiles[rows], ~is_outer[rows])
+            parents = nodes[_parents(root, is_outer[root] & (tiles != tiles[root]))]
+            linked = parents != nodes
+            yield {"a": parents[linked], "b": nodes[linked]}
 
-    member = F.struct("node", "tile", "in_core", "sketch", "shingles")
+    # The core sorts first, which makes the hub the root of all that is connected to it.
+    member = F.struct((~F.col("in_core")).alias("is_outer"), "node", "tile", "sketch", "shingles")
     meeting = ["group", F.least("tile", "partner"), F.greatest("tile", "partner")]
     meetings = tiled.repartition(*meeting).groupBy(*meeting)
     meetings = meetings.agg(F.sort_array(F.collect_list(member)).alias("members"))
     return map_batches(meetings.select("members"), "a bigint, b bigint", link)
+
+
+def _parents(root: np.ndarray, is_apart: np.ndarray) -> np.ndarray:
+    """The row that each row links to: its `root`, which rows apart reach through their first."""
+    _, firsts, branch = np.unique(2 * root + is_apart, return_index=True, return_inverse=True)
+    parents = firsts[branch]
+    parents[firsts] = root[firsts]
+    return parents

@@ -6,12 +6,16 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from friperie.duckdb_sql import load_sql
 from friperie.llm.batches import unpack
+from friperie.llm.linking import spanning_links
 from friperie.llm.near_duplicates import duplicate_groups, keep_one_per_group
 from friperie.llm.odd_sketches import Sketcher, sketch_distance
 from friperie.llm.queries import near_duplicate_groups
+from friperie.operators.components import connected_components
+from friperie.sources.scratch import stage
 from tests.llm.support import ODD_TEXTS, Writer, documents, lower_words, with_clashing_columns
 from tests.support import assert_same_rows, values
 
@@ -67,6 +71,25 @@ def test_a_group_far_larger_than_a_tile_loses_no_link(spark):
     assert 10 < sum(kept for *_, kept in expected) < 100
 
 
+@pytest.mark.parametrize("groups, tile_bytes", [(1, 100_000), (5, 100_000), (5, 10_000_000)])
+def test_edges_grow_with_the_members_not_with_their_meetings(spark, groups, tile_bytes):
+    # Families of 100: the hub's, one near it, one near only the second, and one near no other.
+    texts = [run_of("family", start, 140) for start in (0, 25, 50, 500)] * 100
+    sketches = Sketcher().describe(pa.array(texts))["sketch"]
+    members = spark.createDataFrame(pa.table({"node": range(400), "sketch": sketches})).select(
+        "*",
+        F.explode(F.sequence(F.lit(1), F.lit(groups))).alias("group"),
+        (-F.col("node")).alias("centrality"),
+        F.lit(b"").alias("shingles"),
+    )
+    edges = stage(spanning_links(members, Sketcher(), tile_bytes), "edges")
+    assert edges.count() < 450
+    components = connected_components(edges).groupBy("component")
+    assert values(components.agg(F.min("node"), F.count("*")).drop("component")) == [
+        (0, 300), (3, 100)
+    ]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     texts, ids = ["a b", "a b", "A  B", None, None, "c", "a b"], [5, 5, 6, 7, 8, -(2**63), None]
     docs = with_clashing_columns(documents(spark, texts, ids), "kept", "node", "n_shingles")
