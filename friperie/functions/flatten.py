@@ -8,6 +8,7 @@ valid JSON with an `items` array has no items, and an item that is no object has
 This runs in Python, over Arrow batches. Spark's variant type sorts an object's keys, so it cannot
 tell which of two colliding paths came later, and it would need a pass for every level of nesting.
 Results are several times the size of their responses, so they go back to Spark in small parts.
+The responses arrive in small batches too, unless the session has a batch size of its own.
 """
 
 import json
@@ -17,11 +18,13 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LIST_SEPARATOR = "; "
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 _PART_BYTES = 1 << 20
 # What a page counts for besides its result, which bounds the pages of a part too.
 _PAGE_BYTES = 1 << 10
@@ -78,9 +81,19 @@ def _map_pages(payload: Column | str, work: Callable[[list], pa.Array], data_typ
             if pages:
                 yield _lists(pages)
 
+    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(map_batches, data_type)(payload)
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """A worker still holds one batch while it reads the next, and Spark's default is 64 MB each.
+
+    Spark reads the setting when a job runs, so it has to stay in the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _lists(pages: list[pa.Array]) -> pa.Array:
     offsets = pa.array(accumulate(map(len, pages), initial=0), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(pages))

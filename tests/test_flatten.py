@@ -2,6 +2,7 @@
 
 import json
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,8 @@ from friperie.search import queries
 from friperie.search.items import flatten_fields
 from tests.support import evaluate, items_payload, settings, sql_rows, table, values, write_tables
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def wide(spark, items: list, **options):
     pages = table(spark, "search_pages", [{"payload": json.dumps({"items": items})}])
@@ -178,6 +181,41 @@ def test_results_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch, query, r
         assert query(spark, folder).count() == 300 * 60 * rows_per_item
 
 
+@pytest.fixture
+def small_workers(spark, monkeypatch):
+    """Spark's own batch size, and Arrow functions that refuse more than 3 MB at once."""
+    arrow_udf = F.arrow_udf
+
+    def admitted(batch: pa.Array) -> pa.Array:
+        if batch.nbytes > 3 << 20:
+            raise MemoryError(f"the task was sent {batch.nbytes} bytes at once")
+        return batch
+
+    def watched_udf(work, data_type):
+        def watched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return work(map(admitted, batches))
+
+        return arrow_udf(watched, data_type)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    spark.conf.unset(BATCH_SETTING)
+
+
+@pytest.mark.parametrize(
+    "query, rows_per_item", [(queries.search_flatten_wide, 1), (queries.search_flatten_long, 2)]
+)
+def test_pages_reach_a_task_in_small_batches(spark, tmp_path, small_workers, query, rows_per_item):
+    pages = [{"payload": items_payload(1, 2, description="x" * 50_000)}] * 100
+    folder = write_tables(tmp_path, {"search_pages": pages})
+    assert query(spark, folder).count() == 100 * 2 * rows_per_item
+
+
+def test_a_chosen_batch_size_is_kept(spark):
+    with settings(spark, {BATCH_SETTING: "32m"}):
+        assert evaluate(spark, flat_items(as_only_item()), ['{"a": 1}']) == [['{"a":1}']]
+        assert spark.conf.get(BATCH_SETTING) == "32m"
+
+
 def test_results_stay_with_their_pages_across_parts_and_batches(spark):
     texts = [None if at % 4 == 3 else str(at) * (at % 3 * 600_000) for at in range(10)]
     payloads = [None if text is None else json.dumps({"items": [7, {"a": text}]}) for text in texts]
