@@ -210,6 +210,19 @@ def test_pages_reach_a_task_in_small_batches(spark, tmp_path, small_workers, que
     assert query(spark, folder).count() == 100 * 2 * rows_per_item
 
 
+def test_both_starts_of_a_collection_take_small_batches(spark, tmp_path, small_workers):
+    payload = items_payload(1, 2, count=120, description="x" * 50_000)
+    pages = [
+        {"run_id": run, "universe_id": 1, "page_no": page_no, "payload": payload}
+        for run in range(50)
+        for page_no in range(2)
+    ]
+    folder = write_tables(tmp_path, {"search_pages": pages})
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        places = values(queries.search_collect_and_enrich(spark, folder), "page_id", "pos")
+    assert places == [(page_id, pos) for page_id in range(100) for pos in range(2)]
+
+
 def test_a_chosen_batch_size_is_kept(spark):
     with settings(spark, {BATCH_SETTING: "32m"}):
         assert evaluate(spark, flat_items(as_only_item()), ['{"a": 1}']) == [['{"a":1}']]
