@@ -9,13 +9,15 @@ This runs in Python, over Arrow batches. Spark's variant type sorts an object's
 tell which of two colliding paths came later, and it would need a pass for every level of nesting.
 Results are several times the size of their responses, so they go back to Spark in small parts.
 The responses arrive in small batches too, unless the session has a batch size of its own.
+Arrays are built from buffers, because `pa.array` would load pandas into every worker.
 """
 
 import json
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -60,7 +62,7 @@ def item_leaves(payload: Column | str, separator: str = "_") -> Column:
             paths += leaves
             values += map(_describe, leaves.values())
         texts = map(_strings, [paths, [kind for kind, _ in values], [text for _, text in values]])
-        parts = [pa.array(places, pa.int32()), *texts]
+        parts = [_integers(places), *texts]
         return pa.StructArray.from_arrays(parts, ["pos", "path", "kind", "text"])
 
     return _map_pages(payload, describe_page, _LEAVES_TYPE)
@@ -95,8 +97,7 @@ def _ask_for_small_batches(spark: SparkSession) -> None:
 
 
 def _lists(pages: list[pa.Array]) -> pa.Array:
-    offsets = pa.array(accumulate(map(len, pages), initial=0), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(pages))
+    return pa.ListArray.from_arrays(_offsets(pages), pa.concat_arrays(pages))
 
 
 def _items(payload: pa.Scalar) -> list:
@@ -150,9 +151,21 @@ def _describe(value: object) -> tuple[str, str | None]:
     return "json", _to_json(value)
 
 
+def _integers(numbers: Iterable[int]) -> pa.Array:
+    packed = np.fromiter(numbers, np.int32)
+    return pa.Array.from_buffers(pa.int32(), len(packed), [None, pa.py_buffer(packed)])
+
+
+def _offsets(pieces: list) -> pa.Array:
+    return _integers(accumulate(map(len, pieces), initial=0))
+
+
 def _strings(texts: list[str | None]) -> pa.Array:
-    try:
-        return pa.array(texts, pa.string())
-    except UnicodeEncodeError:
-        # JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark also writes '?'.
-        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
+    # JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark also writes '?'.
+    encoded = [text.encode("utf-8", "replace") if text else b"" for text in texts]
+    is_text = np.frombuffer(bytes([text is not None for text in texts]), bool)
+    content = pa.BufferOutputStream()
+    content.write(b"".join(encoded))
+    present = pa.py_buffer(np.packbits(is_text, bitorder="little"))
+    _, offsets = _offsets(encoded).buffers()
+    return pa.Array.from_buffers(pa.string(), len(texts), [present, offsets, content.getvalue()])

@@ -181,6 +181,32 @@ def test_results_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch, query, r
         assert query(spark, folder).count() == 300 * 60 * rows_per_item
 
 
+@pytest.mark.parametrize("query", [queries.search_collect_and_enrich, queries.search_flatten_long])
+def test_new_workers_do_not_load_pandas(spark, tmp_path, monkeypatch, query):
+    join_pages = flatten._lists
+
+    def watched(pages):
+        part = join_pages(pages)
+        if "pandas" in sys.modules:
+            raise MemoryError("the worker has loaded pandas")
+        return part
+
+    monkeypatch.setattr(flatten, "_lists", watched)
+    # Spark reuses a worker only for functions with the same environment.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_POOL", str(tmp_path))
+    payload = items_payload(1, 2, count=120)
+    pages = [{"universe_id": 1, "page_no": page_no, "payload": payload} for page_no in range(2)]
+    rows = query(spark, write_tables(tmp_path, {"search_pages": pages}))
+    assert values(rows, "page_id", "pos") == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_empty_and_missing_texts_keep_their_places(spark):
+    texts = ["", None, "é", "a\0b", None, "👗", ""] * 3
+    payload = json.dumps({"items": [{"a": text} for text in texts]})
+    [leaves] = evaluate(spark, item_leaves("value"), [payload])
+    assert [(leaf.pos, leaf.text) for leaf in leaves] == list(enumerate(texts))
+
+
 @pytest.fixture
 def small_workers(spark, monkeypatch):
     """Spark's own batch size, and Arrow functions that refuse more than 3 MB at once."""
