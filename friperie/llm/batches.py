op5_line_crf_quality: score lines before the stock join

Symptom: Judging 0.51 GB of documents wrote 641 MB of shuffle and read 644 MB, 1.26 times the input.
Evidence: One exchange wrote 568 MB. It moved every whole text by digest only to pick up the numbers of its recurring lines, a lookup that grows with the corpus.
Fix: When that join needs a shuffle, score the lines where the texts are read, join each line's number, length and score, then add the stock weights and decode. A lookup that Spark broadcasts anyway keeps the single Python step, and the sample's base rules, which never used the lookup, skip it.
Effect: at 0.6 GB of input CPU 317 -> 290 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 118 -> 76 MB; at 6 GB of input CPU 1334 -> 1336 s, shuffle 7.50 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 18.69 -> 18.69 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 192 -> 216 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 118 -> 76 MB.

@@ -1,6 +1,6 @@
 """Running array code over texts in slices of bounded size, whatever batches Spark sends."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,13 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 SLICE_BYTES = 2 << 20
 # What a row counts for at least, which bounds the rows of a slice too.
 _ROW_BYTES = 256
+# What an item of a list counts for, with the columns and working arrays that go with it.
+_ITEM_BYTES = 64
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `slice_bytes` of an array without nulls. No value is cut."""
-    sizes = pc.binary_length(values).to_numpy().astype(np.int64) + _ROW_BYTES
-    starts = np.flatnonzero(np.diff(sizes.cumsum() // slice_bytes, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(values)]):
-        yield values[start:end]
+    return _cut(values, pc.binary_length(values).to_numpy().astype(np.int64), slice_bytes)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -32,6 +31,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
     return slices(texts.cast(pa.string()).fill_null(""), slice_bytes)
 
 
+def list_slices(lists: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Like `slices`, for lists of numbers."""
+    return _cut(lists, lists.value_lengths().to_numpy().astype(np.int64) * _ITEM_BYTES, slice_bytes)
+
+
 def with_text_columns(
     docs: DataFrame, text: str, schema: str, work: Callable[..., Columns], *others: str
 ) -> DataFrame:
@@ -39,12 +43,23 @@ def with_text_columns(
 
     They replace columns of the same name. Only the text and the `others` are sent to `work`.
     """
+    return with_sliced_columns(docs, [text, *others], schema, work, text_slices)
+
+
+def with_sliced_columns(
+    docs: DataFrame,
+    inputs: Sequence[str],
+    schema: str,
+    work: Callable[..., Columns],
+    cut: Callable[[pa.Array], Iterator[pa.Array]],
+) -> DataFrame:
+    """Like `with_text_columns`, for any `inputs`. They are sliced where `cut` slices the first."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def describe_texts(*columns: pa.Array) -> pa.Array:
         parts, start = [], 0
-        for some in text_slices(columns[0]):
+        for some in cut(columns[0]):
             beside = (other.slice(start, len(some)) for other in columns[1:])
             parts.append(_batch(work(some, *beside), arrow_schema))
             start += len(some)
@@ -53,7 +68,7 @@ def with_text_columns(
     # Were it deterministic, Spark would run it again below every filter on its result.
     describe = F.arrow_udf(describe_texts, fields).asNondeterministic()
     found = spare_name("found")
-    docs = docs.withColumn(found, describe(text, *others))
+    docs = docs.withColumn(found, describe(*inputs))
     return docs.withColumns({name: F.col(found)[name] for name in fields.names}).drop(found)
 
 
@@ -100,5 +115,12 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _cut(values: pa.Array, sizes: np.ndarray, slice_bytes: int) -> Iterator[pa.Array]:
+    ends = (sizes + _ROW_BYTES).cumsum()
+    starts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(values)]):
+        yield values[start:end]
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns[name] for name in schema.names], schema=schema)

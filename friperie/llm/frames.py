@@ -35,6 +35,12 @@ def narrow_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark takes `lookup` to be small enough to broadcast it without a hint."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def sifted(rows: DataFrame, members: DataFrame, digest: Column) -> DataFrame:
     """Drop most rows whose 64-bit hash `digest` is no member's, and none of the others.
 

@@ -17,10 +17,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from friperie.llm.batches import Columns, bounds_of, map_batches, pack, unpack, with_text_columns
+from friperie.llm.batches import (
+    Columns,
+    bounds_of,
+    list_slices,
+    map_batches,
+    owners,
+    pack,
+    run_sums,
+    unpack,
+    with_sliced_columns,
+    with_text_columns,
+)
 from friperie.llm.chains import Chains, expectations, viterbi
-from friperie.llm.frames import labelled_sample, spare_name
-from friperie.llm.lines import FEATURES, Lines
+from friperie.llm.frames import fits_broadcast, labelled_sample, spare_name
+from friperie.llm.lines import FEATURES, Lines, stock_features
 from friperie.operators.joins import attach
 from friperie.sources.scratch import stage
 
@@ -30,9 +41,11 @@ SEQUENCE_LINES = 32
 # The lengths of headers and footers. Shorter lines recur by chance, and longer ones as quotations.
 STOCK_LINE_CHARS = (20, 200)
 
-_SCHEMA = """
+_COUNTS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
-    n_lines bigint, content_share double, boilerplate_lines array<int>"""
+    n_lines bigint"""
+_LINES = "{numbers} array<int>, {chars} array<int>, {scores} array<double>"
+_LABELS = "content_share double, boilerplate_lines array<int>"
 
 
 class LineModel(NamedTuple):
@@ -48,20 +61,40 @@ class LineModel(NamedTuple):
 
     def describe(self, texts: pa.Array, stock: pa.Array) -> Columns:
         """The counts and the line labels of each text, given the numbers of its stock lines."""
-        lines = Lines(texts)
-        scores = self.scores(lines.features(stock))
-        labels = viterbi(scores, lines.bounds, self.start, self.transition)
-        chars, unwanted = lines.per_text(lines.chars), labels == BOILERPLATE
+        found = self.measure(texts)
+        return {**found, **self.decode(found["numbers"], found["chars"], found["scores"], stock)}
+
+    def measure(self, texts: pa.Array) -> Columns:
+        """The counts of each text, and its lines' scores for boilerplate if none of them recurs."""
+        lines, no_stock = Lines(texts), pa.nulls(len(texts), pa.list_(pa.int32()))
+        scores = self.scores(lines.features(no_stock))[:, BOILERPLATE]
         return {
             "n_words": lines.per_text(lines.word_counts),
-            "word_chars": chars,
+            "word_chars": lines.per_text(lines.chars),
             "n_symbols": lines.per_text(lines.symbols),
             "n_dup_lines": lines.per_text(lines.is_repeat),
             "n_repeat_words": lines.per_text(lines.repeated_words),
             "n_lines": np.diff(lines.bounds),
-            "content_share": lines.per_text(lines.chars * ~unwanted) / np.maximum(chars, 1),
+            "numbers": pa.ListArray.from_arrays(lines.bounds, lines.numbers.astype(np.int32)),
+            "chars": pa.ListArray.from_arrays(lines.bounds, lines.chars.astype(np.int32)),
+            "scores": pa.ListArray.from_arrays(lines.bounds, scores),
+        }
+
+    def decode(
+        self, numbers: pa.Array, chars: pa.Array, scores: pa.Array, stock: pa.Array
+    ) -> Columns:
+        """The line labels of each measured text, given the numbers of its stock lines."""
+        bounds = bounds_of(numbers.value_lengths().to_numpy())
+        numbers, chars, scores = (lists.flatten().to_numpy() for lists in (numbers, chars, scores))
+        for name, feature in stock_features(owners(bounds), numbers, stock).items():
+            scores = scores + feature * self.weights[FEATURES.index(name)]
+        scores = np.outer(scores, [CONTENT, BOILERPLATE])
+        unwanted = viterbi(scores, bounds, self.start, self.transition) == BOILERPLATE
+        content_chars = run_sums(chars * ~unwanted, bounds)
+        return {
+            "content_share": content_chars / np.maximum(run_sums(chars, bounds), 1),
             "boilerplate_lines": pa.ListArray.from_arrays(
-                bounds_of(lines.per_text(unwanted)), lines.numbers[unwanted].astype(np.int32)
+                bounds_of(run_sums(unwanted, bounds)), numbers[unwanted]
             ),
         }
 
@@ -105,7 +138,8 @@ def weak_line_labels(
     stock = stock_lines(docs, text=text) if stock is None else stock
     sample = labelled_sample(docs, labels, label, rows_per_class, key, text)
     # A text that is bad for being short or repetitive says nothing against its lines.
-    sample = judge_quality(sample, UNTRAINED, stock=stock).where(~F.col("base_failed"))
+    # Those rules need no stock lines, and with none Spark leaves their join out.
+    sample = judge_quality(sample, UNTRAINED, stock=stock.limit(0)).where(~F.col("base_failed"))
     every_line = F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1)
     unwanted = F.when(F.col("label") == 0, every_line).otherwise(F.coalesce("stock", F.array()))
     sample = _with_stock(sample, stock, "text", "stock")
@@ -192,9 +226,9 @@ def judge_quality(
     get equal results. An empty table stays empty. Other columns pass through, except that those
     named like the added ones are replaced.
     """
-    numbers, words = spare_name("stock"), F.col("n_words")
-    rows = _with_stock(docs, stock, text, numbers)
-    rows = with_text_columns(rows, text, _SCHEMA, model.describe, numbers).drop(numbers)
+    stock = stock_lines(docs, text=text) if stock is None else stock
+    label = _label_after_join if fits_broadcast(stock) else _label_around_join
+    rows, words = label(docs, model, stock, text), F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     kept = ~failed & (F.col("content_share") >= min_content_share)
     return rows.withColumns({"base_failed": failed, "kept": kept})
@@ -206,6 +240,28 @@ def strip_boilerplate(judged: DataFrame, text: str = "text") -> DataFrame:
     return judged.where("kept").withColumn(text, F.array_join(lines, "\n"))
 
 
+def _label_after_join(docs: DataFrame, model: LineModel, stock: DataFrame, text: str) -> DataFrame:
+    """Add counts and labels in one step, so that a task with a broadcast join needs one worker."""
+    numbers, schema = spare_name("stock"), f"{_COUNTS}, {_LABELS}"
+    rows = _with_stock(docs, stock, text, numbers)
+    return with_text_columns(rows, text, schema, model.describe, numbers).drop(numbers)
+
+
+def _label_around_join(docs: DataFrame, model: LineModel, stock: DataFrame, text: str) -> DataFrame:
+    """Add the same columns, but measure texts before a join that shuffles, and decode after it.
+
+    The join then moves three numbers for each line, and the text only if the caller still uses it.
+    """
+    names = {name: spare_name(name) for name in ("numbers", "chars", "scores", "stock")}
+
+    def measure(texts: pa.Array) -> Columns:
+        return {names.get(name, name): values for name, values in model.measure(texts).items()}
+
+    rows = with_text_columns(docs, text, f"{_COUNTS}, {_LINES.format(**names)}", measure)
+    rows, lists = _with_stock(rows, stock, text, names["stock"]), list(names.values())
+    return with_sliced_columns(rows, lists, _LABELS, model.decode, list_slices).drop(*lists)
+
+
 def _digest(text: str) -> Column:
     return F.unhex(F.md5(text))
 

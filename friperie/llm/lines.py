@@ -73,12 +73,7 @@ class Lines:
         """
         vocabulary, codes, _ = self._words
         first, last = self._word_bounds[:-1], self._word_bounds[1:] - 1
-        opens = np.diff(self._text_of, prepend=-1) != 0
-        closes = np.diff(self._text_of, append=-1) != 0
-        stock_texts = owners(bounds_of(stock_lines.value_lengths().fill_null(0).to_numpy()))
-        stock = stock_texts << 32 | stock_lines.flatten().to_numpy()
-        is_stock = np.isin(self._text_of << 32 | self.numbers, stock)
-        beside_stock = np.roll(is_stock, 1) & ~opens, np.roll(is_stock, -1) & ~closes
+        opens, closes = _text_ends(self._text_of)
         is_capital, ends_sentence, is_wordless = (
             pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)
             for pattern in (r"^\p{Lu}", r"[.!?。][\"')»”]*$", r"^\P{L}*$")
@@ -102,9 +97,7 @@ class Lines:
             "starts_sentence": is_capital[codes[first]],
             "ends_sentence": ends_sentence[codes[last]],
             "notice": pc.match_substring_regex(self._lines, NOTICE).to_numpy(zero_copy_only=False),
-            "stock_line": is_stock,
-            # Junk tends to go on, but a header does not; this lets the field tell the two apart.
-            "stock_neighbours": sum(beside_stock),
+            **stock_features(self._text_of, self.numbers, stock_lines),
             "first": opens,
             "last": closes,
         }
@@ -136,3 +129,24 @@ class Lines:
         for step in range(REPEAT_WINDOW):
             covered[repeated + step] = True
         return covered
+
+
+def stock_features(
+    text_of: np.ndarray, numbers: np.ndarray, stock_lines: pa.Array
+) -> dict[str, np.ndarray]:
+    """The `FEATURES` that depend on the corpus, of lines given by their text's index and number."""
+    opens, closes = _text_ends(text_of)
+    stock_texts = owners(bounds_of(stock_lines.value_lengths().fill_null(0).to_numpy()))
+    stock = stock_texts << 32 | stock_lines.flatten().to_numpy()
+    is_stock = np.isin(text_of << 32 | numbers, stock)
+    beside_stock = np.roll(is_stock, 1) & ~opens, np.roll(is_stock, -1) & ~closes
+    return {
+        "stock_line": is_stock,
+        # Junk tends to go on, but a header does not; this lets the field tell the two apart.
+        "stock_neighbours": sum(beside_stock),
+    }
+
+
+def _text_ends(text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line is the first of its text, and whether it is the last."""
+    return np.diff(text_of, prepend=-1) != 0, np.diff(text_of, append=-1) != 0

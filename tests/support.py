@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -85,6 +86,13 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that enter a shuffle in the plan of `rows`."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
 def csv_rows(folder: str) -> list[dict]:
     """The rows of a CSV folder in file order, read without Spark."""
     rows = []
