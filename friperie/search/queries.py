@@ -289,6 +289,8 @@ def recency_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     a creation time come last.
     """
     listings = snapshots.current_listings(read_table(spark, data_dir, "search_snapshots"))
+    # The sort runs its input twice, first to sample its ranges, so choose the current rows once.
+    listings = checkpoint(listings)
     path = f"{scratch_folder(spark, 'recency-export')}/listings"
     exported = write_and_read(browse.sort_into_pages(listings), path)
     return exported.select("id", "brand_id", "created_at", "sort_rank", "page_no")

@@ -5,7 +5,9 @@ Broken payloads are made up for the tests.
 
 from collections import defaultdict
 from datetime import date, timedelta
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,19 @@ from friperie.search.taxonomy import choose_taxonomy
 from friperie.sources.csv_files import write_csv
 from friperie.sources.stored import read_stored
 from friperie.sources.tables import read_table, read_tables
-from tests.support import NOON, csv_rows, items_payload, run_sql, settings, sql_rows, table, values
+from tests.support import (
+    NOON,
+    arrow_table,
+    csv_rows,
+    items_payload,
+    run_sql,
+    settings,
+    shuffled_columns,
+    sql_rows,
+    table,
+    values,
+    write_tables,
+)
 
 NAMES = ("Robes", "Sacs", "Jupes")
 
@@ -231,6 +245,32 @@ def test_sorted_export_is_written_in_rank_order(spark, data_dir, output):
     assert ranks == list(range(1, listings.count() + 1))
 
 
+def test_sampling_the_export_order_repeats_no_shuffle(spark, data_dir):
+    with patch("friperie.search.browse.sort_into_pages", wraps=sort_into_pages) as sort:
+        queries.recency_sorted_export(spark, data_dir)
+    assert shuffled_columns(sort.call_args.args[0]) == set()
+
+
+def test_sorted_export_writes_whole_current_listings_in_order(spark, tmp_path):
+    later = NOON + timedelta(days=1)
+    rows = [
+        {"id": 1, "created_at": NOON, "name": "Robe", "snapshot_date": date(2025, 3, 10)},
+        {"id": 1, "created_at": later, "name": "Robe longue"},
+        {"id": 2, "created_at": None, "price_cents": 100},
+        {"id": 2, "created_at": NOON, "price_cents": 90},
+        *[{"id": 3, "created_at": None, "row_id": 4}] * 2,
+        {"id": None, "created_at": later},
+        {"id": 0, "created_at": later, "description": ""},
+    ]
+    folder = write_tables(tmp_path, {"search_snapshots": rows})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = sorted(queries.recency_sorted_export(spark, folder).inputFiles())
+    saved = arrow_table("search_snapshots", rows).to_pylist()
+    assert [row for file in files for row in pq.read_table(file).to_pylist()] == [
+        saved[at] | {"sort_rank": rank, "page_no": 0} for rank, at in enumerate([7, 3, 0, 4], 1)
+    ]
+
+
 def test_enrichment_reads_a_saved_csv_and_writes_all_its_columns(spark, tmp_path, output):
     saved = tmp_path / "brand.csv"
     saved.write_text(",Unnamed: 0,id,link,name,ref. x\n0,0,1.0,/a,Robe,7\n1,1,2,/b,Sac,\n")
